@@ -71,8 +71,7 @@ def spread(tally: NumericTally) -> DataFrame:
     lower = literals.lookup("column_name", {c: box.lower_fence for c, box in boxes.items()})
     upper = literals.lookup("column_name", {c: box.upper_fence for c, box in boxes.items()})
     outside = (
-        tally.values()
-        .selectExpr("*", f"value < {lower} AS is_below", f"value > {upper} AS is_above")
+        tally.counts.selectExpr("*", f"value < {lower} AS is_below", f"value > {upper} AS is_above")
         .groupBy("column_name")
         .agg(
             F.expr("min(value) FILTER (WHERE NOT (is_below OR is_above)) AS whisker_low"),

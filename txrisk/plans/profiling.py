@@ -59,7 +59,7 @@ def sampled_profile(
 ) -> DataFrame:
     """A quick look at the numeric columns of a seeded sample, stored with its size and seed."""
     settings = ProfileSettings(sample_size=size, seed=seed, include_distributions=False)
-    profile = TableProfile(numeric_columns(spark, data_dir), settings)
+    profile = TableProfile(select_by_type(spark, data_dir), settings)
     sheet = profile.statistics.selectExpr(
         "column_name",
         "row_count AS sample_count",
@@ -85,7 +85,7 @@ def sample_rows(
     return exact_sample(read_table(spark, data_dir, "payments"), size, seed)
 
 
-def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments reduced to their numeric columns, chosen by type."""
     payments = read_table(spark, data_dir, "payments")
     return payments.select(*map(quoted, columns_of_kind(payments, NUMERIC)))
@@ -99,7 +99,7 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, deviation, skew and kurtosis of every numeric column, with its shape in words."""
     settings = ProfileSettings(include_distributions=False)
-    return TableProfile(numeric_columns(spark, data_dir), settings).numeric_summary()
+    return TableProfile(select_by_type(spark, data_dir), settings).numeric_summary()
 
 
 def distribution_insights(

@@ -59,15 +59,15 @@ def _fault(name: str) -> str:
     return literals.struct(field_name=f"'{name}'", problem=problem)
 
 
-def _check_records(rows: DataFrame) -> DataFrame:
+def _check_records(rows: DataFrame, if_null: str = "'not_object'") -> DataFrame:
     """Replace ``record`` by its typed fields and ``faults``, which is empty for a valid record."""
     keep = [name for name in rows.columns if name != "record"]
     typed = rows.selectExpr(
         "*", *(f"schema_of_variant(record.{name}) AS {name}_type" for name in REQUEST_FIELDS)
     ).selectExpr("*", *(f"{_typed(name)} AS {name}" for name in REQUEST_FIELDS))
-    not_object = literals.struct(field_name="'*'", problem="'not_object'")
+    no_record = literals.struct(field_name="'*'", problem=if_null)
     by_field = f"filter({literals.array(map(_fault, REQUEST_FIELDS))}, f -> f.problem IS NOT NULL)"
-    faults = f"if(record IS NULL, array({not_object}), {by_field})"
+    faults = f"if(record IS NULL, array({no_record}), {by_field})"
     return compute_once(typed, [*keep, *REQUEST_FIELDS], faults=faults)
 
 
@@ -98,4 +98,5 @@ def check_batch_calls(calls: DataFrame) -> DataFrame:
         .where("document IS NULL OR size(document) > 0")
         .select("call_id", "received_at", F.posexplode_outer("document").alias("at", "record"))
     )
-    return _check_records(records.selectExpr("* EXCEPT (at)", "at + 1 AS record_no"))
+    numbered = records.selectExpr("* EXCEPT (at)", "at + 1 AS record_no")
+    return _check_records(numbered, "if(record_no IS NULL, 'not_array', 'not_object')")
