@@ -1,17 +1,25 @@
 """Builders of small inputs, and comparisons of results. All rows built here are made up."""
 
+import io
 import json
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.schema import PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from txrisk.operators.scoring.scorecard import Scorecard, Term
+from txrisk.schema import CSV_LINE_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA, REQUEST_LOG_SCHEMA
 from txrisk.storage.tables import small_table
 
 NAN = float("nan")
+HEADER = ",".join(PAYMENT_COLUMNS)
+# Clocks in the tests' time zone skip an hour two hours after this.
+FIRST_ARRIVAL = datetime(2026, 3, 8)
 
 PAYMENT = dict.fromkeys(PAYMENT_COLUMNS) | {
     "batch_id": "b1",
@@ -57,10 +65,49 @@ def payments_of(spark: SparkSession, *changes: dict) -> DataFrame:
     return small_table(spark, (list(row.values()) for row in rows), PAYMENT_SCHEMA)
 
 
+def csv_line(transaction_id: str, **fields: str) -> str:
+    """A payment line in which the given fields hold exactly the given text."""
+    values = PAYMENT | {"transaction_id": transaction_id} | fields
+    return ",".join("" if value is None else str(value) for value in values.values())
+
+
+def lines_of(spark: SparkSession, *files: list[str]) -> DataFrame:
+    """The lines of files 1, 2 and so on, delivered a day apart."""
+    rows = (
+        (file_id, line_no, FIRST_ARRIVAL + timedelta(days=file_id), text)
+        for file_id, lines in enumerate(files, start=1)
+        for line_no, text in enumerate(lines, start=1)
+    )
+    return small_table(spark, rows, CSV_LINE_SCHEMA)
+
+
+def log_of(spark: SparkSession, payloads: list[str | None], key: str = "request_id") -> DataFrame:
+    """A log of calls with the ids 0, 1 and so on, received half an hour apart."""
+    rows = ((at, FIRST_ARRIVAL + timedelta(minutes=30 * at), p) for at, p in enumerate(payloads))
+    return small_table(spark, rows, REQUEST_LOG_SCHEMA).withColumnRenamed("request_id", key)
+
+
 def request_json(**changes) -> str:
     return json.dumps(REQUEST | changes)
 
 
+def card_of(*terms: Term, version: int = 1) -> Scorecard:
+    return Scorecard("payer_risk", version, intercept=0.0, amount_mean=50.0, terms=list(terms))
+
+
+def registry_of(spark: SparkSession, folder: Path, card: Scorecard) -> str:
+    """Add a scorecard to the registry table in a folder, and return that table's path."""
+    path = str(folder / "model_registry.parquet")
+    card.as_table(spark).write.mode("append").parquet(path)
+    return path
+
+
+def pairwise_auc(actual: pd.Series, probability: pd.Series) -> float:
+    """The area under the ROC curve, by looking at every pair of a positive and a negative."""
+    margins = np.subtract.outer(*(probability[actual == label].to_numpy() for label in (1, 0)))
+    return (np.sign(margins).mean() + 1) / 2
+
+
 def column(table: DataFrame, name: str, order: str | None = None) -> list:
     return [row[name] for row in (table.orderBy(order) if order else table).collect()]
 
@@ -72,6 +119,12 @@ def by_key(table: DataFrame, key: str) -> dict:
     return keyed
 
 
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def frame(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 

@@ -41,6 +41,6 @@ def test_query_matches_its_sql(spark, small_data, name):
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUP_JOINS)
-def test_salted_joins_give_the_same_rows(spark, tiny_data, no_broadcast, name):
+def test_split_joins_give_the_same_rows(spark, tiny_data, no_broadcast, name):
     query, sql = STATED[name]
     assert_same_rows(query(spark, tiny_data), run_sql(tiny_data, sql))

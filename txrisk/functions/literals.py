@@ -34,6 +34,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def pick(names: Iterable[str], position: str) -> str:
+    """The name at a position, counted from 0. Grouping by positions is cheaper than by names."""
+    return f"CAST({array(map(text, names))} AS ARRAY<STRING>)[{position}]"
+
+
 def struct(**fields: str) -> str:
     """A struct of the given expressions."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"

@@ -33,12 +33,14 @@ def percent(part: str, whole: str) -> str:
 def by_bin(value: str, edges: Sequence[float], outcomes: Sequence[str], if_missing: str) -> str:
     """Pick the outcome of the right-closed bin that holds ``value``.
 
-    ``edges`` are the inner edges in ascending order, so the two end bins are unbounded.
+    ``edges`` are the inner edges in ascending order, so the two end bins are unbounded. Null and
+    NaN give ``if_missing``.
     """
     steps = "".join(
         f" WHEN {value} <= {double(edge)} THEN {outcome}" for edge, outcome in zip(edges, outcomes)
     )
-    return f"CASE WHEN {value} IS NULL THEN {if_missing}{steps} ELSE {outcomes[len(edges)]} END"
+    is_missing = f"{value} IS NULL OR isnan({value})"
+    return f"CASE WHEN {is_missing} THEN {if_missing}{steps} ELSE {outcomes[len(edges)]} END"
 
 
 def bin_number(value: str, edges: Sequence[float]) -> str:

@@ -15,7 +15,7 @@ from txrisk.sources.payment_csv import DELIVERY_ORDER, classify_lines
 from txrisk.storage.files import AnyPath, Location
 from txrisk.storage.scratch import cached
 from txrisk.storage.stores import NumberedFolders
-from txrisk.storage.tables import require_rows, small_table
+from txrisk.storage.tables import require_rows
 
 
 def _ledger(classified: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def ingest_lines(lines: DataFrame, output: AnyPath) -> DeliveryStore:
 def ingest_folder(spark: SparkSession, csv_folder: AnyPath, output: AnyPath) -> DeliveryStore:
     """Load a folder of headered CSV files. Files that were loaded before are not even read."""
     source, store = Location(spark, csv_folder), DeliveryStore(Location(spark, output))
-    files = spark.read.text(source.path) if source.exists() else None
-    listed = require_rows(files, f"the CSV folder {source}").inputFiles()
-    new = store.unseen(small_table(spark, ([path] for path in listed), "file_id string"))
-    if paths := [row.file_id for row in new.collect()]:
-        store.load(number_lines(read_text(spark.read, source.path).where(F.col("file_id").isin(paths))))
+    text = read_text(spark.read, source.path) if source.exists() else None
+    require_rows(text, f"the CSV folder {source}")
+    files = spark.read.load(source.path, "binaryFile").selectExpr("_metadata.file_path AS file_id")
+    if new_files := [row.file_id for row in store.unseen(files).collect()]:
+        store.load(number_lines(text.where(F.col("file_id").isin(new_files))))
     return store

@@ -39,8 +39,9 @@ class CallResults(NamedTuple):
 
 def with_rejection(records: DataFrame) -> DataFrame:
     """Put the ``reason`` for rejecting a call on all its checked records; null if it is accepted."""
-    own = f"if(record_no IS NULL, 'not an array of records', concat('record ', record_no, ': ', {FAULT_SUMMARY}))"
-    first = f"min(if({IS_VALID}, NULL, struct(record_no, {own} AS reason))) OVER (PARTITION BY call_id)"
+    own = f"concat_ws(': ', concat('record ', record_no), {FAULT_SUMMARY})"
+    faulty = f"if({IS_VALID}, NULL, struct(record_no, {own} AS reason))"
+    first = f"min({faulty}) OVER (PARTITION BY call_id)"
     return records.selectExpr("*", f"({first}).reason AS reason")
 
 

@@ -153,7 +153,7 @@ class Levels(FittedStep):
     def active_text(self) -> str:
         """An expression for the sorted names of a row's indicators that are 1, joined by '|'."""
         names = ["string(NULL)", *(self.active(name)["indicator"] for name in self.levels)]
-        return f"array_join(sort_array({literals.array(names)}), '|')"
+        return f"array_join(array_sort({literals.array(names)}), '|')"
 
 
 @dataclass

@@ -123,17 +123,14 @@ class Standardizer(Step):
         return Scales(dict(zip(self.columns, means)), dict(zip(self.columns, deviations)))
 
 
-def align_inputs(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Force a model's input columns to doubles, with 0 for whatever is missing or unreadable.
+def aligned_inputs(table: DataFrame, inputs: Sequence[str]) -> str:
+    """An expression for the given columns as one array of doubles, in the given order.
 
-    An input that the table lacks altogether is 0 on every row, and is named in a warning.
+    Whatever is missing or unreadable becomes 0. So does an input that the table lacks altogether,
+    which is named in a warning.
     """
     given = set(table.columns)
-    if lacking := [name for name in inputs if name not in given]:
-        log.warning("the input lacks these trained features, which count as 0: %s", ", ".join(lacking))
-
-    def coerced(name: str) -> str:
-        value = f"try_cast({quoted(name)} AS DOUBLE)"
-        return f"coalesce(nanvl({value}, 0D), 0D)" if name in given else "0D"
-
-    return table.withColumns({name: F.expr(coerced(name)) for name in inputs})
+    if lacking := ", ".join(name for name in inputs if name not in given):
+        log.warning("the input lacks these trained features, which count as 0: %s", lacking)
+    values = (f"try_cast({quoted(name)} AS DOUBLE)" if name in given else "0D" for name in inputs)
+    return f"transform({literals.array(values)}, value -> coalesce(nanvl(value, 0D), 0D))"

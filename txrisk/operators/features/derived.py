@@ -94,7 +94,11 @@ class PaymentHistory:
         """All payments, or the given ones, with the nine numeric features and the label, if any."""
         payments = self.payments if payments is None else payments
         dated = with_date_features(payments).drop("time_valid")
-        return lookup_join(dated, self.customers.drop("frequency"), CUSTOMER)
+        return self._join(dated, self.customers.drop("frequency"))
+
+    def _join(self, payments: DataFrame, per_customer: DataFrame) -> DataFrame:
+        counts = self.customers.select(CUSTOMER, "frequency")
+        return lookup_join(payments, per_customer, CUSTOMER, key_counts=counts)
 
     def feature_counts(self) -> DataFrame:
         """The payments per value of each numeric feature, also by label if there are labels.
@@ -105,7 +109,7 @@ class PaymentHistory:
         rows = with_date_features(self.payments)
         per_payment, per_customer = {"row_count": "1"}, {"row_count": "frequency"}
         if self.labels is not None:
-            rows = attach_label(rows, self.customers)
+            rows = self._join(rows, self.customers.select(CUSTOMER, LABEL))
             per_payment, per_customer = label_weights(), label_weights("frequency")
         own = count_numbers(rows, (AMOUNT, *DATE_FEATURES), per_payment)
         return own.unionByName(count_numbers(self.customers, CUSTOMER_FIGURES, per_customer))

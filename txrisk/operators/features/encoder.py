@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txrisk.functions.literals import quoted
 from txrisk.operators.features.base import FittedStep, Step
 from txrisk.operators.features.categories import Levels, Modes, count_levels
 from txrisk.operators.features.cleaning import (
@@ -15,7 +15,7 @@ from txrisk.operators.features.cleaning import (
     Scales,
     SparseColumnDropper,
     SparseColumns,
-    align_inputs,
+    aligned_inputs,
 )
 from txrisk.operators.features.derived import (
     PaymentHistory,
@@ -96,10 +96,10 @@ class FeatureModel(FittedStep):
     def vectorize(self, table: DataFrame) -> DataFrame:
         """The table as given, plus its ``inputs`` as the vector ``features``. Gaps become 0."""
         columns = list(self.inputs().values())
-        packed = table.selectExpr("*", "struct(*) AS _given")
-        aligned = align_inputs(self.transform(packed), columns).select("_given", *map(quoted, columns))
-        vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(aligned)
-        return vectors.select("_given.*", "features")
+        encoded = self.transform(table.selectExpr("*", "struct(*) AS _given"))
+        vector = array_to_vector(F.expr(aligned_inputs(encoded, columns)))
+        size = {"ml_attr": {"num_attrs": len(columns)}}
+        return encoded.select("_given.*", vector.alias("features", metadata=size))
 
 
 def _fit_steps(

@@ -6,6 +6,7 @@ fitted range take the end bins.
 """
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import literals
 from txrisk.functions.literals import quoted
-from txrisk.functions.numbers import bin_number, by_bin, number
+from txrisk.functions.numbers import bin_number, by_bin
 from txrisk.operators.features.base import FittedStep, Step
 from txrisk.operators.features.derived import label_weights
 from txrisk.operators.profiling.sketches import sketch_quantiles
@@ -122,7 +123,7 @@ class WoeBins(FittedStep):
             for row in sketched.collect()
         }
         binned = table.withColumns(
-            {c: F.expr(bin_number(number(quoted(c)), at[1:-1])) for c, at in edges.items()}
+            {c: F.expr(bin_number(quoted(c), at[1:-1])) for c, at in edges.items()}
         )
         counts = count_numbers(binned, columns, label_weights(label=label))
         return cls._from_counts({}, edges, _collect_bins(counts))
@@ -150,14 +151,18 @@ class WoeBins(FittedStep):
         """The name of a feature's encoded column."""
         return f"woe_{feature}"
 
+    def woe_of_gap(self, feature: str) -> float | None:
+        """What a missing value is encoded as: the WoE of the bin that holds the median."""
+        if feature not in self.medians or not self.woe[feature]:
+            return None
+        return self.woe[feature][bisect_left(self.edges[feature][1:-1], self.medians[feature])]
+
     def _transform(self, table: DataFrame) -> DataFrame:
         def encoded(name: str) -> str:
             if not self.woe[name]:
                 return literals.double(None)
             inner, outcomes = self.edges[name][1:-1], [*map(literals.double, self.woe[name])]
-            median = literals.double(self.medians.get(name))
-            if_missing = by_bin(median, inner, outcomes, "NULL")
-            return by_bin(number(quoted(name)), inner, outcomes, if_missing)
+            return by_bin(quoted(name), inner, outcomes, literals.double(self.woe_of_gap(name)))
 
         return table.withColumns({self.column(name): F.expr(encoded(name)) for name in self.edges})
 

@@ -22,34 +22,43 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would each fill half a shuffle partition or more, from one sketching pass."""
+def _hot_keys(rows: DataFrame, key: str, key_counts: DataFrame | None) -> list:
+    """The keys that would each fill half a shuffle partition or more. Null can be one."""
     most = min(2 * shuffle_partitions(rows), _MOST_HOT_KEYS)
-    sketch = f"approx_top_k({quoted(key)}, {most}, {10 * most})"
-    [(total, leaders)] = for_sketching(rows).selectExpr("count(*)", sketch).collect()
-    return [value for value, count in leaders if value is not None and count * most >= total]
+    if key_counts is None:
+        sketch = f"approx_top_k({quoted(key)}, {most}, {10 * most})"
+        [(total, leaders)] = for_sketching(rows).selectExpr("count(*)", sketch).collect()
+    else:
+        counts = key_counts.toDF("key", "rows")
+        [(total,)] = counts.selectExpr("sum(rows)").collect()
+        leaders = counts.orderBy(F.desc("rows")).limit(most).collect()
+    return [value for value, count in leaders if count * most >= total]
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: left, inner, left_semi or left_anti.
 
-    A table that is measured to be small is broadcast. Otherwise the rows of every hot key, and
-    those without a key, are dealt over all shuffle partitions, and only the hot keys' table rows
-    are copied to meet them. Both sides are read twice, so pass stored or cheaply derived ones.
+    A table that is measured to be small is broadcast. Otherwise the join is split: the rows of
+    hot keys stay where they are and meet a broadcast of just those keys' table rows, a thousand
+    at most, while the other rows are shuffled as usual.
+
+    Hot keys are taken from ``key_counts``, a table of keys and their row counts, or else found by
+    one sketching pass. Both sides may be read more than once, so pass stored or cheap ones.
     """
     if _fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, how)
+    elif hot := _hot_keys(rows, key, key_counts):
+        listed = F.col(quoted(key)).isin([value for value in hot if value is not None])
+        is_hot = F.when(F.isnull(quoted(key)), None in hot).otherwise(listed)
+        joined = rows.where(~is_hot).join(table, key, how)
+        joined = joined.union(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how))
     else:
-        salts = shuffle_partitions(rows)
-        value = F.col(quoted(key))
-        is_hot = value.isin(hot_keys(rows, key))
-        # The input partition also separates identical rows, and is the same when a task reruns.
-        row_salt = F.when(is_hot | value.isNull(), F.spark_partition_id() % salts).otherwise(0)
-        table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        joined = (
-            rows.withColumn("_salt", row_salt)
-            .join(table.withColumn("_salt", F.explode(table_salts)), [key, "_salt"], how)
-            .drop("_salt")
-        )
+        joined = rows.join(table, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.selectExpr(*map(quoted, rows.columns + added))

@@ -1,9 +1,14 @@
 """Helpers that decide how work is spread over tasks, without changing any result."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from txrisk.functions.literals import quoted, struct
+from txrisk.storage.files import Location
 
+_FEWEST_BYTES_PER_TASK = 128 * 1024
+_SPLIT_BYTES = 16 * 1024 * 1024
 # The most partial sketches that one task has to merge.
 _MOST_PARTIAL_SKETCHES = 8_192
 # The most copies of one row that one task produces in a go.
@@ -15,6 +20,20 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a few small input files over the idle cores, ahead of work that is costly per row.
+
+    An input with enough splits for all cores is left as it is, so large tables are not shuffled.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if table.isStreaming or len(files := table.inputFiles()) >= cores:
+        return table
+    size = sum(Location(spark, unquote(uri)).size() for uri in files)
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    return table.repartition(tasks) if len(files) < tasks and size < cores * _SPLIT_BYTES else table
+
+
 def for_sketching(table: DataFrame) -> DataFrame:
     """Let each task read several input splits once there are very many of them.
 

@@ -72,7 +72,7 @@ def decision_tree(rows: int, depth: int) -> DecisionTreeClassifier:
 
 def random_forest(rows: int, depth: int, trees: int = TREES) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
 
 

@@ -1,8 +1,6 @@
 """Labelled payments as training examples, and class-balanced fitting on them."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -26,7 +24,7 @@ from txrisk.schema import (
     SEED,
     TIME,
 )
-from txrisk.storage.scratch import cached, materialize
+from txrisk.storage.scratch import checkpointed, materialize
 
 IS_TRAIN = "side = 'train'"
 IS_TEST = "side = 'test'"
@@ -43,7 +41,7 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def labelled_examples(history: PaymentHistory) -> DataFrame:
     """The distinct labelled payments with their numeric features, stored for the passes to come."""
     raw = history.payments.select(*(c for c in _RAW_COLUMNS if c in history.payments.columns))
-    return materialize(history.features(raw).where(f"{LABEL} IS NOT NULL").distinct())
+    return materialize(history.features(raw.distinct()).where(f"{LABEL} IS NOT NULL"))
 
 
 def split_examples(
@@ -65,9 +63,8 @@ class EncodedExamples(NamedTuple):
     vectors: DataFrame
 
 
-@contextmanager
-def encoded_examples(examples: DataFrame) -> Iterator[EncodedExamples]:
-    """Fit the features on the training side, and cache all examples as vectors for the block.
+def encode_examples(examples: DataFrame) -> EncodedExamples:
+    """Fit the features on the training side, and checkpoint all examples as vectors.
 
     Without a ``side`` column every example is for training. The vectors' layout follows from the
     ids, so a seeded fit does not depend on the order of the input.
@@ -78,8 +75,8 @@ def encoded_examples(examples: DataFrame) -> Iterator[EncodedExamples]:
     tasks = max(math.ceil(rows / _MOST_ROWS_PER_TASK), min(cores, rows // _FEWEST_ROWS_PER_TASK))
     laid_out = examples.repartition(tasks, PAYMENT_ID).sortWithinPartitions(PAYMENT_ID)
     keep = [name for name in (PAYMENT_ID, LABEL, "side") if name in examples.columns]
-    with cached(features.vectorize(laid_out).select(*keep, "features")) as vectors:
-        yield EncodedExamples(features, vectors)
+    vectors = features.vectorize(laid_out).select(*keep, "features")
+    return EncodedExamples(features, checkpointed(vectors))
 
 
 def fit_balanced(candidate: Candidate, setting: Setting, vectors: DataFrame) -> Model:

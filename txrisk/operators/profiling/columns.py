@@ -1,4 +1,4 @@
-"""Statistics that need one scan and no grouping: shape, gaps, extremes and moments."""
+"""Statistics that need one scan and shuffle no values: shape, gaps, extremes and moments."""
 
 from collections.abc import Callable
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from txrisk.functions import literals, verdicts
-from txrisk.functions.kinds import NUMERIC, kind_of, payload_bytes, present
+from txrisk.functions.kinds import NUMERIC, columns_of_kind, kind_of, payload_bytes, present
 from txrisk.functions.literals import quoted
 from txrisk.functions.numbers import number, percent
+from txrisk.storage.tables import small_table
 
 _BYTES_PER_MB = 1_048_576
 
@@ -46,36 +47,15 @@ def _gaps(field: StructField) -> dict[str, str]:
     return {"missing_count": f"count(*) - count({present(field)})"}
 
 
-def _moments(field: StructField) -> dict[str, str]:
-    """Mean, sample deviation, and the bias-corrected forms of Spark's skewness and kurtosis."""
-    if kind_of(field) != NUMERIC:
-        return dict.fromkeys(("mean", "std", "skew", "kurtosis"), literals.double(None))
-    value = number(quoted(field.name))
-    n = f"double(count({value}))"
-
-    def unless_constant(least_values: int, statistic: str) -> str:
-        return (
-            f"CASE WHEN {n} < {least_values} THEN NULL"
-            f" WHEN min({value}) = max({value}) THEN 0D ELSE {statistic} END"
-        )
-
-    return {
-        "mean": f"avg({value})",
-        "std": unless_constant(2, f"stddev_samp({value})"),
-        "skew": unless_constant(3, f"skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2)"),
-        "kurtosis": unless_constant(
-            4, f"(({n} + 1) * kurtosis({value}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
-        ),
-    }
-
-
 def overview(table: DataFrame) -> DataFrame:
-    """The shape of a table, and the type and uncompressed payload size of each column."""
+    """The shape of a table, and the type, kind, gaps and uncompressed size of each column."""
 
     def measures(field: StructField) -> dict[str, str]:
         return {
             "column_no": str(table.columns.index(field.name) + 1),
             "data_type": literals.text(field.dataType.simpleString()),
+            "kind": f"'{kind_of(field)}'",
+            **_gaps(field),
             "payload_bytes": f"coalesce(sum({payload_bytes(field)}), 0)",
         }
 
@@ -87,6 +67,8 @@ def overview(table: DataFrame) -> DataFrame:
             "column_name",
             "column_no",
             "data_type",
+            "kind",
+            "missing_count",
             "row_count",
             f"{len(table.columns)} AS column_count",
             "payload_bytes",
@@ -100,10 +82,32 @@ def gap_counts(table: DataFrame) -> DataFrame:
     return per_column(table, _gaps)
 
 
-def describe(table: DataFrame, kind: str | None = None) -> DataFrame:
-    """The kind and gaps of every column, with the four moments of the numeric ones."""
-    return per_column(
-        table, lambda field: {"kind": f"'{kind_of(field)}'"} | _gaps(field) | _moments(field), kind
+def moments(table: DataFrame) -> DataFrame:
+    """Mean, sample deviation, and bias-corrected skew and excess kurtosis per numeric column.
+
+    They need one to four values, in that order, and are null with fewer. A constant column has 0
+    in the last three.
+    """
+    names = columns_of_kind(table, NUMERIC)
+    values = f"CAST({literals.array(number(quoted(name)) for name in names)} AS ARRAY<DOUBLE>)"
+    # One gap per column gives even an empty table its rows, and changes no statistic.
+    gaps = small_table(table.sparkSession, enumerate([None] * len(names)), "at int, value double")
+    n = "double(count(value))"
+    statistics = {
+        "std": (2, "stddev_samp(value)"),
+        "skew": (3, f"skewness(value) * sqrt({n} * ({n} - 1)) / ({n} - 2)"),
+        "kurtosis": (4, f"(({n} + 1) * kurtosis(value) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"),
+    }
+    guarded = (
+        f"CASE WHEN {n} >= {least} THEN if(min(value) = max(value), 0D, {sql}) END AS {name}"
+        for name, (least, sql) in statistics.items()
+    )
+    return (
+        table.selectExpr(f"posexplode({values}) AS (at, value)")
+        .union(gaps)
+        .groupBy("at")
+        .agg(F.expr("avg(value) AS mean"), *map(F.expr, guarded))
+        .selectExpr(f"{literals.pick(names, 'at')} AS column_name", "* EXCEPT (at)")
     )
 
 
@@ -129,7 +133,7 @@ def rank_columns(report: DataFrame, score: str) -> DataFrame:
 
 
 def missing_report(gaps: DataFrame) -> DataFrame:
-    """From ``gap_counts`` or ``describe``: the columns with gaps, worst first, with advice."""
+    """From ``gap_counts`` or ``overview``: the columns with gaps, worst first, with advice."""
     shares = gaps.where("missing_count > 0").selectExpr(
         "column_name", "missing_count", f"{percent('missing_count', 'row_count')} AS missing_pct"
     )

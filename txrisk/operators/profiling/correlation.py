@@ -99,7 +99,6 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -
             F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
         )
     )
-    names = literals.array(map(literals.text, columns))
     return (
         merged.selectExpr(
             "*",
@@ -108,8 +107,8 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -
         )
         .where("a_varies AND b_varies")
         .selectExpr(
-            f"{names}[int(a)] AS column_a",
-            f"{names}[int(b)] AS column_b",
+            f"{literals.pick(columns, 'int(a)')} AS column_a",
+            f"{literals.pick(columns, 'int(b)')} AS column_b",
             "pair_count",
             "CASE WHEN both_vary THEN round(try_divide(product, norm), 3) END AS correlation",
         )

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.functions import verdicts
 from txrisk.functions.kinds import NUMERIC, TEXT
@@ -64,17 +65,25 @@ class TableProfile:
     def modes(self) -> DataFrame:
         return pinned(distributions.modes(self.texts))
 
+    @cached_property
+    def overview(self) -> DataFrame:
+        return pinned(columns.overview(self.table))
+
     @cached_property
     def statistics(self) -> DataFrame:
         """One row per column with all its unrounded statistics; null where one does not apply."""
-        described, spread, modes = concurrently(
+        spread, modes, moments, overview = concurrently(
             self.table.sparkSession,
-            [lambda: pinned(columns.describe(self.table)), lambda: self.spread, lambda: self.modes],
+            [
+                lambda: self.spread,
+                lambda: self.modes,
+                lambda: pinned(columns.moments(self.table)),
+                lambda: self.overview,
+            ],
         )
-        by_kind = spread.unionByName(modes, allowMissingColumns=True)
-        distinct = f"coalesce(distinct_count, CASE WHEN kind = '{TEXT}' THEN 0 END)"
-        joined = described.join(by_kind, "column_name", "left")
-        return pinned(joined.selectExpr("* EXCEPT (distinct_count)", f"{distinct} AS distinct_count"))
+        by_kind = spread.join(moments, "column_name").unionByName(modes, allowMissingColumns=True)
+        distinct = F.expr(f"coalesce(distinct_count, CASE WHEN kind = '{TEXT}' THEN 0 END)")
+        return pinned(overview.join(by_kind, "column_name", "left").withColumn("distinct_count", distinct))
 
     def column_sheet(self) -> DataFrame:
         """The main figures of every column."""
@@ -101,16 +110,12 @@ class TableProfile:
 
     def reports(self) -> dict[str, DataFrame]:
         """Every report that the settings ask for, by name."""
-        statistics, overview, matrix = concurrently(
+        statistics, matrix = concurrently(
             self.table.sparkSession,
-            [
-                lambda: self.statistics,
-                lambda: pinned(columns.overview(self.table)),
-                lambda: pinned(correlation.correlation_matrix(self.table)),
-            ],
+            [lambda: self.statistics, lambda: pinned(correlation.correlation_matrix(self.table))],
         )
         reports = {
-            "overview": overview,
+            "overview": self.overview,
             "statistics": statistics,
             "column_sheet": self.column_sheet(),
             "numeric_summary": self.numeric_summary(),

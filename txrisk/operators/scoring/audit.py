@@ -25,13 +25,12 @@ _DRIFT_SCHEMA = (
 
 
 def _term_name(card: Scorecard, position: str) -> str:
-    return f"{literals.array(literals.text(term.name) for term in card.terms)}[{position}]"
+    return literals.pick((term.name for term in card.terms), position)
 
 
 def input_matrix(requests: DataFrame, card: Scorecard) -> DataFrame:
     """Each request as the array ``inputs``: exactly the model's terms, in the model's order."""
-    inputs = literals.array(term.input() for term in card.terms)
-    return card.complete(requests).selectExpr("request_id", f"{inputs} AS inputs")
+    return card.complete(requests).selectExpr("request_id", f"{card.inputs()} AS inputs")
 
 
 def nonzero_inputs(matrix: DataFrame, card: Scorecard) -> DataFrame:
@@ -51,9 +50,10 @@ def nonzero_inputs(matrix: DataFrame, card: Scorecard) -> DataFrame:
 def score_reasons(requests: DataFrame, card: Scorecard, reasons: int = REASONS) -> DataFrame:
     """For each request that was not approved, the terms that raised its risk the most."""
     flagged = card.score(requests).where(f"probability >= {literals.double(verdicts.REVIEW_FROM)}")
+    weights = literals.array(literals.double(term.weight) for term in card.terms)
     # Ascending order on the negated contribution puts the earlier term first on ties.
-    negated = literals.array(f"-({term.contribution()})" for term in card.terms)
-    largest = f"slice(sort_array(transform({negated}, (negated, at) -> struct(negated, at))), 1, {reasons})"
+    entry = f"(value, at) -> struct(-({weights}[at] * value) AS negated, at)"
+    largest = f"slice(sort_array(transform({card.inputs()}, {entry})), 1, {reasons})"
     return (
         card.complete(flagged)
         .selectExpr("request_id", f"posexplode({largest}) AS (rank, reason)")

@@ -5,9 +5,9 @@ projection without a join, a shuffle or any Python.
 """
 
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import literals
@@ -16,9 +16,16 @@ from txrisk.functions.numbers import by_bin, number
 from txrisk.operators.features.derived import with_amount_ratio
 from txrisk.operators.layout import compute_once
 from txrisk.schema import AMOUNT_RATIO, MODEL_NAME
+from txrisk.storage.tables import small_table
 
 BINNED, INDICATOR, PLAIN = "binned", "indicator", "plain"
 
+SCORECARD_SCHEMA = (
+    "model_name string, model_version int, intercept double, amount_mean double,"
+    " terms array<struct<kind string, feature string, category string, edges array<double>,"
+    " woe array<double>, if_missing double, weight double>>"
+)
+
 
 @dataclass(frozen=True)
 class Term:
@@ -36,21 +43,17 @@ class Term:
     def name(self) -> str:
         return f"{self.feature}_{self.category}" if self.kind == INDICATOR else self.feature
 
-    def input(self) -> str:
-        """An expression for the term's input, which is ``if_missing`` for a gap."""
-        column, if_missing = quoted(self.feature), literals.double(self.if_missing)
+    def value(self) -> str:
+        """An expression for the term's input; null where ``if_missing`` takes its place."""
+        column = quoted(self.feature)
         if self.kind == BINNED:
-            return by_bin(number(column), self.edges, [*map(literals.double, self.woe)], if_missing)
+            return by_bin(column, self.edges, [*map(literals.double, self.woe)], "NULL")
         if self.kind == INDICATOR:
-            return f"coalesce(double(string({column}) = {literals.text(self.category)}), {if_missing})"
+            return f"double(string({column}) = {literals.text(self.category)})"
         if self.kind == PLAIN:
-            return f"coalesce({number(column)}, {if_missing})"
+            return number(column)
         raise ValueError(f"unknown kind of term: {self.kind}")
 
-    def contribution(self) -> str:
-        """An expression for what the term adds to the log-odds."""
-        return f"{literals.double(self.weight)} * {self.input()}"
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -62,6 +65,10 @@ class Scorecard:
     amount_mean: float
     terms: list[Term]
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """This version as one row of a scorecard table."""
+        return small_table(spark, [list(asdict(self).values())], SCORECARD_SCHEMA)
+
     def complete(self, table: DataFrame) -> DataFrame:
         """Add the features that a table lacks: the amount over the training mean, else gaps."""
         if AMOUNT_RATIO not in table.columns:
@@ -69,6 +76,12 @@ class Scorecard:
         lacking = sorted({term.feature for term in self.terms} - set(table.columns))
         return table.selectExpr("*", *(f"NULL AS {quoted(name)}" for name in lacking))
 
+    def inputs(self) -> str:
+        """An expression for the array of all terms' inputs over a ``complete`` table."""
+        values = literals.array(term.value() for term in self.terms)
+        fallbacks = literals.array(literals.double(term.if_missing) for term in self.terms)
+        return f"zip_with({values}, {fallbacks}, (value, fallback) -> coalesce(value, fallback))"
+
     def probability(self) -> str:
         """An expression for the probability of default over a ``complete`` table.
 
@@ -81,7 +94,8 @@ class Scorecard:
                 weights[term.feature][term.category] += term.weight
                 if_missing[term.feature] += term.weight * term.if_missing
             else:
-                parts.append(term.contribution())
+                value = f"coalesce({term.value()}, {literals.double(term.if_missing)})"
+                parts.append(f"{literals.double(term.weight)} * {value}")
         for feature, by_category in weights.items():
             found = literals.lookup(f"string({quoted(feature)})", by_category)
             absent = literals.double(if_missing[feature])

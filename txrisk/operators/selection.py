@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.literals import array
 from txrisk.storage.tables import small_table
 
 # A range with at most this many input rows is ordered value by value in one task.
@@ -24,7 +25,7 @@ _EXPONENT_SHIFT = 1_100
 # Ranges that span several magnitudes are cut on a logarithmic scale, which suits long tails.
 _CELL = f"""CASE
     WHEN is_small THEN value
-    WHEN high - low <= least(abs(low), abs(high))
+    WHEN high - low < least(abs(low), abs(high))
     THEN floor((value - low) / (high - low) * {_CELLS_PER_RANGE})
     WHEN value = 0 THEN 0
     ELSE signum(value) * rint((log2(abs(value)) + {_EXPONENT_SHIFT}) * {_CELLS_PER_DOUBLING}) END"""
@@ -66,21 +67,17 @@ def values_at_ranks(
 
 
 def _narrow(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> list[ValueRange]:
+    """Cut every range into cells, and return the cells that hold a wanted rank."""
+    # There is at most one range per wanted rank, which bounds the size of this broadcast.
     bounds = small_table(
         values.sparkSession,
-        (
-            (r.column_name, r.low, r.high, r.first_rank, r.entries <= direct_limit, r.ranks)
-            for r in ranges
-        ),
-        "column_name string, low double, high double, range_start bigint, is_small boolean,"
-        " ranks array<bigint>",
+        ((at, r.column_name, r.low, r.high, r.entries <= direct_limit) for at, r in enumerate(ranges)),
+        "range_no int, column_name string, low double, high double, is_small boolean",
     )
-    # There is at most one range per wanted rank, so the broadcast size is fixed by the caller.
-    bounds = F.broadcast(bounds)
     cells = (
-        values.join(bounds, "column_name")
+        values.join(F.broadcast(bounds), "column_name")
         .where("value BETWEEN low AND high")
-        .groupBy("column_name", "range_start", F.expr(_CELL).alias("cell"))
+        .groupBy("range_no", F.expr(_CELL).alias("cell"))
         .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
@@ -88,11 +85,16 @@ def _narrow(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> l
             F.expr("count(*) AS entries"),
         )
     )
-    running = "sum(row_count) OVER (PARTITION BY column_name, range_start ORDER BY cell)"
-    holding = (
-        cells.selectExpr("*", f"range_start + {running} - row_count AS first_rank")
-        .join(bounds.select("column_name", "range_start", "ranks"), ["column_name", "range_start"])
-        .withColumn("ranks", F.expr("filter(ranks, r -> r - first_rank BETWEEN 0 AND row_count - 1)"))
-        .where("size(ranks) > 0")
+    before = "sum(row_count) OVER (PARTITION BY range_no ORDER BY cell) - row_count"
+    wanted = array(array(f"{rank - r.first_rank}L" for rank in r.ranks) for r in ranges)
+    hits = (
+        cells.selectExpr("*", f"{before} AS before")
+        .selectExpr("*", f"explode({wanted}[range_no]) AS place")
+        .where("place >= before AND place < before + row_count")
     )
-    return [ValueRange(*row) for row in holding.select(*ValueRange._fields).collect()]
+    narrowed = {}
+    for hit in hits.collect():
+        name, start = ranges[hit.range_no].column_name, ranges[hit.range_no].first_rank
+        cell = ValueRange(name, hit.low, hit.high, start + hit.before, hit.row_count, hit.entries, [])
+        narrowed.setdefault((name, cell.first_rank), cell).ranks.append(start + hit.place)
+    return list(narrowed.values())

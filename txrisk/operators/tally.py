@@ -28,8 +28,7 @@ MEDIAN = Fraction(1, 2)
 
 
 def _tally(table: DataFrame, entries: Mapping[str, str], weights: Mapping[str, str]) -> DataFrame:
-    """Sum the weights per column and entry. Columns are grouped by position, which is cheaper."""
-    names = literals.array(map(literals.text, entries))
+    """Sum the weights per column and entry."""
     exploded = table.selectExpr(
         f"inline({literals.array(entries.values())})",
         *(f"CAST({weight} AS BIGINT) AS {name}" for name, weight in weights.items()),
@@ -37,7 +36,7 @@ def _tally(table: DataFrame, entries: Mapping[str, str], weights: Mapping[str, s
     return (
         exploded.groupBy(*(name for name in exploded.columns if name not in weights))
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
-        .selectExpr(f"{names}[position] AS column_name", "value", *weights)
+        .selectExpr(f"{literals.pick(entries, 'position')} AS column_name", "value", *weights)
     )
 
 

@@ -8,7 +8,7 @@ from txrisk.operators.features.cleaning import (
     Medians,
     Scales,
     SparseColumnDropper,
-    align_inputs,
+    aligned_inputs,
     with_filled_count,
 )
 from txrisk.operators.features.derived import (
@@ -175,5 +175,6 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and exactly the numbers a classifier sees: no ids, country, currency or year."""
     history = labelled_history(spark, data_dir)
     features = FeatureModel.of_history(history)
-    inputs = list(features.inputs().values())
-    return align_inputs(features.transform(history.features()), inputs).select(LABEL, *inputs)
+    inputs, encoded = list(features.inputs().values()), features.transform(history.features())
+    matrix = encoded.selectExpr(LABEL, f"{aligned_inputs(encoded, inputs)} AS inputs")
+    return matrix.selectExpr(LABEL, *(f"get(inputs, {at}) AS {c}" for at, c in enumerate(inputs)))

@@ -93,7 +93,8 @@ def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the payments, and each column's type and size."""
-    return columns.overview(require_rows(read_table(spark, data_dir, "payments")))
+    payments = require_rows(read_table(spark, data_dir, "payments"))
+    return columns.overview(payments).drop("kind", "missing_count")
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def distribution_insights(
     kurtosis_threshold: float = verdicts.KURTOSIS_THRESHOLD,
 ) -> DataFrame:
     """The shape of every numeric column in words, from its skew and kurtosis."""
-    moments = columns.describe(read_table(spark, data_dir, "payments"), NUMERIC)
+    moments = columns.moments(read_table(spark, data_dir, "payments"))
     described = columns.with_insight(moments, skew_threshold, kurtosis_threshold)
     return described.selectExpr("column_name", *rounded("skew", "kurtosis"), "insight")
 

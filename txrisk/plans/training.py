@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.verdicts import risk_band
 from txrisk.jobs import studies, train
+from txrisk.jobs.score import score_batch_calls
 from txrisk.operators.features.derived import with_date_features
 from txrisk.operators.learning.candidates import BOOSTED, FOREST, LOGISTIC, TREE, Candidate
 from txrisk.operators.learning.coefficients import fit_woe_coefficients
-from txrisk.operators.learning.examples import encoded_examples, fit_balanced, labelled_examples
+from txrisk.operators.learning.examples import encode_examples, fit_balanced, labelled_examples
 from txrisk.operators.learning.model import RiskModel
 from txrisk.operators.learning.registry import ModelRegistry
+from txrisk.operators.scoring.export import as_scorecard
 from txrisk.plans.features import labelled_history
 from txrisk.schema import SEED
 from txrisk.sources.requests import valid_requests
 from txrisk.sources.tables import read_table
 from txrisk.storage.scratch import output_folder
-from txrisk.storage.tables import small_table
+from txrisk.storage.tables import small_table, write_table
 
 _LEADERBOARD = (
     "candidate",
@@ -121,11 +123,11 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, coefficient double")
 
 
-def main_model(spark: SparkSession, data_dir: str) -> RiskModel:
+def _main_model(spark: SparkSession, data_dir: str) -> RiskModel:
     """The logistic regression, fitted with its features on all labelled payments."""
     setting = {"c": 1}
-    with encoded_examples(labelled_examples(labelled_history(spark, data_dir))) as (features, vectors):
-        classifier = fit_balanced(LOGISTIC, setting, vectors)
+    features, vectors = encode_examples(labelled_examples(labelled_history(spark, data_dir)))
+    classifier = fit_balanced(LOGISTIC, setting, vectors)
     run_id = f"{datetime.now(UTC):%Y%m%d_%H%M%S}"
     return RiskModel(features, classifier, LOGISTIC.name, setting, run_id=run_id)
 
@@ -135,7 +137,7 @@ def publish_and_reload_model(
 ) -> DataFrame:
     """Publish the main model, and score the requests with it and with its reloaded copy."""
     folder = output_folder(spark, output, "publish_and_reload_model")
-    published = ModelRegistry(folder / "registry").register(main_model(spark, data_dir))
+    published = ModelRegistry(folder / "registry").register(_main_model(spark, data_dir))
     spare = folder / "fallback" / f"version={published.version}"
     published.save(spare)
     reloaded = ModelRegistry(folder / "registry").load_latest(fallback=spare)
@@ -149,3 +151,30 @@ def publish_and_reload_model(
         "probability AS probability_after",
         f"{risk_band('probability')['risk_level']} AS risk_level",
     )
+
+
+def serve_trained_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Register the main model, and answer the logged batch calls from that registry."""
+    folder = output_folder(spark, output, "serve_trained_model")
+    ModelRegistry(folder / "registry").register(_main_model(spark, data_dir))
+    calls = read_table(spark, data_dir, "batch_requests")
+    results = score_batch_calls(calls, folder / "registry", folder / "calls")
+    return results.responses.read().drop("received_at")
+
+
+def export_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Register the main model, store it as a scorecard too, and list that scorecard's terms."""
+    folder = output_folder(spark, output, "export_scorecard")
+    model = ModelRegistry(folder / "registry").register(_main_model(spark, data_dir))
+    row = as_scorecard(model).as_table(spark)
+    stored = write_table(row, folder / "scorecards" / f"part={model.version}")
+    return stored.selectExpr("intercept", "posexplode(terms) AS (at, term)").selectExpr(
+        "at + 1 AS term_no",
+        "term.kind",
+        "term.feature",
+        "term.category",
+        "array_size(term.woe) AS bin_count",
+        "term.if_missing",
+        "term.weight",
+        "intercept",
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txrisk.functions import literals
 from txrisk.functions.numbers import parse_number
 from txrisk.operators.joins import lookup_join
-from txrisk.operators.layout import compute_once
+from txrisk.operators.layout import compute_once, use_all_cores
 from txrisk.schema import PAYMENT_COLUMNS, PAYMENT_ID
 from txrisk.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ def _proper_headers(lines: DataFrame) -> DataFrame:
 
 def _named_fields(lines: DataFrame) -> DataFrame:
     """The lines with ``header_ok``, ``field_count`` and the text of each column, null if empty."""
-    located = lookup_join(lines, materialize(_proper_headers(lines)), "file_id")
+    located = lookup_join(use_all_cores(lines), materialize(_proper_headers(lines)), "file_id")
     split = compute_once(located, located.columns, fields=split_fields("line_text"))
     return split.selectExpr(
         *lines.columns,

@@ -1,83 +1,114 @@
 """Raw JSON scoring calls, parsed and checked field by field.
 
-Fields are first read as variants, because a typed JSON schema would quietly accept ``7`` as
-text and lose ``"3"`` as a number. Keys that are not asked for are skipped by the parser.
+A record is first read against the declared types, which settles nearly all of them. That reading
+cannot tell why a field is null, and it takes ``7`` for text. So a record that leaves any doubt is
+read again with every field as a variant, which is several times slower but keeps the JSON types.
+Keys that are not asked for are skipped by the parser both times.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txrisk.functions import literals, times
 from txrisk.functions.numbers import parse_number
-from txrisk.operators.layout import compute_once
-from txrisk.schema import REQUEST_FIELDS, TIME
+from txrisk.operators.layout import use_all_cores
+from txrisk.schema import REQUEST_FIELDS, TIME, ddl
 
 IS_VALID = "size(faults) = 0"
 # All faults of a record in one line of text.
 FAULT_SUMMARY = "array_join(transform(faults, f -> concat(f.field_name, ':', f.problem)), ', ')"
 
-_RECORD = "struct<" + ", ".join(f"{name}: variant" for name in REQUEST_FIELDS) + ">"
+_TYPED_RECORD = f"struct<{ddl(REQUEST_FIELDS)}>"
+_VARIANT_RECORD = f"struct<{ddl(dict.fromkeys(REQUEST_FIELDS, 'variant'))}>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _WHOLE_NUMBER = r"r'^(-?\d+)(\.0+)?\z'"
+# What a JSON number, boolean, array or object looks like once it has been taken for text.
+_MAYBE_NO_STRING = r"""r'^([\[{"]|(true|false|-?\d[\d.eE+-]*)\z)'"""
 
 
-def _with_document(calls: DataFrame, schema: str) -> DataFrame:
-    """Replace ``payload`` by ``document``, which is null unless it is JSON of the given shape.
+def _once(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` a single time and refer to it as ``name`` in ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _document(shape: str) -> str:
+    """The ``payload`` as a value of the given shape, or null if it is no such JSON.
 
     Spark's parser ignores text after the first value. Parsing the payload as the first of two
     array elements makes such text an error.
     """
-    keep = [name for name in calls.columns if name != "payload"]
-    pair = f"from_json(concat('[', payload, ',null]'), 'array<{schema}>', {_STRICT_JSON})"
-    document = "CASE WHEN size(pair) = 2 AND get(pair, 1) IS NULL THEN get(pair, 0) END"
-    return compute_once(calls, keep, pair=pair).selectExpr(*keep, f"{document} AS document")
+    pair = f"from_json(concat('[', payload, ',null]'), 'array<{shape}>', {_STRICT_JSON})"
+    return _once("pair", pair, "CASE WHEN size(pair) = 2 AND pair[1] IS NULL THEN pair[0] END")
+
+
+def _is_beyond_doubt(typed: str) -> str:
+    """Whether a record that was read against the declared types is surely valid."""
+
+    def check(name: str, kind: str) -> str:
+        if name == TIME:
+            return times.is_valid(f"{typed}.{name}")
+        test = f"NOT RLIKE {_MAYBE_NO_STRING}" if kind == "string" else "IS NOT NULL"
+        return f"{typed}.{name} {test}"
+
+    return f"coalesce({' AND '.join(check(*field) for field in REQUEST_FIELDS.items())}, false)"
 
 
-def _typed(name: str) -> str:
-    """A field in its declared type, or null if it does not hold such a value."""
-    raw, json_type = f"record.{name}", f"{name}_type"
-    text, real = f"CAST({raw} AS STRING)", f"try_variant_get({raw}, '$', 'double')"
+def _from_variant(name: str) -> str:
+    """A field of ``raw`` in its declared type, or null if it does not hold such a value."""
+    held, text = f"held.{name}", f"CAST(raw.{name} AS STRING)"
+    real = f"try_variant_get(raw.{name}, '$', 'double')"
     if REQUEST_FIELDS[name] == "string":
-        return f"CASE WHEN {json_type} = 'STRING' THEN {text} END"
+        return f"CASE WHEN {held} = 'STRING' THEN {text} END"
     if REQUEST_FIELDS[name] == "double":
         return f"""CASE
-            WHEN {json_type} LIKE 'DECIMAL%' OR {json_type} IN ('BIGINT', 'DOUBLE') THEN {real}
-            WHEN {json_type} = 'STRING' THEN {parse_number(text)} END"""
+            WHEN {held} LIKE 'DECIMAL%' OR {held} IN ('BIGINT', 'DOUBLE') THEN {real}
+            WHEN {held} = 'STRING' THEN {parse_number(text)} END"""
     return f"""CASE
-        WHEN {json_type} = 'BIGINT' OR {json_type} LIKE 'DECIMAL(%,0)'
-            OR {json_type} = 'DOUBLE' AND {real} % 1 = 0 AND {real} < {literals.double(2**63)}
-        THEN try_variant_get({raw}, '$', 'bigint')
-        WHEN {json_type} = 'STRING'
+        WHEN {held} = 'BIGINT' OR {held} LIKE 'DECIMAL(%,0)'
+            OR {held} = 'DOUBLE' AND {real} % 1 = 0 AND {real} < {literals.double(2**63)}
+        THEN try_variant_get(raw.{name}, '$', 'bigint')
+        WHEN {held} = 'STRING'
         THEN try_cast(regexp_extract({text}, {_WHOLE_NUMBER}, 1) AS BIGINT) END"""
 
 
 def _fault(name: str) -> str:
-    bad_time = f"WHEN NOT {times.is_valid(name)} THEN 'bad_time'" if name == TIME else ""
+    bad_time = f"WHEN NOT {times.is_valid(f'got.{name}')} THEN 'bad_time'" if name == TIME else ""
     problem = f"""CASE
-        WHEN coalesce({name}_type, 'VOID') = 'VOID' THEN 'absent'
-        WHEN {name} IS NULL THEN 'wrong_type' {bad_time} END"""
+        WHEN coalesce(held.{name}, 'VOID') = 'VOID' THEN 'absent'
+        WHEN got.{name} IS NULL THEN 'wrong_type' {bad_time} END"""
     return literals.struct(field_name=f"'{name}'", problem=problem)
 
 
-def _check_records(rows: DataFrame, if_null: str = "'not_object'") -> DataFrame:
-    """Replace ``record`` by its typed fields and ``faults``, which is empty for a valid record."""
-    keep = [name for name in rows.columns if name != "record"]
-    typed = rows.selectExpr(
-        "*", *(f"schema_of_variant(record.{name}) AS {name}_type" for name in REQUEST_FIELDS)
-    ).selectExpr("*", *(f"{_typed(name)} AS {name}" for name in REQUEST_FIELDS))
-    no_record = literals.struct(field_name="'*'", problem=if_null)
+def _with_faults(record: str, faults: str) -> str:
+    return literals.struct(**{name: f"{record}.{name}" for name in REQUEST_FIELDS}, faults=faults)
+
+
+def _checked_columns(typed: str, variants: str, if_no_record: str) -> str:
+    """The 17 typed fields and ``faults`` of one record. ``variants`` is evaluated only in doubt.
+
+    They come out of a generator, so a later filter cannot make Spark repeat the parsing.
+    """
+    no_record = literals.struct(field_name="'*'", problem=if_no_record)
     by_field = f"filter({literals.array(map(_fault, REQUEST_FIELDS))}, f -> f.problem IS NOT NULL)"
-    faults = f"if(record IS NULL, array({no_record}), {by_field})"
-    return compute_once(typed, [*keep, *REQUEST_FIELDS], faults=faults)
+    held = literals.struct(**{name: f"schema_of_variant(raw.{name})" for name in REQUEST_FIELDS})
+    got = literals.struct(**{name: _from_variant(name) for name in REQUEST_FIELDS})
+    verdict = _with_faults("got", f"if(raw IS NULL, array({no_record}), {by_field})")
+    examined = _once("raw", variants, _once("held", held, _once("got", got, verdict)))
+    accepted = _with_faults(typed, "array()")
+    return f"inline(array(if({_is_beyond_doubt(typed)}, {accepted}, {examined})))"
 
 
 def check_requests(log: DataFrame) -> DataFrame:
-    """Every single request with its 17 typed fields and its ``faults``. Works on streams too."""
-    return _check_records(_with_document(log, _RECORD).withColumnRenamed("document", "record"))
+    """Every single request with its typed fields and its ``faults``, which are none if it is valid.
+
+    Works on streams too.
+    """
+    read = use_all_cores(log).selectExpr("*", f"{_document(_TYPED_RECORD)} AS typed")
+    checked = _checked_columns("typed", _document(_VARIANT_RECORD), "'not_object'")
+    return read.selectExpr("* EXCEPT (payload, typed)", checked)
 
 
 def valid_requests(log: DataFrame) -> DataFrame:
-    """The distinct requests that hold a valid record. Payloads are parsed before any shuffle."""
+    """The distinct requests that hold a valid record."""
     return check_requests(log).where(IS_VALID).drop("faults").distinct()
 
 
@@ -92,11 +123,22 @@ def check_batch_calls(calls: DataFrame) -> DataFrame:
     A payload that is no array of objects gives one row with a null ``record_no``, and an empty
     array gives none. The rows stay partitioned by call, so figures per call need no shuffle.
     """
-    distinct = calls.select("call_id", "received_at", "payload").dropDuplicates(["call_id"])
-    records = (
-        _with_document(distinct, f"array<{_RECORD}>")
-        .where("document IS NULL OR size(document) > 0")
-        .select("call_id", "received_at", F.posexplode_outer("document").alias("at", "record"))
+    all_sure = f"forall(typed, record -> {_is_beyond_doubt('record')})"
+    both = "arrays_zip(coalesce(typed, array()), coalesce(variants, array()))"
+    if_no_record = "if(at IS NULL, 'not_array', 'not_object')"
+    return (
+        calls.select("call_id", "received_at", "payload")
+        .dropDuplicates(["call_id"])
+        .selectExpr("*", f"{_document(f'array<{_TYPED_RECORD}>')} AS typed")
+        .selectExpr("*", f"if({all_sure}, array(), {_document(f'array<{_VARIANT_RECORD}>')}) AS variants")
+        .selectExpr("call_id", "received_at", f"if(variants IS NULL, NULL, {both}) AS records")
+        .selectExpr("*", "records IS NULL AS is_broken")
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (at, record)")
+        .where("at IS NOT NULL OR is_broken")
+        .selectExpr(
+            "call_id",
+            "received_at",
+            "at + 1 AS record_no",
+            _checked_columns("record.`0`", "record.`1`", if_no_record),
+        )
     )
-    numbered = records.selectExpr("* EXCEPT (at)", "at + 1 AS record_no")
-    return _check_records(numbered, "if(record_no IS NULL, 'not_array', 'not_object')")

@@ -10,6 +10,7 @@ from txrisk.functions.literals import quoted
 from txrisk.schema import AMOUNT, CUSTOMER, PAYMENT_COLUMNS, PAYMENT_ID, TIME
 from txrisk.storage.files import AnyPath
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 # Other names that exports use for payment columns, without case and separators.
 _COLUMN_ALIASES = {"value": "transactionvalue"}
 
@@ -41,14 +42,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def read_any_csv(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """Headered CSV files of one layout, with types inferred from all rows. Times stay text."""
-    options = {"header": True, "escape": '"', "enforceSchema": False}
-    inferred = spark.read.csv(str(folder), inferSchema=True, **options).schema
+    inferred = spark.read.csv(str(folder), inferSchema=True, **_CSV_OPTIONS).schema
     temporal = (T.DateType, T.TimestampType, T.TimestampNTZType)
     fields = [
         T.StructField(field.name, T.StringType()) if isinstance(field.dataType, temporal) else field
         for field in inferred
     ]
-    return spark.read.csv(str(folder), schema=T.StructType(fields), **options)
+    return spark.read.csv(str(folder), schema=T.StructType(fields), **_CSV_OPTIONS)
 
 
 def as_payments(table: DataFrame) -> DataFrame:
@@ -79,3 +79,8 @@ def as_payments(table: DataFrame) -> DataFrame:
     return table.selectExpr(
         *(f"CAST({source_of(name)} AS {kind}) AS {name}" for name, kind in PAYMENT_COLUMNS.items())
     )
+
+
+def read_payments(spark: SparkSession, path: AnyPath, file_format: str = "parquet") -> DataFrame:
+    """A clean payment export in the standard columns. Deliveries with bad lines need ingesting."""
+    return as_payments(spark.read.load(str(path), file_format, **_CSV_OPTIONS))

@@ -39,6 +39,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._handle).getLen()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

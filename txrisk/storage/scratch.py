@@ -41,6 +41,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(target.path)
 
 
+def checkpointed(table: DataFrame) -> DataFrame:
+    """As ``materialize``, but keeping the partitions and their order, which seeded fits rely on."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in memory for the actions in the block. Lost partitions are recomputed."""

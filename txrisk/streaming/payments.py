@@ -57,7 +57,7 @@ def daily_profile(payments: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "coalesce(string(day), 'unknown') AS payment_day",
-            f"{literals.array(map(literals.text, columns))}[at] AS column_name",
+            f"{literals.pick(columns, 'at')} AS column_name",
             "* EXCEPT (day, at)",
         )
     )
