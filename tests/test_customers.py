@@ -65,7 +65,8 @@ def test_very_fine_and_very_large_amounts_stay_accurate(spark):
 
 def test_rows_without_a_customer_are_no_group(spark):
     payments = payments_of(spark, {"customer_id": None}, {"customer_id": None})
-    assert PaymentHistory(payments).features().select(*CUSTOMER_FIGURES).collect() == [(None,) * 4] * 2
+    features = PaymentHistory(payments).features()
+    assert features.select(*CUSTOMER_FIGURES).collect() == [(None,) * 4] * 2
 
 
 def test_amounts_that_cancel_have_mean_zero(spark):

@@ -46,10 +46,11 @@ def test_every_bad_line_gets_its_reason(spark):
 
 
 def test_columns_are_matched_by_each_files_own_header(spark):
-    backwards = [",".join(reversed(line.split(","))) for line in (HEADER, csv_line("t", amount="7"))]
-    repeated_name = HEADER.replace("batch_id", "amount")
-    files = ([HEADER, csv_line("t", amount="7")], backwards, [repeated_name, csv_line("t")], [csv_line("t")])
-    first, second = payment_csv.payment_records(lines_of(spark, *files)).select(*PAYMENT_COLUMNS).collect()
+    forwards = [HEADER, csv_line("t", amount="7")]
+    backwards = [",".join(reversed(line.split(","))) for line in forwards]
+    repeated_name = [HEADER.replace("batch_id", "amount"), csv_line("t")]
+    lines = lines_of(spark, forwards, backwards, repeated_name, [csv_line("t")])
+    first, second = payment_csv.payment_records(lines).select(*PAYMENT_COLUMNS).collect()
     assert first == second and (first.amount, first.subscription_id) == (7, None)
 
 
@@ -71,7 +72,8 @@ def test_a_folder_is_ingested_once_and_later_files_are_added(spark, tmp_path):
     for _ in range(2):
         store = ingest_folder(spark, inbox, output)
         assert column(store.records(), "line_no", order="line_no") == [2, 4]
-        assert sorted(column(store.quarantine(), "reason")) == ["no_proper_header", "wrong_field_count"]
+        reasons = sorted(column(store.quarantine(), "reason"))
+        assert reasons == ["no_proper_header", "wrong_field_count"]
 
     (inbox / "later.csv").write_text(f"{HEADER}\n{csv_line('t3')}\n")
     store = ingest_folder(spark, inbox, output)
@@ -117,8 +119,8 @@ def deliveries(spark):
 
 def test_merging_in_any_order_or_twice_gives_the_same_table(history, deliveries, tmp_path):
     at_once = merge_deliveries(history, deliveries, tmp_path / "at_once")
-    merged = {key: (r.change_kind, r.amount) for key, r in by_key(at_once, "transaction_id").items()}
-    assert merged == {
+    merged = by_key(at_once, "transaction_id")
+    assert {key: (row.change_kind, row.amount) for key, row in merged.items()} == {
         "kept": ("kept", 100),
         "moved": ("replaced", None),
         "newest": ("replaced", 100),
@@ -126,11 +128,14 @@ def test_merging_in_any_order_or_twice_gives_the_same_table(history, deliveries,
     }
     for name, order in {"forwards": (1, 2), "backwards": (2, 1, 2)}.items():
         for file_id in order:
-            table = merge_deliveries(history, deliveries.where(f"file_id = {file_id}"), tmp_path / name)
+            one_file = deliveries.where(f"file_id = {file_id}")
+            table = merge_deliveries(history, one_file, tmp_path / name)
         assert_same_rows(table, at_once)
 
 
-def test_a_stopped_merge_leaves_the_target_readable(spark, history, deliveries, tmp_path, monkeypatch):
+def test_a_stopped_merge_leaves_the_target_readable(
+    spark, history, deliveries, tmp_path, monkeypatch
+):
     def stop(*_):
         raise KeyboardInterrupt
 

@@ -46,7 +46,12 @@ def test_the_median_is_interpolated_and_fills_nulls_and_nans(spark):
 
 @pytest.mark.parametrize(
     "kind, values, mode",
-    [("int", [10, 2], 2), ("string", ["10", "2"], "10"), ("string", ["🎲", "～"], "～"), ("string", [], None)],
+    [
+        ("int", [10, 2], 2),
+        ("string", ["10", "2"], "10"),
+        ("string", ["🎲", "～"], "～"),
+        ("string", [], None),
+    ],
 )
 def test_a_tie_for_the_mode_goes_to_the_smallest_in_its_own_type(spark, kind, values, mode):
     table = single(spark, kind, *values, None)
@@ -104,7 +109,7 @@ def test_sketched_bins_are_near_the_deciles_and_exactly_counted(spark, small_dat
     for name, bins in table.sort_values("bin_no").groupby("feature"):
         values, edges = rows[name].dropna(), [bins.lo.iloc[0], *bins.hi]
         assert (edges[0], edges[-1]) == (values.min(), values.max())
-        ranks = [((values < edge).mean() - 0.005, (values <= edge).mean() + 0.005) for edge in edges]
+        ranks = [((values < at).mean() - 0.005, (values <= at).mean() + 0.005) for at in edges]
         assert all(any(low <= at / 10 <= high for low, high in ranks) for at in range(11))
         counted = pd.crosstab(pd.cut(values, edges, include_lowest=True), rows[LABEL], dropna=False)
         assert (list(bins.good), list(bins.bad)) == (list(counted[0]), list(counted[1]))
@@ -113,7 +118,8 @@ def test_sketched_bins_are_near_the_deciles_and_exactly_counted(spark, small_dat
 
 
 def test_steps_work_in_a_spark_ml_pipeline_and_survive_saving(spark, tmp_path):
-    table = labelled(spark, *({"amount": at or None, "channel_id": "ab"[at % 2]} for at in range(9)))
+    rows = ({"amount": at or None, "channel_id": "ab"[at % 2]} for at in range(9))
+    table = labelled(spark, *rows)
     steps = [SparseColumnDropper(), MedianImputer(["amount"]), ModeImputer(), IndicatorEncoder()]
     steps += [Standardizer(["amount"]), WoeEncoder(["amount"])]
     fitted = Pipeline(stages=steps).fit(table)
@@ -148,7 +154,8 @@ def test_inputs_are_aligned_and_lacking_ones_are_named(spark, caplog):
 
 
 def test_model_inputs_are_complete_numbers_without_identifiers(spark, tiny_data):
-    inputs, payments = features.model_inputs(spark, tiny_data).toPandas(), frame(tiny_data, "payments")
+    payments = frame(tiny_data, "payments")
+    inputs = features.model_inputs(spark, tiny_data).toPandas()
     encoded = features.feature_table(spark, tiny_data).toPandas()
     assert len(inputs) == len(payments) and inputs.drop(columns=LABEL).notna().all(axis=None)
     assert set(inputs) & set(payments) == {"transaction_value", "fraud_result"}

@@ -20,10 +20,14 @@ def test_both_areas_agree_with_counting_all_pairs_however_the_scores_crowd(spark
     actual = (draws.random(3000) < 0.2).astype(int)
     spread = (draws.random(3000) + 0.4 * actual) / 1.4
     shapes = [spread, spread.round(1), 0.5 + spread * 1e-9, spread**200, np.zeros(3000)]
-    runs = [pd.DataFrame({"run_id": at, "actual": actual, "probability": p}) for at, p in enumerate(shapes)]
+    runs = [
+        pd.DataFrame({"run_id": run_id, "actual": actual, "probability": probability})
+        for run_id, probability in enumerate(shapes)
+    ]
     scores = spark.createDataFrame(pd.concat(runs)).repartition(6)
     expected = [pairwise_auc(run.actual, run.probability) for run in runs]
-    assert column(metrics.roc_auc(scores), "roc_auc", "run_id") == pytest.approx(expected, abs=1e-12)
+    exact = column(metrics.roc_auc(scores), "roc_auc", "run_id")
+    assert exact == pytest.approx(expected, abs=1e-12)
     estimates = column(metrics.approx_roc_auc(scores), "auc_estimate", "run_id")
     assert estimates == pytest.approx(expected, abs=0.005)
 
@@ -48,7 +52,8 @@ def test_a_probability_on_a_cutoff_is_flagged_at_it(spark):
     on = [(1, 1, pct / 100) for pct in range(101)]
     just_below = [(1, 0, float(np.nextafter(pct / 100, 0))) for pct in range(1, 101)]
     sweep = metrics.threshold_sweep(scores_of(spark, on + just_below)).orderBy("cutoff_pct")
-    assert [row[1:4] for row in sweep.collect()] == [(pct, 101 - pct, 100 - pct) for pct in range(101)]
+    expected = [(pct, 101 - pct, 100 - pct) for pct in range(101)]
+    assert sweep.select("cutoff_pct", "tp", "fp").collect() == expected
 
 
 def test_bands_use_the_unrounded_probability(spark):
@@ -68,9 +73,12 @@ def test_later_sessions_extend_the_version_list_without_changing_it(spark, tmp_p
         ],
         "run_id long, session_id long, run_order int, candidate string, started_at timestamp_ntz",
     )
-    scores = scores_of(spark, [(11, 1, 0.9), (12, 1, 0.6), (21, 1, 0.1), (31, 1, 0.9), (99, 1, 0.9)])
-    registry = small_table(spark, [("payer_risk", 4), ("other", 9)], "model_name string, model_version int")
+    predicted = {11: 0.9, 12: 0.6, 21: 0.1, 31: 0.9, 99: 0.9}
+    scores = scores_of(spark, ((run_id, 1, p) for run_id, p in predicted.items()))
+    versions = [("payer_risk", 4), ("other", 9)]
+    registry = small_table(spark, versions, "model_name string, model_version int")
     register_winners(runs.where("session_id < 3"), scores, registry, tmp_path)
     for _ in range(2):
-        listed = register_winners(runs, scores, registry, tmp_path).select("model_version", "candidate")
-        assert sorted(listed.collect()) == [(5, "tied_earlier"), (6, "logged_late")]
+        listed = register_winners(runs, scores, registry, tmp_path)
+        found = sorted(listed.select("model_version", "candidate").collect())
+        assert found == [(5, "tied_earlier"), (6, "logged_late")]

@@ -71,7 +71,8 @@ def test_any_schema_can_be_profiled(spark, tmp_path):
         "timestamp_seconds(id) AS row_count",
     )
     sheet = by_key(run_profile(spark, table, tmp_path).report("column_sheet"), "column_name")
-    assert [sheet[name].kind for name in table.columns] == [*["numeric"] * 4, "text", *["other"] * 3]
+    kinds = ["numeric"] * 4 + ["text"] + ["other"] * 3
+    assert [sheet[name].kind for name in table.columns] == kinds
     assert [sheet[name].missing_count for name in table.columns] == [0, 0, 40, 0, 40, 0, 3, 0]
     assert [sheet[name].median for name in table.columns[:4]] == [19.5, 4.875, None, 20.5]
     assert [sheet[name].outlier_count for name in table.columns[2:5]] == [0, 1, None]
@@ -104,7 +105,8 @@ def test_moments_need_enough_values_and_are_zero_for_a_constant(spark):
 
 def test_advice_follows_the_percent_rounded_half_to_even(spark):
     gaps = {"half_down": 201, "up_to_five": 999, "below_five": 998, "thirty": 6000, "tied": 6000}
-    table = spark.range(20_000).selectExpr("id", *(f"if(id < {n}, NULL, '') {c}" for c, n in gaps.items()))
+    gappy = (f"if(id < {count}, NULL, '') AS {name}" for name, count in gaps.items())
+    table = spark.range(20_000).selectExpr("id", *gappy)
     report = columns.missing_report(columns.gap_counts(table)).orderBy("place").collect()
     assert [(row.column_name, row.missing_pct, row.advice.split()[0]) for row in report] == [
         ("thirty", 30, "High"),
@@ -132,7 +134,8 @@ def test_only_a_column_of_more_than_25_values_is_cut_to_ten(spark):
     table = spark.range(650).selectExpr("string(id % 25) AS few", "string(id % 26) AS many")
     ranked = distributions.category_frequencies(count_texts(table))
     assert dict(ranked.groupBy("column_name").count().collect()) == {"few": 25, "many": 10}
-    assert column(ranked.where("column_name = 'many'"), "column_value", "place")[:3] == ["0", "1", "10"]
+    top = column(ranked.where("column_name = 'many'"), "column_value", order="place")
+    assert top[:3] == ["0", "1", "10"]
     assert "WindowGroupLimit" in physical_plan(ranked)
 
 
@@ -161,7 +164,7 @@ def test_unrelated_tables_agree_with_pandas(spark, tiny_data):
         values = tables[row.table_name][row.column_name]
         assert (row.row_count, row.missing_count) == (len(values), values.isna().sum())
         if pd.api.types.is_numeric_dtype(values):
-            expected = ("numeric", values.nunique(), values.mean(), values.median(), values.std(), None)
+            expected = ("numeric", *values.agg(["nunique", "mean", "median", "std"]), None)
         elif pd.api.types.is_string_dtype(values):
             expected = ("text", values.nunique(), None, None, None, values.mode()[0])
         else:
@@ -177,11 +180,12 @@ def test_a_sampled_profile_is_close_to_the_table(spark, small_data, tmp_path):
         values = payments[row.column_name]
         assert row.sample_count == 10_000
         assert row.missing_pct == pytest.approx(100 * values.isna().mean(), abs=2.5)
-        assert max((values < row.median).sum(), (values > row.median).sum()) <= 0.53 * values.count()
+        assert (values < row.median).sum() <= 0.53 * values.count()
+        assert (values > row.median).sum() <= 0.53 * values.count()
 
 
 def test_a_table_below_the_sample_size_is_profiled_whole(spark, tiny_data):
     amounts = frame(tiny_data, "payments").amount
     row = by_key(profiling.sampled_profile(spark, tiny_data), "column_name")["amount"]
-    expected = (len(amounts), 100 * amounts.isna().mean(), amounts.mean(), amounts.median(), amounts.std())
+    expected = (len(amounts), 100 * amounts.isna().mean(), *amounts.agg(["mean", "median", "std"]))
     assert row[1:] == pytest.approx(expected)

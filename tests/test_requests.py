@@ -2,8 +2,8 @@
 
 import json
 
-from tests.helpers import REQUEST, by_key, log_of, request_json
-from txrisk.schema import REQUEST_FIELDS
+from tests.helpers import REQUEST, by_key, column, log_of, request_json
+from txrisk.schema import REQUEST_FIELDS, TIME
 from txrisk.sources.requests import check_batch_calls, check_requests, valid_requests
 
 
@@ -42,7 +42,7 @@ def test_text_that_looks_like_another_json_type_is_still_text(spark):
 def test_whole_numbers_reach_to_64_bits(spark):
     limits = [2**63 - 1, -(2**63), str(2**63 - 1)]
     parsed = valid_requests(log_of(spark, [request_json(transaction_count=n) for n in limits]))
-    assert [row.transaction_count for row in parsed.orderBy("request_id").collect()] == [*map(int, limits)]
+    assert column(parsed, "transaction_count", order="request_id") == list(map(int, limits))
 
 
 def test_wrong_types(spark):
@@ -60,7 +60,7 @@ def test_wrong_types(spark):
 def test_all_faults_of_a_request_are_listed(spark):
     payload = request_json(amount=None, transaction_start_time="2026-02-30T00:00:00Z")
     [several, empty] = faults_of(spark, [payload.replace("channel_id", "Channel_Id"), "{}"])
-    assert several == {"transaction_start_time": "bad_time", "channel_id": "absent", "amount": "absent"}
+    assert several == {TIME: "bad_time", "channel_id": "absent", "amount": "absent"}
     assert empty == dict.fromkeys(REQUEST_FIELDS, "absent")
 
 
@@ -78,10 +78,11 @@ def test_repeated_requests_count_once(spark):
 
 def test_batch_calls_are_checked_record_by_record(spark):
     good, doubtful, bad = request_json(), request_json(amount="5"), request_json(amount="x")
-    payloads = [f"[{good},{good}]", f"[{good},{bad},{doubtful},null]", "[]", None, good, f"[{good},3]"]
-    calls = log_of(spark, payloads, key="call_id")
-    checked = check_batch_calls(calls.union(calls)).selectExpr("struct(call_id, record_no) AS at", "*")
-    assert {at: (row.amount, dict(row.faults)) for at, row in by_key(checked, "at").items()} == {
+    arrays = [f"[{good},{good}]", f"[{good},{bad},{doubtful},null]", "[]"]
+    calls = log_of(spark, [*arrays, None, good, f"[{good},3]"], key="call_id")
+    checked = check_batch_calls(calls.union(calls))
+    records = by_key(checked.selectExpr("struct(call_id, record_no) AS at", "*"), "at")
+    assert {at: (row.amount, dict(row.faults)) for at, row in records.items()} == {
         (0, 1): (100, {}),
         (0, 2): (100, {}),
         (1, 1): (100, {}),

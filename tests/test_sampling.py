@@ -22,14 +22,15 @@ def test_sample_is_exact_repeatable_and_taken_from_the_table(spark, small_data):
 
 
 def test_copies_of_one_row_are_drawn_one_by_one(spark):
-    table = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS x", "map('k', 1) AS `odd.name`")
+    table = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS x", "map('k', 1) AS `a.b`")
     drawn = Counter(column(exact_sample(table, 900), "x"))
     assert 240 < drawn.pop(-1) < 360
     assert set(drawn.values()) == {1}
 
 
 def test_rows_that_differ_only_in_where_the_null_is_are_not_copies(spark):
-    table = spark.range(400).selectExpr("if(id < 200, 'v', NULL) AS a", "if(id < 200, NULL, 'v') AS b")
+    halves = ("if(id < 200, 'v', NULL) AS a", "if(id < 200, NULL, 'v') AS b")
+    table = spark.range(400).selectExpr(*halves)
     assert set(exact_sample(table, 100).collect()) == {("v", None), (None, "v")}
 
 
@@ -38,7 +39,9 @@ def test_no_size_or_too_few_rows_gives_the_whole_table(spark, size):
     assert exact_sample(spark.range(5), size).count() == 5
 
 
-@pytest.mark.parametrize("rows, share, tested", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    "rows, share, tested", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7)]
+)
 def test_the_test_side_is_rounded_up_without_float_error(spark, rows, share, tested):
     assert with_side(spark.range(rows), "id", share).where("side = 'test'").count() == tested
 
@@ -64,13 +67,15 @@ def test_folds_are_even_within_each_class(spark, small_data):
     dealt = labelling.stratified_folds(spark, small_data)
     again = with_fold(dealt.drop("fold").repartition(3), "transaction_id", "is_high_risk")
     assert_same_rows(dealt, again)
-    labelled = frame(small_data, "payments").merge(frame(small_data, "risk_labels")).drop_duplicates()
+    payments = frame(small_data, "payments").drop_duplicates()
+    labelled = payments.merge(frame(small_data, "risk_labels"))
     folds = dealt.toPandas().merge(labelled, validate="1:1")
     sizes = folds.groupby(["is_high_risk", "fold"]).size().unstack()
     assert len(folds) == len(labelled) and list(sizes.columns) == [0, 1, 2]
     assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
     common = folds.groupby("product_category").filter(lambda group: len(group) >= 1000)
-    assert common.groupby("product_category").fold.value_counts(normalize=True).between(0.25, 0.42).all()
+    shares = common.groupby("product_category").fold.value_counts(normalize=True)
+    assert shares.between(0.25, 0.42).all()
 
 
 def test_a_class_smaller_than_the_fold_count_is_still_dealt(spark):

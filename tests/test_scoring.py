@@ -42,7 +42,7 @@ def test_calls_are_scored_alone_rejected_whole_and_stored_once(spark, tmp_path):
     card = card_of(plain("transaction_count", 0.1), plain("amount_vs_avg", if_missing=-3.0))
     registry = registry_of(spark, tmp_path, card)
     payloads = [
-        call(request_json(amount=10), request_json(amount=10), request_json(amount=40, customer_id="c2")),
+        call(*[request_json(amount=10)] * 2, request_json(amount=40, customer_id="c2")),
         call(*(request_json(amount=amount) for amount in (0.1, 0.2, -0.3))),
         call(request_json(), request_json(amount="many")),
         "[]",

@@ -15,7 +15,8 @@ from txrisk.storage.tables import small_table
 
 def rfm_of(spark, points):
     rows = ((f"c{at}", *point) for at, point in enumerate(points))
-    return small_table(spark, rows, "customer_id string, recency long, frequency long, monetary double")
+    schema = "customer_id string, recency long, frequency long, monetary double"
+    return small_table(spark, rows, schema)
 
 
 def standardised(customers) -> np.ndarray:
@@ -36,7 +37,7 @@ def lloyd(points: np.ndarray, iterations: int) -> np.ndarray:
     return assigned
 
 
-def test_segments_are_converged_ordered_and_independent_of_partitioning(spark, small_data, tmp_path):
+def test_segments_are_converged_ordered_and_repeatable(spark, small_data, tmp_path):
     result = labelling.rfm_segments(spark, small_data, tmp_path / "segments")
     customers = result.toPandas()
     points = standardised(customers)
@@ -90,7 +91,8 @@ def test_the_sweep_describes_the_saved_clusterings(spark, small_data, tmp_path):
         groups = [points[assigned == segment] for segment in range(k)]
         within = sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
         sizes, least_active = list(map(len, groups)), min(groups, key=lambda g: g[:, 1].mean())
-        expected = (len(points), (points**2).sum(), within, min(sizes), max(sizes), len(least_active))
+        total = (points**2).sum()
+        expected = (len(points), total, within, min(sizes), max(sizes), len(least_active))
         assert row[1:] == pytest.approx(expected)
 
 
@@ -110,7 +112,8 @@ def test_the_training_table_is_the_feature_table_of_its_own_labels(spark, tiny_d
 
 
 def test_a_training_table_needs_rows_and_three_customers(spark, tmp_path):
-    two = payments_of(spark, {}, {"customer_id": "c2", "amount": 1.0}, {"customer_id": "c3", TIME: ""})
+    undated = {"customer_id": "c3", TIME: ""}
+    two = payments_of(spark, {}, {"customer_id": "c2", "amount": 1.0}, undated)
     for payments in (payments_of(spark), two):
         with pytest.raises(ValueError):
             build_training_table(payments, tmp_path / "out")

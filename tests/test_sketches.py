@@ -62,12 +62,14 @@ def test_top_values(spark, small_data, payments):
 def test_a_value_just_at_one_percent_is_found_among_ids_and_gaps(spark):
     word = "CASE WHEN id >= 200000 THEN NULL WHEN id % 100 = 0 THEN '' ELSE string(id) END AS word"
     [row] = sketches.approx_top_values(spark.range(0, 900_000, 1, 30).selectExpr(word)).collect()
-    assert row[:3] == ("word", "", 200_000) and row.count_estimate == pytest.approx(2_000, abs=1_000)
+    assert row[:3] == ("word", "", 200_000)
+    assert row.count_estimate == pytest.approx(2_000, abs=1_000)
 
 
 def test_columns_without_values(spark):
     table = small_table(spark, [(NAN, None), (None, None)], "x double, word string")
-    assert sketches.approx_quantiles(table).isEmpty() and sketches.approx_top_values(table).isEmpty()
+    assert sketches.approx_quantiles(table).isEmpty()
+    assert sketches.approx_top_values(table).isEmpty()
     assert sketches.approx_outlier_counts(table).isEmpty()
     assert sketches.approx_distinct_counts(table).collect() == [("x", 0, 0), ("word", 0, 0)]
     assert sketches.approx_quantiles(table.select("word")).isEmpty()

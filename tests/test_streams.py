@@ -40,7 +40,9 @@ def fail_after(patch, owner: type, method: str) -> None:
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_late_rows_repeats_and_a_crash_change_nothing(spark, tiny_data, tmp_path, monkeypatch, query):
+def test_late_rows_repeats_and_a_crash_change_nothing(
+    spark, tiny_data, tmp_path, monkeypatch, query
+):
     streamed, owner, method = STREAMS[query]
     data, output = tmp_path / "data", tmp_path / "output"
     landing = data / f"{streamed}.parquet"
@@ -64,14 +66,17 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, tiny_data, tmp_path
 
 def test_every_request_ends_in_exactly_one_sink(spark, tiny_data, tmp_path):
     streams.score_request_stream(spark, tiny_data, tmp_path)
-    responses, rejects = (log.read() for log in requests.RequestResults.at(Location(spark, tmp_path / "sink")))
+    results = requests.RequestResults.at(Location(spark, tmp_path / "sink"))
+    responses, rejects = results.responses.read(), results.rejects.read()
     logged = pq.read_table(f"{tiny_data}/score_requests.parquet")["request_id"].to_pylist()
-    assert sorted(column(responses, "request_id") + column(rejects, "request_id")) == sorted(set(logged))
+    handled = column(responses, "request_id") + column(rejects, "request_id")
+    assert sorted(handled) == sorted(set(logged))
     assert all(":" in reason for reason in column(rejects, "reason"))
 
 
 @pytest.mark.parametrize(
-    "stream", [requests.score_requests, requests.track_hourly_decisions, requests.track_latest_decisions]
+    "stream",
+    [requests.score_requests, requests.track_hourly_decisions, requests.track_latest_decisions],
 )
 def test_no_stream_starts_without_a_model(spark, tmp_path, stream):
     with pytest.raises(LookupError):

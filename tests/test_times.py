@@ -46,7 +46,8 @@ def timed(spark, texts):
 def test_valid_times_agree_with_the_standard_library(spark):
     seconds = times.instant(TIME)
     dated = with_date_features(timed(spark, VALID))
-    rows = by_key(dated.selectExpr("*", f"{seconds} AS at", f"{times.utc_date(seconds)} AS day"), TIME)
+    in_utc = dated.selectExpr("*", f"{seconds} AS at", f"{times.utc_date(seconds)} AS day")
+    rows = by_key(in_utc, TIME)
     for text in VALID:
         written = datetime.fromisoformat(text)
         instant = written.replace(tzinfo=written.tzinfo or UTC).astimezone(UTC)

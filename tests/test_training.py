@@ -32,9 +32,12 @@ def known(tiny_data):
 
 
 @pytest.mark.parametrize(
-    "query", [training.train_logistic, training.train_tree, training.train_forest, training.train_boosted]
+    "query",
+    [training.train_logistic, training.train_tree, training.train_forest, training.train_boosted],
 )
-def test_each_family_learns_is_balanced_and_reloads(spark, tiny_data, history, known, tmp_path, query):
+def test_each_family_learns_is_balanced_and_reloads(
+    spark, tiny_data, history, known, tmp_path, query
+):
     predictions = query(spark, tiny_data, tmp_path)
     rows = predictions.toPandas().merge(known, validate="1:1")
     test, seen = rows[rows.side == "test"], rows[rows.side == "train"]
@@ -43,12 +46,14 @@ def test_each_family_learns_is_balanced_and_reloads(spark, tiny_data, history, k
     assert 0.4 <= seen.groupby(LABEL).probability.mean().mean() <= 0.6
 
     again = RiskModel.load(Location(spark, tmp_path / "model")).score(labelled_examples(history))
-    assert_same_rows(*(table.select("transaction_id", "probability") for table in (again, predictions)))
+    compared = ("transaction_id", "probability")
+    assert_same_rows(again.select(*compared), predictions.select(*compared))
 
 
 def test_the_standard_settings(spark):
     forest, boosted = FOREST.build(1000, depth=10), BOOSTED.build(1000, rate=0.1)
-    assert (forest.getNumTrees(), forest.getFeatureSubsetStrategy(), forest.getSeed()) == (100, "sqrt", 42)
+    assert (forest.getNumTrees(), forest.getFeatureSubsetStrategy()) == (100, "sqrt")
+    assert forest.getSeed() == boosted.getSeed() == 42
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 6, 0.1)
 
 
@@ -94,9 +99,11 @@ def test_a_feature_with_one_bin_gets_no_weight(history):
 def test_grid_search_scores_every_setting_and_saves_the_best(spark, history, known, tmp_path):
     stump_or_tree = Candidate("tree", TREE.build, [{"depth": 0}, {"depth": 4}])
     rows = studies.grid_search(history, tmp_path, [stump_or_tree, LOGISTIC.at(c=1)]).collect()
-    assert [(row.setting, row.is_best) for row in rows] == [("depth=0", False), ("depth=4", True), ("c=1", True)]
+    best = {row.setting: row.is_best for row in rows}
+    assert best == {"depth=0": False, "depth=4": True, "c=1": True}
     assert rows[0][2:7] == (len(known), 0.5, 0.5, 0.5, 0.5)
-    assert all(row.mean_auc == pytest.approx(np.mean(row[3:6])) and row.mean_auc > 0.75 for row in rows[1:])
+    for row in rows[1:]:
+        assert row.mean_auc == pytest.approx(np.mean(row[3:6])) and row.mean_auc > 0.75
     assert RiskModel.load(Location(spark, tmp_path / "tree")).classifier.depth == 4
 
 
@@ -108,8 +115,9 @@ def test_folds_need_both_classes(spark, history, known, tmp_path):
 
 
 def test_sessions_are_tracked_and_each_winner_is_the_next_version(spark, history, tmp_path):
+    candidates = [LOGISTIC.at(c=1), TREE]
     for version in (1, 2):
-        runs = train.train_and_register(history.payments, tmp_path, [LOGISTIC.at(c=1), TREE]).collect()
+        runs = train.train_and_register(history.payments, tmp_path, candidates).collect()
         [winner] = [run for run in runs if run.is_winner]
         assert winner.f1_score == max(run.f1_score for run in runs) and winner.roc_auc >= 0.8
         assert all(run.tp + run.fp + run.fn + run.tn == run.test_count for run in runs)
@@ -124,13 +132,15 @@ def test_sessions_are_tracked_and_each_winner_is_the_next_version(spark, history
 
 def test_nothing_is_registered_without_a_winner(spark, history, tmp_path):
     flat = LogisticRegression(elasticNetParam=1.0, fitIntercept=False)
-    [run] = train.run_session(history, tmp_path, [Candidate.from_grid("flat", flat, regParam=[9.0])]).collect()
+    candidate = Candidate.from_grid("flat", flat, regParam=[9.0])
+    [run] = train.run_session(history, tmp_path, [candidate]).collect()
     assert (run.best_params, run.f1_score, run.is_winner) == ("regParam=9.0", 0, False)
     assert ModelRegistry(Location(spark, tmp_path / "registry")).versions() == []
 
 
 def test_a_callers_candidates_are_tuned_and_the_earlier_wins_a_tie(spark, tiny_data, tmp_path):
-    twins = [Candidate.from_grid(name, DecisionTreeClassifier(seed=1), maxDepth=[0, 3]) for name in "ab"]
+    tree = DecisionTreeClassifier(seed=1)
+    twins = [Candidate.from_grid(name, tree, maxDepth=[0, 3]) for name in "ab"]
     runs = by_key(training.tune_custom_candidates(spark, tiny_data, tmp_path, twins), "candidate")
     assert [(runs[name].best_params, runs[name].is_winner) for name in "ab"] == [
         ("maxDepth=3", True),
@@ -151,12 +161,15 @@ def test_top_features_are_ranked_shares(spark, tiny_data):
 def test_a_split_by_customer_shares_no_customer(spark, tiny_data, known):
     rows = {row[:2]: row for row in training.customer_holdout_check(spark, tiny_data).collect()}
     by_row, by_customer = rows["row", "tree"], rows["customer", "tree"]
-    assert len(rows) == 4 and by_row[2:5] == (len(known), known.customer_id.nunique(), math.ceil(len(known) / 5))
+    assert len(rows) == 4
+    assert by_row[2:5] == (len(known), known.customer_id.nunique(), math.ceil(len(known) / 5))
     assert by_customer[5:7] == (math.ceil(known.customer_id.nunique() / 5), 0)
     assert by_row.shared_customers > 0 and by_row.test_auc > by_customer.test_auc
 
 
-def test_a_published_model_reloads_identically_or_from_its_fallback(spark, tiny_data, tmp_path, caplog):
+def test_a_published_model_reloads_identically_or_from_its_fallback(
+    spark, tiny_data, tmp_path, caplog
+):
     with caplog.at_level(logging.WARNING):
         scored = training.publish_and_reload_model(spark, tiny_data, tmp_path).toPandas()
     assert "transaction_value, fraud_result" in caplog.text
@@ -167,7 +180,8 @@ def test_a_published_model_reloads_identically_or_from_its_fallback(spark, tiny_
     # The registry entry is corrupted on purpose.
     (tmp_path / "registry/payer_risk/version=1/card.json").write_text("{")
     for registry in ("registry", "nowhere"):
-        assert load_model(spark, tmp_path / registry, fallback=tmp_path / "fallback/version=1").version == 1
+        model = load_model(spark, tmp_path / registry, fallback=tmp_path / "fallback/version=1")
+        assert model.version == 1
 
 
 def test_an_exported_scorecard_scores_like_its_model(spark, tiny_data, history, tmp_path):

@@ -53,7 +53,9 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     else:
         history, _ = training_table.with_proxy_labels(payments, args.seed)
     candidates = [each for each in STANDARD_CANDIDATES if each.name in args.candidates]
-    runs = train.run_session(history, args.output, candidates, split_by=args.split_by, seed=args.seed)
+    runs = train.run_session(
+        history, args.output, candidates, split_by=args.split_by, seed=args.seed
+    )
     shown = ("run_id", "candidate", "best_params", "f1_score", "roc_auc", "is_winner")
     runs.orderBy("run_order").select(*shown).show()
 
@@ -105,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--sample-size", type=int)
     command.add_argument("--seed", type=int, default=SEED)
     command.add_argument("--no-distributions", action="store_true")
-    command.add_argument("--keep-values", action="store_true", help="allow comparing this run later")
+    command.add_argument("--keep-values", action="store_true", help="allow comparing runs later")
 
     command = job("training-table", _training_table, "payments", "output")
     command.add_argument("--seed", type=int, default=SEED)
@@ -125,7 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
 
     command = job("query", _query)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    names = sorted(named_queries())
+    command.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     command.add_argument("data_dir")
     command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser

@@ -20,7 +20,7 @@ from txrisk.storage.tables import require_rows
 
 def _ledger(classified: DataFrame) -> DataFrame:
     """What each file brought."""
-    of_records = (f"if(outcome = 'record', {name}, NULL) AS {name}" for name in (PAYMENT_ID, AMOUNT))
+    of_records = (f"if(outcome = 'record', {c}, NULL) AS {c}" for c in (PAYMENT_ID, AMOUNT))
     return (
         classified.selectExpr("file_id", "outcome", *of_records)
         .groupBy("file_id")
@@ -77,7 +77,8 @@ class DeliveryStore:
             "line_text", F.expr("if(outcome = 'bad', line_text, NULL)")
         )
         with cached(parsed) as classified, self._loads.publish_next() as draft:
-            records, bad = classified.where("outcome = 'record'"), classified.where("outcome = 'bad'")
+            records = classified.where("outcome = 'record'")
+            bad = classified.where("outcome = 'bad'")
             tables = {
                 "records": records.select(*DELIVERY_ORDER, *PAYMENT_COLUMNS),
                 "quarantine": bad.select(*DELIVERY_ORDER, "reason", "line_text"),

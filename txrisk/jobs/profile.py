@@ -41,6 +41,11 @@ class ProfileRun:
         return (self.folder / "summary.md").read_text()
 
 
+def new_run_id(prefix: str = "profile") -> str:
+    """An id that sorts runs by their start in UTC."""
+    return f"{prefix}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+
+
 def run_profile(
     spark: SparkSession,
     source: DataFrame | AnyPath | None,
@@ -57,7 +62,7 @@ def run_profile(
     if source is not None and not isinstance(source, DataFrame):
         source = read_any_csv(spark, source) if Location(spark, source).children() else None
     table = source if allow_empty and source is not None else require_rows(source)
-    run_id = run_id or f"profile_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+    run_id = run_id or new_run_id()
     folder = Location(spark, output) / run_id
     with folder.publish() as draft:
         reports = TableProfile(table, settings).reports()
@@ -100,10 +105,12 @@ def compare_runs(old: ProfileRun, new: ProfileRun) -> DataFrame:
         )
 
     def unseen(values: str) -> DataFrame:
-        fresh = new.report(values).dropna().join(old.report(values), ["column_name", "value"], "anti")
+        known = old.report(values)
+        fresh = new.report(values).dropna().join(known, ["column_name", "value"], "left_anti")
         return fresh.select("column_name")
 
-    unseen_counts = unseen("number_values").union(unseen("text_values")).groupBy("column_name").count()
+    unseen_values = unseen("number_values").union(unseen("text_values"))
+    unseen_counts = unseen_values.groupBy("column_name").count()
     return (
         figures(old, "old")
         .join(figures(new, "new"), "column_name", "full")

@@ -9,7 +9,9 @@ from txrisk.storage.files import AnyPath, Location
 from txrisk.storage.stores import NumberedFolders
 from txrisk.storage.tables import small_table
 
-_VERSION_SCHEMA = "session_id bigint, run_id bigint, candidate string, f1_score double, model_version int"
+_VERSION_SCHEMA = (
+    "session_id bigint, run_id bigint, candidate string, f1_score double, model_version int"
+)
 
 
 def session_winners(runs: DataFrame, scores: DataFrame) -> DataFrame:
@@ -44,6 +46,7 @@ def register_winners(
     # There is one winner per training session, so numbering them in one task is harmless.
     version = f"{highest or 0} + row_number() OVER (ORDER BY started_at, session_id)"
     new = session_winners(runs, scores).join(listed, "run_id", "left_anti")
+    numbered = new.withColumn("model_version", F.expr(version)).select(*listed.columns)
     with parts.publish_next() as draft:
-        new.withColumn("model_version", F.expr(version)).select(*listed.columns).write.parquet(draft.path)
+        numbered.write.parquet(draft.path)
     return version_list()

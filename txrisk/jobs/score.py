@@ -38,7 +38,7 @@ class CallResults(NamedTuple):
 
 
 def with_rejection(records: DataFrame) -> DataFrame:
-    """Put the ``reason`` for rejecting a call on all its checked records; null if it is accepted."""
+    """Put the ``reason`` for rejecting a call on all its records; null if it is accepted."""
     own = f"concat_ws(': ', concat('record ', record_no), {FAULT_SUMMARY})"
     faulty = f"if({IS_VALID}, NULL, struct(record_no, {own} AS reason))"
     first = f"min({faulty}) OVER (PARTITION BY call_id)"
@@ -84,7 +84,8 @@ def rescore_history(
     """
     spark = payments.sparkSession
     model = load_model(spark, registry, model_name)
-    features, mean = concurrently(spark, [PaymentHistory(payments).features, lambda: mean_amount(payments)])
+    scans = [PaymentHistory(payments).features, lambda: mean_amount(payments)]
+    features, mean = concurrently(spark, scans)
     scores = with_decision(model.score(with_amount_ratio(features, mean)), model)
     folder = Location(spark, output)
     with _revisions(folder, model.name, model.version).publish_next() as draft:

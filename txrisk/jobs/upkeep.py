@@ -26,7 +26,9 @@ def _latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy(PAYMENT_ID).agg(latest).select(PAYMENT_ID, "latest.*")
 
 
-def _start(table: KeyedTable, first_rows: DataFrame, store: DeliveryStore, lines: DataFrame) -> None:
+def _start(
+    table: KeyedTable, first_rows: DataFrame, store: DeliveryStore, lines: DataFrame
+) -> None:
     """Load the deliveries, and meanwhile write the table's first rows if it is new."""
     actions = [lambda: store.load(lines)]
     if not table.exists():
@@ -41,7 +43,8 @@ def merge_deliveries(history: DataFrame, lines: DataFrame, output: AnyPath) -> D
     it came from, so files may be merged in any order, or twice. Only changed rows are written.
     """
     folder = Location(history.sparkSession, output)
-    store, target = DeliveryStore(folder / "deliveries"), KeyedTable(folder / "payments", [PAYMENT_ID])
+    store = DeliveryStore(folder / "deliveries")
+    target = KeyedTable(folder / "payments", [PAYMENT_ID])
     source_type = lines.select(*DELIVERY_ORDER).schema.simpleString()
     first_rows = (
         history.selectExpr(*(f"{present(history.schema[c])} AS {c}" for c in PAYMENT_COLUMNS))
@@ -73,7 +76,8 @@ def refresh_customers(history: DataFrame, lines: DataFrame, output: AnyPath) ->
     time; recency is derived on reading, and so moves for untouched customers too.
     """
     folder = Location(history.sparkSession, output)
-    store, customers = DeliveryStore(folder / "deliveries"), KeyedTable(folder / "customers", [CUSTOMER])
+    store = DeliveryStore(folder / "deliveries")
+    customers = KeyedTable(folder / "customers", [CUSTOMER])
     history = history.select(PAYMENT_ID, CUSTOMER, AMOUNT, TIME)
     first_rows = customer_activity(summarize_customers(history)).withColumn("is_new", F.lit(False))
 

@@ -63,7 +63,7 @@ class Modes(FittedStep):
 
     @classmethod
     def from_levels(cls, levels: dict[str, dict[Level, int]]) -> "Modes":
-        return cls({c: max(sorted(counts), key=counts.get) for c, counts in levels.items() if counts})
+        return cls({c: max(sorted(rows), key=rows.get) for c, rows in levels.items() if rows})
 
     def _transform(self, table: DataFrame) -> DataFrame:
         def filled(name: str, mode: Level) -> str:

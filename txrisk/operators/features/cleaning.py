@@ -116,7 +116,8 @@ class Standardizer(Step):
         def moments(name: str) -> str:
             value = number(quoted(name))
             varies = f"min({value}) < max({value})"
-            return f"if({varies}, array(avg({value}), stddev_pop({value})), array(min({value}), 0D))"
+            if_constant = f"array(min({value}), 0D)"
+            return f"if({varies}, array(avg({value}), stddev_pop({value})), {if_constant})"
 
         [row] = table.selectExpr(*map(moments, self.columns)).collect()
         means, deviations = zip(*row)

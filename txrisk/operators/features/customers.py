@@ -1,4 +1,4 @@
-"""What a customer's payments add up to: amount figures, and recency, frequency and monetary value."""
+"""Per-customer figures of amounts, and recency, frequency and monetary value (RFM)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

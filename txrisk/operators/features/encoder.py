@@ -84,7 +84,7 @@ class FeatureModel(FittedStep):
         Ids, the label, the country, the currency and the year are never among them.
         """
         binned = (name for name in self.bins.edges if name not in _NOT_FOR_MODELS)
-        indicators = (each for each in self.levels.indicators() if each.source not in _NOT_FOR_MODELS)
+        indicators = (i for i in self.levels.indicators() if i.source not in _NOT_FOR_MODELS)
         kept = set(self.sparse.missing_counts) - set(self.sparse.dropped)
         return (
             {name: self.bins.column(name) for name in binned}
@@ -111,7 +111,7 @@ def _fit_steps(
     def fit_categories() -> tuple[SparseColumns, dict]:
         sparse = SparseColumnDropper(threshold).fit(payments)
         if lost := [name for name in (CUSTOMER, AMOUNT, TIME) if name in sparse.dropped]:
-            raise ValueError(f"{lost} are more than {threshold:.0%} missing, but features need them")
+            raise ValueError(f"the required columns {lost} are more than {threshold:.0%} missing")
         kept = sparse.transform(payments).columns
         return sparse, count_levels(payments, [name for name in CATEGORY_COLUMNS if name in kept])
 

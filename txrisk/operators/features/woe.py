@@ -140,7 +140,9 @@ class WoeBins(FittedStep):
             return {c: [counts[c][no][side] for no in range(1, len(at))] for c, at in edges.items()}
 
         def evidence(good: int, bad: int) -> float:
-            return math.log((good + SMOOTHING) / totals["good"] / ((bad + SMOOTHING) / totals["bad"]))
+            good_share = (good + SMOOTHING) / totals["good"]
+            bad_share = (bad + SMOOTHING) / totals["bad"]
+            return math.log(good_share / bad_share)
 
         good, bad = per_bin("good"), per_bin("bad")
         woe = {name: list(map(evidence, good[name], bad[name])) for name in edges}

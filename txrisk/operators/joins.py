@@ -17,7 +17,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
-    fields = (f"coalesce({payload_bytes(field)}, 0L) + {_BYTES_PER_FIELD}" for field in table.schema)
+    fields = (f"coalesce({payload_bytes(f)}, 0L) + {_BYTES_PER_FIELD}" for f in table.schema)
     [(size,)] = table.selectExpr(f"coalesce(sum({' + '.join(fields)}), 0)").collect()
     return size <= limit
 

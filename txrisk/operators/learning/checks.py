@@ -33,7 +33,9 @@ def class_weights(payments: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def validate_training_set(payments: DataFrame, labels: DataFrame, strict: bool = False) -> DataFrame:
+def validate_training_set(
+    payments: DataFrame, labels: DataFrame, strict: bool = False
+) -> DataFrame:
     """Check for rows, full labelling, a label that stays out of the features, and two classes.
 
     All four checks are reported. With ``strict`` the first failed one raises ``ValueError``.

@@ -47,7 +47,8 @@ def fit_woe_coefficients(
         return f"{bins.column(name) if occupied > 1 else '0D'} AS {name}"
 
     labelled = bins.transform(history.features().where(f"{LABEL} IS NOT NULL"))
-    patterns = labelled.selectExpr(LABEL, *map(model_input, features)).groupBy(LABEL, *features).count()
+    inputs = labelled.selectExpr(LABEL, *map(model_input, features))
+    patterns = inputs.groupBy(LABEL, *features).count()
     weights = balanced_weights({0: bins.total_good, 1: bins.total_bad})
     class_weight = f"if({LABEL} = 1, {literals.double(weights[1])}, {literals.double(weights[0])})"
     examples = materialize(patterns).select(

@@ -61,7 +61,7 @@ class Segments(FittedStep):
         """Use given centres on these customers' scales. The least frequent centre is high risk."""
         frequencies = [frequency for _, frequency, _ in centres]
         scales = Standardizer(RFM).fit(_points(rfm))
-        return cls(scales, [list(centre) for centre in centres], frequencies.index(min(frequencies)))
+        return cls(scales, list(map(list, centres)), frequencies.index(min(frequencies)))
 
     def _transform(self, rfm: DataFrame) -> DataFrame:
         assigned = rfm.selectExpr("*", f"{_nearest(self.scales, self.centres)} AS segment")

@@ -27,13 +27,14 @@ def measure_columns(
     measured = fields
     if not fields:
         # An empty array still needs the element type, which a stand-in column supplies.
-        table = table.selectExpr(f"CAST(NULL AS {'DOUBLE' if kind == NUMERIC else 'STRING'}) AS gap")
+        table = table.selectExpr("double(NULL) AS gap")
         measured = table.schema.fields
     entries = literals.array(
         literals.struct(column_name=literals.text(field.name), **measures(field))
         for field in measured
     )
-    return table.selectExpr("count(*) AS row_count", f"slice({entries}, 1, {len(fields)}) AS columns")
+    columns = f"slice({entries}, 1, {len(fields)}) AS columns"
+    return table.selectExpr("count(*) AS row_count", columns)
 
 
 def per_column(

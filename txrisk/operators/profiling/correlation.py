@@ -90,12 +90,12 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -
         return f"{mean} - try_divide(sum(n * {mean}) {pair}, sum(n) {pair})"
 
     merged = (
-        partials.selectExpr("*", f"{from_overall('mean_a')} AS da", f"{from_overall('mean_b')} AS db")
+        partials.selectExpr("*", *(f"{from_overall(f'mean_{side}')} AS d{side}" for side in "ab"))
         .groupBy("a", "b")
         .agg(
             F.expr("bigint(sum(n)) AS pair_count"),
             F.expr("sum(product + n * da * db) AS product"),
-            F.expr("sqrt(sum(scatter_a + n * da * da)) * sqrt(sum(scatter_b + n * db * db)) AS norm"),
+            F.expr("sqrt(sum(scatter_a + n * da * da) * sum(scatter_b + n * db * db)) AS norm"),
             F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
         )
     )

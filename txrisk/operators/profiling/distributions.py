@@ -28,7 +28,8 @@ def distinct_counts(table: DataFrame) -> DataFrame:
 
     def charted(counts: DataFrame, limit: int, few: str, many: str) -> DataFrame:
         distinct = counts.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
-        return distinct.selectExpr("*", f"if(distinct_count <= {limit}, '{few}', '{many}') AS chart")
+        chart = f"if(distinct_count <= {limit}, '{few}', '{many}') AS chart"
+        return distinct.selectExpr("*", chart)
 
     numbers = count_numbers(table, columns_of_kind(table, NUMERIC))
     return charted(numbers, DISCRETE_LIMIT, "counts", "histogram").unionByName(
@@ -140,7 +141,9 @@ def density_curves(
         .groupBy("column_name", "point_no")
         .agg(F.expr(f"sum(row_count * exp(-0.5D * {distance} * {distance})) AS mass"))
     )
-    grid_schema = "column_name string, point_no int, grid_value double, bandwidth double, scale double"
+    grid_schema = (
+        "column_name string, point_no int, grid_value double, bandwidth double, scale double"
+    )
     return (
         small_table(spark, grid, grid_schema)
         .join(masses, ["column_name", "point_no"], "left")

@@ -83,7 +83,7 @@ def spread(tally: NumericTally) -> DataFrame:
     )
     known = small_table(
         tally.counts.sparkSession,
-        ((name, e.distinct_count, e.low, e.high, *boxes[name]) for name, e in tally.extents.items()),
+        ((c, e.distinct_count, e.low, e.high, *boxes[c]) for c, e in tally.extents.items()),
         "column_name string, distinct_count bigint, min_value double, max_value double,"
         " q1 double, median double, q3 double, lower_fence double, upper_fence double",
     )

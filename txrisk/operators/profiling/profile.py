@@ -83,7 +83,8 @@ class TableProfile:
         )
         by_kind = spread.join(moments, "column_name").unionByName(modes, allowMissingColumns=True)
         distinct = F.expr(f"coalesce(distinct_count, CASE WHEN kind = '{TEXT}' THEN 0 END)")
-        return pinned(overview.join(by_kind, "column_name", "left").withColumn("distinct_count", distinct))
+        joined = overview.join(by_kind, "column_name", "left")
+        return pinned(joined.withColumn("distinct_count", distinct))
 
     def column_sheet(self) -> DataFrame:
         """The main figures of every column."""

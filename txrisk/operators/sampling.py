@@ -44,7 +44,7 @@ def _random_parts(
         draws = rows.selectExpr(f"{stratum} AS column_name", f"{draw} AS value", "1L AS row_count")
         edges = _edges_at(NumericTally(draws, ["0", "1"]), cuts_of)
         if edges is not None:
-            cases = " ".join(f"WHEN '{name}' THEN {bin_number(draw, at)}" for name, at in edges.items())
+            cases = " ".join(f"WHEN '{s}' THEN {bin_number(draw, at)}" for s, at in edges.items())
             return f"(CASE {stratum} {cases} END - 1)"
     raise ValueError(f"cannot deal the rows exactly: {list(keys)} repeats")
 
@@ -106,7 +106,8 @@ def _fingerprint(table: DataFrame) -> str:
     parts = []
     for name, kind in table.dtypes:
         hashable = "map<" not in kind and "variant" not in kind
-        parts += [quoted(name) if hashable else f"to_json({quoted(name)})", f"{quoted(name)} IS NULL"]
+        column = quoted(name)
+        parts += [column if hashable else f"to_json({column})", f"{column} IS NULL"]
     return f"xxhash64({', '.join(parts)})"
 
 

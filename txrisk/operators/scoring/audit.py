@@ -108,5 +108,6 @@ def feature_drift(history_counts: DataFrame, requests: DataFrame, card: Scorecar
         bins = range(1, len(inner) + 2)
         before, now = ([side[feature][no]["row_count"] for no in bins] for side in (history, live))
         drift = math.fsum((b - a) * math.log(b / a) for a, b in zip(shares(before), shares(now)))
-        rows += [(feature, *row, drift) for row in zip(bins, before, now, shares(before), shares(now))]
+        per_bin = zip(bins, before, now, shares(before), shares(now))
+        rows += [(feature, *figures, drift) for figures in per_bin]
     return small_table(spark, rows, _DRIFT_SCHEMA)

@@ -63,7 +63,8 @@ def with_call_figures(records: DataFrame) -> DataFrame:
     A call arrives as one row, which bounds the size of these windows.
     """
     figures = customer_figures(AMOUNT, f"OVER (PARTITION BY call_id, {CUSTOMER})")
-    figures[AMOUNT_RATIO] = f"try_divide({AMOUNT}, {money.mean(AMOUNT, 'OVER (PARTITION BY call_id)')})"
+    call_mean = money.mean(AMOUNT, "OVER (PARTITION BY call_id)")
+    figures[AMOUNT_RATIO] = f"try_divide({AMOUNT}, {call_mean})"
     return records.withColumns({name: F.expr(sql) for name, sql in figures.items()})
 
 

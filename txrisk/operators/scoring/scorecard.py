@@ -112,7 +112,7 @@ def latest_scorecards(registry: DataFrame, count: int, name: str = MODEL_NAME) -
     versions = registry.where(F.col("model_name") == name).orderBy(F.desc("model_version"))
     rows = versions.limit(count).collect()
     if len(rows) < count:
-        raise LookupError(f"the registry has {len(rows)} versions of {name}, but {count} are needed")
+        raise LookupError(f"the registry has {len(rows)} versions of {name}; {count} are needed")
     return [
         Scorecard(
             row.model_name,

@@ -71,7 +71,10 @@ def _narrow(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> l
     # There is at most one range per wanted rank, which bounds the size of this broadcast.
     bounds = small_table(
         values.sparkSession,
-        ((at, r.column_name, r.low, r.high, r.entries <= direct_limit) for at, r in enumerate(ranges)),
+        (
+            (range_no, r.column_name, r.low, r.high, r.entries <= direct_limit)
+            for range_no, r in enumerate(ranges)
+        ),
         "range_no int, column_name string, low double, high double, is_small boolean",
     )
     cells = (
@@ -95,6 +98,7 @@ def _narrow(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> l
     narrowed = {}
     for hit in hits.collect():
         name, start = ranges[hit.range_no].column_name, ranges[hit.range_no].first_rank
-        cell = ValueRange(name, hit.low, hit.high, start + hit.before, hit.row_count, hit.entries, [])
-        narrowed.setdefault((name, cell.first_rank), cell).ranks.append(start + hit.place)
+        first_rank = start + hit.before
+        cell = ValueRange(name, hit.low, hit.high, first_rank, hit.row_count, hit.entries, [])
+        narrowed.setdefault((name, first_rank), cell).ranks.append(start + hit.place)
     return list(narrowed.values())

@@ -172,7 +172,8 @@ class NumericTally:
             return source(extent, math.floor(place)), source(extent, math.ceil(place)), place % 1
 
         def value_at(name: str, place: Fraction) -> float:
-            return interpolate(found[name, math.floor(place)], found[name, math.ceil(place)], place % 1)
+            below, above = found[name, math.floor(place)], found[name, math.ceil(place)]
+            return interpolate(below, above, place % 1)
 
         wanted = {
             name: [neighbours(extent, share) for share in shares]

@@ -140,7 +140,8 @@ _REDATED = f"""* EXCLUDE (transaction_hour, transaction_day, transaction_month,
     NULL::DOUBLE AS transaction_value, NULL::INT AS fraud_result"""
 
 REQUESTS = f"""docs AS (
-    SELECT request_id, received_at, {_DOCUMENT} AS doc FROM (SELECT DISTINCT * FROM score_requests)),
+    SELECT request_id, received_at, {_DOCUMENT} AS doc
+    FROM (SELECT DISTINCT * FROM score_requests)),
 {checked_records("request_id")},
 requests AS (SELECT {_REDATED} FROM valid)"""
 

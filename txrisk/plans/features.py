@@ -40,7 +40,8 @@ WOE_COLUMNS = tuple(map(WoeBins.column, NUMERIC_FEATURES))
 
 def labelled_history(spark: SparkSession, data_dir: str) -> PaymentHistory:
     """The payments with the labels of an earlier review."""
-    return PaymentHistory(*(read_table(spark, data_dir, name) for name in ("payments", "risk_labels")))
+    labels = read_table(spark, data_dir, "risk_labels")
+    return PaymentHistory(read_table(spark, data_dir, "payments"), labels)
 
 
 def _history(spark: SparkSession, data_dir: str) -> PaymentHistory:
@@ -61,7 +62,8 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, output: str | None =
             (name, missing, missing / sparse.row_count, name in sparse.dropped, places.get(name))
             for name, missing in sparse.missing_counts.items()
         ),
-        "column_name string, missing_count bigint, missing_share double, dropped boolean, kept_no int",
+        "column_name string, missing_count bigint, missing_share double, dropped boolean,"
+        " kept_no int",
     )
 
 

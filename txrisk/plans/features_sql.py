@@ -40,7 +40,8 @@ _ENCODED = f"""{_WOE_COLUMNS},
 def _filled(table: str, fills: dict[str, str]) -> str:
     columns = ", ".join(f"coalesce({name}, {fill}) AS {name}" for name, fill in fills.items())
     replaced = (f"(t.{name} IS NULL AND {fill} IS NOT NULL)::INT" for name, fill in fills.items())
-    return f"SELECT transaction_id, {columns}, {' + '.join(replaced)} AS filled_count FROM {table} t"
+    count = " + ".join(replaced)
+    return f"SELECT transaction_id, {columns}, {count} AS filled_count FROM {table} t"
 
 
 DROP_SPARSE_COLUMNS = f"""WITH {GAPS}
@@ -89,7 +90,7 @@ WOE_TABLE = f"WITH {WOE} SELECT column_name AS feature, bin_no, lo, hi, good, ba
 INFORMATION_VALUE = f"""WITH {WOE}
 SELECT column_name AS feature, count(bin_no)::INT AS bin_count,
     coalesce(sum((good / all_good - bad / all_bad) * woe), 0) AS information_value,
-    (row_number() OVER (ORDER BY information_value DESC, column_name))::INT AS place
+    (row_number() OVER (ORDER BY round(information_value, 12) DESC, column_name))::INT AS place
 FROM medians LEFT JOIN woe USING (column_name) GROUP BY column_name"""
 
 WOE_ENCODE_REQUESTS = f"WITH {WOE}, {REQUESTS} SELECT request_id, {_WOE_COLUMNS} FROM requests"

@@ -39,7 +39,9 @@ def merge_payment_csv(spark: SparkSession, data_dir: str, output: str | None = N
     return merge_deliveries(history, lines, output_folder(spark, output, "merge_payment_csv"))
 
 
-def refresh_customer_rfm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_customer_rfm(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored customer RFM table after applying the delivered payments and corrections."""
     history, lines = (read_table(spark, data_dir, name) for name in ("payments", "payment_csv"))
     return refresh_customers(history, lines, output_folder(spark, output, "refresh_customer_rfm"))

@@ -53,7 +53,9 @@ def refine_rfm_segments(
     )
 
 
-def high_risk_label(spark: SparkSession, data_dir: str, centres: Centres = KNOWN_CENTRES) -> DataFrame:
+def high_risk_label(
+    spark: SparkSession, data_dir: str, centres: Centres = KNOWN_CENTRES
+) -> DataFrame:
     """Every payment labelled by its customer's nearest of already fitted centres."""
     payments = read_table(spark, data_dir, "payments")
     rfm = customers.customer_rfm(payments)
@@ -73,7 +75,8 @@ def segment_count_sweep(
         # A standardised measure has variance 1, or 0 if it is constant.
         total = sum(sizes) * sum(deviation > 0 for deviation in segments.scales.deviations.values())
         within = sum(profile.scatter for profile in profiles)
-        rows.append((len(sizes), sum(sizes), float(total), within, min(sizes), max(sizes), sizes[0]))
+        k, customer_count, high_risk = len(sizes), sum(sizes), sizes[segments.high_risk]
+        rows.append((k, customer_count, float(total), within, min(sizes), max(sizes), high_risk))
     return small_table(
         spark,
         rows,
@@ -82,11 +85,12 @@ def segment_count_sweep(
     )
 
 
-def build_training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_training_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raw payments as a stored, labelled, model-ready table."""
-    table = training_table.build_training_table(
-        read_table(spark, data_dir, "payments"), output_folder(spark, output, "build_training_table")
-    )
+    folder = output_folder(spark, output, "build_training_table")
+    table = training_table.build_training_table(read_table(spark, data_dir, "payments"), folder)
     return table.select(PAYMENT_ID, CUSTOMER, LABEL, *WOE_COLUMNS, "indicators", AMOUNT_RATIO)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions import verdicts
 from txrisk.functions.kinds import NUMERIC, columns_of_kind
 from txrisk.functions.literals import quoted
-from txrisk.jobs.profile import compare_runs, profile_tables, run_profile
+from txrisk.jobs.profile import ProfileRun, compare_runs, new_run_id, profile_tables, run_profile
 from txrisk.operators.features.derived import PaymentHistory
 from txrisk.operators.profiling import columns, correlation, distributions, outliers, sketches
 from txrisk.operators.profiling.profile import ProfileSettings, TableProfile, rounded
@@ -28,16 +28,19 @@ def profile_run(spark: SparkSession, data_dir: str, output: str | None = None) -
     return run.report("column_sheet")
 
 
-def compare_profile_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compare_profile_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store profiles of the history and of the delivered records, and compare them by column."""
     history = read_table(spark, data_dir, "payments")
     delivered = payment_records(read_table(spark, data_dir, "payment_csv")).select(*PAYMENT_COLUMNS)
     folder = output_folder(spark, output, "compare_profile_runs")
     settings = ProfileSettings(include_distributions=False, keep_values=True)
-    runs = [
-        lambda: run_profile(spark, history, folder, settings, "history", allow_empty=True),
-        lambda: run_profile(spark, materialize(delivered), folder, settings, "delivered", allow_empty=True),
-    ]
+
+    def store(table: DataFrame, name: str) -> ProfileRun:
+        return run_profile(spark, table, folder, settings, new_run_id(name), allow_empty=True)
+
+    runs = [lambda: store(history, "history"), lambda: store(materialize(delivered), "delivered")]
     return compare_runs(*concurrently(spark, runs))
 
 
@@ -55,7 +58,11 @@ def profile_any_tables(
 
 
 def sampled_profile(
-    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10_000, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int = 10_000,
+    seed: int = SEED,
 ) -> DataFrame:
     """A quick look at the numeric columns of a seeded sample, stored with its size and seed."""
     settings = ProfileSettings(sample_size=size, seed=seed, include_distributions=False)
@@ -98,7 +105,7 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, median, deviation, skew and kurtosis of every numeric column, with its shape in words."""
+    """The moments and median of every numeric column, with its shape in words."""
     settings = ProfileSettings(include_distributions=False)
     return TableProfile(select_by_type(spark, data_dir), settings).numeric_summary()
 
@@ -120,7 +127,9 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.missing_report(columns.gap_counts(read_table(spark, data_dir, "payments")))
 
 
-def drop_constant_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def drop_constant_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the numeric columns that carry information, and report which those are."""
     payments = read_table(spark, data_dir, "payments")
     report = pinned(columns.extremes(payments))

@@ -73,7 +73,11 @@ PREVIEW_ROWS = "FROM payments ORDER BY transaction_id LIMIT 5"
 
 SELECT_BY_TYPE = f"SELECT {', '.join(NUMERIC_COLUMNS)} FROM payments"
 
-_BYTES = {"string": "coalesce(sum(strlen({})), 0)", "int": "4 * count({})", "double": "8 * count({})"}
+_BYTES = {
+    "string": "coalesce(sum(strlen({})), 0)",
+    "int": "4 * count({})",
+    "double": "8 * count({})",
+}
 _COLUMN_SIZES = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {at} AS column_no, '{kind}' AS data_type,
         count(*) AS row_count, 16 AS column_count,
@@ -123,7 +127,7 @@ JOIN stats USING (column_name) WHERE {_IS_OUTLIER}"""
 
 
 def _correlations(table: str, columns: list[str]) -> str:
-    entries = "[" + ", ".join(f"{{'name': '{name}', 'v': {name}::DOUBLE}}" for name in columns) + "]"
+    entries = "[" + ", ".join(f"{{'name': '{c}', 'v': {c}::DOUBLE}}" for c in columns) + "]"
     return f"""pairs AS (
     SELECT a.name AS column_a, b.name AS column_b, count(a.v + b.v) AS pair_count,
         round(nullif(corr(a.v, b.v), 'NaN'), 3) AS correlation

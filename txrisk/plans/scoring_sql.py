@@ -4,7 +4,7 @@ from txrisk.plans.common_sql import CALLS, FEATURES, REQUESTS, long_form
 from txrisk.plans.evaluation_sql import RECOMMENDATION, RISK_LEVEL
 from txrisk.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PLAIN_COLUMNS
 
-_NUMBER_CASES = " ".join(f"WHEN '{c}' THEN {c}::DOUBLE" for c in (*NUMERIC_FEATURES, *PLAIN_COLUMNS))
+_NUMBER_CASES = " ".join(f"WHEN '{c}' THEN {c}::DOUBLE" for c in NUMERIC_FEATURES + PLAIN_COLUMNS)
 _CATEGORY_CASES = " ".join(f"WHEN '{name}' THEN {name}::VARCHAR" for name in CATEGORY_COLUMNS)
 
 DECISION = f"""round(probability, 4) AS probability_of_default, {RISK_LEVEL} AS risk_level,
@@ -92,7 +92,8 @@ counted AS (
     SELECT feature, bin_no, count(v) FILTER (NOT is_request) AS history_count,
         count(v) FILTER (is_request) AS request_count
     FROM bins LEFT JOIN stacked ON feature = column_name
-        AND v > coalesce(edges[bin_no - 1], '-Infinity') AND v <= coalesce(edges[bin_no], 'Infinity')
+        AND v > coalesce(edges[bin_no - 1], '-Infinity')
+        AND v <= coalesce(edges[bin_no], 'Infinity')
     GROUP BY ALL),
 shares AS (
     SELECT *, (history_count + 0.5) / sum(history_count + 0.5) OVER own AS history_share,

@@ -13,7 +13,9 @@ from txrisk.storage.scratch import output_folder
 from txrisk.streaming import deliveries, payments, requests
 
 
-def _sink_and_progress(spark: SparkSession, output: str | None, job: str) -> tuple[Location, Location]:
+def _sink_and_progress(
+    spark: SparkSession, output: str | None, job: str
+) -> tuple[Location, Location]:
     folder = output_folder(spark, output, job)
     return folder / "sink", folder / "progress"
 
@@ -22,7 +24,9 @@ def _log_and_registry(data_dir: str) -> tuple[str, str]:
     return table_source(data_dir, "score_requests"), table_path(data_dir, "model_registry")
 
 
-def stream_delivery_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delivery_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The ledger of what each delivered CSV file brought."""
     sink, progress = _sink_and_progress(spark, output, "stream_delivery_audit")
     source = table_source(data_dir, "payment_csv")
@@ -40,7 +44,9 @@ def stream_customer_figures(
     return payments.customer_figures_table(spark, sink).read()
 
 
-def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Gaps and moments of every numeric column per day."""
     sink, progress = _sink_and_progress(spark, output, "stream_daily_profile")
     source = table_source(data_dir, "payments")
@@ -48,7 +54,9 @@ def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None
     return payments.daily_profile_table(spark, sink).read()
 
 
-def score_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_request_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Exactly one response for every valid request."""
     sink, progress = _sink_and_progress(spark, output, "score_request_stream")
     requests.score_requests(spark, *_log_and_registry(data_dir), sink, progress).awaitTermination()
@@ -62,7 +70,8 @@ def stream_score_with_history(
     sink, progress = _sink_and_progress(spark, output, "stream_score_with_history")
     history = read_table(spark, data_dir, "payments")
     source, registry = _log_and_registry(data_dir)
-    requests.score_requests_with_history(history, source, registry, sink, progress).awaitTermination()
+    stream = requests.score_requests_with_history(history, source, registry, sink, progress)
+    stream.awaitTermination()
     responses = requests.RequestResults.at(sink).responses.read()
     return responses.select(
         "request_id", CUSTOMER, "known_customer", "probability_of_default", "risk_level"

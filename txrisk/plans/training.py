@@ -42,7 +42,9 @@ _LEADERBOARD = (
 )
 
 
-def _train(spark: SparkSession, data_dir: str, output: str | None, candidate: Candidate) -> DataFrame:
+def _train(
+    spark: SparkSession, data_dir: str, output: str | None, candidate: Candidate
+) -> DataFrame:
     folder = output_folder(spark, output, f"train_{candidate.name}")
     return train.train_model(labelled_history(spark, data_dir), candidate, folder)
 
@@ -76,7 +78,8 @@ def grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -
 def train_and_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw payments to a registered model; one row per tracked run."""
     folder = output_folder(spark, output, "train_and_register")
-    return train.train_and_register(read_table(spark, data_dir, "payments"), folder).select(*_LEADERBOARD)
+    runs = train.train_and_register(read_table(spark, data_dir, "payments"), folder)
+    return runs.select(*_LEADERBOARD)
 
 
 def challengers() -> list[Candidate]:
@@ -87,7 +90,9 @@ def challengers() -> list[Candidate]:
         ),
         Candidate.from_grid("naive_bayes", NaiveBayes(), modelType=["gaussian"]),
         Candidate.from_grid(
-            "small_forest", RandomForestClassifier(numTrees=20, seed=SEED), impurity=["gini", "entropy"]
+            "small_forest",
+            RandomForestClassifier(numTrees=20, seed=SEED),
+            impurity=["gini", "entropy"],
         ),
     ]
 

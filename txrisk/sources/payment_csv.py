@@ -72,7 +72,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Records carry the typed payment columns, and bad lines the ``reason`` they cannot be read.
     """
     named = _named_fields(lines)
-    numbers = {f"{name}_number": parse_number(name, kind) for name, kind in _NUMERIC_COLUMNS.items()}
+    numbers = {f"{c}_number": parse_number(c, kind) for c, kind in _NUMERIC_COLUMNS.items()}
     unreadable = " ".join(
         f"WHEN {name} IS NOT NULL AND {name}_number IS NULL THEN 'bad_number:{name}'"
         for name in _NUMERIC_COLUMNS
@@ -85,7 +85,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         WHEN {PAYMENT_ID} IS NULL THEN 'no_transaction_id'
         {unreadable} END"""
     typed = (f"{c}_number AS {c}" if c in _NUMERIC_COLUMNS else c for c in PAYMENT_COLUMNS)
-    outcome = "CASE WHEN reason IS NOT NULL THEN 'bad' WHEN line_no = 1 THEN 'header' ELSE 'record' END"
+    outcome = "if(reason IS NULL, if(line_no = 1, 'header', 'record'), 'bad')"
     return (
         compute_once(named, named.columns, **numbers)
         .selectExpr(*lines.columns, *typed, f"{reason} AS reason")

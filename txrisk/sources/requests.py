@@ -124,13 +124,14 @@ def check_batch_calls(calls: DataFrame) -> DataFrame:
     array gives none. The rows stay partitioned by call, so figures per call need no shuffle.
     """
     all_sure = f"forall(typed, record -> {_is_beyond_doubt('record')})"
+    as_variants = _document(f"array<{_VARIANT_RECORD}>")
     both = "arrays_zip(coalesce(typed, array()), coalesce(variants, array()))"
     if_no_record = "if(at IS NULL, 'not_array', 'not_object')"
     return (
         calls.select("call_id", "received_at", "payload")
         .dropDuplicates(["call_id"])
         .selectExpr("*", f"{_document(f'array<{_TYPED_RECORD}>')} AS typed")
-        .selectExpr("*", f"if({all_sure}, array(), {_document(f'array<{_VARIANT_RECORD}>')}) AS variants")
+        .selectExpr("*", f"if({all_sure}, array(), {as_variants}) AS variants")
         .selectExpr("call_id", "received_at", f"if(variants IS NULL, NULL, {both}) AS records")
         .selectExpr("*", "records IS NULL AS is_broken")
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (at, record)")

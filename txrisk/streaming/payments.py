@@ -34,14 +34,14 @@ def track_customer_figures(
 ) -> StreamingQuery:
     """Keep every customer's latest time, number of payments and four amount figures."""
     known = _payments(spark, source, pace).where(f"{CUSTOMER} IS NOT NULL")
-    figures = summarize_customers(known).selectExpr(
-        CUSTOMER, f"{times.utc_timestamp('last_instant')} AS last_time", "frequency", *CUSTOMER_FIGURES
-    )
+    last_time = f"{times.utc_timestamp('last_instant')} AS last_time"
+    summary = summarize_customers(known)
+    figures = summary.selectExpr(CUSTOMER, last_time, "frequency", *CUSTOMER_FIGURES)
     return start(figures, customer_figures_table(spark, sink).upsert, progress, pace, "update")
 
 
 def daily_profile(payments: DataFrame) -> DataFrame:
-    """Gaps, moments and range of every numeric column per UTC day; 'unknown' without a valid time."""
+    """Gaps, moments and range of every numeric column per UTC day, or under 'unknown'."""
     columns = columns_of_kind(payments, NUMERIC)
     return (
         payments.selectExpr(f"{times.utc_date(times.instant(TIME))} AS day", *columns)

@@ -60,7 +60,7 @@ def _answering(results: RequestResults, answer: Callable[[DataFrame], DataFrame]
     def handle(batch: DataFrame) -> None:
         with cached(batch.distinct()) as requests:
             days = received_days(requests)
-            rejected = requests.where(f"NOT {IS_VALID}").selectExpr("*", f"{FAULT_SUMMARY} AS reason")
+            rejected = requests.where(f"NOT {IS_VALID}").withColumn("reason", F.expr(FAULT_SUMMARY))
             concurrently(
                 batch.sparkSession,
                 [
@@ -185,7 +185,8 @@ def track_latest_decisions(
     The state is a maximum per customer, which neither a repeat nor a late request can lower.
     """
     model = load_model(spark, registry)
-    decision = ("request_id", "received_at", "probability_of_default", "risk_level", "recommendation")
+    verdict = ("probability_of_default", "risk_level", "recommendation")
+    decision = ("request_id", "received_at", *verdict)
     latest = (
         respond(_checked_requests(spark, source, pace).where(IS_VALID), model)
         .groupBy(CUSTOMER)
