@@ -12,7 +12,7 @@ from txrisk.storage.tables import small_table
 
 def test_from_a_csv_export_to_a_scored_stream(spark, tiny_data, tmp_path, capsys):
     export = frame(tiny_data, "payments").rename(columns={"transaction_value": "value"})
-    export = export.rename(columns=lambda name: name.title().replace("_", "")).convert_dtypes()
+    export = export.rename(columns=lambda name: name.title().replace("_", ""))
     export.to_csv(tmp_path / "export.csv", index=False)
     models, sink = str(tmp_path / "models"), str(tmp_path / "sink")
 

@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import column
 from txrisk.session import concurrently
 from txrisk.storage.files import Location
-from txrisk.storage.scratch import materialize, shared_folder
+from txrisk.storage.scratch import materialize, scratch_scope, shared_folder
 from txrisk.storage.stores import ArrivalLog, KeyedTable, received_days
 from txrisk.storage.tables import small_table
 
@@ -57,6 +57,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    [outside] = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with scratch_scope(spark):
+        [table] = concurrently(spark, [lambda: materialize(spark.range(1).coalesce(1))])
+        [inside] = table.inputFiles()
+    assert Location(spark, outside).exists() and not Location(spark, inside).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -74,6 +74,11 @@ def test_one_class_cannot_be_trained_on(history, tmp_path):
         train.train_model(only_good, LOGISTIC.at(c=1), tmp_path)
 
 
+def test_payments_that_hold_the_label_are_refused(history, tmp_path):
+    with pytest.raises(ValueError, match="leak"):
+        train.train_and_register(history.payments.selectExpr("*", f"1 AS {LABEL}"), tmp_path)
+
+
 def test_coefficients_are_the_optimum_that_newtons_method_finds(spark, small_data):
     encoded = features.feature_table(spark, small_data).toPandas()
     labels = frame(small_data, "payments").merge(frame(small_data, "risk_labels"))

@@ -138,4 +138,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("txrisk").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, LookupError, OSError) as error:
+        raise SystemExit(f"txrisk: {error}") from error

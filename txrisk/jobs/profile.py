@@ -12,6 +12,7 @@ from txrisk.operators.profiling.profile import ProfileSettings, TableProfile
 from txrisk.session import concurrently
 from txrisk.sources.tables import read_any_csv
 from txrisk.storage.files import AnyPath, Location
+from txrisk.storage.scratch import scratch_scope
 from txrisk.storage.tables import require_rows
 
 # The reports that the readable summary shows, with their headings.
@@ -64,7 +65,7 @@ def run_profile(
     table = source if allow_empty and source is not None else require_rows(source)
     run_id = run_id or new_run_id()
     folder = Location(spark, output) / run_id
-    with folder.publish() as draft:
+    with scratch_scope(spark), folder.publish() as draft:
         reports = TableProfile(table, settings).reports()
         writes = [partial(t.write.parquet, (draft / name).path) for name, t in reports.items()]
         summary, *_ = concurrently(spark, [partial(_summary, run_id, reports), *reversed(writes)])
@@ -80,9 +81,12 @@ def _summary(run_id: str, reports: Mapping[str, DataFrame]) -> str:
         texts = ("" if cell is None else " ".join(str(cell).splitlines()) for cell in cells)
         return "| " + " | ".join(text.replace("|", r"\|") for text in texts) + " |"
 
-    parts = [f"# Profile {run_id}"]
+    shape = ("row_count", "column_count", "table_mb")
+    size = "{:,} rows, {} columns, {} MB".format(*reports["overview"].select(*shape).first())
+    parts = [f"# Profile {run_id}", size]
     for name, heading in _SUMMARY_SECTIONS.items():
-        columns, rows = reports[name].columns, reports[name].collect()
+        report = reports[name].drop(*shape)
+        columns, rows = report.columns, report.collect()
         table = "\n".join(map(line, [columns, ["---"] * len(columns), *rows]))
         parts += [f"## {heading}", table if rows else "None."]
     return "\n\n".join(parts) + "\n"

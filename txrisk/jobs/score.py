@@ -16,7 +16,7 @@ from txrisk.schema import CUSTOMER, MODEL_NAME, PAYMENT_ID, ddl
 from txrisk.session import concurrently
 from txrisk.sources.requests import FAULT_SUMMARY, IS_VALID, check_batch_calls
 from txrisk.storage.files import AnyPath, Location
-from txrisk.storage.scratch import cached
+from txrisk.storage.scratch import materialize, scratch_scope
 from txrisk.storage.stores import ArrivalLog, NumberedFolders, received_days
 
 _CALL = "call_id bigint, received_at timestamp_ntz"
@@ -57,7 +57,8 @@ def score_batch_calls(
     results = CallResults.at(Location(spark, output))
     answered = respond(with_call_figures(with_rejection(check_batch_calls(calls))), model)
     columns = ("call_id", "received_at", "record_no", CUSTOMER, "reason", *RESPONSE_COLUMNS)
-    with cached(answered.select(*columns)) as outcomes:
+    with scratch_scope(spark):
+        outcomes = materialize(answered.select(*columns))
         days = received_days(outcomes)
         rejected = outcomes.where("reason IS NOT NULL AND coalesce(record_no, 1) = 1")
         concurrently(

@@ -76,6 +76,8 @@ class PaymentHistory:
         labels: DataFrame | None = None,
         stored_summary: DataFrame | None = None,
     ):
+        if labels is not None and LABEL in payments.columns:
+            raise ValueError(f"the payments hold {LABEL}, which would leak into the features")
         self.payments = payments
         self.labels = labels
         self._stored_summary = stored_summary

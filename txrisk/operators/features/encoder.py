@@ -1,6 +1,6 @@
 """All feature steps as one unit that is fitted once, saved, and applied to any other table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -64,11 +64,7 @@ class FeatureModel(FittedStep):
     levels: Levels
     scales: Scales
     bins: WoeBins
-
-    @classmethod
-    def of_history(cls, history: PaymentHistory, threshold: float = SPARSE_SHARE) -> "FeatureModel":
-        """Fit on all rows of a labelled history, without joining the figures to its payments."""
-        return _fit_steps(history.payments, lambda: history.tally, threshold)
+    plain_inputs: list[str]
 
     def _transform(self, table: DataFrame) -> DataFrame:
         table = _with_numeric_features(self.sparse.transform(table))
@@ -85,12 +81,10 @@ class FeatureModel(FittedStep):
         """
         binned = (name for name in self.bins.edges if name not in _NOT_FOR_MODELS)
         indicators = (i for i in self.levels.indicators() if i.source not in _NOT_FOR_MODELS)
-        kept = set(self.sparse.missing_counts) - set(self.sparse.dropped)
         return (
             {name: self.bins.column(name) for name in binned}
             | {each.name: each.column for each in indicators}
-            | {AMOUNT_RATIO: AMOUNT_RATIO}
-            | {name: name for name in PLAIN_COLUMNS if name in kept}
+            | {name: name for name in self.plain_inputs}
         )
 
     def vectorize(self, table: DataFrame) -> DataFrame:
@@ -102,46 +96,17 @@ class FeatureModel(FittedStep):
         return encoded.select("_given.*", vector.alias("features", metadata=size))
 
 
-def _fit_steps(
-    payments: DataFrame, tally_features: Callable[[], NumericTally], threshold: float
-) -> FeatureModel:
-    """Fit every step. Their scans do not depend on each other, so they run side by side."""
-    spark = payments.sparkSession
-
-    def fit_categories() -> tuple[SparseColumns, dict]:
-        sparse = SparseColumnDropper(threshold).fit(payments)
-        if lost := [name for name in (CUSTOMER, AMOUNT, TIME) if name in sparse.dropped]:
-            raise ValueError(f"the required columns {lost} are more than {threshold:.0%} missing")
-        kept = sparse.transform(payments).columns
-        return sparse, count_levels(payments, [name for name in CATEGORY_COLUMNS if name in kept])
-
-    def fit_numbers() -> tuple[WoeBins, Scales]:
-        tally = tally_features()
-        return WoeBins.from_tally(tally), Scales.from_tally(tally, prefix="scaled_")
-
-    (sparse, levels), (bins, scales), amount_mean = concurrently(
-        spark, [fit_categories, fit_numbers, lambda: mean_amount(payments)]
-    )
-    return FeatureModel(
-        sparse=sparse,
-        amount_mean=amount_mean,
-        medians=Medians(list(NUMERIC_FEATURES), bins.medians),
-        modes=Modes.from_levels(levels),
-        levels=Levels.from_levels(levels),
-        scales=scales,
-        bins=bins,
-    )
-
-
 @dataclass
 class FeatureEncoder(Step):
     """Fits a ``FeatureModel`` on payments that carry a 0/1 ``label``.
 
+    ``plain_inputs`` reach a classifier as they are, beside the WoE values and the indicators.
     The table is scanned several times, so it should be a stored one.
     """
 
     label: str = LABEL
     threshold: float = SPARSE_SHARE
+    plain_inputs: Sequence[str] = (AMOUNT_RATIO, *PLAIN_COLUMNS)
 
     def _fit(self, table: DataFrame) -> FeatureModel:
         def tally_features() -> NumericTally:
@@ -149,4 +114,39 @@ class FeatureEncoder(Step):
             return NumericTally.of(_with_numeric_features(table), NUMERIC_FEATURES, weights)
 
         raw = table.drop(self.label, *CUSTOMER_FIGURES, *DATE_FEATURES)
-        return _fit_steps(raw, tally_features, self.threshold)
+        return self._fit_steps(raw, tally_features)
+
+    def fit_history(self, history: PaymentHistory) -> FeatureModel:
+        """Fit on all rows of a labelled history, without joining the figures to its payments."""
+        return self._fit_steps(history.payments, lambda: history.tally)
+
+    def _fit_steps(
+        self, payments: DataFrame, tally_features: Callable[[], NumericTally]
+    ) -> FeatureModel:
+        """Fit every step. Their scans do not depend on each other, so they run side by side."""
+
+        def fit_categories() -> tuple[SparseColumns, dict]:
+            sparse = SparseColumnDropper(self.threshold).fit(payments)
+            if lost := [name for name in (CUSTOMER, AMOUNT, TIME) if name in sparse.dropped]:
+                raise ValueError(f"the required {lost} are more than {self.threshold:.0%} missing")
+            kept = sparse.transform(payments).columns
+            return sparse, count_levels(payments, [c for c in CATEGORY_COLUMNS if c in kept])
+
+        def fit_numbers() -> tuple[WoeBins, Scales]:
+            tally = tally_features()
+            return WoeBins.from_tally(tally), Scales.from_tally(tally, prefix="scaled_")
+
+        (bins, scales), (sparse, levels), amount_mean = concurrently(
+            payments.sparkSession, [fit_numbers, fit_categories, lambda: mean_amount(payments)]
+        )
+        available = {AMOUNT_RATIO, *sparse.transform(payments).columns}
+        return FeatureModel(
+            sparse=sparse,
+            amount_mean=amount_mean,
+            medians=Medians(list(NUMERIC_FEATURES), bins.medians),
+            modes=Modes.from_levels(levels),
+            levels=Levels.from_levels(levels),
+            scales=scales,
+            bins=bins,
+            plain_inputs=[name for name in self.plain_inputs if name in available],
+        )

@@ -1,5 +1,6 @@
 """Helpers that decide how work is spread over tasks, without changing any result."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,14 @@ from pyspark.sql import DataFrame
 from txrisk.functions.literals import quoted, struct
 from txrisk.storage.files import Location
 
+# Compressed text worth a task of its own, and the size at which files split well enough.
 _FEWEST_BYTES_PER_TASK = 128 * 1024
 _SPLIT_BYTES = 16 * 1024 * 1024
+# An iterative fit runs hundreds of short stages. A small table gets a few tasks, each large enough
+# to be worth scheduling; a large one gets as many as keep a task within its share of memory.
+_FEWEST_ROWS_PER_TASK = 4_000
+_TASKS_OF_A_SMALL_FIT = 8
+_MOST_ROWS_PER_TASK = 500_000
 # The most partial sketches that one task has to merge.
 _MOST_PARTIAL_SKETCHES = 8_192
 # The most copies of one row that one task produces in a go.
@@ -34,6 +41,17 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if len(files) < tasks and size < cores * _SPLIT_BYTES else table
 
 
+def fixed_layout(table: DataFrame, key: str, rows: int) -> DataFrame:
+    """Put about ``rows`` rows in partitions and an order that follow from their unique key alone.
+
+    Spark ML seeds each partition's draws by its number. With this layout a seeded fit gives the
+    same model under any input order and on any cluster.
+    """
+    when_small = min(rows // _FEWEST_ROWS_PER_TASK, _TASKS_OF_A_SMALL_FIT)
+    tasks = max(1, when_small, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return table.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def for_sketching(table: DataFrame) -> DataFrame:
     """Let each task read several input splits once there are very many of them.
 

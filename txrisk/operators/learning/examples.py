@@ -1,6 +1,5 @@
 """Labelled payments as training examples, and class-balanced fitting on them."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.functions import literals
 from txrisk.operators.features.derived import PaymentHistory
 from txrisk.operators.features.encoder import FeatureEncoder, FeatureModel
+from txrisk.operators.layout import fixed_layout
 from txrisk.operators.learning.candidates import Candidate, Setting
 from txrisk.operators.learning.checks import balanced_weights
 from txrisk.operators.sampling import TEST_SHARE, with_side
@@ -30,10 +30,6 @@ IS_TRAIN = "side = 'train'"
 IS_TEST = "side = 'test'"
 
 _RAW_COLUMNS = (PAYMENT_ID, CUSTOMER, AMOUNT, TIME, *CATEGORY_COLUMNS, *PLAIN_COLUMNS)
-# A fit runs hundreds of short stages. Tasks below the first size cost more than they compute,
-# and those above the second no longer fit an executor core's share of memory.
-_FEWEST_ROWS_PER_TASK = 25_000
-_MOST_ROWS_PER_TASK = 1_000_000
 # Declaring the label's two classes spares every fit a scan to find them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -63,17 +59,14 @@ class EncodedExamples(NamedTuple):
     vectors: DataFrame
 
 
-def encode_examples(examples: DataFrame) -> EncodedExamples:
+def encode_examples(examples: DataFrame, encoder: FeatureEncoder | None = None) -> EncodedExamples:
     """Fit the features on the training side, and checkpoint all examples as vectors.
 
-    Without a ``side`` column every example is for training. The vectors' layout follows from the
-    ids, so a seeded fit does not depend on the order of the input.
+    Without a ``side`` column every example is for training.
     """
     training = examples.where(IS_TRAIN).drop("side") if "side" in examples.columns else examples
-    features = FeatureEncoder().fit(training)
-    rows, cores = features.sparse.row_count, examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / _MOST_ROWS_PER_TASK), min(cores, rows // _FEWEST_ROWS_PER_TASK))
-    laid_out = examples.repartition(tasks, PAYMENT_ID).sortWithinPartitions(PAYMENT_ID)
+    features = (encoder or FeatureEncoder()).fit(training)
+    laid_out = fixed_layout(examples, PAYMENT_ID, features.sparse.row_count)
     keep = [name for name in (PAYMENT_ID, LABEL, "side") if name in examples.columns]
     vectors = features.vectorize(laid_out).select(*keep, "features")
     return EncodedExamples(features, checkpointed(vectors))

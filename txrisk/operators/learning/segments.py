@@ -3,9 +3,7 @@
 Payments say nothing about defaults, so the least active segment stands in for the bad payers.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,6 +17,7 @@ from txrisk.functions import literals, money
 from txrisk.operators.features.base import FittedStep, Step
 from txrisk.operators.features.cleaning import Scales, Standardizer
 from txrisk.operators.features.customers import RFM
+from txrisk.operators.layout import fixed_layout
 from txrisk.schema import CUSTOMER, LABEL, SEED
 from txrisk.session import concurrently
 from txrisk.storage.scratch import cached
@@ -28,7 +27,6 @@ MAX_ITERATIONS = 300
 # Standardised recency, frequency and monetary value of lapsed, regular and heavy payers.
 KNOWN_CENTRES = ((1.2, -0.2, -0.1), (-0.6, 0.0, 0.0), (-0.7, 3.0, 2.0))
 
-_CUSTOMERS_PER_TASK = 250_000
 # K-means stops once no centre moves further than this many standard deviations.
 _TOLERANCE = 1e-4
 # A start can leave a cluster empty; each further attempt uses the next seed.
@@ -98,21 +96,12 @@ def profile_segments(rfm: DataFrame, scales: Scales, centres: Centres) -> list[S
 
 def _points(rfm: DataFrame) -> DataFrame:
     """A customer without a valid time has no recency and cannot be placed."""
-    return rfm.where("recency IS NOT NULL").select(CUSTOMER, *RFM)
+    return rfm.where("recency IS NOT NULL")
 
 
-@contextmanager
-def _fixed_layout(rfm: DataFrame, least_points: int) -> Iterator[DataFrame]:
-    """Cache the points in an order and partitioning that follow from the customers alone.
-
-    K-means seeds each partition's draws by its number, so this makes the clusters repeatable.
-    """
+def _laid_out(rfm: DataFrame) -> DataFrame:
     points = _points(rfm)
-    tasks = math.ceil(max(points.count(), 1) / _CUSTOMERS_PER_TASK)
-    with cached(points.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)) as laid_out:
-        if laid_out.select(*RFM).distinct().limit(least_points).count() < least_points:
-            raise ValueError(f"clustering needs at least {least_points} distinct customers")
-        yield laid_out
+    return fixed_layout(points, CUSTOMER, points.count()).select(*RFM)
 
 
 def _cluster(
@@ -139,7 +128,9 @@ def cluster_customers(
 
     Segments are numbered from the least active, so segment 0 is the high-risk one.
     """
-    with _fixed_layout(rfm, max(counts)) as points:
+    with cached(_laid_out(rfm)) as points:
+        if points.distinct().count() < max(counts):
+            raise ValueError(f"clustering needs at least {max(counts)} distinct customers")
         scales = Standardizer(RFM).fit(points)
         fits = [partial(_cluster, points, scales, count, seed) for count in counts]
         return concurrently(rfm.sparkSession, fits)
@@ -165,7 +156,7 @@ def refine_segments(
     Segments keep their numbers from one labelling to the next. Spark ML's k-means cannot start
     from given centres, so each iteration here is one small aggregate of the cached customers.
     """
-    with _fixed_layout(rfm, 0) as points:
+    with cached(_laid_out(rfm)) as points:
         scales = Standardizer(RFM).fit(points)
         means = F.expr(literals.array(f"avg({scales.scaled(name)})" for name in RFM))
         centres, before = [list(centre) for centre in centres], "-1"

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.functions import literals
 from txrisk.functions.literals import quoted
@@ -101,6 +102,16 @@ def with_fold(
     return rows.selectExpr("*", f"{_random_parts(rows, [key], cuts_of, seed, label)} AS fold")
 
 
+def first_rows(table: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows with the smallest keys, which must not be null.
+
+    The cut is found from the key column alone, so the scan for the other columns can skip ahead.
+    """
+    column = F.col(quoted(key))
+    keys = [value for (value,) in table.select(column).orderBy(column).limit(count).collect()]
+    return table.where(column.isin(keys)).orderBy(column).limit(count)
+
+
 def _fingerprint(table: DataFrame) -> str:
     """A hash of the whole row that also tells which of its columns are null."""
     parts = []

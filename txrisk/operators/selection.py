@@ -7,12 +7,14 @@ row per wanted rank is ever collected.
 """
 
 from collections.abc import Iterable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.literals import array
+from txrisk.storage.scratch import materialize
 from txrisk.storage.tables import small_table
 
 # A range with at most this many input rows is ordered value by value in one task.
@@ -54,7 +56,7 @@ def values_at_ranks(
 ) -> dict[tuple[str, int], float]:
     """Find the value at every wanted (column, rank) of ``column_name, value, row_count`` rows."""
     found = {}
-    while True:
+    for pass_no in count():
         unsettled = []
         for stretch in ranges:
             known = {rank: stretch.settles(rank) for rank in stretch.ranks}
@@ -62,12 +64,18 @@ def values_at_ranks(
             if remaining := [rank for rank, value in known.items() if value is None]:
                 unsettled.append(stretch._replace(ranks=remaining))
         if not unsettled:
-            return found
-        ranges = _narrow(values, unsettled, direct_limit)
+            break
+        inside = _inside(values, unsettled, direct_limit)
+        if pass_no == 1 and any(stretch.entries > direct_limit for stretch in unsettled):
+            # More passes will follow, and they only need the few rows that the first one left.
+            inside = materialize(inside)
+            values = inside.select("column_name", "value", "row_count")
+        ranges = _narrow(inside, unsettled)
+    return found
 
 
-def _narrow(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> list[ValueRange]:
-    """Cut every range into cells, and return the cells that hold a wanted rank."""
+def _inside(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> DataFrame:
+    """The rows that lie in one of the ranges, with that range's number and ends."""
     # There is at most one range per wanted rank, which bounds the size of this broadcast.
     bounds = small_table(
         values.sparkSession,
@@ -77,16 +85,16 @@ def _narrow(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> l
         ),
         "range_no int, column_name string, low double, high double, is_small boolean",
     )
-    cells = (
-        values.join(F.broadcast(bounds), "column_name")
-        .where("value BETWEEN low AND high")
-        .groupBy("range_no", F.expr(_CELL).alias("cell"))
-        .agg(
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("count(*) AS entries"),
-        )
+    return values.join(F.broadcast(bounds), "column_name").where("value BETWEEN low AND high")
+
+
+def _narrow(inside: DataFrame, ranges: list[ValueRange]) -> list[ValueRange]:
+    """Cut every range into cells, and return the cells that hold a wanted rank."""
+    cells = inside.groupBy("range_no", F.expr(_CELL).alias("cell")).agg(
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("count(*) AS entries"),
     )
     before = "sum(row_count) OVER (PARTITION BY range_no ORDER BY cell) - row_count"
     wanted = array(array(f"{rank - r.first_rank}L" for rank in r.ranks) for r in ranges)

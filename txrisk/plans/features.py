@@ -17,7 +17,7 @@ from txrisk.operators.features.derived import (
     with_amount_ratio,
     with_date_features,
 )
-from txrisk.operators.features.encoder import FeatureModel
+from txrisk.operators.features.encoder import FeatureEncoder, FeatureModel
 from txrisk.operators.features.woe import WoeBins
 from txrisk.schema import (
     AMOUNT_RATIO,
@@ -113,8 +113,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output: str | None = None
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write delivered records as indicators of the history's levels; return those that are 1."""
     levels = IndicatorEncoder().fit(read_table(spark, data_dir, "payments"))
-    records = payment_records(read_table(spark, data_dir, "payment_csv"))
-    encoded = levels.transform(records.select("file_id", "line_no", PAYMENT_ID, *CATEGORY_COLUMNS))
+    encoded = levels.transform(payment_records(read_table(spark, data_dir, "payment_csv")))
     folder = output_folder(spark, output, "one_hot_encode")
     levels.save((folder / "levels").path)
     return levels.active_rows(write_table(encoded, folder / "records"), keep=["file_id", "line_no"])
@@ -157,7 +156,7 @@ def _encoded(features: FeatureModel, table: DataFrame, *keys: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every payment after all feature steps, which are saved as one unit."""
     history = labelled_history(spark, data_dir)
-    features = FeatureModel.of_history(history)
+    features = FeatureEncoder().fit_history(history)
     features.save(output_folder(spark, output, "feature_table").path)
     return _encoded(features, history.features(), PAYMENT_ID)
 
@@ -168,7 +167,7 @@ def encode_deliveries(spark: SparkSession, data_dir: str, output: str | None = N
     Customer figures come from the delivered records themselves.
     """
     saved = output_folder(spark, output, "encode_deliveries").path
-    FeatureModel.of_history(labelled_history(spark, data_dir)).save(saved)
+    FeatureEncoder().fit_history(labelled_history(spark, data_dir)).save(saved)
     records = materialize(payment_records(read_table(spark, data_dir, "payment_csv")))
     return _encoded(FeatureModel.load(saved), records, "file_id", "line_no")
 
@@ -176,7 +175,7 @@ def encode_deliveries(spark: SparkSession, data_dir: str, output: str | None = N
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and exactly the numbers a classifier sees: no ids, country, currency or year."""
     history = labelled_history(spark, data_dir)
-    features = FeatureModel.of_history(history)
+    features = FeatureEncoder().fit_history(history)
     inputs, encoded = list(features.inputs().values()), features.transform(history.features())
     matrix = encoded.selectExpr(LABEL, f"{aligned_inputs(encoded, inputs)} AS inputs")
     return matrix.selectExpr(LABEL, *(f"get(inputs, {at}) AS {c}" for at, c in enumerate(inputs)))

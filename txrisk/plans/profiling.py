@@ -11,7 +11,7 @@ from txrisk.jobs.profile import ProfileRun, compare_runs, new_run_id, profile_ta
 from txrisk.operators.features.derived import PaymentHistory
 from txrisk.operators.profiling import columns, correlation, distributions, outliers, sketches
 from txrisk.operators.profiling.profile import ProfileSettings, TableProfile, rounded
-from txrisk.operators.sampling import exact_sample
+from txrisk.operators.sampling import exact_sample, first_rows
 from txrisk.operators.tally import NumericTally, count_texts
 from txrisk.schema import CUSTOMER, PAYMENT_COLUMNS, PAYMENT_ID, SEED
 from txrisk.session import concurrently
@@ -82,7 +82,7 @@ def sampled_profile(
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first payments by transaction id, the same ones every time."""
-    return read_table(spark, data_dir, "payments").orderBy(PAYMENT_ID).limit(rows)
+    return first_rows(read_table(spark, data_dir, "payments"), PAYMENT_ID, rows)
 
 
 def sample_rows(

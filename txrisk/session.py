@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,7 +44,7 @@ def concurrently(
     inherit = inheritable_thread_target(spark)
     pool = ThreadPoolExecutor(workers)
     try:
-        pending = [pool.submit(inherit(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)

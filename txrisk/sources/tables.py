@@ -66,11 +66,13 @@ def as_payments(table: DataFrame) -> DataFrame:
         field = given.get(bare(name))
         if field is None:
             return "NULL"
+        column = quoted(field.name)
         if isinstance(field.dataType, T.TimestampType):
-            return f"date_format({quoted(field.name)}, 'yyyy-MM-dd HH:mm:ssXXX')"
+            return f"date_format({column}, 'yyyy-MM-dd HH:mm:ssXXX')"
         if isinstance(field.dataType, (T.TimestampNTZType, T.DateType)):
-            return f"substring_index(string(CAST({quoted(field.name)} AS TIMESTAMP_NTZ)), '.', 1)"
-        return quoted(field.name)
+            return f"substring_index(string(CAST({column} AS TIMESTAMP_NTZ)), '.', 1)"
+        # Exports often write the whole numbers of a column that has gaps as 3.0.
+        return f"double({column})" if PAYMENT_COLUMNS[name] == "int" else column
 
     given = {bare(field.name): field for field in table.schema}
     absent = [name for name in (PAYMENT_ID, CUSTOMER, AMOUNT, TIME) if bare(name) not in given]

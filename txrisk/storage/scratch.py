@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from txrisk.storage.files import AnyPath, Location
 
 log = logging.getLogger(__name__)
 
+_SCRATCH_PREFIX = "txrisk-scratch"
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,14 +37,26 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder and read it back, which cuts its lineage.
 
     Parquet keeps column pruning and true sizes available to later steps. The copy is removed
-    when the application ends.
+    when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
     spark = table.sparkSession
-    target = shared_folder(spark).session_child("txrisk-scratch") / "rows"
+    folder = _scope.get() or shared_folder(spark).session_child(_SCRATCH_PREFIX)
+    target = folder / uuid.uuid4().hex
     table.write.parquet(target.path)
     return spark.read.schema(table.schema).parquet(target.path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends, so they do not pile up."""
+    with shared_folder(spark).temporary_child(_SCRATCH_PREFIX) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """As ``materialize``, but keeping the partitions and their order, which seeded fits rely on."""
     shared_folder(table.sparkSession)

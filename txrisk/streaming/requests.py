@@ -5,6 +5,7 @@ The source is a folder where Parquet files of ``request_id``, ``received_at`` an
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from txrisk.session import concurrently
 from txrisk.sources.requests import FAULT_SUMMARY, IS_VALID, check_requests
 from txrisk.sources.tables import file_stream
 from txrisk.storage.files import AnyPath, Location
-from txrisk.storage.scratch import cached
+from txrisk.storage.scratch import materialize
 from txrisk.storage.stores import ArrivalLog, KeyedTable, NumberedFolders, received_days
 from txrisk.streaming.runner import Pace, start
 
@@ -54,22 +55,20 @@ def _checked_requests(spark: SparkSession, source: AnyPath, pace: Pace) -> DataF
     return check_requests(reader.parquet(str(source)))
 
 
-def _answering(results: RequestResults, answer: Callable[[DataFrame], DataFrame]):
-    """A batch handler that stores the answers to new valid requests and rejects the others."""
-
-    def handle(batch: DataFrame) -> None:
-        with cached(batch.distinct()) as requests:
-            days = received_days(requests)
-            rejected = requests.where(f"NOT {IS_VALID}").withColumn("reason", F.expr(FAULT_SUMMARY))
-            concurrently(
-                batch.sparkSession,
-                [
-                    lambda: results.responses.append_new(answer(requests.where(IS_VALID)), days),
-                    lambda: results.rejects.append_new(rejected, days),
-                ],
-            )
-
-    return handle
+def _answer_batch(
+    results: RequestResults, answer: Callable[[DataFrame], DataFrame], batch: DataFrame
+) -> None:
+    """Store the answers to a batch's new valid requests, and reject the invalid ones."""
+    requests = materialize(batch.distinct())
+    days = received_days(requests)
+    rejected = requests.where(f"NOT {IS_VALID}").withColumn("reason", F.expr(FAULT_SUMMARY))
+    concurrently(
+        batch.sparkSession,
+        [
+            lambda: results.responses.append_new(answer(requests.where(IS_VALID)), days),
+            lambda: results.rejects.append_new(rejected, days),
+        ],
+    )
 
 
 def score_requests(
@@ -86,7 +85,7 @@ def score_requests(
     def answer(requests: DataFrame) -> DataFrame:
         return respond(requests, model).withColumn("known_customer", F.lit(None).cast("boolean"))
 
-    handle = _answering(RequestResults.at(Location(spark, sink)), answer)
+    handle = partial(_answer_batch, RequestResults.at(Location(spark, sink)), answer)
     return start(_checked_requests(spark, source, pace), handle, progress, pace)
 
 
@@ -112,7 +111,7 @@ def score_requests_with_history(
     def answer(requests: DataFrame) -> DataFrame:
         return respond(with_history_figures(requests, customers), model)
 
-    handle = _answering(RequestResults.at(Location(spark, sink)), answer)
+    handle = partial(_answer_batch, RequestResults.at(Location(spark, sink)), answer)
     return start(_checked_requests(spark, source, pace), handle, progress, pace)
 
 
@@ -159,9 +158,9 @@ def track_hourly_decisions(
     )
 
     def handle(batch: DataFrame) -> None:
-        with cached(batch.distinct()) as arrived:
-            days = received_days(arrived)
-            decisions.append_new(arrived, days)
+        arrived = materialize(batch.distinct())
+        days = received_days(arrived)
+        decisions.append_new(arrived, days)
         hours.upsert(_per_hour(decisions.read(days)))
 
     return start(decided, handle, progress, pace)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.storage.files import AnyPath
+from txrisk.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,16 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, which must be harmless to repeat for the same batch."""
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", str(progress))
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_batch)
         .trigger(**trigger)
         .start()
     )
