@@ -54,6 +54,25 @@ def test_columns_are_matched_by_each_files_own_header(spark):
     assert first == second and (first.amount, first.subscription_id) == (7, None)
 
 
+def test_types_are_inferred_per_file_even_for_one_with_only_a_header(spark):
+    drifted = [csv_line("1", batch_id=str(2**63), amount=""), csv_line("2", batch_id="3"), "cut"]
+    lines = lines_of(spark, [HEADER, *drifted], [HEADER], drifted)
+    found = {row[:2]: row[2:] for row in payment_csv.infer_column_types(lines).collect()}
+    assert len(found) == 2 * len(PAYMENT_COLUMNS)
+    assert found[1, "transaction_id"] == ("bigint", 2, 0)
+    assert found[1, "batch_id"] == ("double", 2, 0)
+    assert found[1, "amount"] == ("double", 1, 1)
+    assert found[1, TIME] == ("string", 2, 0)
+    assert found[1, "subscription_id"] == ("empty", 0, 2)
+    assert {found[2, name] for name in PAYMENT_COLUMNS} == {("empty", 0, 0)}
+
+
+def test_coercion_counts_replaced_fields_but_not_written_zeros(spark):
+    dirty = csv_line("", country_code="1.5", amount='"12,500.00"', transaction_value="")
+    coerced = payment_csv.coerce_numbers(lines_of(spark, [HEADER, dirty, HEADER, "cut"]))
+    assert sorted(coerced.collect()) == [(1, 2, 1.5, 0, 0, 2, 0, 2), (1, 3, 0, 0, 0, 0, 0, 5)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     for name in ("a.csv", "b.csv"):

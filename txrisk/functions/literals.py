@@ -50,3 +50,12 @@ def lookup(key: str, values: Mapping[str, float | None]) -> str:
         return double(None)
     entries = ", ".join(f"{text(name)}, {double(value)}" for name, value in values.items())
     return f"try_element_at(map({entries}), {key})"
+
+
+def unfused(value: str) -> str:
+    """The same value, written so that a wide projection around it is compiled in small pieces.
+
+    Spark normally fuses a whole stage into one Java method, and the JVM only interprets a method
+    above 8,000 bytes, which is ten times slower. A projection that holds a lambda is not fused.
+    """
+    return f"transform(array({value}), same -> same)[0]"

@@ -151,9 +151,9 @@ class Levels(FittedStep):
         return rows.where("indicator IS NOT NULL")
 
     def active_text(self) -> str:
-        """An expression for the sorted names of a row's indicators that are 1, joined by '|'."""
-        names = ["string(NULL)", *(self.active(name)["indicator"] for name in self.levels)]
-        return f"array_join(array_sort({literals.array(names)}), '|')"
+        """An expression that joins by '|' the names of a row's indicators that are 1, by column."""
+        names = (self.active(name)["indicator"] for name in sorted(self.levels))
+        return "concat_ws(" + ", ".join(["'|'", *names]) + ")"
 
 
 @dataclass

@@ -133,5 +133,5 @@ def aligned_inputs(table: DataFrame, inputs: Sequence[str]) -> str:
     given = set(table.columns)
     if lacking := ", ".join(name for name in inputs if name not in given):
         log.warning("the input lacks these trained features, which count as 0: %s", lacking)
-    values = (f"try_cast({quoted(name)} AS DOUBLE)" if name in given else "0D" for name in inputs)
-    return f"transform({literals.array(values)}, value -> coalesce(nanvl(value, 0D), 0D))"
+    coerced = "coalesce(nanvl(try_cast({} AS DOUBLE), 0D), 0D)"
+    return literals.array(coerced.format(quoted(c)) if c in given else "0D" for c in inputs)

@@ -164,7 +164,8 @@ class WoeBins(FittedStep):
             if not self.woe[name]:
                 return literals.double(None)
             inner, outcomes = self.edges[name][1:-1], [*map(literals.double, self.woe[name])]
-            return by_bin(quoted(name), inner, outcomes, literals.double(self.woe_of_gap(name)))
+            if_missing = literals.unfused(literals.double(self.woe_of_gap(name)))
+            return by_bin(quoted(name), inner, outcomes, if_missing)
 
         return table.withColumns({self.column(name): F.expr(encoded(name)) for name in self.edges})
 

@@ -10,11 +10,13 @@ from txrisk.operators.layout import for_sketching, shuffle_partitions
 # Keys with a smaller share of the rows than one in this many are left to adaptive execution.
 _MOST_HOT_KEYS = 1_000
 _BYTES_PER_FIELD = 8
+# Spark's threshold is meant for compressed file sizes, and sizes measured here are uncompressed.
+_COMPRESSION = 4
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
     """Measure the table against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _COMPRESSION * table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
     fields = (f"coalesce({payload_bytes(f)}, 0L) + {_BYTES_PER_FIELD}" for f in table.schema)

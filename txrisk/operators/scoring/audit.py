@@ -50,10 +50,12 @@ def nonzero_inputs(matrix: DataFrame, card: Scorecard) -> DataFrame:
 def score_reasons(requests: DataFrame, card: Scorecard, reasons: int = REASONS) -> DataFrame:
     """For each request that was not approved, the terms that raised its risk the most."""
     flagged = card.score(requests).where(f"probability >= {literals.double(verdicts.REVIEW_FROM)}")
-    weights = literals.array(literals.double(term.weight) for term in card.terms)
     # Ascending order on the negated contribution puts the earlier term first on ties.
-    entry = f"(value, at) -> struct(-({weights}[at] * value) AS negated, at)"
-    largest = f"slice(sort_array(transform({card.inputs()}, {entry})), 1, {reasons})"
+    entries = literals.array(
+        literals.struct(negated=f"{literals.double(-term.weight)} * {term.input()}", at=str(at))
+        for at, term in enumerate(card.terms)
+    )
+    largest = f"slice(sort_array({entries}), 1, {reasons})"
     return (
         card.complete(flagged)
         .selectExpr("request_id", f"posexplode({largest}) AS (rank, reason)")

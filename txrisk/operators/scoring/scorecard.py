@@ -14,7 +14,6 @@ from txrisk.functions import literals
 from txrisk.functions.literals import quoted
 from txrisk.functions.numbers import by_bin, number
 from txrisk.operators.features.derived import with_amount_ratio
-from txrisk.operators.layout import compute_once
 from txrisk.schema import AMOUNT_RATIO, MODEL_NAME
 from txrisk.storage.tables import small_table
 
@@ -43,15 +42,17 @@ class Term:
     def name(self) -> str:
         return f"{self.feature}_{self.category}" if self.kind == INDICATOR else self.feature
 
-    def value(self) -> str:
-        """An expression for the term's input; null where ``if_missing`` takes its place."""
-        column = quoted(self.feature)
+    def input(self) -> str:
+        """An expression for the term's input, which is ``if_missing`` for a gap."""
+        column, if_missing = quoted(self.feature), literals.double(self.if_missing)
         if self.kind == BINNED:
-            return by_bin(column, self.edges, [*map(literals.double, self.woe)], "NULL")
+            woe = [literals.double(each) for each in self.woe]
+            return by_bin(column, self.edges, woe, literals.unfused(if_missing))
         if self.kind == INDICATOR:
-            return f"double(string({column}) = {literals.text(self.category)})"
+            is_set = f"string({column}) = {literals.text(self.category)}"
+            return f"coalesce(double({is_set}), {if_missing})"
         if self.kind == PLAIN:
-            return number(column)
+            return f"coalesce({number(column)}, {if_missing})"
         raise ValueError(f"unknown kind of term: {self.kind}")
 
 
@@ -78,9 +79,7 @@ class Scorecard:
 
     def inputs(self) -> str:
         """An expression for the array of all terms' inputs over a ``complete`` table."""
-        values = literals.array(term.value() for term in self.terms)
-        fallbacks = literals.array(literals.double(term.if_missing) for term in self.terms)
-        return f"zip_with({values}, {fallbacks}, (value, fallback) -> coalesce(value, fallback))"
+        return literals.array(term.input() for term in self.terms)
 
     def probability(self) -> str:
         """An expression for the probability of default over a ``complete`` table.
@@ -94,8 +93,7 @@ class Scorecard:
                 weights[term.feature][term.category] += term.weight
                 if_missing[term.feature] += term.weight * term.if_missing
             else:
-                value = f"coalesce({term.value()}, {literals.double(term.if_missing)})"
-                parts.append(f"{literals.double(term.weight)} * {value}")
+                parts.append(f"{literals.double(term.weight)} * {term.input()}")
         for feature, by_category in weights.items():
             found = literals.lookup(f"string({quoted(feature)})", by_category)
             absent = literals.double(if_missing[feature])
@@ -104,7 +102,8 @@ class Scorecard:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add the unrounded ``probability`` of default to rows that carry the numeric features."""
-        return compute_once(self.complete(table), table.columns, probability=self.probability())
+        probability = f"{self.probability()} AS probability"
+        return self.complete(table).selectExpr(*map(quoted, table.columns), probability)
 
 
 def latest_scorecards(registry: DataFrame, count: int, name: str = MODEL_NAME) -> list[Scorecard]:

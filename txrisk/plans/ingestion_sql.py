@@ -30,8 +30,10 @@ SELECT file_id, column_name,
             AND count(try_cast(v AS BIGINT)) = count(v) THEN 'bigint'
         WHEN bool_and(regexp_full_match(v, {PLAIN_NUMBER})) THEN 'double'
         ELSE 'string' END AS inferred_type,
-    count(v) AS value_count, count(*) - count(v) AS empty_count
-FROM ({long_form("full_lines", PAYMENT_COLUMNS, "VARCHAR", "file_id,")})
+    count(v) AS value_count, count(line_no) - count(v) AS empty_count
+FROM (SELECT file_id, unnest(header) AS column_name FROM named WHERE line_no = 1)
+LEFT JOIN ({long_form("full_lines", PAYMENT_COLUMNS, "VARCHAR", "file_id, line_no,")})
+    USING (file_id, column_name)
 GROUP BY file_id, column_name"""
 
 _READABLE = {name: f"regexp_full_match({name}, {PLAIN_NUMBER})" for name in NUMERIC_COLUMNS}

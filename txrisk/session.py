@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # The JVM never compiles a longer method, and wide encodings generate such methods.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Per-customer streaming state outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -63,7 +63,8 @@ def _named_fields(lines: DataFrame) -> DataFrame:
 
 
 def _full_lines(lines: DataFrame) -> DataFrame:
-    return _named_fields(lines).where(f"header_ok AND line_no > 1 AND field_count = {_WIDTH}")
+    """The proper headers, and the lines below them that have all fields."""
+    return _named_fields(lines).where(f"header_ok AND field_count = {_WIDTH}")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def payment_records(lines: DataFrame) -> DataFrame:
 
 def coerce_numbers(lines: DataFrame) -> DataFrame:
     """The numeric fields of every full line, with 0 for whatever is empty or unreadable."""
-    parsed = _full_lines(lines).selectExpr(
+    below_header = _full_lines(lines).where("line_no > 1")
+    parsed = below_header.selectExpr(
         "file_id", "line_no", *(f"{parse_number(name)} AS {name}" for name in _NUMERIC_COLUMNS)
     )
     return parsed.selectExpr(
@@ -113,20 +115,24 @@ def coerce_numbers(lines: DataFrame) -> DataFrame:
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and column, the narrowest of bigint, double and string that holds every field."""
+    """Per file and column, the narrowest of bigint, double and string that holds every field.
+
+    A column without any value is 'empty', also in a file that has only its header.
+    """
+    fields = literals.array(PAYMENT_COLUMNS)
     types = "array('empty', 'bigint', 'double', 'string')"
     narrowest = f"""CASE
-        WHEN field IS NULL THEN 0
+        WHEN field IS NULL OR line_no = 1 THEN 0
         WHEN {parse_number("field")} IS NULL THEN 3
         WHEN {parse_number("field", "bigint")} IS NULL THEN 2
         ELSE 1 END"""
     return (
         _full_lines(lines)
-        .selectExpr("file_id", f"posexplode({literals.array(PAYMENT_COLUMNS)}) AS (at, field)")
+        .selectExpr("file_id", "line_no", f"posexplode({fields}) AS (at, field)")
         .groupBy("file_id", "at")
         .agg(
             F.expr(f"{types}[max({narrowest})] AS inferred_type"),
-            F.expr("count(field) AS value_count"),
+            F.expr("count(field) FILTER (WHERE line_no > 1) AS value_count"),
             F.expr("count(*) - count(field) AS empty_count"),
         )
         .selectExpr("file_id", f"{_COLUMN_NAMES}[at] AS column_name", "* EXCEPT (file_id, at)")
