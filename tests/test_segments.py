@@ -55,6 +55,15 @@ def test_equal_frequencies_are_ordered_by_recency_and_then_by_value(spark):
     assert [placed[f"c{at}"][4:] for at in (0, 1, 2, 12)] == [(2, 0), (1, 0), (0, 1), (None, None)]
 
 
+@pytest.mark.parametrize("seed", [1, 42])
+def test_a_reseller_and_a_big_spender_do_not_make_everyone_else_high_risk(spark, seed):
+    lapsed = [(80 + at % 30, 2, 50.0) for at in range(300)]
+    active = [(at % 15, 12, 400.0) for at in range(700)]
+    rfm = rfm_of(spark, [*lapsed, *active, (0, 3_000, 3e6), (3, 100, 1e6)])
+    labelled = Segmenter(seed=seed).fit(rfm).transform(rfm)
+    assert labelled.where(f"{LABEL} = 1").count() == len(lapsed)
+
+
 def test_too_few_distinct_customers_fail(spark):
     with pytest.raises(ValueError, match="at least 3 distinct"):
         Segmenter().fit(rfm_of(spark, [(1, 1, 1.0), (2, 1, 1.0)] * 5))

@@ -1,11 +1,15 @@
 """Pick the winners of tracked training sessions and give each the next model version."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.literals import lookup
 from txrisk.operators.learning.metrics import classification_metrics
 from txrisk.schema import MODEL_NAME
 from txrisk.storage.files import AnyPath, Location
+from txrisk.storage.scratch import materialize
 from txrisk.storage.stores import NumberedFolders
 from txrisk.storage.tables import small_table
 
@@ -43,10 +47,17 @@ def register_winners(
     listed = version_list()
     taken = registry.where(F.col("model_name") == name).select("model_version")
     [(highest,)] = taken.union(listed.select("model_version")).agg(F.max("model_version")).collect()
-    # There is one winner per training session, so numbering them in one task is harmless.
-    version = f"{highest or 0} + row_number() OVER (ORDER BY started_at, session_id)"
-    new = session_winners(runs, scores).join(listed, "run_id", "left_anti")
-    numbered = new.withColumn("model_version", F.expr(version)).select(*listed.columns)
-    with parts.publish_next() as draft:
-        numbered.write.parquet(draft.path)
+    new = materialize(session_winners(runs, scores).join(listed, "run_id", "left_anti"))
+    if not new.isEmpty():
+        with parts.publish_next() as draft:
+            _numbered(new, after=highest or 0).select(*listed.columns).write.parquet(draft.path)
     return version_list()
+
+
+def _numbered(winners: DataFrame, after: int) -> DataFrame:
+    """Number winners by their start: within each day, going on from the days before it."""
+    day = "string(date(started_at))"
+    per_day = dict(sorted(winners.groupBy(F.expr(day)).count().collect()))
+    earlier = dict(zip(per_day, accumulate(per_day.values(), initial=after)))
+    within_day = f"row_number() OVER (PARTITION BY {day} ORDER BY started_at, session_id)"
+    return winners.selectExpr("*", f"int({lookup(day, earlier)}) + {within_day} AS model_version")

@@ -41,13 +41,14 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if len(files) < tasks and size < cores * _SPLIT_BYTES else table
 
 
-def fixed_layout(table: DataFrame, key: str, rows: int) -> DataFrame:
+def fixed_layout(table: DataFrame, key: str, rows: int, fits: int = 1) -> DataFrame:
     """Put about ``rows`` rows in partitions and an order that follow from their unique key alone.
 
     Spark ML seeds each partition's draws by its number. With this layout a seeded fit gives the
-    same model under any input order and on any cluster.
+    same model under any input order and on any cluster. Where several ``fits`` run side by side
+    they fill the cores between them, so each gets fewer tasks.
     """
-    when_small = min(rows // _FEWEST_ROWS_PER_TASK, _TASKS_OF_A_SMALL_FIT)
+    when_small = min(rows // (fits * _FEWEST_ROWS_PER_TASK), _TASKS_OF_A_SMALL_FIT)
     tasks = max(1, when_small, math.ceil(rows / _MOST_ROWS_PER_TASK))
     return table.repartition(tasks, key).sortWithinPartitions(key)
 

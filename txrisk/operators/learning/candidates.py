@@ -17,6 +17,7 @@ from txrisk.schema import SEED
 
 Setting = Mapping[str, Any]
 
+# The settings that are fixed, not searched.
 TREES = 100
 BOOSTED_DEPTH = 6
 LOGISTIC_ITERATIONS = 5_000
@@ -81,6 +82,7 @@ def boosted_trees(rows: int, rate: float, trees: int = TREES) -> GBTClassifier:
     return GBTClassifier(maxIter=trees, stepSize=rate, maxDepth=BOOSTED_DEPTH, seed=SEED)
 
 
+# The standard families in the order in which they run, each with its grid.
 LOGISTIC = Candidate("logistic", logistic_regression, [{"c": 0.1}, {"c": 1}])
 TREE = Candidate("tree", decision_tree, [{"depth": 5}, {"depth": 10}])
 FOREST = Candidate("forest", random_forest, [{"depth": 5}, {"depth": 10}])

@@ -59,14 +59,17 @@ class EncodedExamples(NamedTuple):
     vectors: DataFrame
 
 
-def encode_examples(examples: DataFrame, encoder: FeatureEncoder | None = None) -> EncodedExamples:
+def encode_examples(
+    examples: DataFrame, encoder: FeatureEncoder | None = None, fits: int = 1
+) -> EncodedExamples:
     """Fit the features on the training side, and checkpoint all examples as vectors.
 
-    Without a ``side`` column every example is for training.
+    Without a ``side`` column every example is for training. ``fits`` says how many models will
+    be fitted on the vectors at a time.
     """
     training = examples.where(IS_TRAIN).drop("side") if "side" in examples.columns else examples
     features = (encoder or FeatureEncoder()).fit(training)
-    laid_out = fixed_layout(examples, PAYMENT_ID, features.sparse.row_count)
+    laid_out = fixed_layout(examples, PAYMENT_ID, features.sparse.row_count, fits)
     keep = [name for name in (PAYMENT_ID, LABEL, "side") if name in examples.columns]
     vectors = features.vectorize(laid_out).select(*keep, "features")
     return EncodedExamples(features, checkpointed(vectors))

@@ -29,8 +29,9 @@ KNOWN_CENTRES = ((1.2, -0.2, -0.1), (-0.6, 0.0, 0.0), (-0.7, 3.0, 2.0))
 
 # K-means stops once no centre moves further than this many standard deviations.
 _TOLERANCE = 1e-4
-# A start can leave a cluster empty; each further attempt uses the next seed.
-_STARTS = 10
+# A few very large customers can draw a single start into a poor split, such as two of them
+# against everyone else. So several starts compete, each with the next seed.
+_STARTS = 4
 
 Centres = Sequence[Sequence[float]]
 
@@ -110,10 +111,16 @@ def _cluster(
     vectors = points.select(
         array_to_vector(F.expr(literals.array(map(scales.scaled, RFM)))).alias("features")
     )
-    for attempt in range(_STARTS):
-        kmeans = KMeans(k=count, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=_TOLERANCE)
-        fitted = kmeans.setInitSteps(kmeans.getInitSteps() + attempt).fit(vectors)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+
+    def from_start(start: int) -> tuple[float, int, Centres]:
+        kmeans = KMeans(k=count, seed=seed + start, maxIter=MAX_ITERATIONS, tol=_TOLERANCE)
+        # Later starts sample more candidate centres, in case earlier ones found too few.
+        fitted = kmeans.setInitSteps(kmeans.getInitSteps() + start).fit(vectors)
+        cost = round(fitted.summary.trainingCost, 3)
+        return cost, start, [centre.tolist() for centre in fitted.clusterCenters()]
+
+    starts = [partial(from_start, start) for start in range(_STARTS)]
+    for _, _, centres in sorted(concurrently(points.sparkSession, starts)):
         profiles = profile_segments(points, scales, centres)
         if len(profiles) == count:
             by_activity = Segments(scales, [centres[p.segment] for p in profiles], high_risk=0)
@@ -124,7 +131,7 @@ def _cluster(
 def cluster_customers(
     rfm: DataFrame, counts: Sequence[int], seed: int = SEED
 ) -> list[tuple[Segments, list[SegmentProfile]]]:
-    """Run k-means once per segment count on one cached copy of the customers.
+    """Run k-means for each segment count on one cached copy of the customers.
 
     Segments are numbered from the least active, so segment 0 is the high-risk one.
     """

@@ -6,6 +6,7 @@ factor of thousands per pass, so a trillion distinct values need three or four p
 row per wanted rank is ever collected.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import count
 from typing import NamedTuple
@@ -13,9 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.literals import array
+from txrisk.functions.literals import array, double, struct, text
 from txrisk.storage.scratch import materialize
-from txrisk.storage.tables import small_table
 
 # A range with at most this many input rows is ordered value by value in one task.
 DIRECT_LIMIT = 50_000
@@ -76,16 +76,19 @@ def values_at_ranks(
 
 def _inside(values: DataFrame, ranges: list[ValueRange], direct_limit: int) -> DataFrame:
     """The rows that lie in one of the ranges, with that range's number and ends."""
-    # There is at most one range per wanted rank, which bounds the size of this broadcast.
-    bounds = small_table(
-        values.sparkSession,
-        (
-            (range_no, r.column_name, r.low, r.high, r.entries <= direct_limit)
-            for range_no, r in enumerate(ranges)
-        ),
-        "range_no int, column_name string, low double, high double, is_small boolean",
-    )
-    return values.join(F.broadcast(bounds), "column_name").where("value BETWEEN low AND high")
+    per_column = defaultdict(list)
+    for range_no, stretch in enumerate(ranges):
+        per_column[stretch.column_name].append(
+            struct(
+                range_no=str(range_no),
+                low=double(stretch.low),
+                high=double(stretch.high),
+                is_small=str(stretch.entries <= direct_limit),
+            )
+        )
+    bounds = ", ".join(f"{text(name)}, {array(own)}" for name, own in per_column.items())
+    paired = values.selectExpr("*", f"inline(try_element_at(map({bounds}), column_name))")
+    return paired.where("value BETWEEN low AND high")
 
 
 def _narrow(inside: DataFrame, ranges: list[ValueRange]) -> list[ValueRange]:

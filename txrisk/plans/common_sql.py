@@ -101,14 +101,14 @@ named AS (
         WHERE line_no = 1 AND list_sort(fields) = {sorted(PAYMENT_COLUMNS)}
     ) USING (file_id)),
 full_lines AS (FROM named WHERE header IS NOT NULL AND line_no > 1 AND len(fields) = 16),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN header IS NULL THEN 'no_proper_header' WHEN line_no = 1 THEN NULL
         WHEN fields IS NULL THEN 'broken_quoting' WHEN len(fields) <> 16 THEN 'wrong_field_count'
         WHEN transaction_id IS NULL THEN 'no_transaction_id' {_BAD_NUMBERS} END AS reason
     FROM named),
 records AS (
     SELECT delivered_at, file_id, line_no, {_TYPED_FIELDS}
-    FROM judged WHERE reason IS NULL AND line_no > 1)"""
+    FROM classified WHERE reason IS NULL AND line_no > 1)"""
 
 
 def checked_records(keys: str) -> str:

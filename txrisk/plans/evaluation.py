@@ -1,4 +1,4 @@
-"""Named queries that judge tracked training runs by their test predictions."""
+"""Named queries that evaluate tracked training runs by their test predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""DuckDB statements of the queries that judge tracked training runs."""
+"""DuckDB statements of the queries that evaluate tracked training runs."""
 
 _SCORES = """scores AS (SELECT DISTINCT * FROM holdout_scores WHERE NOT isnan(probability)),
 usable AS (FROM scores WHERE actual IS NOT NULL)"""

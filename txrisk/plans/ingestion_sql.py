@@ -21,7 +21,7 @@ _LATEST = """latest AS (
 INGEST_PAYMENT_CSV = f"WITH {CSV} SELECT file_id, {ALL_COLUMNS} FROM records"
 
 QUARANTINED_LINES = f"""WITH {CSV}
-SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL"""
+SELECT file_id, line_no, reason, line_text FROM classified WHERE reason IS NOT NULL"""
 
 INFER_CSV_SCHEMA = f"""WITH {CSV}
 SELECT file_id, column_name,

@@ -10,7 +10,7 @@ SELECT file_id, bool_and(header IS NOT NULL) AS header_ok, count(*) AS line_coun
     count(records.transaction_id) AS record_count, count(reason) AS bad_count,
     count(DISTINCT records.transaction_id) AS id_count,
     coalesce(fsum(records.amount), 0) AS amount_total
-FROM judged LEFT JOIN records USING (file_id, line_no) GROUP BY file_id"""
+FROM classified LEFT JOIN records USING (file_id, line_no) GROUP BY file_id"""
 
 STREAM_CUSTOMER_FIGURES = f"""WITH {FEATURES}
 SELECT customer_id, max(instant) AS last_time, count(*) AS frequency, {", ".join(CUSTOMER_FIGURES)}

@@ -76,11 +76,9 @@ class KeyedTable:
         if len(self._pending()) >= self.compact_after:
             self._write(self._snapshots, self.read())
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The current rows. With a ``schema``, a table that was never written is empty."""
-        if schema and not self.exists():
-            return small_table(self.spark, [], schema)
-        snapshot = self.spark.read.load(self._snapshots.latest().path, "parquet", schema)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot = self.spark.read.parquet(self._snapshots.latest().path)
         if not (pending := self._pending()):
             return snapshot
         values = [name for name in snapshot.columns if name not in self.keys]
