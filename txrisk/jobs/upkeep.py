@@ -107,7 +107,8 @@ def _current_payments(touched: DataFrame, history: DataFrame, latest: DataFrame)
         rows = lookup_join(payments, touched, CUSTOMER).where(f"is_touched OR {CUSTOMER} IS NULL")
         return rows.select(*history.columns)
 
-    standing = lookup_join(of_touched(history), latest.select(PAYMENT_ID), PAYMENT_ID, "left_anti")
+    earlier = materialize(of_touched(history))
+    standing = lookup_join(earlier, latest.select(PAYMENT_ID), PAYMENT_ID, "left_anti")
     return standing.unionByName(of_touched(latest))
 
 
