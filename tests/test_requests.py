@@ -71,6 +71,30 @@ def test_anything_but_one_json_object_is_not_an_object(spark):
     assert faults_of(spark, payloads) == [{"*": "not_object"}] * len(payloads)
 
 
+def test_damaged_payloads_are_objects_exactly_when_pythons_parser_says_so(spark):
+    def is_object(payload: str) -> bool:
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    good = request_json(extra={"list": [1, {"text": "a"}]})
+    payloads = [good[:at] for at in range(len(good))] + [
+        good[:at] + junk + good[at + 1 :]
+        for at in range(len(good))
+        for junk in ("", '"', ",", "}", "]", "{", "\\", "\n", "0")
+    ]
+    found = faults_of(spark, payloads)
+    assert [p for p, faults in zip(payloads, found) if ("*" in faults) == is_object(p)] == []
+
+
+def test_a_call_that_is_cut_anywhere_is_no_array(spark):
+    whole = f"[{request_json()}, {request_json()}]"
+    calls = log_of(spark, [whole[:at] for at in range(len(whole))], key="call_id")
+    problems = column(check_batch_calls(calls).selectExpr("inline(faults)"), "problem")
+    assert problems == ["not_array"] * len(whole)
+
+
 def test_repeated_requests_count_once(spark):
     log = log_of(spark, [request_json()])
     assert valid_requests(log.union(log)).count() == 1

@@ -27,7 +27,7 @@ def measure_columns(
     measured = fields
     if not fields:
         # An empty array still needs the element type, which a stand-in column supplies.
-        table = table.selectExpr("double(NULL) AS gap")
+        table = table.selectExpr("string(NULL) AS gap")
         measured = table.schema.fields
     entries = literals.array(
         literals.struct(column_name=literals.text(field.name), **measures(field))

@@ -40,6 +40,16 @@ def _document(shape: str) -> str:
     return _once("pair", pair, "CASE WHEN size(pair) = 2 AND pair[1] IS NULL THEN pair[0] END")
 
 
+def _as_variants(shape: str = "{}") -> str:
+    """The ``payload`` with each record's fields as variants; ``{}`` marks the records in ``shape``.
+
+    The parser takes a broken string in a wanted field for one bad value and reads on. A pass that
+    wants no field shows whether the payload is JSON at all.
+    """
+    is_json = f"{_document(shape.format('struct<>'))} IS NOT NULL"
+    return f"CASE WHEN {is_json} THEN {_document(shape.format(_VARIANT_RECORD))} END"
+
+
 def _is_beyond_doubt(typed: str) -> str:
     """Whether a record that was read against the declared types is surely valid."""
 
@@ -103,7 +113,7 @@ def check_requests(log: DataFrame) -> DataFrame:
     Works on streams too.
     """
     read = use_all_cores(log).selectExpr("*", f"{_document(_TYPED_RECORD)} AS typed")
-    checked = _checked_columns("typed", _document(_VARIANT_RECORD), "'not_object'")
+    checked = _checked_columns("typed", _as_variants(), "'not_object'")
     return read.selectExpr("* EXCEPT (payload, typed)", checked)
 
 
@@ -124,7 +134,7 @@ def check_batch_calls(calls: DataFrame) -> DataFrame:
     array gives none. The rows stay partitioned by call, so figures per call need no shuffle.
     """
     all_sure = f"forall(typed, record -> {_is_beyond_doubt('record')})"
-    as_variants = _document(f"array<{_VARIANT_RECORD}>")
+    as_variants = _as_variants("array<{}>")
     both = "arrays_zip(coalesce(typed, array()), coalesce(variants, array()))"
     if_no_record = "if(at IS NULL, 'not_array', 'not_object')"
     return (
