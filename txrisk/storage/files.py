@@ -32,6 +32,11 @@ class Location:
     def _files(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full path, with its file system."""
+        return self._files.makeQualified(self._handle).toString()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._files.makeQualified(self._handle).getParent().toString())
@@ -56,14 +61,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, content: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small new file. An existing file is an error."""
         stream = self._files.create(self._handle, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, content: str) -> None:
+        self.write_bytes(content.encode())
+
     def read_json(self) -> Any:
         return json.loads(self.read_text())
 

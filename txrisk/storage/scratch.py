@@ -3,9 +3,10 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,20 +40,28 @@ def materialize(table: DataFrame) -> DataFrame:
     Parquet keeps column pruning and true sizes available to later steps. The copy is removed
     when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
+    return _stored_in(_scope.get(), table)
+
+
+def _stored_in(scope: Location | None, table: DataFrame) -> DataFrame:
     spark = table.sparkSession
-    folder = _scope.get() or shared_folder(spark).session_child(_SCRATCH_PREFIX)
+    folder = scope or shared_folder(spark).session_child(_SCRATCH_PREFIX)
     target = folder / uuid.uuid4().hex
     table.write.parquet(target.path)
     return spark.read.schema(table.schema).parquet(target.path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that the block materializes when it ends, so they do not pile up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that the block materializes when it ends, so they do not pile up.
+
+    The block is given a function that materializes a result which has to outlive it.
+    """
+    keep = partial(_stored_in, _scope.get())
     with shared_folder(spark).temporary_child(_SCRATCH_PREFIX) as folder:
         token = _scope.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _scope.reset(token)
 
