@@ -11,7 +11,7 @@ A fingerprint samples four bits at each of up to 256 evenly spaced steps of the
 candidates, which are verified by their exact edit distance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -135,6 +135,10 @@ class EditEmbedding:
         return keys
 
 
+# One walk can lose a near copy for good after an early edit, which more bands do not make up for.
+INDEPENDENT_WALKS = tuple(EditEmbedding(seed, bands=8) for seed in (42, 44, 46))
+
+
 def _common_length(left: str, right: str, left_at: int, right_at: int) -> int:
     """How far two texts agree from the given places on, found by growing and shrinking slices."""
     room, length, size = min(len(left) - left_at, len(right) - right_at), 0, 1
@@ -273,7 +277,7 @@ def _verified_links(tiles: DataFrame, most_edits: int) -> DataFrame:
 def edit_distance_groups(
     docs: DataFrame,
     most_edits: int = 32,
-    embedding: EditEmbedding = EditEmbedding(),
+    embeddings: Sequence[EditEmbedding] = INDEPENDENT_WALKS,
     id_column: str = "doc_id",
     text_column: str = "text",
     part_rows: int = 512,
@@ -281,13 +285,15 @@ def edit_distance_groups(
     """Each document's id and ``component_id``, the smallest id that verified links reach.
 
     Texts are linked if they share a band and lie within ``most_edits``. No link is false. A close
-    pair is missed if its walks drift apart for good; more ``bands`` make that rarer. Equal texts
+    pair is missed only if its walks drift apart for long under all the ``embeddings``. Equal texts
     are always linked, and null is the empty text. Every input row gives one row, repeats and null
     ids included, and other columns are ignored.
     """
 
-    def band_keys(texts: pa.Array) -> list[list[int]]:
-        return [list(embedding.band_keys(one)) for one in embedding.fingerprints(as_texts(texts))]
+    def band_keys(values: pa.Array) -> list[list[int]]:
+        texts = as_texts(values)
+        keys = (map(each.band_keys, each.fingerprints(texts)) for each in embeddings)
+        return [list(set.union(*own)) for own in zip(*keys)]
 
     rows = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     rows = rows.withColumn("node", F.sha2("text", 256).substr(1, 32))

@@ -45,7 +45,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBER = re.compile(
     rf"""(?<![\w+])(?<!\d\.)(?:
         (?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})
-      | (?P<card>[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}))
+      | (?P<card>\d{{4}}(?:[ -]?\d{{4}}){{3}}|[2-6]\d{{12,18}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{5}})
       | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
       | (?P<iban>[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?:\ [A-Z\d]{{4}}){{2,7}}(?:\ \d{{1,3}})?))
       | (?:\+?1[ .-]?)?(?P<phone>(?:\(\d{{3}}\)\ ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})
