@@ -1,11 +1,15 @@
+import math
 import random
 import statistics
+from fractions import Fraction
+from itertools import permutations
 
 import pytest
 
 from tests.helpers import NAN, by_key, payments_of
 from txrisk.operators.features.customers import customer_rfm, summarize_customers
 from txrisk.operators.features.derived import PaymentHistory, mean_amount
+from txrisk.operators.features.woe import quantile_bins
 from txrisk.schema import CUSTOMER_FIGURES, TIME
 
 
@@ -63,6 +67,32 @@ def test_very_fine_and_very_large_amounts_stay_accurate(spark):
         assert found == pytest.approx(expected, rel=1e-12)
 
 
+def test_fine_amounts_in_any_order_give_no_bin(spark):
+    orders = permutations([0.10001, 0.20002, 0.30007])
+    payments = paying(spark, **{f"c{at}": order for at, order in enumerate(orders)})
+    [alike] = set(figures(payments).values())
+    assert alike == (0.6001, pytest.approx(0.6001 / 3), 3, pytest.approx(0.10003))
+    assert {row[0] for row in quantile_bins(PaymentHistory(payments).tally).collect()} == {"amount"}
+
+
+def test_vast_totals_are_the_same_under_any_partitioning(spark):
+    amount = "double(pmod(xxhash64(id), 200000000000)) / 10000 AS amount"
+    rows = spark.range(200_000).selectExpr("'c' AS customer_id", amount, f"'' AS {TIME}")
+    [(total, *_)] = {figures(rows.repartition(count))["c"] for count in (1, 3, 7)}
+    assert total == float(sum(Fraction(repr(row.amount)) for row in rows.collect())) > 1e12
+
+
+def test_deviations_are_the_roots_of_the_exact_variances(spark):
+    draws, cases = random.Random(2), {}
+    for at in range(200):
+        size, shift = 10 ** draws.randint(-3, 14), draws.choice([0, 0, 123_456.7, -9e11])
+        own = (shift + draws.uniform(-size, size) for _ in range(draws.randint(2, 9)))
+        cases[f"c{at}"] = [float(f"{round(amount, 9):.14g}") for amount in own]
+    for who, found in figures(paying(spark, **cases)).items():
+        variance = statistics.variance(Fraction(repr(amount)) for amount in cases[who])
+        assert found[3] == math.sqrt(Fraction(math.floor(variance * 10**24), 10**24))
+
+
 def test_rows_without_a_customer_are_no_group(spark):
     payments = payments_of(spark, {"customer_id": None}, {"customer_id": None})
     features = PaymentHistory(payments).features()

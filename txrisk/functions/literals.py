@@ -1,7 +1,11 @@
 """Names and constants written safely into SQL text."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
+
+_KEYS_PER_BUCKET = 8
 
 
 def quoted(name: str) -> str:
@@ -52,10 +56,33 @@ def lookup(key: str, values: Mapping[str, float | None]) -> str:
     return f"try_element_at(map({entries}), {key})"
 
 
+def position(key: str, keys: Sequence[str]) -> str:
+    """The place, from 1, of the text ``key`` among any number of distinct keys, else null.
+
+    Spark searches a map from its start, so the keys are hashed into many short lists. Those are
+    written as one JSON constant, which keeps the expression small.
+    """
+    buckets = [{} for _ in range(len(keys) // _KEYS_PER_BUCKET + 1)]
+    for place, name in enumerate(keys, start=1):
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = place
+    entries = [{"keys": list(bucket), "places": list(bucket.values())} for bucket in buckets]
+    shape = "array<struct<keys: array<string>, places: array<int>>>"
+    table = f"from_json({text(json.dumps(entries))}, '{shape}')"
+    bucket = f"{table}[int(crc32({key}) % {len(buckets)})]"
+    return let(f"get(_own.places, int(array_position(_own.keys, {key})) - 1)", _own=bucket)
+
+
+def let(body: str, **values: str) -> str:
+    """Evaluate each value a single time. Later values and ``body`` refer to it by its name."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def unfused(value: str) -> str:
     """The same value, written so that a wide projection around it is compiled in small pieces.
 
     Spark normally fuses a whole stage into one Java method, and the JVM only interprets a method
     above 8,000 bytes, which is ten times slower. A projection that holds a lambda is not fused.
     """
-    return f"transform(array({value}), same -> same)[0]"
+    return let("same", same=value)

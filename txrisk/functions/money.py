@@ -2,60 +2,109 @@
 
 A floating-point sum changes in its last bits with the order of its terms. That is enough to
 move a customer across a bin edge between two runs, or to turn amounts that cancel out into a
-tiny divisor. These aggregates add whole ten-thousandths of the currency unit instead, so
-mathematically equal figures come out equal. A group with finer or vastly larger amounts falls
-back to ordinary floating-point arithmetic.
+tiny divisor. Here every amount counts as the decimal that it prints as, to twelve places. Sums and
+sums of squares are exact and are rounded once, so mathematically equal figures come out equal.
+
+Amounts of 1e15 and more, in which a double no longer holds cents, and totals of 1e25 and more do
+not fit these decimals. So that they cannot fail a job, their groups get floating-point figures.
 
 ``amount`` must be free of NaN. ``over`` takes a window clause such as ``OVER (PARTITION BY k)``.
 """
 
-_UNITS_PER_WHOLE = "1E4D"
-# Below this amount, its number of units is a whole number that a double holds exactly.
-_LARGEST_AMOUNT = "1E11D"
-# While count * sum of squares stays below 2^106, no partial sum of units can pass 2^53.
-_LARGEST_SCATTER = "8E31D"
+from txrisk.functions.literals import array, let, struct
+
+_PLACES = 12
+_DECIMAL = f"DECIMAL(27, {_PLACES})"
+# A square has up to 54 digits, so it is added up by the places of a number in base 1e9.
+_LIMB_DIGITS = 9
+_BASE = 10**_LIMB_DIGITS
+_LIMBS = 3
+
+
+def _decimal(amount: str) -> str:
+    return f"try_cast({amount} AS {_DECIMAL})"
+
+
+def _wide(whole_number: str) -> str:
+    return f"CAST({whole_number} AS DECIMAL(38, 0))"
+
 
+def _exact_sum(amount: str, over: str) -> str:
+    all_fit = f"count({_decimal(amount)}) {over} = count({amount}) {over}"
+    return f"if({all_fit}, try_sum({_decimal(amount)}) {over}, NULL)"
 
-def _units(amount: str) -> str:
-    units = f"rint({amount} * {_UNITS_PER_WHOLE})"
-    is_exact = f"abs({amount}) < {_LARGEST_AMOUNT} AND {units} / {_UNITS_PER_WHOLE} = {amount}"
-    return f"CASE WHEN {is_exact} THEN {units} END"
 
+def _fraction(value: str) -> str:
+    """The twelve decimal places of a value as a whole number."""
+    return f"bigint(({value} - bigint({value})) * {10**_PLACES})"
 
-def _all_exact(amount: str, over: str) -> str:
-    return f"count({_units(amount)}) {over} = count({amount}) {over}"
 
+def _limbs(value: str) -> list[str]:
+    """A decimal's 27 digits as three signed numbers of nine, the lowest first."""
+    whole, fraction = f"bigint({value})", _fraction(value)
+    middle = f"({whole} % 1000000 * 1000 + {fraction} DIV {_BASE})"
+    return [f"({fraction} % {_BASE})", middle, f"({whole} DIV 1000000)"]
 
-def _whole(units: str) -> str:
-    return f"CAST(CAST({units} AS BIGINT) AS DECIMAL(16, 0))"
+
+def _square(limbs: list[str]) -> list[str]:
+    """The five places of a square, before any carry."""
+    return [
+        " + ".join(f"{limbs[i]} * {limbs[at - i]}" for i in range(_LIMBS) if 0 <= at - i < _LIMBS)
+        for at in range(2 * _LIMBS - 1)
+    ]
+
+
+def _quotient_digits(places: list[str], divisor: str) -> str:
+    """Carry a number's places upwards, then divide it by long division. The result is text."""
+    start = struct(carry=_wide("0"), digits="CAST(array() AS ARRAY<DECIMAL(38, 0)>)")
+    carry = _wide(f"(place + below.carry - digit) * {1 / _BASE:.9f}")
+    step = struct(carry=carry, digits=f"array_prepend(below.digits, {_wide('digit')})")
+    step = let(step, digit=f"pmod(place + below.carry, {_BASE})")
+    finish = "below -> array_prepend(below.digits, below.carry)"
+    digits = f"aggregate({array(places)}, {start}, (below, place) -> {step}, {finish})"
+
+    start = struct(left_over=_wide("0"), text="''")
+    text = f"concat(above.text, lpad(string(times), {_LIMB_DIGITS}, '0'))"
+    step = struct(left_over=_wide(f"part - times * ({divisor})"), text=text)
+    step = let(step, part=f"above.left_over * {_BASE} + digit", times=f"part DIV ({divisor})")
+    return f"aggregate({digits}, {start}, (above, digit) -> {step}).text"
 
 
 def total(amount: str, over: str = "") -> str:
     """The signed sum; 0 without amounts."""
-    exact = f"sum({_units(amount)}) {over} / {_UNITS_PER_WHOLE}"
-    return f"coalesce(if({_all_exact(amount, over)}, {exact}, sum({amount}) {over}), 0D)"
+    return f"coalesce(double({_exact_sum(amount, over)}), sum({amount}) {over}, 0D)"
+
+
+def _count(amount: str, over: str) -> str:
+    return f"CAST(nullif(count({amount}) {over}, 0) AS DECIMAL(15, 0))"
 
 
 def mean(amount: str, over: str = "") -> str:
     """The mean; null without amounts."""
-    count = f"count({amount}) {over}"
-    exact = f"try_divide(sum({_units(amount)}) {over}, {count} * {_UNITS_PER_WHOLE})"
-    return f"if({_all_exact(amount, over)}, {exact}, try_divide(sum({amount}) {over}, {count}))"
+    count = _count(amount, over)
+    return f"coalesce(double({_exact_sum(amount, over)} / {count}), sum({amount}) {over} / {count})"
 
 
 def deviation(amount: str, over: str = "") -> str:
-    """The sample standard deviation; null below two amounts."""
-    units = _units(amount)
-    count = f"CAST(count({amount}) {over} AS DECIMAL(18, 0))"
-    linear = _whole(f"sum({units}) {over}")
-    squares = f"try_sum({_whole(units)} * {_whole(units)}) {over}"
-    scatter = f"({count} * {squares} - {linear} * {linear})"
-    pairs = f"({count} * ({count} - 1))"
-    # Whole part and remainder are converted separately, so equal ratios give equal doubles.
-    remainder = f"({scatter} % {pairs})"
-    variance = f"double(({scatter} - {remainder}) / {pairs}) + double({remainder}) / {pairs}"
-    return f"""CASE
-        WHEN {count} < 2 THEN NULL
-        WHEN {_all_exact(amount, over)} AND double({squares}) * {count} < {_LARGEST_SCATTER}
-        THEN sqrt({variance}) / {_UNITS_PER_WHOLE}
-        ELSE stddev_samp({amount}) {over} END"""
+    """The sample standard deviation; null below two amounts.
+
+    With n amounts that add up to n * centre + rest, the squared distances from their mean add up
+    to squares - n * centre^2 - 2 * centre * rest - rest^2 / n.
+    """
+    sums = (f"sum({_wide(place)}) {over}" for place in _square(_limbs(_decimal(amount))))
+    centre = [f"limbs[{at}]" for at in range(_LIMBS)]
+    places = [f"sums.squares[{at}] - sums.n * ({own})" for at, own in enumerate(_square(centre))]
+    for at, limb in enumerate(centre):
+        places[at] += f" - rest * (2 * {limb})"
+    places[0] += " - (rest * rest + sums.n - 1) DIV sums.n"
+    variance = f"double(concat({_quotient_digits(places, 'sums.n - 1')}, 'E-{2 * _PLACES}'))"
+    fractions = "(sums.total - CAST(sums.n * bigint(centre) AS DECIMAL(25, 0)))"
+    exact = let(
+        f"sqrt({variance})",
+        centre=f"CAST(sums.total / sums.n AS {_DECIMAL})",
+        limbs=array(_limbs("centre")),
+        rest=_wide(f"{fractions} * {10**_PLACES} - sums.n * {_fraction('centre')}"),
+    )
+    known = struct(n=_count(amount, over), total=_exact_sum(amount, over), squares=array(sums))
+    exact = let(f"CASE WHEN sums.n > 1 THEN {exact} END", sums=known)
+    return f"coalesce({exact}, stddev_samp({amount}) {over})"
