@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.helpers import assert_same_rows, column, frame
-from txrisk.operators.sampling import exact_sample, with_fold, with_side
+from txrisk.operators.sampling import exact_sample, sample_candidates, with_fold, with_side
 from txrisk.plans import labelling, profiling
 
 
@@ -28,6 +28,18 @@ def test_copies_of_one_row_are_drawn_one_by_one(spark):
     assert set(drawn.values()) == {1}
 
 
+def test_a_small_sample_of_a_large_table_counts_few_rows_and_weighs_copies_rightly(spark):
+    value = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 - id DIV 60 ELSE id END AS x"
+    table = spark.range(3_000_000).selectExpr(value)
+    drawn = sorted(column(exact_sample(table, 600), "x"))
+    assert drawn == sorted(column(exact_sample(table.coalesce(3), 600), "x"))
+    thirds = Counter(max(min(x, 0), -2) for x in drawn)
+    assert thirds.total() == 600 and all(160 < count < 240 for count in thirds.values())
+
+    marked = spark.range(100_000).selectExpr("if(id < 5000, 0, id) AS fingerprint")
+    assert sample_candidates(marked, "100000 - fingerprint", 1e-4, seed=1).count() == 5_000 + 800
+
+
 def test_rows_that_differ_only_in_where_the_null_is_are_not_copies(spark):
     halves = ("if(id < 200, 'v', NULL) AS a", "if(id < 200, NULL, 'v') AS b")
     table = spark.range(400).selectExpr(*halves)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from txrisk.functions import literals
 from txrisk.functions.kinds import NUMERIC, columns_of_kind
 from txrisk.functions.literals import quoted
-from txrisk.operators.layout import for_sketching
 from txrisk.operators.profiling.columns import rank_columns
 from txrisk.storage.tables import small_table
 
@@ -83,7 +82,7 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -
     if not columns:
         return small_table(table.sparkSession, [], _MATRIX_SCHEMA)
     numbers = table.selectExpr(*(f"double({quoted(c)}) AS c{at}" for at, c in enumerate(columns)))
-    partials = for_sketching(numbers).mapInArrow(_co_moments(len(columns)), _PARTIAL_SCHEMA)
+    partials = numbers.mapInArrow(_co_moments(len(columns)), _PARTIAL_SCHEMA)
 
     def from_overall(mean: str) -> str:
         pair = "OVER (PARTITION BY a, b)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import literals
-from txrisk.functions.kinds import NUMERIC, columns_of_kind
+from txrisk.functions.kinds import NUMERIC, TEXT, columns_of_kind
 from txrisk.operators.tally import Extent, NumericTally, count_numbers, count_texts, interpolate
 from txrisk.storage.tables import small_table
 
@@ -23,6 +23,17 @@ CURVE_POINTS = 200
 _KERNEL_REACH = 39
 
 
+def _for_every_column(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """A tally that names all its columns, even if the table had no rows."""
+    blanks = ((name, None, 0) for name in columns)
+    return counts.union(small_table(counts.sparkSession, blanks, counts.schema.simpleString()))
+
+
+def all_text_counts(table: DataFrame) -> DataFrame:
+    """The tally of all text columns, for reports with a row per column."""
+    return _for_every_column(count_texts(table), columns_of_kind(table, TEXT))
+
+
 def distinct_counts(table: DataFrame) -> DataFrame:
     """The exact distinct count of every numeric and text column, and the chart that suits it."""
 
@@ -31,9 +42,10 @@ def distinct_counts(table: DataFrame) -> DataFrame:
         chart = f"if(distinct_count <= {limit}, '{few}', '{many}') AS chart"
         return distinct.selectExpr("*", chart)
 
-    numbers = count_numbers(table, columns_of_kind(table, NUMERIC))
+    numeric = columns_of_kind(table, NUMERIC)
+    numbers = _for_every_column(count_numbers(table, numeric), numeric)
     return charted(numbers, DISCRETE_LIMIT, "counts", "histogram").unionByName(
-        charted(count_texts(table), CATEGORY_LIMIT, "all_values", f"top_{TOP_CATEGORIES}")
+        charted(all_text_counts(table), CATEGORY_LIMIT, "all_values", f"top_{TOP_CATEGORIES}")
     )
 
 

@@ -25,6 +25,8 @@ TEST_SHARE = 0.2
 FOLDS = 3
 # Two keys may draw the same number right at a cut; then all keys draw again.
 _DRAW_ATTEMPTS = 5
+# A row that is expected this often in a probe is seen less than a quarter as often once in 1e13.
+_EXPECTED_SIGHTINGS = 64
 
 
 def _random_parts(
@@ -125,30 +127,48 @@ def _fingerprint(table: DataFrame) -> str:
 def exact_sample(table: DataFrame, size: int | None, seed: int = SEED) -> DataFrame:
     """Draw exactly ``size`` rows without replacement; all rows for no size, 0 or too few rows.
 
-    Every copy of a repeated row has a draw of its own, so each row has the same chance. Only
-    row fingerprints are shuffled, and the chosen rows are fetched in a second scan.
+    Every copy of a repeated row has a draw of its own, so each row has the same chance. Of n rows,
+    about 8 * sqrt(n * size) are shuffled; a seeded hash rules out all others during the scan.
     """
     if size is not None and size < 0:
         raise ValueError("the sample size must not be negative")
     if not size or (total := table.count()) <= size:
         return table
-    marked = table.selectExpr("*", f"{_fingerprint(table)} AS _fingerprint")
-    copies = expand_copies(marked.groupBy("_fingerprint").count(), "count")
-    shortlist = _shortlist(copies, size, total, seed)
-    part = _random_parts(shortlist, ["_fingerprint", "copy_no"], lambda _: [size], seed)
-    chosen = shortlist.where(f"{part} = 0").groupBy("_fingerprint").count()
-    chosen = chosen.withColumnRenamed("count", "_copies")
-    rows = lookup_join(marked, chosen, "_fingerprint", "inner").dropDuplicates(["_fingerprint"])
-    packed = rows.selectExpr(f"struct({', '.join(map(quoted, table.columns))}) AS row", "_copies")
-    return expand_copies(packed, "_copies").select("row.*")
-
-
-def _shortlist(copies: DataFrame, size: int, total: int, seed: int) -> DataFrame:
-    """A random part of the rows that is only a little larger than the sample."""
+    marked = table.selectExpr("struct(*) AS row", f"{_fingerprint(table)} AS fingerprint")
     expected = size + 6 * math.sqrt(size) + 20
-    draw = uniform_draw(seed, "_fingerprint", "copy_no")
-    while True:
-        shortlist = materialize(copies.where(f"{draw} < {literals.double(expected / total)}"))
-        if shortlist.count() >= size:
-            return shortlist
+    while (shortlist := _shortlist(marked, min(expected / total, 1), seed)).count() < size:
         expected *= 2
+    part = _random_parts(shortlist, ["fingerprint", "copy_no"], lambda _: [size], seed)
+    return shortlist.where(f"{part} = 0").select("row.*")
+
+
+def sample_candidates(marked: DataFrame, first_drawn: str, share: float, seed: int) -> DataFrame:
+    """The rows that may have a copy among a ``share`` of all, given the first copy that is drawn.
+
+    Such a row is either drawn among its first few copies or has more than a few. Those that have
+    are found by a random probe, which decides only what is counted and never what is drawn.
+    """
+    few = math.ceil(math.sqrt(_EXPECTED_SIGHTINGS / share))
+    if few <= _EXPECTED_SIGHTINGS:
+        return marked
+    sightings = marked.sample(_EXPECTED_SIGHTINGS / few, seed).groupBy("fingerprint").count()
+    repeated = materialize(sightings.where(f"count >= {_EXPECTED_SIGHTINGS // 4}"))
+    flagged = lookup_join(marked, repeated, "fingerprint")
+    return flagged.where(f"count IS NOT NULL OR {first_drawn} <= {few}").drop("count")
+
+
+def _shortlist(marked: DataFrame, share: float, seed: int) -> DataFrame:
+    """Each copy of each row with probability ``share``, numbered within its row by ``copy_no``."""
+    first_drawn = "1"
+    if share < 1:
+        draw = uniform_draw(seed, "fingerprint")
+        first_drawn = f"(1 + floor(log1p(-{draw}) / {literals.double(math.log1p(-share))}))"
+    is_drawn = f"{uniform_draw(seed, 'fingerprint', 'copy_no')} < {literals.double(share)}"
+    counted = (
+        sample_candidates(marked, first_drawn, share, seed)
+        .groupBy("fingerprint")
+        .agg(F.expr("count(*) AS copies"), F.expr("first(row) AS row"))
+        .where(f"copies >= {first_drawn}")
+    )
+    drawn = f"copy_no = {first_drawn} OR copy_no > {first_drawn} AND {is_drawn}"
+    return materialize(expand_copies(materialize(counted), "copies").where(drawn))

@@ -178,7 +178,8 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent value of every text column, with its count."""
-    return distributions.modes(count_texts(read_table(spark, data_dir, "payments")))
+    payments = read_table(spark, data_dir, "payments")
+    return distributions.modes(distributions.all_text_counts(payments))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
