@@ -3,7 +3,7 @@
 import json
 
 from tests.helpers import REQUEST, by_key, column, log_of, request_json
-from txrisk.schema import REQUEST_FIELDS, TIME
+from txrisk.schema import PARTNER_NAMES, REQUEST_FIELDS, TIME
 from txrisk.sources.requests import check_batch_calls, check_requests, valid_requests
 
 
@@ -17,6 +17,11 @@ def faults_of(spark, payloads) -> list[dict]:
     return [dict(row.faults) for row in rows]
 
 
+def faults_in_calls(spark, payloads) -> list[dict]:
+    rows = check_batch_calls(log_of(spark, payloads, key="call_id")).orderBy("call_id").collect()
+    return [dict(row.faults) for row in rows]
+
+
 def test_accepted_spellings_give_the_same_record(spark):
     payloads = [
         request_json(),
@@ -51,10 +56,41 @@ def test_wrong_types(spark):
         *(("amount", raw) for raw in ('""', '"many"', '"1e2"', '"NaN"', '" 1"', "false", "[1]")),
         *(("transaction_count", raw) for raw in ("3.5", '"3.5"', "35e-1", "1e19", str(2**63))),
         ("transaction_count", f'"{2**63}"'),
+        *(("transaction_count", raw) for raw in ("3.00000000000000000001e0", "1e-400")),
+        *(("transaction_count", f"1e{sign}{'9' * 30}") for sign in "+-"),
+        ("amount", '{"a": 1, "a": 2}'),
         ("transaction_start_time", "1770000000"),
     ]
-    found = faults_of(spark, [with_raw(name, raw) for name, raw in cases])
-    assert found == [{name: "wrong_type"} for name, _ in cases]
+    payloads = [with_raw(name, raw) for name, raw in cases]
+    expected = [{name: "wrong_type"} for name, _ in cases]
+    assert faults_of(spark, payloads) == expected
+    assert faults_in_calls(spark, [f"[{payload}]" for payload in payloads]) == expected
+
+
+def test_whole_numbers_are_read_from_their_text(spark):
+    parsed = valid_requests(log_of(spark, [with_raw("transaction_count", "9007199254740993e0")]))
+    assert column(parsed, "transaction_count") == [9007199254740993]
+
+
+def test_extra_keys_may_be_very_deep_or_very_long(spark):
+    payloads = [with_raw("extra", "[" * 1_100 + "]" * 1_100), with_raw("extra", "7" * 1_200)]
+    assert faults_of(spark, payloads) == [{}, {}]
+    assert faults_in_calls(spark, [f"[{payload}]" for payload in payloads]) == [{}, {}]
+
+
+def test_a_payload_cannot_hide_text_after_its_end(spark):
+    good = request_json()
+    single = [f"{good},{tail}] junk" for tail in ("null", good)]
+    assert faults_of(spark, single) == [{"*": "not_object"}] * 2
+    calls = [f"[{good}],{tail}] junk" for tail in ("null", f"[{good}]")]
+    assert faults_in_calls(spark, calls) == [{"*": "not_array"}] * 2
+
+
+def test_other_spellings_of_keys_are_accepted_only_on_request(spark):
+    spelled = {name.title().replace("_", ""): value for name, value in REQUEST.items()}
+    log = log_of(spark, [json.dumps(spelled)])
+    assert valid_requests(log).isEmpty()
+    assert valid_requests(log, PARTNER_NAMES).select(*REQUEST_FIELDS).first().asDict() == REQUEST
 
 
 def test_all_faults_of_a_request_are_listed(spark):

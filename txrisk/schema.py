@@ -47,6 +47,12 @@ REQUEST_FIELDS = {
     "pricing_strategy": "bigint",
 }
 
+# How partners spell the columns and request keys: CustomerId for customer_id, and so on.
+PARTNER_NAMES = {
+    "Value" if name == "transaction_value" else name.title().replace("_", ""): name
+    for name in (*PAYMENT_COLUMNS, *REQUEST_FIELDS)
+}
+
 # The roles that columns play in a model.
 CUSTOMER_FIGURES = (
     "total_transaction_amount",

@@ -1,53 +1,50 @@
 """Raw JSON scoring calls, parsed and checked field by field.
 
-A record is first read against the declared types, which settles nearly all of them. That reading
-cannot tell why a field is null, and it takes ``7`` for text. So a record that leaves any doubt is
-read again with every field as a variant, which is several times slower but keeps the JSON types.
-Keys that are not asked for are skipped by the parser both times.
+Spark first reads a record against the declared types, which settles nearly all of them. That
+reading cannot tell why a field is null, takes ``7`` for text and rounds long numbers. So the
+payloads that leave any doubt, and only those, are read again exactly, in Arrow batches.
+
+``names`` maps other spellings of keys to the usual ones, as ``schema.PARTNER_NAMES`` does.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from txrisk.functions import literals, times
-from txrisk.functions.numbers import parse_number
-from txrisk.operators.layout import use_all_cores
-from txrisk.schema import REQUEST_FIELDS, TIME, ddl
+from txrisk.operators.layout import compute_once
+from txrisk.schema import CUSTOMER, REQUEST_FIELDS, TIME, ddl
+from txrisk.sources.strict_json import read_records
+from txrisk.storage.shipping import ship_package
 
 IS_VALID = "size(faults) = 0"
 # All faults of a record in one line of text.
 FAULT_SUMMARY = "array_join(transform(faults, f -> concat(f.field_name, ':', f.problem)), ', ')"
 
 _TYPED_RECORD = f"struct<{ddl(REQUEST_FIELDS)}>"
-_VARIANT_RECORD = f"struct<{ddl(dict.fromkeys(REQUEST_FIELDS, 'variant'))}>"
+_EXACT_RECORDS = f"array<struct<{ddl(REQUEST_FIELDS)}, absent array<string>>>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_WHOLE_NUMBER = r"r'^(-?\d+)(\.0+)?\z'"
 # What a JSON number, boolean, array or object looks like once it has been taken for text.
 _MAYBE_NO_STRING = r"""r'^([\[{"]|(true|false|-?\d[\d.eE+-]*)\z)'"""
 
 
-def _once(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` a single time and refer to it as ``name`` in ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
+def _typed_reading(as_array: bool) -> str:
+    """The ``payload`` as a record or an array of them, or null if it is no such JSON.
 
-def _document(shape: str) -> str:
-    """The ``payload`` as a value of the given shape, or null if it is no such JSON.
-
-    Spark's parser ignores text after the first value. Parsing the payload as the first of two
-    array elements makes such text an error.
+    Spark's parser ignores text after the first value. So the payload is parsed as the first of two
+    array elements. The second holds the payload's own hash, which the payload cannot supply.
     """
-    pair = f"from_json(concat('[', payload, ',null]'), 'array<{shape}>', {_STRICT_JSON})"
-    return _once("pair", pair, "CASE WHEN size(pair) = 2 AND pair[1] IS NULL THEN pair[0] END")
-
-
-def _as_variants(shape: str = "{}") -> str:
-    """The ``payload`` with each record's fields as variants; ``{}`` marks the records in ``shape``.
-
-    The parser takes a broken string in a wanted field for one bad value and reads on. A pass that
-    wants no field shows whether the payload is JSON at all.
-    """
-    is_json = f"{_document(shape.format('struct<>'))} IS NOT NULL"
-    return f"CASE WHEN {is_json} THEN {_document(shape.format(_VARIANT_RECORD))} END"
+    marker = f"""'{{"{CUSTOMER}":"', sha2(payload, 256), '"}}'"""
+    shape, last = _TYPED_RECORD, "pair[1]"
+    if as_array:
+        marker, shape, last = f"'[', {marker}, ']'", f"array<{shape}>", f"get({last}, 0)"
+    pair = f"from_json(concat('[', payload, ',', {marker}, ']'), 'array<{shape}>', {_STRICT_JSON})"
+    is_whole = f"size(pair) = 2 AND {last}.{CUSTOMER} = sha2(payload, 256)"
+    return literals.let(f"CASE WHEN {is_whole} THEN pair[0] END", pair=pair)
 
 
 def _is_beyond_doubt(typed: str) -> str:
@@ -62,89 +59,83 @@ def _is_beyond_doubt(typed: str) -> str:
     return f"coalesce({' AND '.join(check(*field) for field in REQUEST_FIELDS.items())}, false)"
 
 
-def _from_variant(name: str) -> str:
-    """A field of ``raw`` in its declared type, or null if it does not hold such a value."""
-    held, text = f"held.{name}", f"CAST(raw.{name} AS STRING)"
-    real = f"try_variant_get(raw.{name}, '$', 'double')"
-    if REQUEST_FIELDS[name] == "string":
-        return f"CASE WHEN {held} = 'STRING' THEN {text} END"
-    if REQUEST_FIELDS[name] == "double":
-        return f"""CASE
-            WHEN {held} LIKE 'DECIMAL%' OR {held} IN ('BIGINT', 'DOUBLE') THEN {real}
-            WHEN {held} = 'STRING' THEN {parse_number(text)} END"""
-    return f"""CASE
-        WHEN {held} = 'BIGINT' OR {held} LIKE 'DECIMAL(%,0)'
-            OR {held} = 'DOUBLE' AND {real} % 1 = 0 AND {real} < {literals.double(2**63)}
-        THEN try_variant_get(raw.{name}, '$', 'bigint')
-        WHEN {held} = 'STRING'
-        THEN try_cast(regexp_extract({text}, {_WHOLE_NUMBER}, 1) AS BIGINT) END"""
+def _exact_reading(payload: Column, as_array: bool, names: Mapping[str, str] | None) -> Column:
+    result_type, aliases = T.DataType.fromDDL(_EXACT_RECORDS), dict(names or {})
 
+    @F.arrow_udf(result_type)
+    def read_exactly(payloads: pa.Array) -> pa.Array:
+        texts = payloads.cast(pa.large_binary()).to_pylist()
+        read = [read_records(text, as_array, aliases) if text else None for text in texts]
+        return pa.array(read, to_arrow_type(result_type))
 
-def _fault(name: str) -> str:
-    bad_time = f"WHEN NOT {times.is_valid(f'got.{name}')} THEN 'bad_time'" if name == TIME else ""
-    problem = f"""CASE
-        WHEN coalesce(held.{name}, 'VOID') = 'VOID' THEN 'absent'
-        WHEN got.{name} IS NULL THEN 'wrong_type' {bad_time} END"""
-    return literals.struct(field_name=f"'{name}'", problem=problem)
+    return read_exactly(payload)
 
 
-def _with_faults(record: str, faults: str) -> str:
-    return literals.struct(**{name: f"{record}.{name}" for name in REQUEST_FIELDS}, faults=faults)
+def _with_readings(log: DataFrame, as_array: bool, names: Mapping[str, str] | None) -> DataFrame:
+    """Replace ``payload`` by its ``typed`` reading if that is sure, else by its ``exact`` one."""
+    ship_package(log.sparkSession)
+    is_sure = _is_beyond_doubt("record")
+    is_sure = f"forall(given, record -> {is_sure})" if as_array else _is_beyond_doubt("given")
+    typed = literals.let(f"CASE WHEN {is_sure} THEN given END", given=_typed_reading(as_array))
+    in_doubt = F.expr("CASE WHEN typed IS NULL THEN payload END")
+    read = compute_once(log, log.columns, typed=typed)
+    return read.withColumn("exact", _exact_reading(in_doubt, as_array, names)).drop("payload")
 
 
-def _checked_columns(typed: str, variants: str, if_no_record: str) -> str:
-    """The 17 typed fields and ``faults`` of one record. ``variants`` is evaluated only in doubt.
+def _checked_columns(typed: str, exact: str, if_no_record: str) -> str:
+    """The 17 typed fields and ``faults`` of one record, from whichever reading it has.
 
     They come out of a generator, so a later filter cannot make Spark repeat the parsing.
     """
+
+    def fault(name: str) -> str:
+        bad_time = f"WHEN NOT {times.is_valid(f'{exact}.{name}')} THEN 'bad_time'"
+        problem = f"""CASE
+            WHEN array_contains({exact}.absent, '{name}') THEN 'absent'
+            WHEN {exact}.{name} IS NULL THEN 'wrong_type' {bad_time if name == TIME else ""} END"""
+        return literals.struct(field_name=f"'{name}'", problem=problem)
+
+    def with_faults(record: str, faults: str) -> str:
+        return literals.struct(**{c: f"{record}.{c}" for c in REQUEST_FIELDS}, faults=faults)
+
     no_record = literals.struct(field_name="'*'", problem=if_no_record)
-    by_field = f"filter({literals.array(map(_fault, REQUEST_FIELDS))}, f -> f.problem IS NOT NULL)"
-    held = literals.struct(**{name: f"schema_of_variant(raw.{name})" for name in REQUEST_FIELDS})
-    got = literals.struct(**{name: _from_variant(name) for name in REQUEST_FIELDS})
-    verdict = _with_faults("got", f"if(raw IS NULL, array({no_record}), {by_field})")
-    examined = _once("raw", variants, _once("held", held, _once("got", got, verdict)))
-    accepted = _with_faults(typed, "array()")
-    return f"inline(array(if({_is_beyond_doubt(typed)}, {accepted}, {examined})))"
+    by_field = f"filter({literals.array(map(fault, REQUEST_FIELDS))}, f -> f.problem IS NOT NULL)"
+    examined = with_faults(exact, f"if({exact} IS NULL, array({no_record}), {by_field})")
+    return f"inline(array(if({typed} IS NULL, {examined}, {with_faults(typed, 'array()')})))"
 
 
-def check_requests(log: DataFrame) -> DataFrame:
+def check_requests(log: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """Every single request with its typed fields and its ``faults``, which are none if it is valid.
 
     Works on streams too.
     """
-    read = use_all_cores(log).selectExpr("*", f"{_document(_TYPED_RECORD)} AS typed")
-    checked = _checked_columns("typed", _as_variants(), "'not_object'")
-    return read.selectExpr("* EXCEPT (payload, typed)", checked)
+    checked = _checked_columns("typed", "exact[0]", "'not_object'")
+    return _with_readings(log, False, names).selectExpr("* EXCEPT (typed, exact)", checked)
 
 
-def valid_requests(log: DataFrame) -> DataFrame:
+def valid_requests(log: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """The distinct requests that hold a valid record."""
-    return check_requests(log).where(IS_VALID).drop("faults").distinct()
+    return check_requests(log, names).where(IS_VALID).drop("faults").distinct()
 
 
-def request_faults(log: DataFrame) -> DataFrame:
+def request_faults(log: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """One row per distinct request and faulty field, with the ``problem``."""
-    return check_requests(log).selectExpr("request_id", "inline(faults)").distinct()
+    return check_requests(log, names).selectExpr("request_id", "inline(faults)").distinct()
 
 
-def check_batch_calls(calls: DataFrame) -> DataFrame:
+def check_batch_calls(calls: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """One row per distinct batch call and record, with ``record_no``, typed fields and ``faults``.
 
     A payload that is no array of objects gives one row with a null ``record_no``, and an empty
     array gives none. The rows stay partitioned by call, so figures per call need no shuffle.
     """
-    all_sure = f"forall(typed, record -> {_is_beyond_doubt('record')})"
-    as_variants = _as_variants("array<{}>")
-    both = "arrays_zip(coalesce(typed, array()), coalesce(variants, array()))"
+    distinct = calls.select("call_id", "received_at", "payload").dropDuplicates(["call_id"])
+    both = "arrays_zip(coalesce(typed, array()), coalesce(exact, array()))"
     if_no_record = "if(at IS NULL, 'not_array', 'not_object')"
     return (
-        calls.select("call_id", "received_at", "payload")
-        .dropDuplicates(["call_id"])
-        .selectExpr("*", f"{_document(f'array<{_TYPED_RECORD}>')} AS typed")
-        .selectExpr("*", f"if({all_sure}, array(), {as_variants}) AS variants")
-        .selectExpr("call_id", "received_at", f"if(variants IS NULL, NULL, {both}) AS records")
-        .selectExpr("*", "records IS NULL AS is_broken")
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (at, record)")
+        _with_readings(distinct, True, names)
+        .selectExpr("*", "typed IS NULL AND exact IS NULL AS is_broken", f"{both} AS records")
+        .selectExpr("* EXCEPT (typed, exact, records)", "posexplode_outer(records) AS (at, record)")
         .where("at IS NOT NULL OR is_broken")
         .selectExpr(
             "call_id",
