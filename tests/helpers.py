@@ -18,6 +18,7 @@ from txrisk.storage.tables import small_table
 
 NAN = float("nan")
 HEADER = ",".join(PAYMENT_COLUMNS)
+PARTNER_HEADER = HEADER.replace("transaction_value", "value").title().replace("_", "")
 # Clocks in the tests' time zone skip an hour two hours after this.
 FIRST_ARRIVAL = datetime(2026, 3, 8)
 

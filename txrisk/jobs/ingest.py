@@ -1,6 +1,6 @@
-"""Load delivered CSV files into a typed table, a quarantine and a ledger, each file once."""
+"""Load delivered CSV files into a typed table, a quarantine and a ledger, each line once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,18 @@ from txrisk.functions import money
 from txrisk.operators.joins import lookup_join
 from txrisk.schema import AMOUNT, PAYMENT_COLUMNS, PAYMENT_ID
 from txrisk.session import concurrently
-from txrisk.sources.csv_files import number_lines, read_text
-from txrisk.sources.payment_csv import DELIVERY_ORDER, classify_lines
+from txrisk.sources.csv_files import FILE_ID, MODIFIED_MILLIS, number_lines, read_text
+from txrisk.sources.payment_csv import DELIVERY_ORDER, NO_FIRST_LINE, classify_lines
 from txrisk.storage.files import AnyPath, Location
-from txrisk.storage.scratch import cached
+from txrisk.storage.scratch import cached, materialize, scratch_scope
 from txrisk.storage.stores import NumberedFolders
 from txrisk.storage.tables import require_rows
 
+_RAW_LINE = (*DELIVERY_ORDER, "line_text")
+_LEDGER_INPUT = ("file_id", "line_no", "outcome", PAYMENT_ID, AMOUNT)
+# Every so many loads the whole ledger is written, so that reading it opens few folders.
+_LOADS_PER_FULL_LEDGER = 24
+
 
 def _ledger(classified: DataFrame) -> DataFrame:
     """What each file brought."""
@@ -28,22 +33,36 @@ def _ledger(classified: DataFrame) -> DataFrame:
             F.expr("bool_or(outcome = 'header') AS header_ok"),
             F.expr("count(*) AS line_count"),
             F.expr("count_if(outcome = 'record') AS record_count"),
-            F.expr("count_if(outcome = 'bad') AS bad_count"),
+            F.expr("count_if(outcome IN ('bad', 'waiting')) AS bad_count"),
             F.expr(f"count(DISTINCT {PAYMENT_ID}) AS id_count"),
             F.expr(f"{money.total(AMOUNT)} AS amount_total"),
         )
     )
 
 
+def _latest_entries(ledgers: DataFrame) -> DataFrame:
+    """Each file's entry with the most lines, which is its latest."""
+    entry = F.max_by(F.struct(*ledgers.columns[1:]), "line_count").alias("entry")
+    return ledgers.groupBy("file_id").agg(entry).select("file_id", "entry.*")
+
+
+def of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``file_id`` is among the distinct ``files``, or with 'left_anti' is not."""
+    return lookup_join(rows, files.select("file_id"), "file_id", how)
+
+
 class DeliveryStore:
-    """The records, the quarantined lines and the ledger of all files loaded so far.
+    """The records, the quarantined lines and the ledger of all lines loaded so far.
 
-    The three tables of one load appear together or not at all. A file in the ledger is never
-    loaded again, so a stopped or repeated load loses and repeats nothing.
+    The tables of one load appear together or not at all, and a line that is stored is never loaded
+    again, so a stopped or repeated load loses and repeats nothing. A file may come in parts, in any
+    order. Lines that come before their file's first line wait in the quarantine until it is there.
+    ``names`` are further spellings that headers may use.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, names: Mapping[str, str] | None = None):
         self.folder = folder
+        self.names = names
         self._loads = NumberedFolders(folder, "load")
 
     def _read(self, table: str, loads: Sequence[int] | None = None) -> DataFrame:
@@ -58,34 +77,73 @@ class DeliveryStore:
         return self._read("records")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        held = self._read("held")
+        waiting = of_files(held, held.where("line_no = 1"), "left_anti")
+        waiting = waiting.withColumn("reason", F.lit(NO_FIRST_LINE))
+        return self._read("quarantine").unionByName(waiting)
 
     def ledger(self) -> DataFrame:
-        return self._read("ledger")
+        last = self._loads.last_number()
+        since_full = range(max(last - last % _LOADS_PER_FULL_LEDGER, 1), last + 1)
+        entries = self._read("ledger", since_full)
+        return _latest_entries(entries) if len(since_full) > 1 else entries
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``file_id`` has not been loaded."""
+        return rows if self.is_empty() else of_files(rows, self.ledger(), "left_anti")
+
+    def _earlier_parts(self, lines: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """The settled and the held lines of the files that ``lines`` continue, if there are any."""
         if self.is_empty():
-            return rows
-        return lookup_join(rows, self.ledger().select("file_id"), "file_id", "left_anti")
+            return None
+        files = materialize(of_files(lines.select("file_id").distinct(), self.ledger()))
+        if files.isEmpty():
+            return None
+        records = self.records().withColumn("outcome", F.lit("record"))
+        bad = self._read("quarantine").withColumn("outcome", F.lit("bad")).where("line_no > 1")
+        settled = records.unionByName(bad, allowMissingColumns=True).select(*_LEDGER_INPUT)
+        return tuple(materialize(of_files(rows, files)) for rows in (settled, self._read("held")))
 
     def load(self, lines: DataFrame) -> None:
-        """Parse and store the new files among the lines, which must hold whole files."""
-        if (new_lines := self.unseen(lines)).isEmpty():
-            return
-        parsed = classify_lines(new_lines).withColumn(
-            "line_text", F.expr("if(outcome = 'bad', line_text, NULL)")
+        """Parse and store the lines that are new."""
+        with scratch_scope(lines.sparkSession):
+            new = unsettled = lines.selectExpr(*_RAW_LINE, "true AS is_new")
+            settled = None
+            if earlier := self._earlier_parts(new):
+                settled, held = earlier
+                place = ["file_id", "line_no"]
+                stored = settled.select(*place).union(held.select(*place))
+                new = materialize(new.join(stored, place, "left_anti"))
+                again = held.join(settled, place, "left_anti").withColumn("is_new", F.lit(False))
+                unsettled = new.unionByName(again)
+            if not new.isEmpty():
+                self._store(unsettled, settled)
+
+    def _store(self, unsettled: DataFrame, settled: DataFrame | None) -> None:
+        """Settle the lines of files whose first line is there, and hold first and waiting lines."""
+        parsed = classify_lines(unsettled, self.names).withColumns(
+            {
+                "line_text": F.expr("if(outcome = 'record', NULL, line_text)"),
+                "outcome": F.expr(f"if(reason = '{NO_FIRST_LINE}', 'waiting', outcome)"),
+            }
         )
-        with cached(parsed) as classified, self._loads.publish_next() as draft:
+        number = self._loads.last_number() + 1
+        with cached(parsed) as classified, self._loads[number].publish() as draft:
+            counted = classified.select(*_LEDGER_INPUT)
+            ledger = _ledger(counted if settled is None else counted.union(settled))
+            if number % _LOADS_PER_FULL_LEDGER == 0:
+                ledger = _latest_entries(ledger.union(self.ledger()))
             records = classified.where("outcome = 'record'")
-            bad = classified.where("outcome = 'bad'")
+            bad = classified.where("outcome = 'bad' AND (is_new OR line_no > 1)")
+            held = classified.where("is_new AND (line_no = 1 OR outcome = 'waiting')")
             tables = {
                 "records": records.select(*DELIVERY_ORDER, *PAYMENT_COLUMNS),
                 "quarantine": bad.select(*DELIVERY_ORDER, "reason", "line_text"),
-                "ledger": _ledger(classified),
+                "held": held.select(*_RAW_LINE),
+                "ledger": ledger,
             }
             writes = (partial(t.write.parquet, (draft / name).path) for name, t in tables.items())
-            concurrently(lines.sparkSession, writes)
+            concurrently(self.folder.spark, writes)
 
     def feed(self, consumer: str, apply: Callable[[DataFrame], None]) -> None:
         """Pass the records that a consumer has not finished with to ``apply``.
@@ -93,25 +151,37 @@ class DeliveryStore:
         After a failure the same records come again, so ``apply`` must be repeatable.
         """
         done = NumberedFolders(self.folder / "consumed" / consumer, "load")
-        if pending := [at for at in self._loads.numbers() if at > done.last_number()]:
-            apply(self._read("records", pending))
+        finished = done.last_number()
+        if pending := [at for at in self._loads.numbers() if at > finished]:
+            with scratch_scope(self.folder.spark):
+                apply(self._read("records", pending))
             done[pending[-1]].write_text("")
 
 
-def ingest_lines(lines: DataFrame, output: AnyPath) -> DeliveryStore:
+def ingest_lines(
+    lines: DataFrame, output: AnyPath, names: Mapping[str, str] | None = None
+) -> DeliveryStore:
     """Load a table of CSV lines into the store at ``output``."""
     require_rows(lines, "the CSV delivery")
-    store = DeliveryStore(Location(lines.sparkSession, output))
+    store = DeliveryStore(Location(lines.sparkSession, output), names)
     store.load(lines)
     return store
 
 
-def ingest_folder(spark: SparkSession, csv_folder: AnyPath, output: AnyPath) -> DeliveryStore:
-    """Load a folder of headered CSV files. Files that were loaded before are not even read."""
-    source, store = Location(spark, csv_folder), DeliveryStore(Location(spark, output))
+def ingest_folder(
+    spark: SparkSession,
+    csv_folder: AnyPath,
+    output: AnyPath,
+    names: Mapping[str, str] | None = None,
+) -> DeliveryStore:
+    """Load a folder of headered CSV files. Files older than all new ones are not even opened."""
+    source, store = Location(spark, csv_folder), DeliveryStore(Location(spark, output), names)
     text = read_text(spark.read, source.path) if source.exists() else None
     require_rows(text, f"the CSV folder {source}")
-    files = spark.read.load(source.path, "binaryFile").selectExpr("_metadata.file_path AS file_id")
-    if new_files := [row.file_id for row in store.unseen(files).collect()]:
-        store.load(number_lines(text.where(F.col("file_id").isin(new_files))))
+    listed = f"{FILE_ID} AS file_id", f"{MODIFIED_MILLIS} AS modified"
+    files = spark.read.load(source.path, "binaryFile").selectExpr(*listed)
+    [(oldest_new,)] = store.unseen(files).agg(F.min("modified")).collect()
+    if oldest_new is not None:
+        with scratch_scope(spark):
+            store.load(store.unseen(number_lines(read_text(spark.read, source.path, oldest_new))))
     return store

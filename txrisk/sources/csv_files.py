@@ -1,5 +1,6 @@
-"""CSV files in a folder as a table of numbered lines, with the file's path as its id.
+"""CSV files in a folder as a table of numbered lines.
 
+A file's id is its path, length and modification time, so a name that is used again is a new file.
 A large file is read in splits like any text file, so it never has to pass through one task.
 """
 
@@ -10,13 +11,24 @@ from pyspark.sql.streaming import DataStreamReader
 from txrisk.functions.times import utc_timestamp
 from txrisk.storage.scratch import materialize
 
+MODIFIED_MILLIS = "unix_millis(_metadata.file_modification_time)"
+FILE_ID = f"concat_ws(';', _metadata.file_path, _metadata.file_size, {MODIFIED_MILLIS})"
 
-def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The lines of text files, each with its file and the split that it was read from."""
-    return reader.text(paths).selectExpr(
-        "_metadata.file_path AS file_id",
+
+def read_text(
+    reader: DataFrameReader | DataStreamReader, folder: str, since_millis: int | None = None
+) -> DataFrame:
+    """The lines of text files, each with its file and the split that it was read from.
+
+    Files that were last modified before ``since_millis`` are not opened.
+    """
+    text = reader.text(folder)
+    if since_millis is not None:
+        text = text.where(f"_metadata.file_modification_time >= timestamp_millis({since_millis})")
+    return text.selectExpr(
+        f"{FILE_ID} AS file_id",
         "_metadata.file_block_start AS split_start",
-        f"{utc_timestamp('unix_millis(_metadata.file_modification_time) / 1000')} AS delivered_at",
+        f"{utc_timestamp(f'{MODIFIED_MILLIS} / 1000')} AS delivered_at",
         "value AS line_text",
     )
 

@@ -5,21 +5,25 @@ All functions take a table of lines: ``file_id``, ``line_no`` from 1, ``delivere
 follow, so fields are matched through the file's own header.
 
 A *proper header* is a first line with exactly the 16 payment column names. A *record* is a later
-line with 16 fields, a transaction id, and numeric fields that are empty or plain numbers.
+line with 16 fields, a transaction id, and numeric fields that are empty or plain numbers. Where
+``names`` are given, such as ``schema.PARTNER_NAMES``, a header may use those spellings too.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import literals
 from txrisk.functions.numbers import parse_number
 from txrisk.operators.joins import lookup_join
-from txrisk.operators.layout import compute_once, use_all_cores
+from txrisk.operators.layout import compute_once
 from txrisk.schema import PAYMENT_COLUMNS, PAYMENT_ID
 from txrisk.storage.scratch import materialize
 
 # A later delivery wins over an earlier one; these columns put records in that order.
 DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
+NO_FIRST_LINE = "first_line_not_delivered"
 
 _WIDTH = len(PAYMENT_COLUMNS)
 _NUMERIC_COLUMNS = {name: kind for name, kind in PAYMENT_COLUMNS.items() if kind != "string"}
@@ -37,26 +41,28 @@ def split_fields(line: str) -> str:
         WHEN array_join({raw}, ',') = {line} THEN transform({raw}, f -> {unquoted}) END"""
 
 
-def _proper_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a proper header, where each payment column stands in it."""
+def _headers(lines: DataFrame, names: Mapping[str, str] | None) -> DataFrame:
+    """Per file with a first line, where each payment column stands if that is a proper header."""
+    header = split_fields("line_text")
+    if names:
+        usual = f"map({', '.join(literals.text(name) for pair in names.items() for name in pair)})"
+        header = f"transform({header}, given -> coalesce(try_element_at({usual}, given), given))"
+    is_proper = f"size(names) = {_WIDTH} AND size(array_except({_COLUMN_NAMES}, names)) = 0"
     positions = f"transform({_COLUMN_NAMES}, name -> int(array_position(names, name)))"
-    return (
-        compute_once(lines.where("line_no = 1"), ["file_id"], names=split_fields("line_text"))
-        .where(f"size(names) = {_WIDTH} AND size(array_except({_COLUMN_NAMES}, names)) = 0")
-        .selectExpr("file_id", f"{positions} AS positions")
-    )
+    first_lines = compute_once(lines.where("line_no = 1"), ["file_id"], names=header)
+    return first_lines.selectExpr("file_id", f"if({is_proper}, {positions}, array()) AS positions")
 
 
-def _named_fields(lines: DataFrame) -> DataFrame:
+def _named_fields(lines: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """The lines with ``header_ok``, ``field_count`` and the text of each column, null if empty."""
-    located = lookup_join(use_all_cores(lines), materialize(_proper_headers(lines)), "file_id")
+    located = lookup_join(lines, materialize(_headers(lines, names)), "file_id")
     split = compute_once(located, located.columns, fields=split_fields("line_text"))
     return split.selectExpr(
         *lines.columns,
-        "positions IS NOT NULL AS header_ok",
+        "array_size(positions) > 0 AS header_ok",
         "array_size(fields) AS field_count",
         *(
-            f"nullif(try_element_at(fields, positions[{at}]), '') AS {name}"
+            f"nullif(try_element_at(fields, get(positions, {at})), '') AS {name}"
             for at, name in enumerate(PAYMENT_COLUMNS)
         ),
     )
@@ -67,18 +73,19 @@ def _full_lines(lines: DataFrame) -> DataFrame:
     return _named_fields(lines).where(f"header_ok AND field_count = {_WIDTH}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """Every line with its ``outcome``: 'header', 'record' or 'bad'.
 
     Records carry the typed payment columns, and bad lines the ``reason`` they cannot be read.
     """
-    named = _named_fields(lines)
+    named = _named_fields(lines, names)
     numbers = {f"{c}_number": parse_number(c, kind) for c, kind in _NUMERIC_COLUMNS.items()}
     unreadable = " ".join(
         f"WHEN {name} IS NOT NULL AND {name}_number IS NULL THEN 'bad_number:{name}'"
         for name in _NUMERIC_COLUMNS
     )
     reason = f"""CASE
+        WHEN header_ok IS NULL THEN '{NO_FIRST_LINE}'
         WHEN NOT header_ok THEN 'no_proper_header'
         WHEN line_no = 1 THEN NULL
         WHEN field_count IS NULL THEN 'broken_quoting'

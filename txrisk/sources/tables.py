@@ -11,6 +11,7 @@ from txrisk.schema import AMOUNT, CUSTOMER, PAYMENT_COLUMNS, PAYMENT_ID, TIME
 from txrisk.storage.files import AnyPath
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+_MALFORMED = "_malformed_row"
 # Other names that exports use for payment columns, without case and separators.
 _COLUMN_ALIASES = {"value": "transactionvalue"}
 
@@ -40,15 +41,36 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def _checked_csv_options(spark: SparkSession, folder: str) -> dict:
+    """The options that read CSV files without loss, or ``ValueError`` if a row is malformed.
+
+    Files can be split between tasks only if no quoted field spans lines, so that is checked first.
+    """
+    has_open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    spans_lines = not spark.read.text(folder).where(has_open_quote).isEmpty()
+    options = _CSV_OPTIONS | {"multiLine": spans_lines}
+    as_text = spark.read.csv(folder, **options).schema
+    if as_text.names:
+        schema = T.StructType([*as_text, T.StructField(_MALFORMED, T.StringType())])
+        rows = spark.read.csv(folder, schema, columnNameOfCorruptRecord=_MALFORMED, **options)
+        if malformed := rows.where(f"{_MALFORMED} IS NOT NULL").first():
+            raise ValueError(f"a row in {folder} does not fit its header: {malformed[-1][:200]!r}")
+    return options
+
+
 def read_any_csv(spark: SparkSession, folder: AnyPath) -> DataFrame:
-    """Headered CSV files of one layout, with types inferred from all rows. Times stay text."""
-    inferred = spark.read.csv(str(folder), inferSchema=True, **_CSV_OPTIONS).schema
+    """Headered CSV files of one layout, with types inferred from all rows. Times stay text.
+
+    Quoted fields may span lines. A row with too many or too few fields is an error.
+    """
+    options = _checked_csv_options(spark, str(folder))
+    inferred = spark.read.csv(str(folder), inferSchema=True, **options).schema
     temporal = (T.DateType, T.TimestampType, T.TimestampNTZType)
     fields = [
         T.StructField(field.name, T.StringType()) if isinstance(field.dataType, temporal) else field
         for field in inferred
     ]
-    return spark.read.csv(str(folder), schema=T.StructType(fields), **_CSV_OPTIONS)
+    return spark.read.csv(str(folder), schema=T.StructType(fields), **options)
 
 
 def as_payments(table: DataFrame) -> DataFrame:
@@ -85,4 +107,5 @@ def as_payments(table: DataFrame) -> DataFrame:
 
 def read_payments(spark: SparkSession, path: AnyPath, file_format: str = "parquet") -> DataFrame:
     """A clean payment export in the standard columns. Deliveries with bad lines need ingesting."""
-    return as_payments(spark.read.load(str(path), file_format, **_CSV_OPTIONS))
+    options = _checked_csv_options(spark, str(path)) if file_format == "csv" else {}
+    return as_payments(spark.read.load(str(path), file_format, **options))

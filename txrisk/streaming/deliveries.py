@@ -1,5 +1,7 @@
 """Ingest CSV deliveries as they land. Read the results with ``DeliveryStore``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,18 +14,31 @@ from txrisk.streaming.runner import Pace, start
 
 
 def ingest_csv_files(
-    spark: SparkSession, source: AnyPath, sink: AnyPath, progress: AnyPath, pace: Pace = Pace()
+    spark: SparkSession,
+    source: AnyPath,
+    sink: AnyPath,
+    progress: AnyPath,
+    pace: Pace = Pace(),
+    names: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Load every CSV file that is moved into the ``source`` folder."""
-    store = DeliveryStore(Location(spark, sink))
+    """Load every CSV file that is moved into the ``source`` folder.
+
+    Spark's file stream takes each path once. Where senders reuse names, run ``ingest_folder``.
+    """
+    store = DeliveryStore(Location(spark, sink), names)
     text = read_text(file_stream(spark, pace.files_per_batch), str(source))
     return start(text, lambda batch: store.load(number_lines(batch)), progress, pace)
 
 
 def ingest_line_tables(
-    spark: SparkSession, source: AnyPath, sink: AnyPath, progress: AnyPath, pace: Pace = Pace()
+    spark: SparkSession,
+    source: AnyPath,
+    sink: AnyPath,
+    progress: AnyPath,
+    pace: Pace = Pace(),
+    names: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Load deliveries that land as Parquet tables of numbered lines, each CSV file all at once."""
-    store = DeliveryStore(Location(spark, sink))
+    """Load deliveries that land as Parquet tables of numbered lines, whole or in parts."""
+    store = DeliveryStore(Location(spark, sink), names)
     lines = file_stream(spark, pace.files_per_batch).schema(CSV_LINE_SCHEMA).parquet(str(source))
     return start(lines, store.load, progress, pace)
