@@ -31,7 +31,7 @@ def prose(seed: int, words: int, vocabulary: int = 5_000) -> str:
     """Made-up words, the same for the same seed."""
     draw = random.Random(seed)
     numbers = (str(draw.randrange(vocabulary)) for _ in range(words))
-    return " ".join(number.translate(str.maketrans("0123456789", "aetonirslu")) for number in numbers)
+    return " ".join(numbers).translate(str.maketrans("0123456789", "aetonirslu"))
 
 
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:

@@ -64,11 +64,11 @@ def test_likeness_of_worked_fingerprints(spark):
 
 def test_likeness_falls_with_the_number_of_edits_and_candidates_are_verified(spark):
     texts = [prose(seed, 500) for seed in range(30)]
-    rows = [(n, text, edited(text, n, at)) for n in (0, 2, 20, 400) for at, text in enumerate(texts)]
+    rows = [(n, old, edited(old, n, at)) for n in (0, 2, 20, 400) for at, old in enumerate(texts)]
     pairs = spark.createDataFrame(rows, "edits int, old string, new string")
     found = compare_texts(pairs, "old", "new").drop("old", "new").collect()
     means = [fmean(row.likeness for row in found if row.edits == n) for n in (0, 2, 20, 400)]
-    assert means == sorted(means, reverse=True) and means[0] == 1 and means[1] > 0.85 > 0.3 > means[3]
+    assert 1 == means[0] > means[1] > 0.85 > means[2] > 0.3 > means[3]
     assert sum(row.edit_distance in (1, 2) for row in found if row.edits == 2) >= 27
     assert all(row.edit_distance is None for row in found if row.edits == 400)
 

@@ -12,7 +12,8 @@ from txrisk.llm.html_text import extract_main_text, main_text
 FIRST = "The river rose overnight, and by morning the bridge, the mill and the road were closed."
 SECOND = "Nobody was hurt, the council said, although several cellars will need pumping."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "".join(f'<li><a href="/{at}">Another story, worth reading, number {at}</a>' for at in range(9))
+LINKS = '<li><a href="/other">Another story, worth reading, from today</a>' * 9
+FRAGMENTS = "<p>|</p>|<div>|</div>|<a href=x>|</a>|<li>|<![|<|>|&#|x|,".split("|")
 
 
 def test_furniture_is_left_out_around_and_within_the_article():
@@ -51,7 +52,7 @@ def test_siblings_that_score_well_or_read_as_prose_are_kept():
         ("<p><b>one<br><p>two<ul><li>three<li>four</ul>five", "one two three four five"),
         ("<b><p>cross</b>ed</p>", "crossed"),
         ("<section><h2>A</h2><p>b</p></section><section><p>c, d, e</p></section>", "A b c, d, e"),
-        ("<p>See <a href='/x'>this</a> for all.</p><table><tr><td>1<td>2</table>", "See this for all. 1 2"),
+        ("<p>See <a href='/x'>this</a> now.</p><table><tr><td>1<td>2</table>", "See this now. 1 2"),
         ("<![if x]><p>word</p>", "word"),
     ],
 )
@@ -60,9 +61,9 @@ def test_blocks_and_white_space(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a+href=x> </a> <li> <![ < > &# x ,".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
-    text = main_text("".join(parts).replace("+", " "))
+    text = main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
@@ -70,7 +71,8 @@ def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "deep", "<article>" + STORY * 4_000
     tie = "<div><div><p>one</p></div></div><div><div><p>two</p></div></div>"
     htmls = [None, "", f"<nav>{LINKS}</nav>", "bare text", "bare text", tie, deep, long]
-    pages = spark.createDataFrame([(None, each, "old") for each in htmls], "url string, html string, text string")
+    rows = [(None, each, "old") for each in htmls]
+    pages = spark.createDataFrame(rows, "url string, html string, text string")
     texts = [row.text for row in extract_main_text(with_clashing_columns(pages)).collect()]
     assert texts[:-1] == ["", "", "", "bare text", "bare text", "one", "deep"]
     assert texts[-1] == " ".join([FIRST, SECOND] * 4_000)

@@ -74,4 +74,4 @@ def test_the_named_query_equals_comparing_all_pairs(spark, tiny_data, no_broadca
     prints = {doc.doc_id: plain_simhash(doc.text) for doc in docs}
     groups = plain_groups(prints)
     expected = [(doc_id, f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in sorted(prints)]
-    assert sorted(map(tuple, queries.simhash_near_duplicates(spark, tiny_data).collect())) == expected
+    assert sorted(queries.simhash_near_duplicates(spark, tiny_data).collect()) == expected

@@ -109,7 +109,8 @@ def test_proposals_follow_the_key_and_outgrow_a_full_format():
 
 
 @pytest.mark.parametrize(
-    "text", ["1.2.3.4.5", "256.1.1.1", "x4111111111111111", "DE00123456789012", "RoseMary Lane", "@"]
+    "text",
+    ["1.2.3.4.5", "256.1.1.1", "x4111111111111111", "DE00123456789012", "RoseMary Lane", "@"],
 )
 def test_look_alikes_of_personal_data_are_no_mentions(text):
     assert Detector().mentions(text) == []
