@@ -5,12 +5,23 @@ import io
 
 import pytest
 
-from tests.helpers import HEADER, assert_same_rows, by_key, column, csv_line, lines_of, payments_of
+from tests.helpers import (
+    HEADER,
+    PARTNER_HEADER,
+    assert_same_rows,
+    by_key,
+    column,
+    csv_line,
+    lines_of,
+    payments_of,
+)
+from txrisk.jobs import ingest
 from txrisk.jobs.ingest import DeliveryStore, ingest_folder, ingest_lines
 from txrisk.jobs.upkeep import merge_deliveries, refresh_customers
-from txrisk.schema import PAYMENT_COLUMNS, TIME
+from txrisk.schema import PARTNER_NAMES, PAYMENT_COLUMNS, TIME
 from txrisk.sources import payment_csv
 from txrisk.sources.csv_files import number_lines, read_text
+from txrisk.sources.tables import read_any_csv, read_payments
 from txrisk.storage.files import Location
 from txrisk.storage.stores import KeyedTable
 from txrisk.storage.tables import small_table
@@ -104,6 +115,51 @@ def test_a_folder_is_ingested_once_and_later_files_are_added(spark, tmp_path):
     ]
 
 
+def test_a_file_name_that_is_used_again_is_a_new_delivery(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for payment in ("monday", "tuesday"):
+        (tmp_path / "inbox/daily.csv").write_text(f"{PARTNER_HEADER}\n{csv_line(payment)}\n")
+        store = ingest_folder(spark, tmp_path / "inbox", tmp_path / "store", PARTNER_NAMES)
+    assert sorted(column(store.records(), "transaction_id")) == ["monday", "tuesday"]
+
+
+def test_other_spellings_make_a_header_only_on_request(spark):
+    mixed = HEADER.replace("amount", "Amount")
+    lines = lines_of(spark, [PARTNER_HEADER], [mixed], [PARTNER_HEADER.upper()])
+    for names, outcomes in ((None, ["bad"] * 3), (PARTNER_NAMES, ["header", "header", "bad"])):
+        assert column(payment_csv.classify_lines(lines, names), "outcome", "file_id") == outcomes
+
+
+def test_a_file_may_come_in_parts_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "_LOADS_PER_FULL_LEDGER", 2)
+    body = [csv_line("t1"), "cut", csv_line("t1"), csv_line("t2")]
+    lines = lines_of(spark, [HEADER, *body], body, [HEADER])
+    for arrived in ("line_no IN (2, 3)", "line_no < 4", "line_no < 4", "true"):
+        store = ingest_lines(lines.where(arrived), tmp_path / "parts")
+        headers = sum(column(store.ledger(), "header_ok"))
+        stored = headers + store.records().count() + store.quarantine().count()
+        assert stored == lines.where(arrived).count()
+    whole = ingest_lines(lines, tmp_path / "whole")
+    for table in (DeliveryStore.records, DeliveryStore.quarantine, DeliveryStore.ledger):
+        assert_same_rows(table(store), table(whole))
+
+
+def test_quoted_line_breaks_stay_within_their_field(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,note\n1,"two\nlines, ""quoted"""\n2,\n3,plain\n')
+    table = read_any_csv(spark, tmp_path)
+    assert table.dtypes == [("n", "int"), ("note", "string")]
+    assert table.collect() == [(1, 'two\nlines, "quoted"'), (2, None), (3, "plain")]
+
+
+@pytest.mark.parametrize("line", [csv_line("t") + ",surplus", "t,cut"])
+def test_a_row_that_does_not_fit_its_header_is_refused(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line('t')}\n{line}\n")
+    with pytest.raises(ValueError, match="does not fit its header"):
+        read_any_csv(spark, tmp_path)
+    with pytest.raises(ValueError, match="does not fit its header"):
+        read_payments(spark, tmp_path, "csv")
+
+
 def test_empty_input_fails(spark, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         ingest_lines(lines_of(spark), tmp_path / "store")
@@ -177,3 +233,5 @@ def test_corrections_take_back_what_they_replace(history, deliveries, tmp_path):
         "c1": (59, 1, 1, True),
     }
     assert apply(2) == apply(2) == {"untouched": (5, 1, 100, False), "c1": (5, 2, 3, True)}
+    second_refresh = history.sparkSession.read.parquet(str(tmp_path / "customers/revision=3"))
+    assert set(column(second_refresh, "customer_id")) == {"passing", "c1", None}

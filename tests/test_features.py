@@ -137,7 +137,33 @@ def test_the_whole_encoder_uses_only_the_columns_that_survive(spark, tmp_path):
     assert list(model.inputs())[8:] == ["product_id_prod_2", "amount_vs_avg", "fraud_result"]
     vectors = model.vectorize(table)
     assert vectors.columns == [*table.columns, "features"]
-    assert column(vectors, "features", order="transaction_id")[1].tolist() == [0] * 8 + [1, 1, 0]
+    second = column(vectors, "features", order="transaction_id")[1]
+    assert second.toArray().tolist() == [0] * 8 + [1, 1, 0]
+
+
+def test_an_absent_category_column_sets_no_indicator_and_is_named(spark, caplog):
+    table = labelled(spark, {}, *[{"channel_id": "chan_2"}] * 3)
+    model = FeatureEncoder().fit(table)
+    at = list(model.inputs()).index("channel_id_chan_2")
+    with caplog.at_level(logging.WARNING):
+        lacking = model.vectorize(table.drop("channel_id"))
+    assert "channel_id" in caplog.text
+    assert [vector[at] for vector in column(lacking, "features")] == [0] * 4
+    assert sum(vector[at] for vector in column(model.vectorize(table), "features")) == 3
+
+
+def test_the_encoder_scales_the_filled_values(spark):
+    table = labelled(spark, *({"amount": amount} for amount in (1.0, 2.0, 9.0, 50.0, None, NAN)))
+    scaled = column(FeatureEncoder().fit(table).transform(table), "scaled_amount")
+    assert (np.mean(scaled), np.std(scaled)) == pytest.approx((0, 1))
+
+
+def test_numbers_match_levels_by_value_in_any_type(spark):
+    whole = IndicatorEncoder(["x"]).fit(single(spark, "int", 1, 3))
+    assert column(whole.transform(single(spark, "double", 3.0, 3.5, NAN)), "x_3") == [1, 0, 0]
+    fractions = IndicatorEncoder(["x"]).fit(single(spark, "double", 0.5, 1e20))
+    active = single(spark, "double", 1e20, 0.5, 7.0).selectExpr(f"{fractions.active_text()} AS set")
+    assert column(active, "set") == ["x_1e+20", "", ""]
 
 
 def test_the_encoder_fails_if_a_required_column_is_too_sparse(spark):

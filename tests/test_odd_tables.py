@@ -12,6 +12,7 @@ import pytest
 from tests.helpers import (
     HEADER,
     NAN,
+    PARTNER_HEADER,
     assert_same_rows,
     csv_line,
     lines_of,
@@ -65,6 +66,7 @@ def odd_data(spark, tiny_data, tmp_path_factory):
             "customer_id string, is_high_risk int",
         ),
         "payment_csv": lines_of(spark, [HEADER, *corrections, *broken], [HEADER], corrections),
+        "partner_csv": lines_of(spark, [PARTNER_HEADER, *corrections, *broken], [HEADER.upper()]),
         "score_requests": requests.union(requests),
         "batch_requests": log_of(spark, [*calls, None, "[null]", "[1]"], key="call_id"),
         "holdout_scores": small_table(

@@ -1,14 +1,34 @@
+import logging
 import math
 
 import pytest
 
-from tests.helpers import by_key, card_of, column, log_of, payments_of, registry_of, request_json
-from txrisk.jobs.score import history_scores, rescore_history, score_batch_calls
+from tests.helpers import (
+    HEADER,
+    PARTNER_HEADER,
+    by_key,
+    card_of,
+    column,
+    csv_line,
+    log_of,
+    payments_of,
+    registry_of,
+    request_json,
+)
+from txrisk.jobs.backtest import backtest_versions
+from txrisk.jobs.score import (
+    history_scores,
+    rescore_history,
+    score_batch_calls,
+    score_partner_files,
+)
+from txrisk.operators.features.derived import PaymentHistory
 from txrisk.operators.scoring import audit
-from txrisk.operators.scoring.responses import load_model
+from txrisk.operators.scoring.models import find_model, load_model, publish_scorecard
 from txrisk.operators.scoring.scorecard import BINNED, INDICATOR, PLAIN, Term, latest_scorecards
 from txrisk.sources.requests import valid_requests
 from txrisk.storage.files import Location
+from txrisk.storage.tables import small_table
 
 
 def plain(feature: str, weight: float = 1.0, if_missing: float = 0.0) -> Term:
@@ -82,3 +102,90 @@ def test_reasons_are_positive_and_ties_go_to_the_earlier_term(spark):
     requests = valid_requests(log_of(spark, [request_json(amount=1), request_json(amount=100)]))
     reasons = audit.score_reasons(requests, card).collect()
     assert reasons == [(0, 1, "transaction_day", 3), (0, 2, "transaction_count", 3)]
+
+
+@pytest.mark.parametrize("state", ["absent", "empty", "no_version", "unreadable"])
+def test_the_spare_copy_stands_in_for_a_lost_registry(spark, tmp_path, caplog, state):
+    card, lost = card_of(plain("amount")), tmp_path / "lost"
+    for _ in range(2):
+        publish_scorecard(card, Location(spark, tmp_path))
+    assert spark.read.parquet(str(tmp_path / "registry")).count() == 1
+    assert find_model(spark, tmp_path / "registry", fallback=lost) == (card, "registry")
+
+    if state != "absent":
+        (lost / "payer_risk" if state == "no_version" else lost).mkdir(parents=True)
+    if state == "unreadable":
+        # The table is corrupted on purpose.
+        (lost / "part-0.parquet").write_text("no Parquet")
+    with caplog.at_level(logging.WARNING):
+        assert find_model(spark, lost, fallback=tmp_path / "fallback") == (card, "fallback")
+    assert "cannot load payer_risk" in caplog.text
+    with pytest.raises(LookupError):
+        find_model(spark, lost, fallback=tmp_path / "nowhere")
+
+
+def test_batch_jobs_take_a_spare_copy(spark, tmp_path):
+    lost, spare = tmp_path / "lost", registry_of(spark, tmp_path, card_of(plain("amount", 0.01)))
+    calls = log_of(spark, [call(request_json())], key="call_id")
+    answers = score_batch_calls(calls, lost, tmp_path / "calls", fallback=spare).responses.read()
+    scores = rescore_history(payments_of(spark, {}), lost, tmp_path / "scores", fallback=spare)
+    for table in (answers, scores):
+        assert column(table, "probability_of_default") == [logistic(1)]
+
+
+def test_partner_files_are_scored_apart_and_once(spark, tmp_path):
+    card = card_of(plain("transaction_count", 0.1, 7.0), plain("amount_vs_avg", if_missing=-3.0))
+    inbox, registry = tmp_path / "inbox", registry_of(spark, tmp_path, card)
+    inbox.mkdir()
+    # The broken line and header are made up for the test.
+    files = {
+        "a": [PARTNER_HEADER, csv_line("a1", amount="10"), csv_line("a2", amount="30"), '"cut'],
+        "b": [HEADER, csv_line("b1", amount="5"), csv_line("b2", amount="-5", customer_id="")],
+        "c": [PARTNER_HEADER.replace("BatchId", "amount"), csv_line("c1")],
+    }
+    for name, lines in files.items():
+        (inbox / f"{name}.csv").write_text("\n".join(lines))
+    expected = {"a1": 0.7, "a2": 1.7, "b1": -2.9, "b2": -2.3}
+    for _ in range(2):
+        decisions = score_partner_files(spark, inbox, registry, tmp_path / "out")
+        rows = by_key(decisions, "transaction_id")
+        found = {key: row.probability_of_default for key, row in rows.items()}
+        assert found == {key: logistic(log_odds) for key, log_odds in expected.items()}
+
+
+def test_a_backtest_scores_each_labelled_payment_once_per_version(spark, tmp_path):
+    for version, weight in ((1, 1.0), (3, 0.0)):
+        registry = registry_of(spark, tmp_path, card_of(plain("amount", weight), version=version))
+    paid = [("bad", 2), ("bad", -1), ("good", -1), ("good", 1), ("good", -2), ("unknown", 9)]
+    payments = payments_of(spark, *({"customer_id": who, "amount": sum_} for who, sum_ in paid))
+    outcomes = small_table(spark, [("bad", 1), ("good", 0)], "customer_id string, is_high_risk int")
+    report = backtest_versions(payments.union(payments), outcomes, registry, tmp_path / "out")
+    assert sorted(report.collect()) == [
+        (1, 5, 1, 1, 1, 2, 0.6, 0.5, 0.5, 0.5, 0.75),
+        (3, 5, 0, 0, 2, 3, 0.6, 0, 0, 0, 0.5),
+    ]
+    with pytest.raises(LookupError):
+        backtest_versions(payments, outcomes, registry, tmp_path / "out", "another_model")
+
+
+def test_decisions_move_between_bands_as_worked_by_hand(spark):
+    payloads = [request_json(amount=amount) for amount in (2, 3, 0)]
+    requests = valid_requests(log_of(spark, payloads))
+    moves = audit.band_migration(requests, card_of(plain("amount")), card_of(plain("amount", -1.0)))
+    high = (logistic(2) + logistic(3)) / 2
+    assert {row[:2]: row[2:] for row in moves.collect()} == {
+        ("High", "Low"): pytest.approx((2, 1, high, 1 - high), abs=1e-4),
+        ("Medium", "Medium"): (1, 1, 0.5, 0.5),
+    }
+
+
+def test_drift_is_the_stability_index_of_smoothed_shares(spark):
+    card = card_of(Term(BINNED, "amount", None, [10.0], [1.0, 2.0], 0.0, 1.0))
+    history = PaymentHistory(payments_of(spark, *({"amount": a} for a in (1.0, 10.0, 11.0, None))))
+    requests = valid_requests(log_of(spark, [request_json(amount=50)]))
+    rows = audit.feature_drift(history.feature_counts(), requests, card).orderBy("bin_no").collect()
+    drift = (0.25 - 0.625) * math.log(0.25 / 0.625) + (0.75 - 0.375) * math.log(0.75 / 0.375)
+    assert [row[2:] for row in rows] == [
+        pytest.approx((2, 0, 0.625, 0.25, drift)),
+        pytest.approx((1, 1, 0.375, 0.75, drift)),
+    ]

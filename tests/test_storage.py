@@ -1,13 +1,14 @@
-from datetime import date, datetime
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import column
+from txrisk.plans.catalog import named_queries
 from txrisk.session import concurrently
 from txrisk.storage.files import Location
 from txrisk.storage.scratch import materialize, scratch_scope, shared_folder
-from txrisk.storage.stores import ArrivalLog, KeyedTable, received_days
+from txrisk.storage.stores import ArrivalLog, KeyedTable, received_hours
 from txrisk.storage.tables import small_table
 
 
@@ -31,25 +32,52 @@ def test_a_failed_draft_leaves_nothing_and_a_published_one_is_never_replaced(fol
 
 
 def test_upserts_win_in_order_before_and_after_compaction(spark, folder):
-    table, expected = KeyedTable(folder, ["key"], compact_after=2), {}
+    table, expected = KeyedTable(folder, ["key"], compact_after=2, buckets=2), {}
     for step, keys in enumerate([["a", "b", None], ["b", "c"], [None, "b"], ["a"], []]):
         table.upsert(small_table(spark, ((key, step) for key in keys), "key string, step int"))
         expected |= dict.fromkeys(keys, step)
         rows = table.read().collect()
         assert dict(rows) == expected and len(rows) == len(expected)
-    assert len((folder / "snapshots").children()) == 3
+    assert len(table.read().inputFiles()) <= 4 and table.superseded()
 
 
-def test_the_arrival_log_looks_only_at_the_days_it_is_given(spark, folder):
+def test_small_upserts_touch_only_their_bucket_and_never_rewrite_its_base(spark, folder):
+    table = KeyedTable(folder, ["id"], compact_after=3)
+    table.upsert(spark.range(40_000).selectExpr("id", "sha2(string(id), 256) AS value"))
+    bases = set(table.read().inputFiles())
+    for step in range(7):
+        changed = spark.range(1).selectExpr("id", f"'step {step}' AS value")
+        table.upsert(changed)
+        files = set(table.read().inputFiles())
+        assert bases < files and len(files - bases) < 3
+    assert table.read().count() == 40_000 and table.read(changed).count() < 6_000
+    assert table.read(changed).where("id = 0").collect() == [(0, "step 6")]
+    assert len({str(old).rpartition("/")[2] for old in table.superseded()}) == 1
+
+
+def test_the_arrival_log_looks_only_at_the_hours_it_is_given(spark, folder):
     schema = "id int, received_at timestamp_ntz"
     log = ArrivalLog(folder, "id", schema)
     assert log.read().isEmpty()
     for ids in ([1, 2], [2, 3], [1]):
         rows = small_table(spark, ((at, datetime(2026, 1, at, 23, 59)) for at in ids), schema)
-        log.append_new(rows, received_days(rows))
+        log.append_new(rows, received_hours(rows))
     assert sorted(column(log.read(), "id")) == [1, 2, 3]
-    [only_file] = log.read([date(2026, 1, 2)]).inputFiles()
+    [only_file] = log.read([datetime(2026, 1, 2, 23)]).inputFiles()
     assert "received_day=2026-01-02" in only_file
+    assert log.read([datetime(2026, 1, 2, hour) for hour in (3, 21, 22)]).isEmpty()
+
+
+def test_the_parts_of_a_day_are_merged_as_batches_arrive(spark, folder):
+    schema = "id int, received_at timestamp_ntz"
+    log = ArrivalLog(folder, "id", schema, merge_after=3)
+    for batch in range(10):
+        arrived = {(at, datetime(2026, 1, 1) + timedelta(hours=at)) for at in (0, batch)}
+        rows = small_table(spark, arrived, schema)
+        log.append_new(rows, received_hours(rows))
+        assert len(log.read().inputFiles()) <= 4
+    assert sorted(column(log.read(), "id")) == list(range(10))
+    assert (len(log.read().inputFiles()), len(log.superseded())) == (2, 12)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -65,6 +93,22 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert Location(spark, outside).exists() and not Location(spark, inside).exists()
 
 
+def test_a_kept_result_outlives_its_scope(spark):
+    with scratch_scope(spark) as keep:
+        result = keep(materialize(spark.range(3)))
+    assert result.count() == 3
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["rescore_payment_history", "refresh_customer_rfm", "build_training_table", "train_tree"],
+)
+def test_jobs_leave_no_intermediate_tables(spark, tiny_data, tmp_path, query):
+    before = set(shared_folder(spark).children())
+    assert named_queries()[query](spark, tiny_data, tmp_path / "output").collect()
+    assert not [name for name in set(shared_folder(spark).children()) - before if "scratch" in name]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

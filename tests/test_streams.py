@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import HEADER, assert_same_rows, column, csv_line, run_sql
 from txrisk.jobs.ingest import DeliveryStore
+from txrisk.jobs.score import RequestResults
 from txrisk.plans import streams, streams_sql
+from txrisk.sources.tables import table_path, table_source
 from txrisk.storage.files import Location
 from txrisk.storage.stores import ArrivalLog, KeyedTable
 from txrisk.streaming import deliveries, requests
@@ -66,7 +68,7 @@ def test_late_rows_repeats_and_a_crash_change_nothing(
 
 def test_every_request_ends_in_exactly_one_sink(spark, tiny_data, tmp_path):
     streams.score_request_stream(spark, tiny_data, tmp_path)
-    results = requests.RequestResults.at(Location(spark, tmp_path / "sink"))
+    results = RequestResults.at(Location(spark, tmp_path / "sink"))
     responses, rejects = results.responses.read(), results.rejects.read()
     logged = pq.read_table(f"{tiny_data}/score_requests.parquet")["request_id"].to_pylist()
     handled = column(responses, "request_id") + column(rejects, "request_id")
@@ -107,3 +109,23 @@ def test_csv_files_are_picked_up_once_each(spark, tmp_path, monkeypatch):
     assert sorted(column(store.ledger(), "line_count")) == [1, 2, 3]
     assert sorted(column(store.records(), "transaction_id")) == ["t1", "t2"]
     assert column(store.quarantine(), "line_text") == ["t9,cut"]
+
+
+def test_line_tables_may_cut_files_between_micro_batches(spark, tiny_data, tmp_path):
+    folders = landing, sink, _ = [tmp_path / name for name in ("landing", "sink", "progress")]
+    landing.mkdir()
+    lines = pq.read_table(f"{tiny_data}/payment_csv.parquet")
+    for part in (0, 1):
+        pq.write_table(lines.take(np.arange(part, len(lines), 2)), landing / f"{part}.parquet")
+    deliveries.ingest_line_tables(spark, *folders, Pace(files_per_batch=1)).awaitTermination()
+    ledger = DeliveryStore(Location(spark, sink)).ledger()
+    assert_same_rows(ledger, run_sql(tiny_data, streams_sql.STREAM_DELIVERY_AUDIT))
+
+
+def test_a_stream_answers_from_the_spare_copy(spark, tiny_data, tmp_path):
+    source = table_source(tiny_data, "score_requests")
+    spare = table_path(tiny_data, "model_registry")
+    folders = _, sink, _ = [tmp_path / name for name in ("lost", "sink", "progress")]
+    requests.score_requests(spark, source, *folders, fallback=spare).awaitTermination()
+    responses = RequestResults.at(Location(spark, sink)).responses.read()
+    assert set(column(responses, "model_source")) == {"fallback"}

@@ -1,23 +1,49 @@
 import logging
 import math
+from dataclasses import replace
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.linalg import SparseVector
 
 from tests.helpers import assert_same_rows, by_key, column, frame, pairwise_auc, run_sql
 from txrisk.jobs import studies, train
+from txrisk.jobs.training_table import label_payments
 from txrisk.operators.features.derived import PaymentHistory
-from txrisk.operators.learning.candidates import BOOSTED, FOREST, LOGISTIC, TREE, Candidate
+from txrisk.operators.layout import fit_partitions
+from txrisk.operators.learning.candidates import (
+    BOOSTED,
+    FOREST,
+    LOGISTIC,
+    TREE,
+    Candidate,
+    setting_name,
+)
 from txrisk.operators.learning.coefficients import AUDITED_FEATURES, fit_woe_coefficients
-from txrisk.operators.learning.examples import encode_examples, labelled_examples, split_examples
+from txrisk.operators.learning.examples import (
+    EncodedExamples,
+    encode_examples,
+    fold_splits,
+    labelled_examples,
+    split_examples,
+)
 from txrisk.operators.learning.model import RiskModel
 from txrisk.operators.learning.registry import ModelRegistry
 from txrisk.operators.scoring.export import as_scorecard
-from txrisk.operators.scoring.responses import load_model
-from txrisk.plans import features, scoring_sql, training
+from txrisk.operators.scoring.models import load_model
+from txrisk.plans import features, labelling, scoring_sql, training
 from txrisk.schema import LABEL
 from txrisk.storage.files import Location
+from txrisk.storage.tables import write_table
+
+STANDARD_SETTINGS = {
+    "logistic": ["c=0.1", "c=1"],
+    "tree": ["depth=5", "depth=10"],
+    "forest": ["depth=5", "depth=10"],
+    "boosted": ["rate=0.1"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -57,8 +83,9 @@ def test_the_standard_settings(spark):
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 6, 0.1)
 
 
-def test_test_labels_and_values_reach_no_fitted_encoding(history):
-    split = split_examples(labelled_examples(history))
+@pytest.mark.parametrize("hold_out", [split_examples, lambda examples: fold_splits(examples)[1]])
+def test_held_out_labels_and_values_reach_no_fitted_encoding(history, hold_out):
+    split = hold_out(labelled_examples(history))
     tampered = split.selectExpr(
         f"* EXCEPT (amount, {LABEL})",
         "if(side = 'test', 1E9, amount) AS amount",
@@ -112,6 +139,117 @@ def test_grid_search_scores_every_setting_and_saves_the_best(spark, history, kno
     assert RiskModel.load(Location(spark, tmp_path / "tree")).classifier.depth == 4
 
 
+def test_the_standard_grid_search(spark, tiny_data, known, tmp_path):
+    rows = training.grid_search(spark, tiny_data, tmp_path).toPandas()
+    assert rows.groupby("candidate").setting.agg(list).to_dict() == STANDARD_SETTINGS
+    assert (rows.payment_count == len(known)).all() and (rows.mean_auc >= 0.75).all()
+    np.testing.assert_allclose(rows.mean_auc, rows[["auc_0", "auc_1", "auc_2"]].mean(axis=1))
+    best = rows.loc[rows.groupby("candidate").mean_auc.idxmax()]
+    assert set(best.index) == set(rows.index[rows.is_best])
+    for name, setting in zip(best.candidate, best.setting):
+        assert setting_name(RiskModel.load(Location(spark, tmp_path / name)).setting) == setting
+
+
+def test_the_standard_session_makes_25_fits_and_registers_the_best(
+    spark, tiny_data, history, tmp_path, monkeypatch
+):
+    fits, fit = [], EncodedExamples.fit
+    monkeypatch.setattr(EncodedExamples, "fit", lambda *args: fits.append(args) or fit(*args))
+    runs = training.train_and_register(spark, tiny_data, tmp_path).orderBy("run_order").collect()
+    assert len(fits) == 25 and [run.candidate for run in runs] == list(STANDARD_SETTINGS)
+    [winner] = [run for run in runs if run.is_winner]
+    assert winner == max(runs, key=lambda run: run.f1_score)
+    stored = train.tracked_runs(spark, tmp_path).orderBy("run_order").collect()
+    for run, tracked in zip(runs, stored, strict=True):
+        aucs = dict(tracked.fold_aucs)
+        assert list(aucs) == STANDARD_SETTINGS[run.candidate] and {*map(len, aucs.values())} == {3}
+        assert run.best_params == max(aucs, key=lambda setting: fmean(aucs[setting]))
+        assert run.f1_score == pytest.approx(2 * run.tp / (2 * run.tp + run.fp + run.fn))
+        assert run.tp + run.fp + run.fn + run.tn == run.test_count == winner.test_count
+
+    registered = load_model(spark, tmp_path / "registry")
+    assert registered.candidate == winner.candidate
+    assert registered.fit_partitions == fit_partitions(spark)
+    spare = tmp_path / "fallback/payer_risk/version=1"
+    labelled = label_payments(history.payments, spare, tmp_path / "labelled")
+    assert winner.test_count == math.ceil(labelled.dropna(subset=LABEL).distinct().count() / 5)
+
+
+def test_a_forest_is_the_same_alone_and_beside_other_candidates(spark, history, tmp_path):
+    forest, stump = FOREST.at(depth=3, trees=5), TREE.at(depth=1)
+    others = [replace(stump, name=name) for name in "abc"]
+    for name, candidates in {"alone": [forest], "beside": [*others, forest]}.items():
+        train.run_session(history, tmp_path / name, candidates)
+    alone, beside = (train.latest_predictions(spark, tmp_path / at) for at in ("alone", "beside"))
+    assert_same_rows(alone, beside.where("candidate = 'forest'"))
+
+
+def test_twenty_thousand_products_are_encoded_sparsely(spark, small_data, tmp_path):
+    payments = spark.read.parquet(f"{small_data}/payments.parquet").distinct()
+    product = "concat('p', row_number() OVER (ORDER BY transaction_id) % 20000) AS product_id"
+    stocked = payments.selectExpr("* EXCEPT (product_id)", product)
+    write_table(stocked, tmp_path / "payments.parquet")
+    (tmp_path / "risk_labels.parquet").symlink_to(f"{small_data}/risk_labels.parquet")
+
+    rows = features.feature_table(spark, tmp_path).toPandas().merge(frame(tmp_path, "payments"))
+    named = rows.indicators.str.extract(r"product_id_(p\d+)")[0].fillna("p0")
+    assert named.nunique() == 20_000 and (named == rows.product_id).all()
+
+    predictions = training.train_logistic(spark, tmp_path, tmp_path / "out")
+    test = predictions.where("side = 'test'").toPandas()
+    assert pairwise_auc(test[LABEL], test.probability) >= 0.8
+    model = RiskModel.load(Location(spark, tmp_path / "out/model"))
+    vector = model.features.vectorize(payments.limit(1)).first().features
+    assert isinstance(vector, SparseVector) and vector.size > 15_000 and vector.numNonzeros() <= 16
+
+
+def test_training_on_stored_features_returns_the_held_out_rows(spark, tiny_data, known, tmp_path):
+    candidates = [LOGISTIC.at(c=0.1), TREE.at(depth=3)]
+    rows = training.train_on_stored_features(spark, tiny_data, tmp_path, candidates).toPandas()
+    assert rows.transaction_id.nunique() == math.ceil(len(known) / 5) == len(rows.merge(known)) / 2
+    for _, own in rows.groupby("candidate"):
+        flagged, bad = own.probability > 0.5, own[LABEL] == 1
+        np.testing.assert_allclose(own.f1_score, 2 * sum(flagged & bad) / (sum(flagged) + sum(bad)))
+        assert (own.is_winner == (own.f1_score == rows.f1_score.max())).all()
+        assert pairwise_auc(own[LABEL], own.probability) >= 0.8
+
+    stored = spark.read.parquet(str(tmp_path / "features")).toPandas()
+    assert list(load_model(spark, tmp_path / "registry").features.inputs()) == list(stored)[2:]
+    both = stored.merge(known, validate="1:1")
+    np.testing.assert_allclose(both.fee, both.transaction_value - both.amount.abs())
+
+
+def test_any_table_can_be_trained_on(spark, tmp_path):
+    table = spark.range(90).selectExpr(
+        "id AS `row.no`",
+        "CASE WHEN id < 80 THEN id % 2 = 1 END AS side",
+        "if(id % 2 = 1, '2.5', 'unreadable') AS features",
+        "double('nan') AS fold",
+    )
+    roles, stump = ("side", ["row.no"]), [TREE.at(depth=1)]
+    [run] = train.train_on_features(table.union(table), tmp_path, *roles, stump).collect()
+    assert (run.test_count, run.f1_score) == (16, 1)
+    model = load_model(spark, tmp_path / "registry")
+    assert model.top_features() == [("features", 1), ("fold", 0)]
+
+    for rows, features_given, message in (
+        (table.limit(0), None, "empty"),
+        (table.where("side"), None, "both classes"),
+        (table, ["fold", "side"], "among the features"),
+    ):
+        with pytest.raises(ValueError, match=message):
+            train.train_on_features(rows, tmp_path, *roles, stump, features_given)
+
+
+def test_the_stored_training_table_can_be_trained_on(spark, tiny_data, tmp_path):
+    labelling.build_training_table(spark, tiny_data, tmp_path / "table")
+    rows = spark.read.parquet(str(tmp_path / "table/rows"))
+    ids = ["transaction_id", "customer_id"]
+    [run] = train.train_on_features(rows, tmp_path, LABEL, ids, [TREE.at(depth=3)]).collect()
+    scored = load_model(spark, tmp_path / "registry").score(rows).toPandas()
+    assert run.is_winner and pairwise_auc(scored[LABEL], scored.probability) >= 0.8
+
+
 def test_folds_need_both_classes(spark, history, known, tmp_path):
     sizes = known[known[LABEL] == 1].customer_id.value_counts()
     rare = history.labels.where(f"{LABEL} = 0 OR customer_id = '{sizes.idxmin()}'")
@@ -185,8 +323,8 @@ def test_a_published_model_reloads_identically_or_from_its_fallback(
     # The registry entry is corrupted on purpose.
     (tmp_path / "registry/payer_risk/version=1/card.json").write_text("{")
     for registry in ("registry", "nowhere"):
-        model = load_model(spark, tmp_path / registry, fallback=tmp_path / "fallback/version=1")
-        assert model.version == 1
+        for spare in ("fallback", "fallback/payer_risk/version=1"):
+            assert load_model(spark, tmp_path / registry, fallback=tmp_path / spare).version == 1
 
 
 def test_an_exported_scorecard_scores_like_its_model(spark, tiny_data, history, tmp_path):

@@ -4,14 +4,15 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.jobs import ingest, profile, score, train, training_table
+from txrisk.functions.verdicts import KURTOSIS_THRESHOLD, SKEW_THRESHOLD
+from txrisk.jobs import backtest, ingest, profile, score, train, training_table
 from txrisk.operators.features.derived import PaymentHistory
-from txrisk.operators.learning.candidates import STANDARD_CANDIDATES
+from txrisk.operators.learning.candidates import STANDARD_CANDIDATES, Candidate
 from txrisk.operators.profiling.profile import ProfileSettings
 from txrisk.plans.catalog import named_queries
-from txrisk.schema import CUSTOMER, PAYMENT_ID, SEED
+from txrisk.schema import CUSTOMER, LABEL, PARTNER_NAMES, PAYMENT_ID, SEED
 from txrisk.session import build_session
 from txrisk.sources.tables import read_payments
 from txrisk.streaming.requests import score_requests
@@ -22,7 +23,7 @@ Arguments = argparse.Namespace
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load new payment CSV files into a typed table, a quarantine and a ledger."""
-    ledger = ingest.ingest_folder(spark, args.csv_folder, args.output).ledger()
+    ledger = ingest.ingest_folder(spark, args.csv_folder, args.output, args.names).ledger()
     totals = ("count(*) AS files", "sum(record_count) AS records", "sum(bad_count) AS bad_lines")
     ledger.selectExpr(*totals).show()
 
@@ -30,6 +31,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _profile(spark: SparkSession, args: Arguments) -> None:
     """Profile any table and store the reports under a run id."""
     settings = ProfileSettings(
+        skew_threshold=args.skew_threshold,
+        kurtosis_threshold=args.kurtosis_threshold,
         sample_size=args.sample_size,
         seed=args.seed,
         include_distributions=not args.no_distributions,
@@ -45,37 +48,74 @@ def _training_table(spark: SparkSession, args: Arguments) -> None:
     training_table.build_training_table(payments, args.output, args.seed)
 
 
+def _label(spark: SparkSession, args: Arguments) -> None:
+    """Label payments with saved customer segments."""
+    payments = read_payments(spark, args.payments, args.format)
+    labelled = training_table.label_payments(payments, args.segments, args.output)
+    labelled.groupBy(LABEL).count().show()
+
+
+def _candidates(args: Arguments) -> list[Candidate]:
+    return [each for each in STANDARD_CANDIDATES if each.name in args.candidates]
+
+
+def _show_runs(runs: DataFrame) -> None:
+    shown = ("run_id", "candidate", "best_params", "f1_score", "roc_auc", "is_winner")
+    runs.orderBy("run_order").select(*shown).show()
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune the classifier families, track every run and register the best model."""
     payments = read_payments(spark, args.payments, args.format)
+    options = {"candidates": _candidates(args), "split_by": args.split_by, "seed": args.seed}
     if args.labels:
         history = PaymentHistory(payments, spark.read.parquet(args.labels))
+        _show_runs(train.run_session(history, args.output, **options))
     else:
-        history, _ = training_table.with_proxy_labels(payments, args.seed)
-    candidates = [each for each in STANDARD_CANDIDATES if each.name in args.candidates]
-    runs = train.run_session(
-        history, args.output, candidates, split_by=args.split_by, seed=args.seed
-    )
-    shown = ("run_id", "candidate", "best_params", "f1_score", "roc_auc", "is_winner")
-    runs.orderBy("run_order").select(*shown).show()
+        _show_runs(train.train_and_register(payments, args.output, **options))
+
+
+def _train_features(spark: SparkSession, args: Arguments) -> None:
+    """Tune, track and register as train does, but on any prepared Parquet table of features."""
+    table, roles = spark.read.parquet(args.features), (args.label, args.ids)
+    runs = train.train_on_features(table, args.output, *roles, _candidates(args), seed=args.seed)
+    _show_runs(runs)
 
 
 def _score_calls(spark: SparkSession, args: Arguments) -> None:
     """Answer logged batch calls with the latest registered model."""
-    score.score_batch_calls(spark.read.parquet(args.calls), args.registry, args.output)
+    calls = spark.read.parquet(args.calls)
+    options = {"fallback": args.fallback, "names": args.names}
+    score.score_batch_calls(calls, args.registry, args.output, **options)
+
+
+def _score_files(spark: SparkSession, args: Arguments) -> None:
+    """Load partners' CSV files in their own spelling, and score each file as one batch."""
+    folders = args.partner_folder, args.registry, args.output
+    decisions = score.score_partner_files(spark, *folders, fallback=args.fallback)
+    decisions.groupBy("risk_level").count().show()
 
 
 def _score_history(spark: SparkSession, args: Arguments) -> None:
     """Score every payment with the latest registered model."""
     payments = read_payments(spark, args.payments, args.format)
-    score.rescore_history(payments, args.registry, args.output).groupBy("risk_level").count().show()
+    scores = score.rescore_history(payments, args.registry, args.output, fallback=args.fallback)
+    scores.groupBy("risk_level").count().show()
+
+
+def _backtest(spark: SparkSession, args: Arguments) -> None:
+    """Validate every registered model version against known customer outcomes."""
+    payments = read_payments(spark, args.payments, args.format)
+    labels = spark.read.parquet(args.labels)
+    report = backtest.backtest_versions(payments, labels, args.registry, args.output)
+    report.orderBy("model_version").show()
 
 
 def _score_stream(spark: SparkSession, args: Arguments) -> None:
     """Answer single requests as their files land in a folder."""
     pace = Pace(args.interval, args.files_per_batch)
-    stream = score_requests(spark, args.source, args.registry, args.sink, args.progress, pace)
-    stream.awaitTermination()
+    folders = args.source, args.registry, args.sink, args.progress
+    score_requests(spark, *folders, pace, args.fallback, args.names).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -98,12 +138,24 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         if {"table", "payments"} & set(paths):
             command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        if name.startswith("score-"):
+            command.add_argument("--fallback", help="the spare copy to use if the registry is lost")
+        if {"csv_folder", "calls", "source"} & set(paths):
+            command.add_argument(
+                "--partner-names",
+                dest="names",
+                action="store_const",
+                const=PARTNER_NAMES,
+                help="also accept field names such as CustomerId",
+            )
         return command
 
     job("ingest", _ingest, "csv_folder", "output")
 
     command = job("profile", _profile, "table", "output")
     command.add_argument("--run-id")
+    command.add_argument("--skew-threshold", type=float, default=SKEW_THRESHOLD)
+    command.add_argument("--kurtosis-threshold", type=float, default=KURTOSIS_THRESHOLD)
     command.add_argument("--sample-size", type=int)
     command.add_argument("--seed", type=int, default=SEED)
     command.add_argument("--no-distributions", action="store_true")
@@ -119,7 +171,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--split-by", choices=[PAYMENT_ID, CUSTOMER], default=PAYMENT_ID)
     command.add_argument("--seed", type=int, default=SEED)
 
+    command = job("train-features", _train_features, "features", "output")
+    command.add_argument("--label", default=LABEL)
+    command.add_argument("--ids", nargs="+", default=[PAYMENT_ID, CUSTOMER])
+    command.add_argument("--candidates", nargs="+", choices=families, default=families)
+    command.add_argument("--seed", type=int, default=SEED)
+
+    job("label", _label, "payments", "segments", "output")
+    job("backtest", _backtest, "payments", "labels", "registry", "output")
     job("score-calls", _score_calls, "calls", "registry", "output")
+    job("score-files", _score_files, "partner_folder", "registry", "output")
     job("score-history", _score_history, "payments", "registry", "output")
 
     command = job("score-stream", _score_stream, "source", "registry", "sink", "progress")

@@ -1,27 +1,96 @@
-"""Batch scoring: logged batch calls, and the whole payment history."""
+"""Batch scoring: logged calls and requests, partners' files, and the whole payment history.
 
+Every job loads its model first, so it fails at the start without one. ``fallback`` is the spare
+copy to use if the registry cannot be read, and ``names`` are further spellings of field names.
+"""
+
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txrisk.jobs.ingest import ingest_folder, ingest_lines, of_files
 from txrisk.operators.features.derived import PaymentHistory, mean_amount, with_amount_ratio
+from txrisk.operators.scoring.models import FoundModel, find_model, load_model
 from txrisk.operators.scoring.responses import (
     RESPONSE_COLUMNS,
-    load_model,
     respond,
     with_call_figures,
     with_decision,
+    with_file_figures,
 )
-from txrisk.schema import CUSTOMER, MODEL_NAME, PAYMENT_ID, ddl
+from txrisk.schema import CUSTOMER, MODEL_NAME, PARTNER_NAMES, PAYMENT_ID, ddl
 from txrisk.session import concurrently
-from txrisk.sources.requests import FAULT_SUMMARY, IS_VALID, check_batch_calls
+from txrisk.sources.requests import FAULT_SUMMARY, IS_VALID, check_batch_calls, check_requests
 from txrisk.storage.files import AnyPath, Location
 from txrisk.storage.scratch import materialize, scratch_scope
-from txrisk.storage.stores import ArrivalLog, NumberedFolders, received_days
+from txrisk.storage.stores import ArrivalLog, KeyedTable, NumberedFolders, received_hours
 
+REQUEST_KEY = "request_id bigint, received_at timestamp_ntz"
 _CALL = "call_id bigint, received_at timestamp_ntz"
 
 
+def _as_supplied(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("known_customer", F.lit(None).cast("boolean"))
+
+
+class RequestResults(NamedTuple):
+    """The tables that answer single requests. Every request ends in exactly one of them.
+
+    ``known_customer`` is null in responses that were scored without a history, and
+    ``model_source`` says whether the model came from the registry or its fallback.
+    """
+
+    responses: ArrivalLog
+    rejects: ArrivalLog
+
+    @classmethod
+    def at(cls, sink: Location) -> "RequestResults":
+        response = f"{CUSTOMER} string, known_customer boolean, {ddl(RESPONSE_COLUMNS)}"
+        response = f"{REQUEST_KEY}, {response}, model_source string"
+        return cls(
+            ArrivalLog(sink / "responses", "request_id", response),
+            ArrivalLog(sink / "rejects", "request_id", f"{REQUEST_KEY}, reason string"),
+        )
+
+    def answer(
+        self,
+        checked: DataFrame,
+        found: FoundModel,
+        with_figures: Callable[[DataFrame], DataFrame] = _as_supplied,
+    ) -> None:
+        """Store the answers to the new valid requests, and reject the new invalid ones."""
+        with scratch_scope(checked.sparkSession):
+            requests = materialize(checked.distinct())
+            hours = received_hours(requests)
+            answered = respond(with_figures(requests.where(IS_VALID)), found.model)
+            answered = answered.withColumn("model_source", F.lit(found.source))
+            rejected = requests.where(f"NOT {IS_VALID}").withColumn("reason", F.expr(FAULT_SUMMARY))
+            concurrently(
+                checked.sparkSession,
+                [
+                    lambda: self.responses.append_new(answered, hours),
+                    lambda: self.rejects.append_new(rejected, hours),
+                ],
+            )
+
+
+def score_request_log(
+    log: DataFrame,
+    registry: AnyPath,
+    output: AnyPath,
+    model_name: str = MODEL_NAME,
+    fallback: AnyPath | None = None,
+    names: Mapping[str, str] | None = None,
+) -> RequestResults:
+    """Answer logged single requests from their own fields. Those in ``output`` add no rows."""
+    found = find_model(log.sparkSession, registry, model_name, fallback)
+    results = RequestResults.at(Location(log.sparkSession, output))
+    results.answer(check_requests(log, names), found)
+    return results
+
+
 class CallResults(NamedTuple):
     """The tables that batch scoring writes."""
 
@@ -46,37 +115,76 @@ def with_rejection(records: DataFrame) -> DataFrame:
 
 
 def score_batch_calls(
-    calls: DataFrame, registry: AnyPath, output: AnyPath, model_name: str = MODEL_NAME
+    calls: DataFrame,
+    registry: AnyPath,
+    output: AnyPath,
+    model_name: str = MODEL_NAME,
+    fallback: AnyPath | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> CallResults:
     """Answer every record of the new calls, taking customer figures from each call itself.
 
     One invalid record rejects its whole call. Calls that are already in ``output`` add no rows.
     """
     spark = calls.sparkSession
-    model = load_model(spark, registry, model_name)
+    model = load_model(spark, registry, model_name, fallback)
     results = CallResults.at(Location(spark, output))
-    answered = respond(with_call_figures(with_rejection(check_batch_calls(calls))), model)
+    answered = respond(with_call_figures(with_rejection(check_batch_calls(calls, names))), model)
     columns = ("call_id", "received_at", "record_no", CUSTOMER, "reason", *RESPONSE_COLUMNS)
     with scratch_scope(spark):
         outcomes = materialize(answered.select(*columns))
-        days = received_days(outcomes)
+        hours = received_hours(outcomes)
         rejected = outcomes.where("reason IS NOT NULL AND coalesce(record_no, 1) = 1")
         concurrently(
             spark,
             [
-                lambda: results.responses.append_new(outcomes.where("reason IS NULL"), days),
-                lambda: results.rejects.append_new(rejected, days),
+                lambda: results.responses.append_new(outcomes.where("reason IS NULL"), hours),
+                lambda: results.rejects.append_new(rejected, hours),
             ],
         )
     return results
 
 
+def score_partner_files(
+    spark: SparkSession,
+    source: DataFrame | AnyPath,
+    registry: AnyPath,
+    output: AnyPath,
+    names: Mapping[str, str] = PARTNER_NAMES,
+    model_name: str = MODEL_NAME,
+    fallback: AnyPath | None = None,
+) -> DataFrame:
+    """Load a folder of CSV files, or a table of their lines, and score each file as one batch.
+
+    Records and quarantine go to the ``DeliveryStore`` in ``<output>/deliveries``. Returns all
+    decisions, one per record; files that were scored before add no rows.
+    """
+    model, folder = load_model(spark, registry, model_name, fallback), Location(spark, output)
+    decisions = KeyedTable(folder / "decisions", ["file_id", "line_no"])
+    if isinstance(source, DataFrame):
+        store = ingest_lines(source, folder / "deliveries", names)
+    else:
+        store = ingest_folder(spark, source, folder / "deliveries", names)
+
+    def decide(records: DataFrame) -> None:
+        whole_files = of_files(store.records(), materialize(records.select("file_id").distinct()))
+        scored = respond(with_file_figures(materialize(whole_files)), model)
+        decisions.upsert(scored.select(*decisions.keys, PAYMENT_ID, CUSTOMER, *RESPONSE_COLUMNS))
+
+    store.feed("decisions", decide)
+    return decisions.read()
+
+
 def _revisions(folder: Location, model_name: str, version: int) -> NumberedFolders:
     return NumberedFolders(folder / model_name / f"version={version}", "revision")
 
 
 def rescore_history(
-    payments: DataFrame, registry: AnyPath, output: AnyPath, model_name: str = MODEL_NAME
+    payments: DataFrame,
+    registry: AnyPath,
+    output: AnyPath,
+    model_name: str = MODEL_NAME,
+    fallback: AnyPath | None = None,
 ) -> DataFrame:
     """Score every payment with the latest model, with figures over the whole table.
 
@@ -84,12 +192,12 @@ def rescore_history(
     versions keep theirs.
     """
     spark = payments.sparkSession
-    model = load_model(spark, registry, model_name)
-    scans = [PaymentHistory(payments).features, lambda: mean_amount(payments)]
-    features, mean = concurrently(spark, scans)
-    scores = with_decision(model.score(with_amount_ratio(features, mean)), model)
+    model = load_model(spark, registry, model_name, fallback)
     folder = Location(spark, output)
-    with _revisions(folder, model.name, model.version).publish_next() as draft:
+    revisions = _revisions(folder, model.name, model.version)
+    with scratch_scope(spark), revisions.publish_next() as draft:
+        scans = [PaymentHistory(payments).features, lambda: mean_amount(payments)]
+        scores = with_decision(model.score(with_amount_ratio(*concurrently(spark, scans))), model)
         scores.select(PAYMENT_ID, CUSTOMER, *RESPONSE_COLUMNS).write.parquet(draft.path)
     return history_scores(folder, model.version, model.name)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions import literals
 from txrisk.functions.kinds import present
 from txrisk.jobs.ingest import DeliveryStore
 from txrisk.operators.features.customers import (
@@ -54,7 +55,7 @@ def merge_deliveries(history: DataFrame, lines: DataFrame, output: AnyPath) -> D
 
     def upsert_newer(records: DataFrame) -> None:
         latest = materialize(_latest_records(records))
-        stored = target.read().selectExpr(PAYMENT_ID, "struct(change_kind, source) AS stored")
+        stored = target.read(latest).selectExpr(PAYMENT_ID, "struct(change_kind, source) AS stored")
         affected = lookup_join(stored, latest.select(PAYMENT_ID), PAYMENT_ID, "left_semi")
         change_kind = "if(stored.change_kind <> 'inserted', 'replaced', 'inserted')"
         target.upsert(
@@ -69,11 +70,11 @@ def merge_deliveries(history: DataFrame, lines: DataFrame, output: AnyPath) -> D
 
 
 def refresh_customers(history: DataFrame, lines: DataFrame, output: AnyPath) -> DataFrame:
-    """Bring a stored customer RFM table up to date, rewriting only the customers touched.
+    """Bring a stored customer RFM table up to date, rewriting only the customers that change.
 
     A correction can take back a customer's latest payment, which no running total can undo, so
-    touched customers are recomputed from their current payments. The table stores each latest
-    time; recency is derived on reading, and so moves for untouched customers too.
+    the figures are recomputed in one scan of four columns. The table stores each latest time;
+    recency is derived on reading, and so moves for untouched customers too.
     """
     folder = Location(history.sparkSession, output)
     store = DeliveryStore(folder / "deliveries")
@@ -81,48 +82,32 @@ def refresh_customers(history: DataFrame, lines: DataFrame, output: AnyPath) ->
     history = history.select(PAYMENT_ID, CUSTOMER, AMOUNT, TIME)
     first_rows = customer_activity(summarize_customers(history)).withColumn("is_new", F.lit(False))
 
-    def upsert_touched(records: DataFrame) -> None:
+    def upsert_changed(_: DataFrame) -> None:
         delivered = store.records().select(*DELIVERY_ORDER, *history.columns)
-        touched = materialize(_owners(records, history, delivered))
-        current = _current_payments(touched, history, materialize(_latest_records(delivered)))
-        customers.upsert(_refreshed_rows(touched, current, customers.read()))
+        latest = materialize(_latest_records(delivered).select(*history.columns))
+        standing = lookup_join(history, latest.select(PAYMENT_ID), PAYMENT_ID, "left_anti")
+        current = customer_activity(summarize_customers(standing.union(latest)))
+        customers.upsert(_changed_rows(current, customers.read()))
 
     _start(customers, first_rows, store, lines)
-    store.feed("customers", upsert_touched)
+    store.feed("customers", upsert_changed)
     return with_recency(customers.read().where("frequency > 0"))
 
 
-def _owners(records: DataFrame, history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Every customer that any version of the records' payments belongs to."""
-    ids = materialize(records.select(PAYMENT_ID).distinct())
-    versions = history.unionByName(delivered.select(*history.columns))
-    owners = lookup_join(versions, ids, PAYMENT_ID, "left_semi").select(CUSTOMER).distinct()
-    return owners.withColumn("is_touched", F.lit(True))
-
-
-def _current_payments(touched: DataFrame, history: DataFrame, latest: DataFrame) -> DataFrame:
-    """The payments that now stand for the touched customers, and for no customer."""
-
-    def of_touched(payments: DataFrame) -> DataFrame:
-        rows = lookup_join(payments, touched, CUSTOMER).where(f"is_touched OR {CUSTOMER} IS NULL")
-        return rows.select(*history.columns)
-
-    earlier = materialize(of_touched(history))
-    standing = lookup_join(earlier, latest.select(PAYMENT_ID), PAYMENT_ID, "left_anti")
-    return standing.unionByName(of_touched(latest))
-
-
-def _refreshed_rows(touched: DataFrame, current: DataFrame, stored: DataFrame) -> DataFrame:
-    """New rows for the touched customers. One who has lost every payment gets frequency 0."""
-    known = lookup_join(stored.select(CUSTOMER, "is_new"), touched, CUSTOMER, "left_semi")
-    parts = (
-        customer_activity(summarize_customers(current))
-        .unionByName(touched.select(CUSTOMER), allowMissingColumns=True)
-        .unionByName(known, allowMissingColumns=True)
-    )
-    return parts.groupBy(CUSTOMER).agg(
-        F.expr("max(last_instant) AS last_instant"),
-        F.expr("coalesce(max(frequency), 0) AS frequency"),
-        F.expr("coalesce(max(monetary), 0D) AS monetary"),
-        F.expr("coalesce(max(is_new), true) AS is_new"),
+def _changed_rows(current: DataFrame, stored: DataFrame) -> DataFrame:
+    """The customers whose figures differ. One who has lost every payment gets frequency 0."""
+    figures = "struct(last_instant, frequency, monetary)"
+    nothing = literals.struct(last_instant="bigint(NULL)", frequency="0L", monetary="0D")
+    before = stored.selectExpr(CUSTOMER, f"{figures} AS before", "is_new")
+    return (
+        current.selectExpr(CUSTOMER, f"{figures} AS now")
+        .unionByName(before, allowMissingColumns=True)
+        .groupBy(CUSTOMER)
+        .agg(
+            F.expr(f"coalesce(max(now), {nothing}) AS now"),
+            F.expr("max(before) AS before"),
+            F.expr("coalesce(max(is_new), true) AS is_new"),
+        )
+        .where("NOT now <=> before")
+        .select(CUSTOMER, "now.*", "is_new")
     )

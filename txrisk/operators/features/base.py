@@ -67,3 +67,10 @@ class Step(_Stage, Estimator):
 
 class FittedStep(_Stage, Model):
     """A fitted step. ``transform`` adds plain column expressions, so it works on streams too."""
+
+
+def load_step(folder: Location, *kinds: type[FittedStep]) -> FittedStep:
+    """Load a saved step that is of any of the given kinds."""
+    content = _document(folder).read_json()
+    by_name = {kind.__name__: kind for kind in kinds}
+    return by_name[content["class"].rpartition(".")[2]].from_state(content["state"])

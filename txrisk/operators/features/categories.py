@@ -3,11 +3,13 @@
 Levels sort in their own type, numbers by value and text by code point, and compare exactly.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,8 @@ from txrisk.operators.features.base import FittedStep, Step
 from txrisk.operators.tally import count_texts
 from txrisk.schema import CATEGORY_COLUMNS
 
-# Every level becomes a column; more than this means that an id was passed as a category.
-MOST_LEVELS = 10_000
+log = logging.getLogger(__name__)
+
 _LONGEST_LEVEL_NAME = 40
 
 Level = str | int | float
@@ -43,11 +45,12 @@ def _as_type_of(table: DataFrame, column: str, level: Level) -> str:
 
 
 def count_levels(
-    table: DataFrame, columns: Sequence[str], most_levels: int = MOST_LEVELS
+    table: DataFrame, columns: Sequence[str], most_levels: int | None = None
 ) -> dict[str, dict[Level, int]]:
-    """The rows per level of each column. Too many levels are an error, never cut short."""
-    rows = _count_categories(table, columns).limit(most_levels + 1).collect()
-    if len(rows) > most_levels:
+    """The rows per level of each column. More than ``most_levels``, if given, are an error."""
+    counts = _count_categories(table, columns)
+    rows = (counts if most_levels is None else counts.limit(most_levels + 1)).collect()
+    if most_levels is not None and len(rows) > most_levels:
         raise ValueError(f"{list(columns)} have more than {most_levels} levels; is one an id?")
     levels = {name: {} for name in columns}
     for name, value, row_count in rows:
@@ -69,7 +72,8 @@ class Modes(FittedStep):
         def filled(name: str, mode: Level) -> str:
             return f"coalesce({present(table.schema[name])}, {_as_type_of(table, name, mode)})"
 
-        return table.withColumns({c: F.expr(filled(c, mode)) for c, mode in self.modes.items()})
+        given = {name: mode for name, mode in self.modes.items() if name in table.columns}
+        return table.withColumns({c: F.expr(filled(c, mode)) for c, mode in given.items()})
 
 
 @dataclass
@@ -107,7 +111,11 @@ class Indicator(NamedTuple):
 
 @dataclass
 class Levels(FittedStep):
-    """Adds one 0/1 column per indicator. A gap, the first level and an unseen value set none."""
+    """Adds one 0/1 column per indicator. A gap, the first level and an unseen value set none.
+
+    Nor does a column that a table lacks, which is named in a warning. ``with_vectors``,
+    ``active_rows`` and ``active_text`` give the same at a cost that does not grow with the levels.
+    """
 
     levels: dict[str, list[Level]]
 
@@ -124,22 +132,55 @@ class Levels(FittedStep):
             for level_no, level in enumerate(levels[1:], start=1)
         ]
 
-    def _transform(self, table: DataFrame) -> DataFrame:
-        def flag(indicator: Indicator) -> str:
-            level = _as_type_of(table, indicator.source, indicator.level)
-            return f"tinyint({quoted(indicator.source)} <=> {level}) AS {quoted(indicator.column)}"
-
-        return table.selectExpr("*", *map(flag, self.indicators()))
+    def _key(self, source: str) -> str:
+        """A column's value as the text of a level of that column's fitted type."""
+        column, levels = quoted(source), self.levels[source]
+        if all(isinstance(level, str) for level in levels):
+            return f"string({column})"
+        number, whole = f"try_cast({column} AS DOUBLE)", f"try_cast({column} AS BIGINT)"
+        if all(isinstance(level, int) for level in levels):
+            return f"CASE WHEN {whole} = {number} THEN string({whole}) END"
+        place = f"array_position({literals.array(map(literals.double, levels))}, {number})"
+        return literals.pick(map(str, levels), f"int(nullif({place}, 0)) - 1")
 
     def active(self, source: str) -> dict[str, str]:
         """Expressions for the ``indicator`` that a column's value sets, and its ``level_no``."""
-        indicators = self.indicators(source)
-        if not indicators:
-            return {"indicator": "string(NULL)", "level_no": "int(NULL)"}
-        levels = literals.array(literals.constant(each.level) for each in indicators)
-        names = literals.array(literals.text(each.name) for each in indicators)
-        level_no = f"int(array_position({levels}, {quoted(source)}))"
-        return {"indicator": f"get({names}, {level_no} - 1)", "level_no": f"nullif({level_no}, 0)"}
+        key = self._key(source)
+        level_no = literals.position(key, [str(level) for level in self.levels[source][1:]])
+        name = f"CASE WHEN {level_no} > 0 THEN concat({literals.text(source)}, '_', {key}) END"
+        return {"indicator": name, "level_no": level_no}
+
+    def _level_numbers(self, table: DataFrame, sources: Sequence[str]) -> dict[str, str]:
+        """The ``level_no`` of each of the columns that has indicators."""
+        sources = [name for name in sources if len(self.levels[name]) > 1]
+        if lacking := [name for name in sources if name not in table.columns]:
+            log.warning("the input lacks these categories, which count as 0: %s", lacking)
+        return {c: "int(NULL)" if c in lacking else self.active(c)["level_no"] for c in sources}
+
+    def _transform(self, table: DataFrame) -> DataFrame:
+        def flag(each: Indicator) -> str:
+            level_no = f"_level_no_{list(numbers).index(each.source)}"
+            return f"tinyint({level_no} <=> {each.level_no}) AS {quoted(each.column)}"
+
+        numbers = self._level_numbers(table, list(self.levels))
+        looked_up = (f"{sql} AS _level_no_{at}" for at, sql in enumerate(numbers.values()))
+        numbered = table.selectExpr("*", *looked_up)
+        return numbered.selectExpr(*map(quoted, table.columns), *map(flag, self.indicators()))
+
+    def with_vectors(self, table: DataFrame, sources: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """Add each given column's indicators as a sparse vector, and name the added columns."""
+        slots = {}
+        for at, (source, level_no) in enumerate(self._level_numbers(table, sources).items()):
+            # The encoder leaves out the last slot, which so stands for no indicator.
+            count = len(self.levels[source])
+            kind = {"ml_attr": {"type": "nominal", "num_vals": count}}
+            slot = F.expr(f"coalesce({level_no}, {count}) - 1")
+            slots[f"_slot_{at}"] = slot.alias(f"_slot_{at}", metadata=kind)
+        if not slots:
+            return table, []
+        slotted, vectors = table.select("*", *slots.values()), [f"{name}_set" for name in slots]
+        encoder = OneHotEncoder(inputCols=list(slots), outputCols=vectors).fit(slotted)
+        return encoder.transform(slotted).drop(*slots), vectors
 
     def active_rows(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The sparse form: one row per input row and indicator that is 1."""
@@ -158,10 +199,10 @@ class Levels(FittedStep):
 
 @dataclass
 class IndicatorEncoder(Step):
-    """Learns the levels of each category column."""
+    """Learns the levels of each category column. ``most_levels`` can guard against id columns."""
 
     columns: Sequence[str] = CATEGORY_COLUMNS
-    most_levels: int = MOST_LEVELS
+    most_levels: int | None = None
 
     def _fit(self, table: DataFrame) -> Levels:
         return Levels.from_levels(count_levels(table, self.columns, self.most_levels))

@@ -92,10 +92,19 @@ class Scales(FittedStep):
     prefix: str = ""
 
     @classmethod
-    def from_tally(cls, tally: NumericTally, prefix: str = "") -> "Scales":
-        extents = tally.extents.items()
-        deviations = {c: math.sqrt(tally.scatter[c] / max(e.value_count, 1)) for c, e in extents}
-        return cls({name: extent.mean for name, extent in extents}, deviations, prefix)
+    def from_tally(
+        cls, tally: NumericTally, prefix: str = "", fills: Mapping[str, float] | None = None
+    ) -> "Scales":
+        """The scales of the tallied values, or of the columns once ``fills`` close their gaps."""
+        means, deviations = {}, {}
+        for name, extent in tally.extents.items():
+            count, mean, scatter = extent.value_count, extent.mean, tally.scatter[name]
+            if fills and name in fills:
+                gaps, distance = extent.missing_count, fills[name] - mean
+                scatter += distance**2 * count * gaps / (count + gaps)
+                count, mean = count + gaps, mean + distance * gaps / (count + gaps)
+            means[name], deviations[name] = mean, math.sqrt(scatter / max(count, 1))
+        return cls(means, deviations, prefix)
 
     def scaled(self, name: str) -> str:
         """The scaled value of one column. A constant column is divided by 1 and becomes 0."""

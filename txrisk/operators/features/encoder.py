@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.features.base import FittedStep, Step
@@ -49,12 +50,42 @@ def _with_numeric_features(table: DataFrame) -> DataFrame:
     return PaymentHistory(table).features() if is_raw else table
 
 
+def _sized(vector: Column, name: str, size: int) -> Column:
+    """Declaring a vector's size spares Spark ML a look at the first row, which a stream lacks."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
+def _dense_vector(table: DataFrame, columns: Sequence[str], name: str) -> Column:
+    return _sized(array_to_vector(F.expr(aligned_inputs(table, columns))), name, len(columns))
+
+
+@dataclass
+class PreparedFeatures(FittedStep):
+    """Columns that reach a classifier as they are. Gaps and unreadable values become 0."""
+
+    columns: list[str]
+
+    def _transform(self, table: DataFrame) -> DataFrame:
+        return table
+
+    def inputs(self) -> dict[str, str]:
+        return {name: name for name in self.columns}
+
+    def vector(self, table: DataFrame) -> Column:
+        """The columns as the vector ``features``."""
+        return _dense_vector(table, self.columns, "features")
+
+    def vectorize(self, table: DataFrame) -> DataFrame:
+        return table.select("*", self.vector(table))
+
+
 @dataclass
 class FeatureModel(FittedStep):
-    """The fitted steps in order: drop, derive, fill, indicators, scale, Weight of Evidence.
+    """The fitted steps in order: drop, derive, fill, scale, Weight of Evidence.
 
     Bins are cut on unscaled values. Scaling keeps the order of values, so the bins hold the same
-    rows, and their edges stay readable as amounts, counts and hours.
+    rows, and their edges stay readable as amounts, counts and hours. The category indicators can be
+    very many, so they are added only on request, by ``levels`` or within ``vectorize``.
     """
 
     sparse: SparseColumns
@@ -70,7 +101,7 @@ class FeatureModel(FittedStep):
         table = _with_numeric_features(self.sparse.transform(table))
         if AMOUNT_RATIO not in table.columns:
             table = with_amount_ratio(table, self.amount_mean)
-        for step in (self.medians, self.modes, self.levels, self.scales, self.bins):
+        for step in (self.medians, self.modes, self.scales, self.bins):
             table = step.transform(table)
         return table
 
@@ -89,11 +120,15 @@ class FeatureModel(FittedStep):
 
     def vectorize(self, table: DataFrame) -> DataFrame:
         """The table as given, plus its ``inputs`` as the vector ``features``. Gaps become 0."""
-        columns = list(self.inputs().values())
+        binned = [self.bins.column(name) for name in self.bins.edges if name not in _NOT_FOR_MODELS]
+        categories = [name for name in self.levels.levels if name not in _NOT_FOR_MODELS]
         encoded = self.transform(table.selectExpr("*", "struct(*) AS _given"))
-        vector = array_to_vector(F.expr(aligned_inputs(encoded, columns)))
-        size = {"ml_attr": {"num_attrs": len(columns)}}
-        return encoded.select("_given.*", vector.alias("features", metadata=size))
+        encoded, indicators = self.levels.with_vectors(encoded, categories)
+        plain = [_dense_vector(encoded, self.plain_inputs, "_plain")] if self.plain_inputs else []
+        woe = _dense_vector(encoded, binned, "_woe")
+        parts = encoded.select("_given", woe, *indicators, *plain)
+        joined = VectorAssembler(inputCols=parts.columns[1:], outputCol="_joined").transform(parts)
+        return joined.select("_given.*", _sized(F.col("_joined"), "features", len(self.inputs())))
 
 
 @dataclass
@@ -101,12 +136,14 @@ class FeatureEncoder(Step):
     """Fits a ``FeatureModel`` on payments that carry a 0/1 ``label``.
 
     ``plain_inputs`` reach a classifier as they are, beside the WoE values and the indicators.
-    The table is scanned several times, so it should be a stored one.
+    ``most_levels`` can guard against an id among the categories. The table is scanned several
+    times, so it should be a stored one.
     """
 
     label: str = LABEL
     threshold: float = SPARSE_SHARE
     plain_inputs: Sequence[str] = (AMOUNT_RATIO, *PLAIN_COLUMNS)
+    most_levels: int | None = None
 
     def _fit(self, table: DataFrame) -> FeatureModel:
         def tally_features() -> NumericTally:
@@ -129,12 +166,13 @@ class FeatureEncoder(Step):
             sparse = SparseColumnDropper(self.threshold).fit(payments)
             if lost := [name for name in (CUSTOMER, AMOUNT, TIME) if name in sparse.dropped]:
                 raise ValueError(f"the required {lost} are more than {self.threshold:.0%} missing")
-            kept = sparse.transform(payments).columns
-            return sparse, count_levels(payments, [c for c in CATEGORY_COLUMNS if c in kept])
+            kept = [name for name in CATEGORY_COLUMNS if name in sparse.transform(payments).columns]
+            return sparse, count_levels(payments, kept, self.most_levels)
 
         def fit_numbers() -> tuple[WoeBins, Scales]:
             tally = tally_features()
-            return WoeBins.from_tally(tally), Scales.from_tally(tally, prefix="scaled_")
+            bins = WoeBins.from_tally(tally)
+            return bins, Scales.from_tally(tally, prefix="scaled_", fills=bins.medians)
 
         (bins, scales), (sparse, levels), amount_mean = concurrently(
             payments.sparkSession, [fit_numbers, fit_categories, lambda: mean_amount(payments)]

@@ -1,21 +1,11 @@
-"""Helpers that decide how work is spread over tasks, without changing any result."""
+"""Helpers that decide how work is spread over tasks."""
 
-import math
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.literals import quoted, struct
-from txrisk.storage.files import Location
-
-# Compressed text worth a task of its own, and the size at which files split well enough.
-_FEWEST_BYTES_PER_TASK = 128 * 1024
-_SPLIT_BYTES = 16 * 1024 * 1024
-# An iterative fit runs hundreds of short stages. A small table gets a few tasks, each large enough
-# to be worth scheduling; a large one gets as many as keep a task within its share of memory.
-_FEWEST_ROWS_PER_TASK = 4_000
-_TASKS_OF_A_SMALL_FIT = 8
-_MOST_ROWS_PER_TASK = 500_000
+
+FIT_PARTITIONS_SETTING = "spark.txrisk.fit.partitions"
+_FEWEST_FIT_PARTITIONS = 4
 # The most partial sketches that one task has to merge.
 _MOST_PARTIAL_SKETCHES = 8_192
 # The most copies of one row that one task produces in a go.
@@ -27,30 +17,24 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a few small input files over the idle cores, ahead of work that is costly per row.
+def fit_partitions(spark: SparkSession) -> int:
+    """The partitions that models are fitted on: ``spark.txrisk.fit.partitions``.
 
-    An input with enough splits for all cores is left as it is, so large tables are not shuffled.
+    Spark ML seeds each partition's draws by its number, so this is part of a model's recipe and
+    is saved with it. If unset, it is fixed on first use at half the session's cores, four at least.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if table.isStreaming or len(files := table.inputFiles()) >= cores:
-        return table
-    size = sum(Location(spark, unquote(uri)).size() for uri in files)
-    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
-    return table.repartition(tasks) if len(files) < tasks and size < cores * _SPLIT_BYTES else table
+    if spark.conf.get(FIT_PARTITIONS_SETTING, None) is None:
+        half_the_cores = spark.sparkContext.defaultParallelism // 2
+        spark.conf.set(FIT_PARTITIONS_SETTING, max(half_the_cores, _FEWEST_FIT_PARTITIONS))
+    return int(spark.conf.get(FIT_PARTITIONS_SETTING))
 
 
-def fixed_layout(table: DataFrame, key: str, rows: int, fits: int = 1) -> DataFrame:
-    """Put about ``rows`` rows in partitions and an order that follow from their unique key alone.
+def fixed_layout(table: DataFrame, key: str) -> DataFrame:
+    """Put rows in ``fit_partitions`` partitions and an order that follow from their unique key.
 
-    Spark ML seeds each partition's draws by its number. With this layout a seeded fit gives the
-    same model under any input order and on any cluster. Where several ``fits`` run side by side
-    they fill the cores between them, so each gets fewer tasks.
+    With this layout a seeded fit gives the same model under any input order and on any cluster.
     """
-    when_small = min(rows // (fits * _FEWEST_ROWS_PER_TASK), _TASKS_OF_A_SMALL_FIT)
-    tasks = max(1, when_small, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    return table.repartition(tasks, key).sortWithinPartitions(key)
+    return table.repartition(fit_partitions(table.sparkSession), key).sortWithinPartitions(key)
 
 
 def for_sketching(table: DataFrame) -> DataFrame:

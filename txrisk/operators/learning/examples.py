@@ -1,5 +1,6 @@
 """Labelled payments as training examples, and class-balanced fitting on them."""
 
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import literals
 from txrisk.operators.features.derived import PaymentHistory
-from txrisk.operators.features.encoder import FeatureEncoder, FeatureModel
+from txrisk.operators.features.encoder import FeatureEncoder, FeatureModel, PreparedFeatures
 from txrisk.operators.layout import fixed_layout
 from txrisk.operators.learning.candidates import Candidate, Setting
 from txrisk.operators.learning.checks import balanced_weights
-from txrisk.operators.sampling import TEST_SHARE, with_side
+from txrisk.operators.sampling import FOLDS, TEST_SHARE, with_fold, with_side
 from txrisk.schema import (
     AMOUNT,
     CATEGORY_COLUMNS,
@@ -37,7 +38,8 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def labelled_examples(history: PaymentHistory) -> DataFrame:
     """The distinct labelled payments with their numeric features, stored for the passes to come."""
     raw = history.payments.select(*(c for c in _RAW_COLUMNS if c in history.payments.columns))
-    return materialize(history.features(raw.distinct()).where(f"{LABEL} IS NOT NULL"))
+    # The copy keeps the caller's history free of tables that the enclosing scope will remove.
+    return materialize(copy(history).features(raw.distinct()).where(f"{LABEL} IS NOT NULL"))
 
 
 def split_examples(
@@ -52,46 +54,65 @@ def split_examples(
     return with_side(examples, by, test_share, seed, keys)
 
 
+def fold_splits(examples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> list[DataFrame]:
+    """For each stratified fold, the stored examples with that fold as their test ``side``."""
+    folded = with_fold(examples.drop("side"), PAYMENT_ID, LABEL, folds, seed)
+    if folded.select("fold", LABEL).distinct().count() < 2 * folds:
+        raise ValueError("cross-validation needs both classes in every fold")
+    sides = (f"if(fold = {fold}, 'test', 'train') AS side" for fold in range(folds))
+    return [folded.selectExpr("* EXCEPT (fold)", side) for side in sides]
+
+
+def _training_side(examples: DataFrame) -> DataFrame:
+    return examples.where(IS_TRAIN).drop("side") if "side" in examples.columns else examples
+
+
 class EncodedExamples(NamedTuple):
-    """Examples as vectors, with the features that were fitted on their training side."""
+    """Examples as vectors, with the features and the class sizes of their training side.
 
-    features: FeatureModel
+    Without a ``side`` column every example is for training.
+    """
+
+    features: FeatureModel | PreparedFeatures
     vectors: DataFrame
+    class_sizes: dict[int, int]
+
+    @classmethod
+    def of(cls, features: FeatureModel | PreparedFeatures, vectors: DataFrame) -> "EncodedExamples":
+        """Checkpoint vectors that are in the fixed layout, and count their classes once."""
+        vectors = checkpointed(vectors)
+        sizes = dict(_training_side(vectors).groupBy(LABEL).count().collect())
+        if set(sizes) != {0, 1}:
+            raise ValueError("training needs examples of both classes")
+        return cls(features, vectors, sizes)
+
+    def fit(self, candidate: Candidate, setting: Setting) -> Model:
+        """Fit one setting on the training side, with the same total weight for both classes."""
+        weights = balanced_weights(self.class_sizes)
+        weight = f"if({LABEL} = 1, {literals.double(weights[1])}, {literals.double(weights[0])})"
+        classifier = candidate.build(sum(self.class_sizes.values()), **setting)
+        if classifier.hasParam("weightCol"):
+            classifier.set(classifier.getParam("weightCol"), "weight")
+        return classifier.fit(
+            _training_side(self.vectors).select(
+                "features",
+                F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
+                F.expr(weight).alias("weight"),
+            )
+        )
 
+    def held_out_scores(self, classifier: Model) -> DataFrame:
+        """The test side with each example's ``actual`` label and ``probability``."""
+        scored = with_probability(classifier, self.vectors.where(IS_TEST).drop("side"))
+        return scored.withColumnRenamed(LABEL, "actual")
 
-def encode_examples(
-    examples: DataFrame, encoder: FeatureEncoder | None = None, fits: int = 1
-) -> EncodedExamples:
-    """Fit the features on the training side, and checkpoint all examples as vectors.
 
-    Without a ``side`` column every example is for training. ``fits`` says how many models will
-    be fitted on the vectors at a time.
-    """
-    training = examples.where(IS_TRAIN).drop("side") if "side" in examples.columns else examples
-    features = (encoder or FeatureEncoder()).fit(training)
-    laid_out = fixed_layout(examples, PAYMENT_ID, features.sparse.row_count, fits)
+def encode_examples(examples: DataFrame, encoder: FeatureEncoder | None = None) -> EncodedExamples:
+    """Fit the features on the training side, and encode all examples with them."""
+    features = (encoder or FeatureEncoder()).fit(_training_side(examples))
     keep = [name for name in (PAYMENT_ID, LABEL, "side") if name in examples.columns]
-    vectors = features.vectorize(laid_out).select(*keep, "features")
-    return EncodedExamples(features, checkpointed(vectors))
-
-
-def fit_balanced(candidate: Candidate, setting: Setting, vectors: DataFrame) -> Model:
-    """Fit one setting so that both classes carry the same total weight."""
-    sizes = dict(vectors.groupBy(LABEL).count().collect())
-    if set(sizes) != {0, 1}:
-        raise ValueError("training needs examples of both classes")
-    weights = balanced_weights(sizes)
-    weight = f"if({LABEL} = 1, {literals.double(weights[1])}, {literals.double(weights[0])})"
-    classifier = candidate.build(sum(sizes.values()), **setting)
-    if classifier.hasParam("weightCol"):
-        classifier.set(classifier.getParam("weightCol"), "weight")
-    return classifier.fit(
-        vectors.select(
-            "features",
-            F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
-            F.expr(weight).alias("weight"),
-        )
-    )
+    vectors = features.vectorize(fixed_layout(examples, PAYMENT_ID)).select(*keep, "features")
+    return EncodedExamples.of(features, vectors)
 
 
 def with_probability(classifier: Model, vectors: DataFrame) -> DataFrame:

@@ -6,26 +6,51 @@ from typing import Any
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame
 
-from txrisk.operators.features.encoder import FeatureModel
-from txrisk.operators.learning.examples import with_probability
+from txrisk.operators.features.base import load_step
+from txrisk.operators.features.encoder import FeatureModel, PreparedFeatures
+from txrisk.operators.layout import fit_partitions
+from txrisk.operators.learning.candidates import Candidate, Setting
+from txrisk.operators.learning.examples import EncodedExamples, with_probability
+from txrisk.operators.learning.segments import Segments
 from txrisk.schema import MODEL_NAME
 from txrisk.storage.files import Location
 
 TOP_FEATURES = 10
-_CARD_FIELDS = ("candidate", "setting", "name", "version", "run_id")
+_CARD_FIELDS = ("candidate", "setting", "name", "version", "run_id", "fit_partitions")
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Everything that a scoring job needs. ``version`` is set once the model is registered."""
+    """Everything that a scoring job needs. ``version`` is set once the model is registered.
 
-    features: FeatureModel
+    ``segments`` are those that gave a proxy label, and ``fit_partitions`` is what the setting of
+    that name must be to fit the same model again.
+    """
+
+    features: FeatureModel | PreparedFeatures
     classifier: Model
     candidate: str
     setting: dict[str, Any] = field(default_factory=dict)
     name: str = MODEL_NAME
     version: int | None = None
     run_id: str | None = None
+    fit_partitions: int | None = None
+    segments: Segments | None = None
+
+    @classmethod
+    def of(
+        cls, examples: EncodedExamples, classifier: Model, candidate: Candidate, setting: Setting
+    ) -> "RiskModel":
+        """The model of a classifier that was fitted on the given examples."""
+        partitions = fit_partitions(examples.vectors.sparkSession)
+        described = examples.features, classifier, candidate.name, dict(setting)
+        return cls(*described, fit_partitions=partitions)
+
+    @classmethod
+    def fit(cls, examples: EncodedExamples, candidate: Candidate) -> "RiskModel":
+        """Fit a candidate that has one setting."""
+        [setting] = candidate.settings
+        return cls.of(examples, examples.fit(candidate, setting), candidate, setting)
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add the unrounded ``probability`` of default to payments or requests."""
@@ -48,6 +73,8 @@ class RiskModel:
         """Write the model to a new folder, which appears only once it is complete."""
         with folder.publish() as draft:
             self.features.save((draft / "features").path)
+            if self.segments:
+                self.segments.save((draft / "segments").path)
             PipelineModel([self.classifier]).save((draft / "classifier").path)
             (draft / "card.json").write_json({name: getattr(self, name) for name in _CARD_FIELDS})
 
@@ -57,4 +84,7 @@ class RiskModel:
             raise FileNotFoundError(f"there is no model in {folder}")
         card = (folder / "card.json").read_json()
         [classifier] = PipelineModel.load((folder / "classifier").path).stages
-        return cls(FeatureModel.load((folder / "features").path), classifier, **card)
+        features = load_step(folder / "features", FeatureModel, PreparedFeatures)
+        if (saved := folder / "segments").exists():
+            card["segments"] = load_step(saved, Segments)
+        return cls(features, classifier, **card)

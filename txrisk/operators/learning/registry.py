@@ -1,17 +1,14 @@
 """Numbered versions of trained models in a folder, for scoring jobs to load."""
 
-import logging
 from dataclasses import replace
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-
 from txrisk.operators.learning.model import RiskModel
 from txrisk.schema import MODEL_NAME
 from txrisk.storage.files import Location
 from txrisk.storage.stores import NumberedFolders
 
-log = logging.getLogger(__name__)
+# The subfolders to which a model is published: the registry in service, and its spare copy.
+REGISTRY, FALLBACK = "registry", "fallback"
 
 
 class ModelRegistry:
@@ -26,19 +23,22 @@ class ModelRegistry:
     def versions(self, name: str = MODEL_NAME) -> list[int]:
         return self._versions(name).numbers()
 
-    def register(self, model: RiskModel) -> RiskModel:
-        """Save a model as the next version of its name, and return it with that version."""
-        versions = self._versions(model.name)
-        registered = replace(model, version=versions.last_number() + 1)
-        registered.save(versions[registered.version])
-        return registered
-
-    def load_latest(self, name: str = MODEL_NAME, fallback: Location | None = None) -> RiskModel:
-        """The highest version, or the copy saved in ``fallback`` if that cannot be read."""
-        try:
-            return RiskModel.load(self._versions(name).latest())
-        except (OSError, ValueError, Py4JJavaError, PySparkException) as error:
-            if fallback is None:
-                raise
-            log.warning("cannot load %s from %s (%s); using %s", name, self.folder, error, fallback)
-            return RiskModel.load(fallback)
+    def add(self, model: RiskModel) -> None:
+        """Save a model under its name and version."""
+        model.save(self._versions(model.name)[model.version])
+
+    def load(self, version: int, name: str = MODEL_NAME) -> RiskModel:
+        return RiskModel.load(self._versions(name)[version])
+
+
+def publish_model(model: RiskModel, output: Location) -> RiskModel:
+    """Save a model as the next version in ``<output>/registry`` and ``<output>/fallback``.
+
+    Returns the model with that version. Numbers go on from the spare copy if the registry was lost.
+    """
+    registries = [ModelRegistry(output / name) for name in (FALLBACK, REGISTRY)]
+    taken = [version for registry in registries for version in registry.versions(model.name)]
+    published = replace(model, version=max(taken, default=0) + 1)
+    for registry in registries:
+        registry.add(published)
+    return published

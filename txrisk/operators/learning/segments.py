@@ -56,12 +56,16 @@ class Segments(FittedStep):
     high_risk: int
 
     @classmethod
-    def around(cls, rfm: DataFrame, centres: Centres = KNOWN_CENTRES) -> "Segments":
-        """Use given centres on these customers' scales. The least frequent centre is high risk."""
+    def at(cls, scales: Scales, centres: Centres) -> "Segments":
+        """Segments with the given centres, of which the least frequent is high risk."""
         frequencies = [frequency for _, frequency, _ in centres]
-        scales = Standardizer(RFM).fit(_points(rfm))
         return cls(scales, list(map(list, centres)), frequencies.index(min(frequencies)))
 
+    @classmethod
+    def around(cls, rfm: DataFrame, centres: Centres = KNOWN_CENTRES) -> "Segments":
+        """Use given centres on these customers' scales."""
+        return cls.at(Standardizer(RFM).fit(_points(rfm)), centres)
+
     def _transform(self, rfm: DataFrame) -> DataFrame:
         assigned = rfm.selectExpr("*", f"{_nearest(self.scales, self.centres)} AS segment")
         return assigned.selectExpr("*", f"int(segment = {self.high_risk}) AS {LABEL}")
@@ -101,8 +105,7 @@ def _points(rfm: DataFrame) -> DataFrame:
 
 
 def _laid_out(rfm: DataFrame) -> DataFrame:
-    points = _points(rfm)
-    return fixed_layout(points, CUSTOMER, points.count()).select(*RFM)
+    return fixed_layout(_points(rfm), CUSTOMER).select(*RFM)
 
 
 def _cluster(

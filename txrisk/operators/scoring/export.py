@@ -2,6 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegressionModel
 
+from txrisk.operators.features.encoder import FeatureModel
 from txrisk.operators.learning.model import RiskModel
 from txrisk.operators.scoring.scorecard import BINNED, INDICATOR, PLAIN, Scorecard, Term
 
@@ -10,6 +11,8 @@ def as_scorecard(model: RiskModel) -> Scorecard:
     """The scorecard that gives the same probabilities. Fill values become ``if_missing``."""
     if not isinstance(model.classifier, LogisticRegressionModel):
         raise ValueError(f"only a logistic regression makes a scorecard, not {model.candidate}")
+    if not isinstance(model.features, FeatureModel):
+        raise ValueError("only a model with its own bins and categories makes a scorecard")
     features, bins = model.features, model.features.bins
     indicators = {indicator.name: indicator for indicator in features.levels.indicators()}
 

@@ -1,19 +1,15 @@
 """From checked requests to responses, with either kind of registered model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import literals, money, verdicts
 from txrisk.operators.features.customers import customer_figures
 from txrisk.operators.features.derived import with_date_features
 from txrisk.operators.joins import lookup_join
-from txrisk.operators.learning.model import RiskModel
-from txrisk.operators.learning.registry import ModelRegistry
-from txrisk.operators.scoring.scorecard import Scorecard, latest_scorecards
-from txrisk.schema import AMOUNT, AMOUNT_RATIO, CUSTOMER, CUSTOMER_FIGURES, MODEL_NAME
-from txrisk.storage.files import AnyPath, Location
-
-ServingModel = Scorecard | RiskModel
+from txrisk.operators.scoring.models import ServingModel
+from txrisk.schema import AMOUNT, AMOUNT_RATIO, CUSTOMER, CUSTOMER_FIGURES
+from txrisk.storage.scratch import materialize
 
 RESPONSE_COLUMNS = {
     "probability_of_default": "double",
@@ -24,24 +20,6 @@ RESPONSE_COLUMNS = {
 }
 
 
-def load_model(
-    spark: SparkSession, registry: AnyPath, name: str = MODEL_NAME, fallback: AnyPath | None = None
-) -> ServingModel:
-    """The latest version of a model, or ``LookupError`` if there is none.
-
-    ``registry`` is either a ``ModelRegistry`` folder or a Parquet table of scorecards.
-    ``fallback`` is a saved ``RiskModel`` to use if the registry is gone or its model unreadable.
-    """
-    folder = Location(spark, registry)
-    spare = Location(spark, fallback) if fallback else None
-    if (folder / name).exists() or (spare and not folder.exists()):
-        return ModelRegistry(folder).load_latest(name, spare)
-    if not folder.children():
-        raise LookupError(f"there is no model registry at {folder}")
-    [latest] = latest_scorecards(spark.read.parquet(folder.path), 1, name)
-    return latest
-
-
 def with_decision(scored: DataFrame, model: ServingModel) -> DataFrame:
     """Add the ``RESPONSE_COLUMNS``. The band follows the unrounded ``probability``."""
     return scored.selectExpr(
@@ -68,6 +46,20 @@ def with_call_figures(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.expr(sql) for name, sql in figures.items()})
 
 
+def with_file_figures(records: DataFrame) -> DataFrame:
+    """Add the customer figures and ``amount_vs_avg`` that each stored record's own file gives.
+
+    A file can be of any size, so the figures are aggregated and joined back.
+    """
+    key = f"CASE WHEN {CUSTOMER} IS NOT NULL THEN to_json(struct(file_id, {CUSTOMER})) END"
+    keyed = records.withColumn("payer", F.expr(key))
+    figures = (F.expr(sql).alias(name) for name, sql in customer_figures(AMOUNT).items())
+    payers = materialize(keyed.where("payer IS NOT NULL").groupBy("payer").agg(*figures))
+    means = materialize(records.groupBy("file_id").agg(F.expr(f"{money.mean(AMOUNT)} AS mean")))
+    joined = lookup_join(lookup_join(keyed, payers, "payer"), means, "file_id")
+    return joined.withColumn(AMOUNT_RATIO, F.try_divide(AMOUNT, "mean")).drop("payer", "mean")
+
+
 def with_history_figures(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Replace the supplied figures by stored ones where the customer is ``known_customer``."""
     stored = customers.selectExpr(CUSTOMER, f"struct({', '.join(CUSTOMER_FIGURES)}) AS stored")

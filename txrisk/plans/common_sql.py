@@ -49,18 +49,18 @@ def with_times(name: str, source: str) -> str:
     FROM {source})"""
 
 
-def with_features(name: str, source: str) -> str:
+def with_features(name: str, source: str, per: str = "customer_id") -> str:
     """Timed payments with the nine numeric features. Rounding makes equal figures equal."""
     return f"""{name} AS (
     SELECT *, {date_features("clock")}
     FROM {source} LEFT JOIN (
-        SELECT customer_id,
+        SELECT {per},
             round(coalesce(fsum(amount), 0), 6) AS total_transaction_amount,
             round(fsum(amount) / count(amount), 9) AS average_transaction_amount,
             count(amount) AS transaction_count,
             round(stddev_samp(amount), 8) AS transaction_variability
         FROM {source} GROUP BY ALL
-    ) USING (customer_id))"""
+    ) USING ({per}))"""
 
 
 def rfm_of(source: str) -> str:
@@ -89,16 +89,20 @@ _BAD_NUMBERS = " ".join(
 )
 _TYPED_FIELDS = ", ".join(f"try_cast({c} AS {kind}) AS {c}" for c, kind in PAYMENT_COLUMNS.items())
 
-CSV = f"""split AS (
+
+def csv_records(lines: str, names: dict[str, str] | None = None) -> str:
+    """From a table of CSV lines: the ``classified`` lines, and the typed ``records``."""
+    header = f"[coalesce((MAP {names})[f], f) FOR f IN fields]" if names else "fields"
+    return f"""split AS (
     SELECT *, CASE WHEN regexp_full_match(line_text || ',', '({_CSV_FIELD})*') THEN [
         if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
         FOR f IN regexp_extract_all(line_text || ',', '{_CSV_FIELD}', 1)] END AS fields
-    FROM payment_csv),
+    FROM {lines}),
 named AS (
     SELECT *, {_NAMED_FIELDS}
     FROM split LEFT JOIN (
-        SELECT file_id, fields AS header FROM split
-        WHERE line_no = 1 AND list_sort(fields) = {sorted(PAYMENT_COLUMNS)}
+        SELECT file_id, {header} AS header FROM split
+        WHERE line_no = 1 AND list_sort(header) = {sorted(PAYMENT_COLUMNS)}
     ) USING (file_id)),
 full_lines AS (FROM named WHERE header IS NOT NULL AND line_no > 1 AND len(fields) = 16),
 classified AS (
@@ -111,6 +115,9 @@ records AS (
     FROM classified WHERE reason IS NULL AND line_no > 1)"""
 
 
+CSV = csv_records("payment_csv")
+
+
 def checked_records(keys: str) -> str:
     """From ``docs(<keys>, doc)``: the ``faults`` of each record, and the ``valid`` ones typed."""
     fields = ", ".join(f"{{'name': '{c}', 'kind': '{kind}'}}" for c, kind in REQUEST_FIELDS.items())

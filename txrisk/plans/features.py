@@ -176,6 +176,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and exactly the numbers a classifier sees: no ids, country, currency or year."""
     history = labelled_history(spark, data_dir)
     features = FeatureEncoder().fit_history(history)
-    inputs, encoded = list(features.inputs().values()), features.transform(history.features())
+    inputs = list(features.inputs().values())
+    encoded = features.levels.transform(features.transform(history.features()))
     matrix = encoded.selectExpr(LABEL, f"{aligned_inputs(encoded, inputs)} AS inputs")
     return matrix.selectExpr(LABEL, *(f"get(inputs, {at}) AS {c}" for at, c in enumerate(inputs)))

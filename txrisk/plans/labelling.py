@@ -10,6 +10,7 @@ from txrisk.operators.joins import lookup_join
 from txrisk.operators.learning import checks
 from txrisk.operators.learning.segments import (
     KNOWN_CENTRES,
+    MAX_ITERATIONS,
     Centres,
     Segmenter,
     Segments,
@@ -18,8 +19,9 @@ from txrisk.operators.learning.segments import (
 )
 from txrisk.plans.features import WOE_COLUMNS
 from txrisk.schema import AMOUNT_RATIO, CUSTOMER, LABEL, PAYMENT_ID, SEED
+from txrisk.sources.payment_csv import payment_records
 from txrisk.sources.tables import read_table
-from txrisk.storage.scratch import materialize, output_folder
+from txrisk.storage.scratch import materialize, output_folder, scratch_scope
 from txrisk.storage.tables import small_table
 
 
@@ -63,6 +65,24 @@ def high_risk_label(
     return lookup_join(payments.select(PAYMENT_ID, CUSTOMER), labels, CUSTOMER)
 
 
+def label_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, centres: Centres = KNOWN_CENTRES
+) -> DataFrame:
+    """Fit and save segments on the history, and label the delivered records from the saved copy."""
+    folder = output_folder(spark, output, "label_deliveries")
+    with scratch_scope(spark):
+        rfm = customer_rfm(spark, data_dir).where("recency IS NOT NULL")
+        if rfm.count() < len(centres):
+            raise ValueError(f"clustering needs at least {len(centres)} customers")
+        # The last iteration only assigns, so the centres move MAX_ITERATIONS times at most.
+        refined, _ = refine_segments(rfm, centres, MAX_ITERATIONS + 1)
+        Segments.at(refined.scales, refined.centres).save((folder / "segments").path)
+        records = materialize(payment_records(read_table(spark, data_dir, "payment_csv")))
+        labelled = training_table.label_payments(records, folder / "segments", folder / "records")
+    keys = ("file_id", "line_no", PAYMENT_ID, CUSTOMER)
+    return labelled.select(*keys, *customers.RFM, "segment", LABEL)
+
+
 def segment_count_sweep(
     spark: SparkSession, data_dir: str, output: str | None = None, counts: range = range(2, 7)
 ) -> DataFrame:

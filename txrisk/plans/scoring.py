@@ -1,10 +1,15 @@
 """Named queries that score with the registered scorecards, and audit their decisions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs import score
+from txrisk.jobs.backtest import backtest_versions
 from txrisk.operators.features.derived import PaymentHistory, with_date_features
+from txrisk.operators.learning.registry import FALLBACK, REGISTRY
 from txrisk.operators.scoring import audit
+from txrisk.operators.scoring.models import publish_scorecard
 from txrisk.operators.scoring.scorecard import Scorecard, latest_scorecards
 from txrisk.sources.requests import valid_requests
 from txrisk.sources.tables import read_table, table_path
@@ -41,6 +46,51 @@ def rescore_payment_history(
     )
 
 
+def score_partner_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load partners' CSV files in their own column spelling, and score each file as one batch."""
+    return score.score_partner_files(
+        spark,
+        read_table(spark, data_dir, "partner_csv"),
+        table_path(data_dir, "model_registry"),
+        output_folder(spark, output, "score_partner_files"),
+    )
+
+
+def score_through_outage(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lost_at: datetime = datetime(2026, 2, 19),
+) -> DataFrame:
+    """A failover drill: every valid request's response, with the source of its model.
+
+    The latest scorecard is published with a spare copy and answers the requests before ``lost_at``.
+    A second run is given all requests and an empty registry, and answers the rest from the copy.
+    """
+    folder = output_folder(spark, output, "score_through_outage")
+    publish_scorecard(*_latest(spark, data_dir), folder)
+    sink, spare = folder / "sink", folder / FALLBACK
+    log = read_table(spark, data_dir, "score_requests")
+    earlier = log.where(f"received_at < TIMESTAMP_NTZ '{lost_at}'")
+    score.score_request_log(earlier, folder / REGISTRY, sink, fallback=spare)
+    with folder.temporary_child() as empty:
+        empty.make_folder()
+        results = score.score_request_log(log, empty, sink, fallback=spare)
+    return results.responses.read().drop("received_at", "known_customer")
+
+
+def backtest_model_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """How well each registered version tells the known outcomes, over the whole history."""
+    return backtest_versions(
+        read_table(spark, data_dir, "payments"),
+        read_table(spark, data_dir, "risk_labels"),
+        table_path(data_dir, "model_registry"),
+        output_folder(spark, output, "backtest_model_versions"),
+    )
+
+
 def align_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the requests as the latest model's input matrix; return the inputs that are not 0."""
     [card] = _latest(spark, data_dir)

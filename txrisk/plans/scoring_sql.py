@@ -1,11 +1,24 @@
 """DuckDB statements of the scoring queries. Every row meets every term of the model in turn."""
 
-from txrisk.plans.common_sql import CALLS, FEATURES, REQUESTS, long_form
+from txrisk.plans.common_sql import (
+    CALLS,
+    FEATURES,
+    REQUESTS,
+    csv_records,
+    long_form,
+    with_features,
+    with_times,
+)
 from txrisk.plans.evaluation_sql import RECOMMENDATION, RISK_LEVEL
-from txrisk.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PLAIN_COLUMNS
+from txrisk.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PARTNER_NAMES, PLAIN_COLUMNS
 
 _NUMBER_CASES = " ".join(f"WHEN '{c}' THEN {c}::DOUBLE" for c in NUMERIC_FEATURES + PLAIN_COLUMNS)
 _CATEGORY_CASES = " ".join(f"WHEN '{name}' THEN {name}::VARCHAR" for name in CATEGORY_COLUMNS)
+_TERM_INPUT = f"""CASE t.feature {_NUMBER_CASES} WHEN 'amount_vs_avg' THEN ratio END AS x,
+    coalesce(CASE t.kind
+        WHEN 'binned' THEN if(x IS NULL, NULL, t.woe[1 + len([e FOR e IN t.edges IF e < x])])
+        WHEN 'indicator' THEN (CASE t.feature {_CATEGORY_CASES} END = t.category)::DOUBLE
+        ELSE x END, t.if_missing) AS input_value"""
 
 DECISION = f"""round(probability, 4) AS probability_of_default, {RISK_LEVEL} AS risk_level,
     {RECOMMENDATION} AS recommendation"""
@@ -25,12 +38,7 @@ def scored(rows: str, mean: str = "(SELECT amount_mean FROM model)", versions_ba
 numbered AS MATERIALIZED (
     SELECT *, row_number() OVER () AS row_no, amount / nullif({mean}, 0) AS ratio FROM {rows}),
 inputs AS (
-    SELECT *, concat_ws('_', t.feature, t.category) AS feature_name,
-        CASE t.feature {_NUMBER_CASES} WHEN 'amount_vs_avg' THEN ratio END AS x,
-        coalesce(CASE t.kind
-            WHEN 'binned' THEN if(x IS NULL, NULL, t.woe[1 + len([e FOR e IN t.edges IF e < x])])
-            WHEN 'indicator' THEN (CASE t.feature {_CATEGORY_CASES} END = t.category)::DOUBLE
-            ELSE x END, t.if_missing) AS input_value
+    SELECT *, concat_ws('_', t.feature, t.category) AS feature_name, {_TERM_INPUT}
     FROM (SELECT * EXCLUDE (terms), unnest(terms) AS t, generate_subscripts(terms, 1) AS term_no
           FROM (SELECT *, (SELECT terms FROM model) AS terms FROM numbered))),
 scored AS (
@@ -57,6 +65,42 @@ SELECT call_id, record_no, customer_id, {RESPONSE} FROM scored"""
 RESCORE_PAYMENT_HISTORY = f"""WITH {FEATURES}, {scored("feat", "avg(amount) OVER ()")}
 SELECT transaction_id, customer_id, {RESPONSE} FROM scored"""
 
+SCORE_PARTNER_FILES = f"""WITH {csv_records("partner_csv", PARTNER_NAMES)},
+{with_times("timed", "records")}, {with_features("feat", "timed", "file_id, customer_id")},
+{scored("feat", "round(avg(amount) OVER (PARTITION BY file_id), 10)")}
+SELECT file_id, line_no, transaction_id, customer_id, {RESPONSE} FROM scored"""
+
+SCORE_THROUGH_OUTAGE = f"""WITH {SCORED_REQUESTS}
+SELECT request_id, customer_id, {RESPONSE},
+    if(received_at < '2026-02-19', 'registry', 'fallback') AS model_source
+FROM scored"""
+
+BACKTEST_MODEL_VERSIONS = f"""WITH {FEATURES},
+versions AS (FROM model_registry WHERE model_name = 'payer_risk'),
+examples AS (
+    SELECT DISTINCT *, amount / (SELECT nullif(round(favg(amount), 12), 0) FROM pay) AS ratio
+    FROM feat JOIN risk_labels USING (customer_id)),
+scored AS (
+    SELECT model_version, transaction_id, is_high_risk = 1 AS bad,
+        1 / (1 + exp(-any_value(intercept) - sum(t.weight * input_value ORDER BY term_no))) AS p
+    FROM (SELECT *, {_TERM_INPUT} FROM examples, (
+        SELECT model_version, intercept, unnest(terms) AS t,
+            generate_subscripts(terms, 1) AS term_no
+        FROM versions))
+    GROUP BY ALL),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY model_version ORDER BY p)
+        + (count(*) OVER (PARTITION BY model_version, p) - 1) / 2 AS mid_rank
+    FROM scored)
+SELECT model_version, count(p) AS example_count,
+    count(*) FILTER (bad AND p > 0.5) AS tp, count(*) FILTER (NOT bad AND p > 0.5) AS fp,
+    count(*) FILTER (bad AND p <= 0.5) AS fn, count(*) FILTER (NOT bad AND p <= 0.5) AS tn,
+    (tp + tn) / greatest(example_count, 1) AS accuracy,
+    tp / greatest(tp + fp, 1) AS precision_score,
+    tp / greatest(tp + fn, 1) AS recall_score, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1_score,
+    (avg(mid_rank) FILTER (bad) - (tp + fn + 1) / 2) / nullif(tn + fp, 0) AS roc_auc
+FROM versions LEFT JOIN ranked USING (model_version) GROUP BY model_version"""
+
 ALIGN_FEATURES = f"""WITH {SCORED_REQUESTS}
 SELECT request_id, term_no::INT AS term_no, feature_name, input_value
 FROM inputs WHERE input_value <> 0"""

@@ -6,6 +6,7 @@ Given the same ``output`` again, each resumes and takes only the files that are
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs.ingest import DeliveryStore
+from txrisk.jobs.score import RequestResults
 from txrisk.schema import CUSTOMER
 from txrisk.sources.tables import read_table, table_path, table_source
 from txrisk.storage.files import Location
@@ -60,7 +61,8 @@ def score_request_stream(
     """Exactly one response for every valid request."""
     sink, progress = _sink_and_progress(spark, output, "score_request_stream")
     requests.score_requests(spark, *_log_and_registry(data_dir), sink, progress).awaitTermination()
-    return requests.RequestResults.at(sink).responses.read().drop("received_at", "known_customer")
+    responses = RequestResults.at(sink).responses.read()
+    return responses.drop("received_at", "known_customer", "model_source")
 
 
 def stream_score_with_history(
@@ -72,7 +74,7 @@ def stream_score_with_history(
     source, registry = _log_and_registry(data_dir)
     stream = requests.score_requests_with_history(history, source, registry, sink, progress)
     stream.awaitTermination()
-    responses = requests.RequestResults.at(sink).responses.read()
+    responses = RequestResults.at(sink).responses.read()
     return responses.select(
         "request_id", CUSTOMER, "known_customer", "probability_of_default", "risk_level"
     )

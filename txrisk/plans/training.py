@@ -1,6 +1,7 @@
 """Named queries that train, tune, compare and publish models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
@@ -10,17 +11,26 @@ from txrisk.functions.verdicts import risk_band
 from txrisk.jobs import studies, train
 from txrisk.jobs.score import score_batch_calls
 from txrisk.operators.features.derived import with_date_features
-from txrisk.operators.learning.candidates import BOOSTED, FOREST, LOGISTIC, TREE, Candidate
+from txrisk.operators.features.encoder import FeatureEncoder
+from txrisk.operators.learning.candidates import (
+    BOOSTED,
+    FOREST,
+    LOGISTIC,
+    STANDARD_CANDIDATES,
+    TREE,
+    Candidate,
+)
 from txrisk.operators.learning.coefficients import fit_woe_coefficients
-from txrisk.operators.learning.examples import encode_examples, fit_balanced, labelled_examples
+from txrisk.operators.learning.examples import encode_examples, labelled_examples
 from txrisk.operators.learning.model import RiskModel
-from txrisk.operators.learning.registry import ModelRegistry
+from txrisk.operators.learning.registry import FALLBACK, REGISTRY, publish_model
 from txrisk.operators.scoring.export import as_scorecard
+from txrisk.operators.scoring.models import load_model
 from txrisk.plans.features import labelled_history
-from txrisk.schema import SEED
+from txrisk.schema import AMOUNT, LABEL, PAYMENT_ID, SEED
 from txrisk.sources.requests import valid_requests
 from txrisk.sources.tables import read_table
-from txrisk.storage.scratch import output_folder
+from txrisk.storage.scratch import output_folder, scratch_scope
 from txrisk.storage.tables import small_table, write_table
 
 _LEADERBOARD = (
@@ -82,6 +92,37 @@ def train_and_register(spark: SparkSession, data_dir: str, output: str | None =
     return runs.select(*_LEADERBOARD)
 
 
+def train_on_stored_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    candidates: Sequence[Candidate] = STANDARD_CANDIDATES,
+) -> DataFrame:
+    """Store the encoded payments with their ``fee``, and run a session on that table alone.
+
+    One row per candidate and held-out payment.
+    """
+    folder = output_folder(spark, output, "train_on_stored_features")
+    with scratch_scope(spark):
+        examples = labelled_examples(labelled_history(spark, data_dir))
+        features = FeatureEncoder(plain_inputs=()).fit(examples)
+        with_fee = examples.selectExpr("*", f"transaction_value - abs({AMOUNT}) AS fee")
+        encoded = features.levels.transform(features.transform(with_fee))
+        prepared = encoded.selectExpr(PAYMENT_ID, LABEL, *features.inputs().values(), "fee")
+        stored = write_table(prepared, folder / "features")
+    runs = train.train_on_features(stored, folder, candidates=candidates)
+    predictions = train.latest_predictions(spark, folder)
+    return predictions.join(runs, "candidate").selectExpr(
+        "candidate",
+        f"ids.{PAYMENT_ID}",
+        f"actual AS {LABEL}",
+        "probability",
+        "best_params AS best_setting",
+        "f1_score",
+        "is_winner",
+    )
+
+
 def challengers() -> list[Candidate]:
     """Classifiers outside the standard four, as an example of a caller's own candidates."""
     return [
@@ -130,11 +171,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _main_model(spark: SparkSession, data_dir: str) -> RiskModel:
     """The logistic regression, fitted with its features on all labelled payments."""
-    setting = {"c": 1}
-    features, vectors = encode_examples(labelled_examples(labelled_history(spark, data_dir)))
-    classifier = fit_balanced(LOGISTIC, setting, vectors)
-    run_id = f"{datetime.now(UTC):%Y%m%d_%H%M%S}"
-    return RiskModel(features, classifier, LOGISTIC.name, setting, run_id=run_id)
+    with scratch_scope(spark):
+        examples = encode_examples(labelled_examples(labelled_history(spark, data_dir)))
+        model = RiskModel.fit(examples, LOGISTIC.at(c=1))
+    return replace(model, run_id=f"{datetime.now(UTC):%Y%m%d_%H%M%S}")
 
 
 def publish_and_reload_model(
@@ -142,10 +182,8 @@ def publish_and_reload_model(
 ) -> DataFrame:
     """Publish the main model, and score the requests with it and with its reloaded copy."""
     folder = output_folder(spark, output, "publish_and_reload_model")
-    published = ModelRegistry(folder / "registry").register(_main_model(spark, data_dir))
-    spare = folder / "fallback" / f"version={published.version}"
-    published.save(spare)
-    reloaded = ModelRegistry(folder / "registry").load_latest(fallback=spare)
+    published = publish_model(_main_model(spark, data_dir), folder)
+    reloaded = load_model(spark, folder / REGISTRY, fallback=folder / FALLBACK)
 
     requests = with_date_features(valid_requests(read_table(spark, data_dir, "score_requests")))
     before = published.score(requests).withColumnRenamed("probability", "probability_before")
@@ -161,16 +199,16 @@ def publish_and_reload_model(
 def serve_trained_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the main model, and answer the logged batch calls from that registry."""
     folder = output_folder(spark, output, "serve_trained_model")
-    ModelRegistry(folder / "registry").register(_main_model(spark, data_dir))
+    publish_model(_main_model(spark, data_dir), folder)
     calls = read_table(spark, data_dir, "batch_requests")
-    results = score_batch_calls(calls, folder / "registry", folder / "calls")
+    results = score_batch_calls(calls, folder / REGISTRY, folder / "calls")
     return results.responses.read().drop("received_at")
 
 
 def export_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the main model, store it as a scorecard too, and list that scorecard's terms."""
     folder = output_folder(spark, output, "export_scorecard")
-    model = ModelRegistry(folder / "registry").register(_main_model(spark, data_dir))
+    model = publish_model(_main_model(spark, data_dir), folder)
     row = as_scorecard(model).as_table(spark)
     stored = write_table(row, folder / "scorecards" / f"part={model.version}")
     return stored.selectExpr("intercept", "posexplode(terms) AS (at, term)").selectExpr(

@@ -45,8 +45,8 @@ class Location:
         return self._files.exists(self._handle)
 
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._files.getFileStatus(self._handle).getLen()
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
 
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
@@ -54,6 +54,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:
@@ -101,7 +104,7 @@ class Location:
     def session_child(self, prefix: str) -> "Location":
         """A new, uniquely named folder in this one that is removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(child._handle)
+        child.make_folder()
         self._files.deleteOnExit(child._handle)
         return child
 

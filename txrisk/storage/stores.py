@@ -2,19 +2,26 @@
 
 Each write fills a hidden folder and renames it into place, and nothing is ever overwritten.
 Like Structured Streaming's own progress folders, this needs a file system with atomic renames
-and one writer per table.
+and one writer per table. Nothing is deleted either: each table lists its ``superseded`` folders
+for a retention policy to remove.
 """
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from datetime import date
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from txrisk.functions.literals import quoted
 from txrisk.storage.files import Location
 from txrisk.storage.tables import small_table
 
+# A bucket is written anew once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+_HOUR = timedelta(hours=1)
+
 
 class NumberedFolders:
     """The subfolders ``<label>=1``, ``<label>=2`` and so on of one folder."""
@@ -44,97 +51,204 @@ class NumberedFolders:
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the changes since.
+    """A table with one row per key, hashed into buckets that each hold a base and later changes.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After
-    ``compact_after`` upserts they are folded into a new snapshot. Folders numbered below the
-    latest snapshot are no longer read and can be left to a retention policy.
+    An upsert writes only the changed rows. Once a bucket has ``compact_after`` changes they are
+    folded into one, and only when they have grown large is the bucket itself written anew. So what
+    an upsert costs follows the changes, not the table. ``buckets`` counts for a new table only.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str], compact_after: int = 24):
+    def __init__(
+        self, folder: Location, keys: Sequence[str], compact_after: int = 24, buckets: int = 8
+    ):
         self.spark = folder.spark
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._snapshots = NumberedFolders(folder / "snapshots", "revision")
-        self._changes = NumberedFolders(folder / "changes", "revision")
+        self._new_buckets = buckets
+        self._revisions = NumberedFolders(folder, "revision")
 
     def exists(self) -> bool:
-        return self._snapshots.last_number() > 0
-
-    def _pending(self) -> list[int]:
-        settled = self._snapshots.last_number()
-        return [number for number in self._changes.numbers() if number > settled]
-
-    def _write(self, series: NumberedFolders, rows: DataFrame) -> None:
-        number = max(self._snapshots.last_number(), self._changes.last_number()) + 1
-        with series[number].publish() as draft:
-            rows.write.parquet(draft.path)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows, which must have distinct keys. Null is a key too."""
-        self._write(self._changes if self.exists() else self._snapshots, rows)
-        if len(self._pending()) >= self.compact_after:
-            self._write(self._snapshots, self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot = self.spark.read.parquet(self._snapshots.latest().path)
-        if not (pending := self._pending()):
-            return snapshot
-        values = [name for name in snapshot.columns if name not in self.keys]
-        changes = (
-            self.spark.read.schema(snapshot.schema)
-            .option("basePath", self._changes.folder.path)
-            .parquet(*(self._changes[number].path for number in pending))
-        )
+        return self._revisions.last_number() > 0
+
+    def _manifest(self) -> tuple[T.StructType, list[list[int]]]:
+        """The schema, and for each bucket the revisions that make it up, its base first."""
+        content = (self._revisions.latest() / "_manifest.json").read_json()
+        return T.StructType.fromJson(content["schema"]), content["buckets"]
+
+    def _with_bucket(self, rows: DataFrame, schema: T.StructType, buckets: int) -> DataFrame:
+        keys = (F.col(quoted(key)).cast(schema[key].dataType) for key in self.keys)
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+
+    def _publish(self, rows: DataFrame, schema: T.StructType, kept: list[list[int]]) -> None:
+        """Write a revision that follows the ``kept`` ones in every bucket that it has rows for."""
+        number = self._revisions.last_number() + 1
+        dealt = self._with_bucket(rows, schema, len(kept)).hint("rebalance", "bucket")
+        with self._revisions[number].publish() as draft:
+            dealt.write.partitionBy("bucket").parquet(draft.path)
+            filled = NumberedFolders(draft, "bucket").numbers()
+            buckets = [[*own, number] if at in filled else own for at, own in enumerate(kept)]
+            manifest = {"schema": schema.jsonValue(), "buckets": buckets}
+            (draft / "_manifest.json").write_json(manifest)
+
+    def _merged(self, schema: T.StructType, revisions: dict[int, list[int]]) -> DataFrame:
+        """The newest row per key in the given revisions of each bucket."""
+
+        def scan(which: slice) -> DataFrame | None:
+            parts = [(at, number) for at, own in revisions.items() for number in own[which]]
+            paths = [(self._revisions[number] / f"bucket={at}").path for at, number in parts]
+            reader = self.spark.read.schema(schema).option("basePath", self._revisions.folder.path)
+            return reader.parquet(*paths) if paths else None
+
+        base, changes = scan(slice(1)), scan(slice(1, None))
+        if base is None:
+            return small_table(self.spark, [], schema.toDDL())
+        if changes is None:
+            return base.select(*schema.names)
+        values = [name for name in schema.names if name not in self.keys]
         newest = (
             changes.groupBy(*self.keys)
             .agg(F.max_by(F.struct(*values), "revision").alias("newest"))
             .select(*self.keys, "newest.*")
         )
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-        unchanged = snapshot.join(changes, same_key, "left_anti")
-        return unchanged.unionByName(newest).select(*snapshot.columns)
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        return base.join(changes, same_key, "left_anti").select(*schema.names).unionByName(newest)
+
+    def _compact(self) -> None:
+        def is_outgrown(at: int) -> bool:
+            base, *changes = ((self._revisions[n] / f"bucket={at}").size() for n in buckets[at])
+            return sum(changes) >= _REWRITE_SHARE * base
+
+        schema, buckets = self._manifest()
+        crowded = (at for at, own in enumerate(buckets) if len(own) > self.compact_after)
+        if staying := {at: 0 if is_outgrown(at) else 1 for at in crowded}:
+            folded = {at: buckets[at][count:] for at, count in staying.items()}
+            kept = [own[: staying.get(at)] for at, own in enumerate(buckets)]
+            self._publish(self._merged(schema, folded), schema, kept)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace whole rows, which must have distinct keys. Null is a key too."""
+        if self.exists():
+            self._publish(rows, *self._manifest())
+            self._compact()
+        else:
+            self._publish(rows, rows.schema, [[]] * self._new_buckets)
+
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those in the buckets of the keys that ``around`` holds."""
+        schema, buckets = self._manifest()
+        wanted = range(len(buckets))
+        if around is not None:
+            touched = self._with_bucket(around, schema, len(buckets)).select("bucket").distinct()
+            wanted = [at for (at,) in touched.collect()]
+        return self._merged(schema, {at: buckets[at] for at in wanted})
+
+    def superseded(self) -> list[Location]:
+        """The folders that are no longer read."""
+        _, buckets = self._manifest()
+        return [
+            self._revisions[number] / f"bucket={at}"
+            for number in self._revisions.numbers()
+            for at in NumberedFolders(self._revisions[number], "bucket").numbers()
+            if number not in buckets[at]
+        ]
+
+
+class _DayParts:
+    """The folders ``part=<first>-<last>`` of one day. A part replaces those within its numbers."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        names = (name for name in folder.children() if name.startswith("part="))
+        spans = [tuple(map(int, name.removeprefix("part=").split("-"))) for name in names]
+        self.live, self.superseded, self.last = [], [], 0
+        for span in sorted(spans, key=lambda span: (span[0], -span[1])):
+            (self.live if span[1] > self.last else self.superseded).append(span)
+            self.last = max(self.last, span[1])
+
+    def __getitem__(self, span: tuple[int, int]) -> Location:
+        return self.folder / f"part={span[0]}-{span[1]}"
 
 
 class ArrivalLog:
     """An append-only table that takes each id once, partitioned by the day of ``received_at``.
 
     Every copy of a request carries the same ``received_at``. A repeat, however late, is thus
-    found by looking at its own day alone, with no state that grows for ever and no watermark
+    found by looking at its own hour alone, with no state that grows for ever and no watermark
     that drops rows. The same check makes a replayed batch harmless.
+
+    Files are sorted by time, so a reader skips the other hours. Every ``merge_after`` parts of one
+    generation become one of the next, so a day has logarithmically many.
     """
 
-    def __init__(self, folder: Location, key: str, schema: str):
+    def __init__(self, folder: Location, key: str, schema: str, merge_after: int = 8):
+        if merge_after < 2:
+            raise ValueError("merging takes at least two parts")
         self.folder = folder
         self.key = key
         self.schema = schema
+        self.merge_after = merge_after
         self._empty = small_table(folder.spark, [], schema)
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or those of the given days."""
-        stored = {name for name in self.folder.children() if name.startswith("received_day=")}
-        if days is not None:
-            stored &= {f"received_day={day}" for day in days}
-        if not stored:
-            return self._empty
-        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self.folder / name).path for name in sorted(stored)))
+    def _days(self, hours: Sequence[datetime] | None = None) -> list[_DayParts]:
+        names = {name for name in self.folder.children() if name.startswith("received_day=")}
+        if hours is not None:
+            names &= {f"received_day={hour.date()}" for hour in hours}
+        return [_DayParts(self.folder / name) for name in sorted(names)]
 
-    def append_new(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Add the rows whose id is not stored yet. ``days`` must cover all of the rows."""
-        fresh = rows.join(self.read(days), self.key, "left_anti").selectExpr(
+    def _scan(self, parts: Sequence[Location]) -> DataFrame:
+        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(str, parts)) if parts else self._empty
+
+    def read(self, hours: Sequence[datetime] | None = None) -> DataFrame:
+        """All rows, or those of the clock hours that start at the given times."""
+        rows = self._scan([day[span] for day in self._days(hours) for span in day.live])
+        return rows.where(_within(hours)) if hours else rows
+
+    def _merge_parts(self, folder: Location) -> None:
+        while True:
+            day = _DayParts(folder)
+            spans = day.live[-self.merge_after :]
+            if len(spans) < self.merge_after or len({last - first for first, last in spans}) > 1:
+                return
+            rows = self._scan([day[span] for span in spans]).repartitionByRange("received_at")
+            with day[spans[0][0], day.last].publish() as draft:
+                rows.sortWithinPartitions("received_at").write.parquet(draft.path)
+
+    def append_new(self, rows: DataFrame, hours: Sequence[datetime]) -> None:
+        """Add the rows whose id is not stored yet. ``hours`` must cover all of the rows."""
+        fresh = rows.join(self.read(hours), self.key, "left_anti").selectExpr(
             *self._empty.columns, "CAST(received_at AS DATE) AS received_day"
         )
         with self.folder.temporary_child() as staging:
-            fresh.write.partitionBy("received_day").parquet(staging.path)
+            in_order = fresh.sortWithinPartitions("received_day", "received_at")
+            in_order.write.partitionBy("received_day").parquet(staging.path)
             for name in staging.children():
                 if name.startswith("received_day="):
-                    parts = NumberedFolders(self.folder / name, "part")
-                    (staging / name).move_to(parts[parts.last_number() + 1])
+                    day = _DayParts(self.folder / name)
+                    (staging / name).move_to(day[day.last + 1, day.last + 1])
+                    if len(day.live) + 1 >= self.merge_after:
+                        self._merge_parts(day.folder)
+
+    def superseded(self) -> list[Location]:
+        """The folders that are no longer read."""
+        return [day[span] for day in self._days() for span in day.superseded]
+
+
+def _within(hours: Sequence[datetime]) -> str:
+    """A filter on ``received_at`` with one range per run of hours, which Parquet can skip by."""
+
+    def either(tests: list[str]) -> str:
+        half = len(tests) // 2
+        return f"({either(tests[:half])} OR {either(tests[half:])})" if half else tests[0]
+
+    wanted = set(hours)
+    starts = sorted(hour for hour in wanted if hour - _HOUR not in wanted)
+    ends = sorted(hour + _HOUR for hour in wanted if hour + _HOUR not in wanted)
+    in_range = "received_at >= TIMESTAMP_NTZ '{}' AND received_at < TIMESTAMP_NTZ '{}'"
+    return either(list(map(in_range.format, starts, ends)))
 
 
-def received_days(rows: DataFrame) -> list[date]:
-    """The calendar days on which the rows were received."""
-    days = rows.selectExpr("CAST(received_at AS DATE)").distinct()
-    return [day for (day,) in days.collect()]
+def received_hours(rows: DataFrame) -> list[datetime]:
+    """The starts of the clock hours in which the rows were received."""
+    hours = rows.selectExpr("CAST(received_at AS DATE)", "hour(received_at)").distinct()
+    return [datetime(day.year, day.month, day.day, hour) for day, hour in hours.collect()]

@@ -65,7 +65,7 @@ def daily_profile(payments: DataFrame) -> DataFrame:
 
 def daily_profile_table(spark: SparkSession, sink: AnyPath) -> KeyedTable:
     """The table that ``track_daily_profile`` keeps current."""
-    return KeyedTable(Location(spark, sink), ["payment_day", "column_name"])
+    return KeyedTable(Location(spark, sink), ["payment_day", "column_name"], buckets=1)
 
 
 def track_daily_profile(

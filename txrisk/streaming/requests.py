@@ -2,73 +2,36 @@
 
 The source is a folder where Parquet files of ``request_id``, ``received_at`` and the raw JSON
 ``payload`` land. Every stream loads its model first, so it fails at the start without one.
+``fallback`` is the spare copy to use if the registry cannot be read, and ``names`` are further
+spellings of the requests' keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.verdicts import RISK_BANDS
+from txrisk.jobs.score import REQUEST_KEY, RequestResults
 from txrisk.operators.features.customers import summarize_customers
-from txrisk.operators.scoring.responses import (
-    RESPONSE_COLUMNS,
-    load_model,
-    respond,
-    with_history_figures,
-)
-from txrisk.schema import CUSTOMER, CUSTOMER_FIGURES, REQUEST_LOG_SCHEMA, ddl
-from txrisk.session import concurrently
-from txrisk.sources.requests import FAULT_SUMMARY, IS_VALID, check_requests
+from txrisk.operators.scoring.models import find_model, load_model
+from txrisk.operators.scoring.responses import respond, with_history_figures
+from txrisk.schema import CUSTOMER, CUSTOMER_FIGURES, REQUEST_LOG_SCHEMA
+from txrisk.sources.requests import IS_VALID, check_requests
 from txrisk.sources.tables import file_stream
 from txrisk.storage.files import AnyPath, Location
 from txrisk.storage.scratch import materialize
-from txrisk.storage.stores import ArrivalLog, KeyedTable, NumberedFolders, received_days
+from txrisk.storage.stores import ArrivalLog, KeyedTable, NumberedFolders, received_hours
 from txrisk.streaming.runner import Pace, start
 
-_REQUEST = "request_id bigint, received_at timestamp_ntz"
 
-
-class RequestResults(NamedTuple):
-    """The tables that a scoring stream writes. Every request ends in exactly one of them.
-
-    ``known_customer`` is null in responses that were scored without a history.
-    """
-
-    responses: ArrivalLog
-    rejects: ArrivalLog
-
-    @classmethod
-    def at(cls, sink: Location) -> "RequestResults":
-        response = f"{_REQUEST}, {CUSTOMER} string, known_customer boolean, {ddl(RESPONSE_COLUMNS)}"
-        return cls(
-            ArrivalLog(sink / "responses", "request_id", response),
-            ArrivalLog(sink / "rejects", "request_id", f"{_REQUEST}, reason string"),
-        )
-
-
-def _checked_requests(spark: SparkSession, source: AnyPath, pace: Pace) -> DataFrame:
+def _checked_requests(
+    spark: SparkSession, source: AnyPath, pace: Pace, names: Mapping[str, str] | None
+) -> DataFrame:
     reader = file_stream(spark, pace.files_per_batch).schema(REQUEST_LOG_SCHEMA)
-    return check_requests(reader.parquet(str(source)))
-
-
-def _answer_batch(
-    results: RequestResults, answer: Callable[[DataFrame], DataFrame], batch: DataFrame
-) -> None:
-    """Store the answers to a batch's new valid requests, and reject the invalid ones."""
-    requests = materialize(batch.distinct())
-    days = received_days(requests)
-    rejected = requests.where(f"NOT {IS_VALID}").withColumn("reason", F.expr(FAULT_SUMMARY))
-    concurrently(
-        batch.sparkSession,
-        [
-            lambda: results.responses.append_new(answer(requests.where(IS_VALID)), days),
-            lambda: results.rejects.append_new(rejected, days),
-        ],
-    )
+    return check_requests(reader.parquet(str(source)), names)
 
 
 def score_requests(
@@ -78,15 +41,13 @@ def score_requests(
     sink: AnyPath,
     progress: AnyPath,
     pace: Pace = Pace(),
+    fallback: AnyPath | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Answer each request once, from its own fields alone. See ``RequestResults``."""
-    model = load_model(spark, registry)
-
-    def answer(requests: DataFrame) -> DataFrame:
-        return respond(requests, model).withColumn("known_customer", F.lit(None).cast("boolean"))
-
-    handle = partial(_answer_batch, RequestResults.at(Location(spark, sink)), answer)
-    return start(_checked_requests(spark, source, pace), handle, progress, pace)
+    found = find_model(spark, registry, fallback=fallback)
+    handle = partial(RequestResults.at(Location(spark, sink)).answer, found=found)
+    return start(_checked_requests(spark, source, pace, names), handle, progress, pace)
 
 
 def score_requests_with_history(
@@ -96,28 +57,31 @@ def score_requests_with_history(
     sink: AnyPath,
     progress: AnyPath,
     pace: Pace = Pace(),
+    fallback: AnyPath | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """As ``score_requests``, but trusting the payment history over a known customer's claims.
 
     The customer figures are stored in the sink each time the stream starts.
     """
     spark = history.sparkSession
-    model = load_model(spark, registry)
+    found = find_model(spark, registry, fallback=fallback)
     snapshots = NumberedFolders(Location(spark, sink) / "customer_figures", "revision")
     with snapshots.publish_next() as draft:
         summarize_customers(history).select(CUSTOMER, *CUSTOMER_FIGURES).write.parquet(draft.path)
     customers = spark.read.parquet(snapshots.latest().path)
 
-    def answer(requests: DataFrame) -> DataFrame:
-        return respond(with_history_figures(requests, customers), model)
-
-    handle = partial(_answer_batch, RequestResults.at(Location(spark, sink)), answer)
-    return start(_checked_requests(spark, source, pace), handle, progress, pace)
+    handle = partial(
+        RequestResults.at(Location(spark, sink)).answer,
+        found=found,
+        with_figures=partial(with_history_figures, customers=customers),
+    )
+    return start(_checked_requests(spark, source, pace, names), handle, progress, pace)
 
 
 def hourly_decisions_table(spark: SparkSession, sink: AnyPath) -> KeyedTable:
     """The table that ``track_hourly_decisions`` keeps current."""
-    return KeyedTable(Location(spark, sink) / "hours", ["hour_start"])
+    return KeyedTable(Location(spark, sink) / "hours", ["hour_start"], buckets=1)
 
 
 def _per_hour(decisions: DataFrame) -> DataFrame:
@@ -141,17 +105,19 @@ def track_hourly_decisions(
     sink: AnyPath,
     progress: AnyPath,
     pace: Pace = Pace(),
+    fallback: AnyPath | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep the requests, rejects and decisions per clock hour, each request counted once.
 
-    Decisions go to a log that drops repeats. The days that a batch touches are then counted
+    Decisions go to a log that drops repeats. The hours that a batch touches are then counted
     again from that log, which is right for late requests and for replayed batches alike.
     """
-    model = load_model(spark, registry)
+    model = load_model(spark, registry, fallback=fallback)
     hours = hourly_decisions_table(spark, sink)
-    schema = f"{_REQUEST}, probability double, risk_level string"
+    schema = f"{REQUEST_KEY}, probability double, risk_level string"
     decisions = ArrivalLog(Location(spark, sink) / "decisions", "request_id", schema)
-    decided = respond(_checked_requests(spark, source, pace), model).selectExpr(
+    decided = respond(_checked_requests(spark, source, pace, names), model).selectExpr(
         "request_id",
         "received_at",
         *(f"if({IS_VALID}, {name}, NULL) AS {name}" for name in ("probability", "risk_level")),
@@ -159,9 +125,9 @@ def track_hourly_decisions(
 
     def handle(batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        days = received_days(arrived)
-        decisions.append_new(arrived, days)
-        hours.upsert(_per_hour(decisions.read(days)))
+        touched = received_hours(arrived)
+        decisions.append_new(arrived, touched)
+        hours.upsert(_per_hour(decisions.read(touched)))
 
     return start(decided, handle, progress, pace)
 
@@ -178,16 +144,18 @@ def track_latest_decisions(
     sink: AnyPath,
     progress: AnyPath,
     pace: Pace = Pace(),
+    fallback: AnyPath | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep the decision on each customer's most recently received valid request.
 
     The state is a maximum per customer, which neither a repeat nor a late request can lower.
     """
-    model = load_model(spark, registry)
+    model = load_model(spark, registry, fallback=fallback)
     verdict = ("probability_of_default", "risk_level", "recommendation")
     decision = ("request_id", "received_at", *verdict)
     latest = (
-        respond(_checked_requests(spark, source, pace).where(IS_VALID), model)
+        respond(_checked_requests(spark, source, pace, names).where(IS_VALID), model)
         .groupBy(CUSTOMER)
         .agg(F.max_by(F.struct(*decision), F.struct("received_at", "request_id")).alias("latest"))
         .select(CUSTOMER, "latest.*")
