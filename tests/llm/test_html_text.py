@@ -44,6 +44,21 @@ def test_siblings_that_score_well_or_read_as_prose_are_kept():
     assert main_text(page) == " ".join(["Flood", *[FIRST, SECOND] * 6, "More follows."])
 
 
+def test_unmarked_remarks_and_teasers_beside_an_article_are_left_out():
+    remark = "<div><p>Well said, I think, and about time too, if you ask me.</p></div>"
+    teaser = "<article><h3><a href='/next'>Read next</a></h3><p>A dry summer.</p></article>"
+    page = f"<main><p>Closed today.</p><article>{STORY}</article><div>{remark * 6}</div>{teaser}"
+    assert main_text(page) == f"{FIRST} {SECOND}"
+    assert main_text(f"<div>{STORY * 2}</div><div>{teaser}</div>") == " ".join([FIRST, SECOND] * 2)
+
+
+@pytest.mark.parametrize("wrapper", ["<div class='content-sidebar-wrap'>", "<form action='/'>"])
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_article(wrapper):
+    sidebar = "<div class='sidebar'><p>About us</p></div>"
+    assert main_text(f"{wrapper}<article>{STORY}</article>{sidebar}") == f"{FIRST} {SECOND}"
+    assert main_text(sidebar) == ""
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -67,6 +82,15 @@ def test_broken_markup_never_fails(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", '<p a="', "<script>", "</", "<b a=  "])
+def test_markup_that_never_closes_is_read_once(unclosed):
+    assert main_text("<p>Before</p>" + unclosed * 100_000) == "Before"
+
+
+def test_impossible_character_codes_are_replaced():
+    assert main_text(f"<p>&#{'9' * 5_000};&#xD800;</p><svg/><p>x</p>") == "\ufffd\ufffd x"
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "deep", "<article>" + STORY * 4_000
     tie = "<div><div><p>one</p></div></div><div><div><p>two</p></div></div>"

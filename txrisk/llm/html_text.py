@@ -8,7 +8,7 @@ kept, with those of its siblings that score well or read as prose.
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +21,22 @@ def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
 
 
+# A comment, tag or declaration. As in a browser, one that is never closed runs to the page's end,
+# which keeps the reading of broken pages linear.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*+)
+             (?P<attributes>(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>=]++|=)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements whose content is no markup, and what ends each.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?i)</{tag}\b|\Z") for tag in _names("script style textarea title")
+}
+_OVERLONG_CODE = re.compile(r"&#\d{100,};?")
+
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PARAGRAPHS = _HEADINGS | _names("p pre li dt dd blockquote caption figcaption summary address")
 _BLOCKS = _PARAGRAPHS | _names(
@@ -39,14 +55,15 @@ _FURNITURE_TAGS = _names(
 _FURNITURE_ROLES = _names(
     "navigation menu menubar banner contentinfo complementary search form dialog alert alertdialog"
 )
-# Words of class names and ids. The weak ones count only where no word speaks for content.
+# Words of class names and ids. Those for parts of the layout can also name a wrapper around the
+# article, and the weak ones among them count only where no word speaks for content.
 _FURNITURE_WORDS = _names(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies "
     "consent comment comments reply replies disqus newsletter subscribe share sharing social "
-    "related popup modal breadcrumb breadcrumbs pagination pager sidebar footer nav navbar "
-    "navigation menu notice"
+    "related popup modal breadcrumb breadcrumbs pagination pager notice"
 )
-_WEAK_FURNITURE_WORDS = _names("header masthead banner widget side aside foot alert toolbar")
+_LAYOUT_WORDS = _names("sidebar footer nav navbar navigation menu")
+_WEAK_LAYOUT_WORDS = _names("header masthead banner widget side aside foot alert toolbar")
 _CONTENT_WORDS = _names("article content entry post story")
 _LAYOUT_SWITCH = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -54,7 +71,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_POINTS = 25
+# An element's marks as content: one for a hint, two for an article. Each adds a share and points.
+_HINTED, _ARTICLE = 1, 2
+_SHARE_PER_MARK = 0.5
+_POINTS_PER_MARK = 6
 _FEWEST_SIBLING_POINTS = 10
 _SIBLING_SHARE = 0.2
 _PROSE_LINK_DENSITY = 0.25
@@ -69,7 +89,7 @@ class _Box:
     parent: "_Box | None"
     depth: int = 0
     classes: str = ""
-    marked_as_content: bool = False
+    marks: int = 0
     article: "_Box | None" = None
     characters: int = 0
     link_characters: int = 0
@@ -79,9 +99,15 @@ class _Box:
     def link_density(self) -> float:
         return self.link_characters / max(self.characters, 1)
 
+    @property
+    def earned(self) -> float:
+        """The points from paragraphs, discounted by link density."""
+        return self.points * (1 - self.link_density)
+
     @property
     def score(self) -> float:
-        return (self.points + _CONTENT_POINTS * self.marked_as_content) * (1 - self.link_density)
+        bonus = self.marks * (_SHARE_PER_MARK * self.points + _POINTS_PER_MARK)
+        return (self.points + bonus) * (1 - self.link_density)
 
     @property
     def container(self) -> "_Box":
@@ -98,42 +124,55 @@ class _Open(NamedTuple):
     link: bool
 
 
-def _hints(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
-    """Whether an element is marked as page furniture, and whether as content."""
+def _hints(tag: str, attributes: dict[str, str], trust_layout: bool) -> tuple[bool, int]:
+    """Whether an element is marked as page furniture, and its marks as content."""
     if not attributes or tag in ("html", "body", "main"):
-        return tag in _FURNITURE_TAGS, tag in ("article", "main")
-    names = _LAYOUT_SWITCH.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+        return tag in _FURNITURE_TAGS, {"article": _ARTICLE, "main": _HINTED}.get(tag, 0)
+    names = _LAYOUT_SWITCH.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     words = set() if tag in _HEADINGS else {word.lower() for word in _WORD.findall(names)}
     role = attributes.get("role")
-    content = tag == "article" or role in ("article", "main") or bool(words & _CONTENT_WORDS)
+    is_hinted = role == "main" or not words.isdisjoint(_CONTENT_WORDS)
+    marks = _ARTICLE if "article" in (tag, role) else _HINTED * is_hinted
+    in_layout = tag == "form" or words & _LAYOUT_WORDS or (words & _WEAK_LAYOUT_WORDS and not marks)
     furniture = (
-        tag in _FURNITURE_TAGS
+        (tag in _FURNITURE_TAGS and tag != "form")
         or role in _FURNITURE_ROLES
         or "hidden" in attributes
-        or _INVISIBLE.search(attributes.get("style") or "")
+        or _INVISIBLE.search(attributes.get("style", ""))
         or words & _FURNITURE_WORDS
-        or (words & _WEAK_FURNITURE_WORDS and not content)
+        or (in_layout and trust_layout)
     )
-    return bool(furniture), content
+    return bool(furniture), marks
 
 
-class _Page(HTMLParser):
+class _Page:
     """The block elements of a page and their texts, both in page order, without furniture."""
 
-    def __init__(self, html: str):
-        super().__init__()
+    def __init__(self, html: str, trust_layout: bool):
+        self._trust_layout = trust_layout
         self.boxes = [_Box("", None)]
         self.blocks: list[tuple[_Box, str]] = []
         self._open = [_Open("", self.boxes[0], furniture=False, link=False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self.feed(html)
-        self.close()
+        self._read(html)
         self._end_block()
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do, where the base class may fail."""
-        return self.parse_bogus_comment(start)
+    def _read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            if markup.start() > at:
+                self._add_text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closing"]:
+                self._end_tag(tag)
+            elif tag:
+                self._start_tag(tag, markup["attributes"])
+                if markup["attributes"][-2:] in ("/", " /", '"/', "'/"):
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._add_text(html[at:])
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -151,10 +190,10 @@ class _Page(HTMLParser):
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, written: str) -> None:
         if tag in _VOID:
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self._add_text(" ")
             return
         if tag in _BLOCKS:
             self._end_block()
@@ -163,35 +202,37 @@ class _Page(HTMLParser):
             if unclosed in _END_IMPLIED_BY.get(tag, ()):
                 self._close(unclosed)
 
-        outer, attributes = self._open[-1], dict(attrs)
-        furniture, content = _hints(tag, attributes)
+        outer = self._open[-1]
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(written)}
+        furniture, marks = _hints(tag, attributes, self._trust_layout)
         box = outer.box
         if tag in _BLOCKS:
-            classes = attributes.get("class") or ""
-            box = _Box(tag, outer.box, len(self._open), classes, content)
-            box.article = box if tag == "article" else outer.box.article
+            classes = attributes.get("class", "")
+            box = _Box(tag, outer.box, len(self._open), classes, marks)
+            box.article = box if marks == _ARTICLE else outer.box.article
             self.boxes.append(box)
-        # The main element counts even in a form around the page, and a headline in its header.
+        # Of an article's own header, the headline counts.
         headline = tag in _HEADINGS and outer.tag == "header" and box.article is not None
-        if not (tag == "main" or (headline and not self._open[-2].furniture)):
+        if not headline or self._open[-2].furniture:
             furniture |= outer.furniture
         link = outer.link or (tag == "a" and "href" in attributes)
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, box, furniture, link))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if not self._depths[tag]:
             if tag in ("p", "br"):
-                self.handle_data(" ")
+                self._add_text(" ")
             return
         element = self._open[self._depths[tag][-1]]
         # Formatting that was opened outside the current block does not end that block.
         if tag in _BLOCKS or tag == "a" or element.furniture or element.box is self._open[-1].box:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.furniture:
+            data = unescape(_OVERLONG_CODE.sub("\N{REPLACEMENT CHARACTER}", data))
             self._pieces.append(data)
             if element.link:
                 element.box.link_characters += len(" ".join(data.split()))
@@ -211,22 +252,33 @@ def _pass_points_up(page: _Page) -> None:
 
 
 def _belongs_with(best: _Box, sibling: _Box) -> bool:
-    if sibling.tag in _PARAGRAPHS or (sibling.classes and sibling.classes == best.classes):
-        return best.tag != "article" and sibling.link_density < _PROSE_LINK_DENSITY
-    return sibling.score >= max(_FEWEST_SIBLING_POINTS, _SIBLING_SHARE * best.score)
+    if best.marks == _ARTICLE:
+        # An article element says where it ends, so only other marked content can continue it.
+        if not sibling.marks:
+            return False
+    elif sibling.tag in _PARAGRAPHS or (sibling.classes and sibling.classes == best.classes):
+        return sibling.link_density < _PROSE_LINK_DENSITY
+    return sibling.earned >= max(_FEWEST_SIBLING_POINTS, _SIBLING_SHARE * best.earned)
 
 
-def main_text(html: str) -> str:
-    """The blocks of a page's article in page order, with single spaces within and between them."""
-    page = _Page(html)
+def _best_container(page: _Page) -> _Box | None:
+    """The container with the highest score, or the article that it is a section of."""
     if not page.blocks:
-        return ""
+        return None
     _pass_points_up(page)
     best = max((box for box in page.boxes if box.points), key=lambda box: box.score)
-    # A section stands for its whole article, and a container for wrappers that hold nothing else.
     best = best.article or best
-    if best.link_density >= _MENU_LINK_DENSITY and not best.marked_as_content:
-        return ""
+    return best if best.marks or best.link_density < _MENU_LINK_DENSITY else None
+
+
+def main_text(html: str) -> str:
+    """The blocks of a page's article in page order, with single spaces within and between them."""
+    if not (best := _best_container(page := _Page(html, trust_layout=True))):
+        # The article may lie in a form, or in a wrapper that is named after the sidebar beside it.
+        best = _best_container(page := _Page(html, trust_layout=False))
+        if not best or not best.marks:
+            return ""
+    # Siblings are sought beside the outermost wrapper that holds nothing else.
     outermost = best
     while outermost.parent and outermost.parent.characters == best.characters:
         outermost = outermost.parent
