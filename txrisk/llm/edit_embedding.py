@@ -45,6 +45,7 @@ _PLACE_WEIGHTS = random_words(seed=0, count=_SAMPLES).view(np.int64)
 _PERIOD = 2_048
 # Walks advance side by side in NumPy for as long as there are enough to pay for its overhead.
 _FEWEST_WALKS_IN_STEP = 32
+_PAIR_BUCKETS = 512
 _SLICE_BYTES = 12 * 1024 * 1024
 
 
@@ -252,6 +253,28 @@ def compare_texts(
     ).withColumn("likeness", likeness(F.col("left_fingerprint"), F.col("right_fingerprint")))
 
 
+def _pair_counts(text: str) -> np.ndarray:
+    """How often a text holds each hashed pair of characters. An edit moves 4 counts at most."""
+    codes = _code_points(text).astype(np.uint64)
+    pairs = mixed(codes[:-1] << 21 | codes[1:]) % _PAIR_BUCKETS
+    return np.bincount(pairs.view(np.int64), minlength=_PAIR_BUCKETS).astype(np.int32)
+
+
+def _link_by_edits(texts: list[str], most_edits: int) -> Forest:
+    """Unite the texts within ``most_edits``. Counts rule out most pairs, and links skip others."""
+    forest, counts = Forest(len(texts)), np.array(list(map(_pair_counts, texts)))
+    lengths = np.diff(offsets_of(texts))
+    for own, text in enumerate(texts):
+        others = np.flatnonzero(abs(lengths[:own] - len(text)) <= most_edits)
+        gaps = abs(counts[others] - counts[own]).sum(axis=1)
+        others = others[gaps.argsort()[: np.count_nonzero(gaps <= 4 * most_edits)]]
+        while len(others := others[forest.roots[others] != forest.roots[own]]):
+            if edit_distance(text, texts[others[0]], most_edits) is not None:
+                forest.unite(np.array([own]), others[:1])
+            others = others[1:]
+    return forest
+
+
 def _verified_links(tiles: DataFrame, most_edits: int) -> DataFrame:
     """A spanning forest of the texts that share a tile and lie within ``most_edits``."""
 
@@ -259,13 +282,7 @@ def _verified_links(tiles: DataFrame, most_edits: int) -> DataFrame:
         for rows in whole_groups(batches, "tile"):
             for start, end in runs(rows["tile"].to_numpy()):
                 nodes = rows["node"][start:end].combine_chunks()
-                texts = as_texts(rows["text"][start:end])
-                forest, lengths = Forest(len(texts)), np.diff(offsets_of(texts))
-                for own, text in enumerate(texts):
-                    for other in np.flatnonzero(abs(lengths[:own] - len(text)) <= most_edits):
-                        apart = forest.roots[own] != forest.roots[other]
-                        if apart and edit_distance(text, texts[other], most_edits) is not None:
-                            forest.unite(np.array([own]), np.array([other]))
+                forest = _link_by_edits(as_texts(rows["text"][start:end]), most_edits)
                 members, roots = forest.spanning_links()
                 if len(members):
                     yield pa.record_batch({"node": nodes.take(members), "other": nodes.take(roots)})
