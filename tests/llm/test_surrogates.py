@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.helpers import documents, prose, with_clashing_columns
 from txrisk.llm import queries
@@ -12,10 +14,12 @@ from txrisk.llm.personal_data import (
     iban_remainder,
     look_alike,
     luhn_remainder,
+    written_like,
 )
 from txrisk.llm.surrogates import replace_personal_data
 
 KEY = b"a key for tests"
+FRAGMENTS = "Mr. |John |İß|Ⅷ²|語|Ա|a@b.cd|_|.|-| |+49|(555) |555-0142|1.2.3|4111|٣".split("|")
 TEXTS = [
     "Mary Smith met Dr. Smith and John Miller-Jones. Mary left; Miller stayed.",
     "Ольга Иванова и Сергей Иванов",
@@ -116,6 +120,26 @@ def test_look_alikes_of_personal_data_are_no_mentions(text):
     assert Detector().mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Prof. Dr. Zoltan Kovacs spoke", ["Zoltan", "Kovacs"]),
+        ("Mary Ann O'Neil and Peter J. van Dijk", ["Mary", "Ann", "O'Neil", "Peter", "Dijk"]),
+        ("Mark my words, said Paul.", []),
+    ],
+)
+def test_all_words_of_a_name_are_mentions(text, names):
+    assert [text[start:end] for start, end, _, _ in Detector().mentions(text)] == names
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), st.sampled_from([0, 5]))
+def test_every_mention_has_a_look_alike(text, attempt):
+    for mention in Detector().mentions(text):
+        kind, _, value = look_alike(KEY, mention.entity, attempt).partition(":")
+        assert written_like(text[mention.start : mention.end], kind, value).encode()
+
+
 def test_an_empty_table_and_an_empty_key(spark):
     assert replace_personal_data(documents(spark, []).select("text"), KEY).collect() == []
     with pytest.raises(ValueError, match="key"):

@@ -36,9 +36,13 @@ _GENDERED_ENDING = re.compile(
 )
 
 _LETTERS = r"[^\W\d_]"
-_NAME_PART = re.compile(rf"[ -](?:{_LETTERS}\. )?((?:[OD]['’])?{_LETTERS}{{2,}})(?!\w)")
+# The next word of a name, after any initials and particles.
+_NAME_PART = re.compile(
+    rf"[ -](?:(?:{_LETTERS}\.|van|von|de|der|di|la) ){{0,2}}((?:[OD]['’])?{_LETTERS}{{2,}})(?!\w)"
+)
 _WORD = re.compile(rf"(?<!\w)(?:[OD]['’])?{_LETTERS}+(?!\w)")
-_MOST_NAME_PARTS = 4
+_MOST_NAME_PARTS = 5
+_MOST_SURNAMES = 3
 _EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+{_LETTERS}{{2,}}")
 _DIGIT = re.compile("[0-9]")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -142,8 +146,8 @@ def written_like(original: str, kind: str, value: str) -> str:
 class Detector:
     """Finds e-mail and IPv4 addresses, phone, card, account and social security numbers, and names.
 
-    A name is a title or a known given name, then a capitalised surname. Once a text has named a
-    person, the given name or surname alone is a mention too.
+    A name is a title or a known given name, then capitalised words, so only scripts with capitals
+    have names. Once a text has named a person, the given name or surname alone is a mention too.
     """
 
     def __init__(self, given_names: Mapping[tuple[str, str], str] = GIVEN_NAMES):
@@ -152,8 +156,8 @@ class Detector:
         openers = [rf"{title}\.?" for title in _TITLES] + list(map(re.escape, names))
         self._opener = re.compile(f"(?:{'|'.join(openers)})(?=[ -])")
 
-    def _name_part(self, start: int, word: str, as_given: bool) -> Mention:
-        if as_given:
+    def _name_part(self, start: int, word: str) -> Mention:
+        if word.lower() in self._given:
             return Mention(start, start + len(word), "given", word.lower())
         ending = _GENDERED_ENDING.search(word.lower())
         stem = word[: -len(ending[0])] if ending else word
@@ -162,14 +166,14 @@ class Detector:
     def _full_name(self, text: str, opener: re.Match) -> list[Mention]:
         """The given names and surnames that follow from a title or a first given name."""
         titled = opener[0].lower() not in self._given
-        parts = [] if titled else [self._name_part(opener.start(), opener[0], as_given=True)]
-        at, in_surname = opener.end(), False
+        parts = [] if titled else [self._name_part(opener.start(), opener[0])]
+        at, surnames = opener.end(), 0
         while len(parts) < _MOST_NAME_PARTS and (part := _NAME_PART.match(text, at)):
             word = part[1]
-            if not word[0].isupper() or (in_surname and text[at] != "-"):
+            if not word[0].isupper() or word in _TITLES or surnames == _MOST_SURNAMES:
                 break
-            in_surname |= word.lower() not in self._given
-            parts.append(self._name_part(part.start(1), word, as_given=not in_surname))
+            parts.append(self._name_part(part.start(1), word))
+            surnames += parts[-1].kind == "surname"
             at = part.end()
         return parts if at > opener.end() else []
 
@@ -182,7 +186,7 @@ class Detector:
         }
         for word in _WORD.finditer(text) if named else ():
             if word[0][0].isupper():
-                mention = self._name_part(word.start(), word[0], word[0].lower() in self._given)
+                mention = self._name_part(word.start(), word[0])
                 if mention.entity in named:
                     yield mention
 

@@ -6,6 +6,7 @@ cost per byte so does not grow with the number of rules, and nothing is shuffled
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -102,6 +103,9 @@ class Scanner:
         return found
 
 
+_compiled = lru_cache(maxsize=4)(Scanner)
+
+
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text"
 ) -> DataFrame:
@@ -110,7 +114,7 @@ def find_secrets(
     Positions count code points, and the end is exclusive. Spans of different rules may overlap.
     Every row is scanned on its own and to its end; a null or empty text has no spans.
     """
-    scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))
+    scanner = docs.sparkSession.sparkContext.broadcast(_compiled(tuple(rules)))
 
     def scan(texts: pa.Array) -> list[list[Span]]:
         return scanner.value.spans(as_texts(texts))
@@ -138,7 +142,7 @@ def redact_secrets(
 
     All rows and other columns stay. Texts without a secret, null ones included, are unchanged.
     """
-    scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))
+    scanner = docs.sparkSession.sparkContext.broadcast(_compiled(tuple(rules)))
 
     def redact(values: pa.Array) -> pa.Array:
         texts = as_texts(values)
