@@ -77,7 +77,7 @@ def test_the_automaton_is_minimal():
 
 
 def test_lanes_agree_with_a_plain_walk_when_the_state_depends_on_all_earlier_bytes():
-    automaton, data, state, walked = compile_patterns(["(aaa)*"]), b"a" * 1_000, 0, []
+    automaton, data, state, walked = compile_patterns(["(aaa)*"]), b"a" * 20_000, 0, []
     for byte in data:
         walked.append(state := automaton.moves[state, byte])
     assert automaton.run(np.frombuffer(data, np.uint8)).tolist() == walked

@@ -14,6 +14,8 @@ _TEXT_BYTES = bytes(range(255))
 # Bounds the transition array, which every task holds, at 32 MiB.
 _MOST_STATES = 32_768
 _LANE_BYTES = 256
+# Fewer lanes than this do not pay for the overhead of NumPy, and are replayed one by one.
+_FEWEST_LANES_IN_STEP = 32
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,18 @@ class Automaton:
         states = states.T.ravel()[: len(data)]
 
         at = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(at):
+        while len(at) >= _FEWEST_LANES_IN_STEP:
             replayed = self.moves[states[at - 1], data[at]]
             changed = replayed != states[at]
             states[at] = replayed
             at = at[changed & (at + 1 < len(data))] + 1
+        for place in at.tolist():
+            state = states.item(place - 1)
+            while place < len(data):
+                state = self.moves.item(state, data.item(place))
+                if state == states.item(place):
+                    break
+                states[place], place = state, place + 1
         return states
 
 
