@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.batches import map_batches, named, runs, whole_groups
+from txrisk.llm.batches import as_bytes, map_batches, named, runs, whole_groups
 from txrisk.llm.components import component_ids
 from txrisk.llm.linking import Forest
 from txrisk.llm.small_world import NO_NODE, SmallWorld, layer_sizes
@@ -27,8 +27,10 @@ from txrisk.operators.layout import shuffle_partitions
 from txrisk.storage.scratch import materialize, scratch_scope
 from txrisk.storage.shipping import ship_package
 
-# Graphs work in single precision, so they also report what falls just short of the threshold.
-_PRECISION_MARGIN = 1e-4
+# Every search task is sent its vectors as directions in half precision. That moves a cosine by less
+# than 0.001, so a search also reports what falls this far short of the threshold.
+_DIRECTION_TYPE = np.dtype("<f2")
+_PRECISION_MARGIN = 2e-3
 _ROWS_AT_ONCE = 128
 _CLUMP_BITS = 24
 
@@ -53,7 +55,7 @@ class GraphSettings:
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length, each scaled by a power of two so that its squares stay in range."""
-    values = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    values = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
     _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
     return np.ldexp(values, -exponents)
 
@@ -63,6 +65,11 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return (matrix / np.where(norms > 0, norms, 1)).astype(np.float32)
 
 
+def _directions(rows: pa.Table) -> np.ndarray:
+    halves = np.frombuffer(b"".join(as_bytes(rows["direction"])), _DIRECTION_TYPE)
+    return _unit(halves.reshape(len(rows), -1).astype(np.float32))
+
+
 def _probes(vectors: np.ndarray, threshold: float, settings: GraphSettings) -> np.ndarray:
     """The hardest queries that still have a partner: at the threshold from a random node."""
     random = np.random.default_rng(settings.seed)
@@ -126,7 +133,7 @@ def _sharded(nodes: DataFrame, shard_rows: int) -> DataFrame:
 
 
 def _indexed(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Add each node's ``place`` in its shard's graph, its ``neighbours`` and its ``clump``."""
+    """Add each node's ``place`` in its graph, ``direction``, ``neighbours`` and ``clump``."""
 
     def build_graph(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
@@ -143,15 +150,16 @@ def _indexed(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Dat
         clumps = rows["shard"].to_numpy() << _CLUMP_BITS | forest.roots
         return (
             rows.append_column("place", pa.array(places))
+            .append_column("direction", pa.array(map(bytes, vectors.astype(_DIRECTION_TYPE))))
             .append_column("neighbours", pa.array(neighbours, pa.list_(pa.int32())))
             .append_column("clump", pa.array(clumps))
         )
 
     sharded = _sharded(nodes, settings.shard_rows)
     sharded = sharded.select("node", "vector", "copies", "shard", "first_shard", "shards")
-    schema = f"{sharded.schema.toDDL()}, place long, neighbours array<int>, clump long"
+    added = "place long, direction binary, neighbours array<int>, clump long"
     by_shard = sharded.repartition(shuffle_partitions(nodes), "shard").groupBy("shard")
-    return by_shard.applyInArrow(build_graph, schema)
+    return by_shard.applyInArrow(build_graph, f"{sharded.schema.toDDL()}, {added}")
 
 
 def _stored_graph(rows: pa.Table, links: int) -> SmallWorld:
@@ -159,7 +167,7 @@ def _stored_graph(rows: pa.Table, links: int) -> SmallWorld:
     for level, size in enumerate(layer_sizes(len(rows), links)):
         lists = pc.list_slice(rows["neighbours"][:size], 2 * links * level, 2 * links * (level + 1))
         layers.append(pc.list_flatten(lists).to_numpy().reshape(size, -1))
-    return SmallWorld(_unit(_matrix(rows["vector"])), layers)
+    return SmallWorld(_directions(rows), layers)
 
 
 def _meetings(index: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -170,9 +178,7 @@ def _meetings(index: DataFrame, threshold: float, settings: GraphSettings) -> Da
         graph = _stored_graph(nodes, settings.links)
         first_clump = nodes["shard"][0].as_py() << _CLUMP_BITS
         clumps = nodes["clump"].to_numpy() - first_clump
-        rows, met, recall = audited_search(
-            graph, clumps, _unit(_matrix(queries["vector"])), threshold, settings
-        )
+        rows, met, recall = audited_search(graph, clumps, _directions(queries), threshold, settings)
         pairs = np.stack([queries["clump"].to_numpy()[rows], first_clump + met])
         low, high = np.unique(np.sort(pairs, axis=0), axis=1).tolist()
         return pa.table(
@@ -184,7 +190,7 @@ def _meetings(index: DataFrame, threshold: float, settings: GraphSettings) -> Da
         )
 
     def by_task(*columns: str):
-        rows = index.selectExpr("place", "vector", "clump", *columns)
+        rows = index.selectExpr("place", "direction", "clump", *columns)
         dealt = rows.repartition(shuffle_partitions(index), "shard", "block")
         return dealt.groupBy("shard", "block")
 
@@ -264,14 +270,15 @@ def embedding_groups(
         "AND exists(vector, x -> x != 0)"
     )
     digest = "concat_ws('-', hex(xxhash64(vector)), hex(xxhash64(size(vector), vector)))"
-    rows = embeddings.select(
-        named(id_column).alias("id"), named(vector_column).cast("array<double>").alias("vector")
-    ).selectExpr("*", f"if({usable}, {digest}, NULL) AS node")
+    rows = embeddings.select(named(id_column).alias("id"), named(vector_column).alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+    rows = rows.selectExpr("*", f"if({usable}, {digest}, NULL) AS node")
 
     with scratch_scope(embeddings.sparkSession) as keep:
-        rows = materialize(rows)
+        members = materialize(rows.drop("vector"))
         nodes = materialize(
-            rows.where("node IS NOT NULL")
+            rows.where(usable)
             .groupBy("node")
             .agg(
                 F.min("id").alias("first_id"),
@@ -289,7 +296,7 @@ def embedding_groups(
         groups = materialize(groups.join(links.groupBy("node").sum("links"), "node"))
         component = F.coalesce("component_id", "id")
         return keep(
-            lookup_join(rows.drop("vector"), groups, "node").select(
+            lookup_join(members, groups, "node").select(
                 F.col("id").alias(id_column),
                 F.coalesce("sum(links)", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
