@@ -5,7 +5,7 @@ import math
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
-_KEYS_PER_BUCKET = 8
+_KEYS_PER_BUCKET = 16
 
 
 def quoted(name: str) -> str:
@@ -59,17 +59,15 @@ def lookup(key: str, values: Mapping[str, float | None]) -> str:
 def position(key: str, keys: Sequence[str]) -> str:
     """The place, from 1, of the text ``key`` among any number of distinct keys, else null.
 
-    Spark searches a map from its start, so the keys are hashed into many short lists. Those are
+    Spark searches a map from its start, so the keys are hashed into many small maps. Those are
     written as one JSON constant, which keeps the expression small.
     """
     buckets = [{} for _ in range(len(keys) // _KEYS_PER_BUCKET + 1)]
     for place, name in enumerate(keys, start=1):
         buckets[zlib.crc32(name.encode()) % len(buckets)][name] = place
-    entries = [{"keys": list(bucket), "places": list(bucket.values())} for bucket in buckets]
-    shape = "array<struct<keys: array<string>, places: array<int>>>"
-    table = f"from_json({text(json.dumps(entries))}, '{shape}')"
-    bucket = f"{table}[int(crc32({key}) % {len(buckets)})]"
-    return let(f"get(_own.places, int(array_position(_own.keys, {key})) - 1)", _own=bucket)
+    table = f"from_json({text(json.dumps(buckets))}, 'array<map<string, int>>')"
+    own = f"int(crc32({key}) % {len(buckets)})" if len(buckets) > 1 else "0"
+    return f"try_element_at({table}[{own}], {key})"
 
 
 def let(body: str, **values: str) -> str:

@@ -129,11 +129,11 @@ def check_batch_calls(calls: DataFrame, names: Mapping[str, str] | None = None)
     A payload that is no array of objects gives one row with a null ``record_no``, and an empty
     array gives none. The rows stay partitioned by call, so figures per call need no shuffle.
     """
-    distinct = calls.select("call_id", "received_at", "payload").dropDuplicates(["call_id"])
     both = "arrays_zip(coalesce(typed, array()), coalesce(exact, array()))"
     if_no_record = "if(at IS NULL, 'not_array', 'not_object')"
     return (
-        _with_readings(distinct, True, names)
+        _with_readings(calls.select("call_id", "received_at", "payload"), True, names)
+        .dropDuplicates(["call_id"])
         .selectExpr("*", "typed IS NULL AND exact IS NULL AS is_broken", f"{both} AS records")
         .selectExpr("* EXCEPT (typed, exact, records)", "posexplode_outer(records) AS (at, record)")
         .where("at IS NOT NULL OR is_broken")
