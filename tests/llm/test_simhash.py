@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from tests.helpers import physical_plan
 from tests.llm.helpers import all_links, documents, prose, smallest_reachable, with_clashing_columns
 from txrisk.llm import queries
 from txrisk.llm.simhash import drop_near_duplicates, hamming_links, simhash, simhash_groups
@@ -59,8 +60,9 @@ def test_groups_of_odd_rows(odd_documents):
     assert {row.fingerprint for row in rows if row.component_id == 4} == {"0" * 16}
 
 
-def test_one_row_of_each_group_stays(odd_documents):
+def test_one_row_of_each_group_stays(odd_documents, no_broadcast):
     kept = drop_near_duplicates(odd_documents)
+    assert physical_plan(kept).count("Exchange") == 2, "one for the texts and one for the winners"
     assert kept.columns == odd_documents.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [10, 20, 30, 30, 4, None]
 

@@ -178,6 +178,7 @@ def drop_near_duplicates(
         prints = with_simhash(rows, shingle_words=shingle_words)
         prints = materialize(prints.selectExpr("rank", "rank.id", "simhash AS node"))
         groups = _grouped(prints, most_bits).groupBy("root")
-        winners = keep(groups.agg(F.min("rank").alias("rank")).select("rank"))
-    distinct = rows.drop("text").dropDuplicates(["rank"])
-    return distinct.join(winners, "rank", "left_semi").select("original.*")
+        winners = keep(groups.agg(F.min("rank").cast("string").alias("key")).select("key"))
+    # As text the key needs no cast in the join, so the texts are shuffled once for both steps.
+    distinct = rows.selectExpr("string(rank) AS key", "original").dropDuplicates(["key"])
+    return distinct.join(winners, "key").select("original.*")
