@@ -2,7 +2,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.helpers import column, frame
+from tests.helpers import PARTNER_HEADER, assert_same_rows, column, csv_line, frame
 from txrisk.cli import main
 from txrisk.functions import times
 from txrisk.schema import TIME
@@ -38,3 +38,28 @@ def test_an_export_may_hold_real_timestamps(spark, kind, zone):
     assert seconds == int(moment.replace(tzinfo=UTC).timestamp())
     with pytest.raises(ValueError, match="amount"):
         as_payments(export.drop("Amount"))
+
+
+def test_from_a_training_table_to_labels_a_model_and_partner_decisions(spark, tiny_data, tmp_path):
+    payments, cards = f"{tiny_data}/payments.parquet", f"{tiny_data}/model_registry.parquet"
+    (tmp_path / "partners").mkdir()
+    (tmp_path / "partners/a.csv").write_text(f"{PARTNER_HEADER}\n{csv_line('t1')}\n")
+    for command in (
+        f"training-table {payments} {tmp_path}/table",
+        f"label {payments} {tmp_path}/table {tmp_path}/labelled",
+        f"train-features {tmp_path}/table/rows {tmp_path}/models --candidates tree",
+        f"backtest {payments} {tiny_data}/risk_labels.parquet {cards} {tmp_path}/report",
+        f"ingest {tmp_path}/partners {tmp_path}/store --partner-names",
+        f"score-files {tmp_path}/partners {tmp_path}/lost {tmp_path}/scored --fallback {cards}",
+    ):
+        main(command.split())
+
+    def stored(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    labels = (stored(name)["transaction_id", "is_high_risk"] for name in ("labelled", "table/rows"))
+    assert_same_rows(*labels)
+    assert (tmp_path / "models/fallback/payer_risk/version=1").exists()
+    assert stored("report/payer_risk/revision=1").where("roc_auc > 0").count() > 1
+    for name in ("store/load=1/records", "scored/decisions/revision=1"):
+        assert column(stored(name), "transaction_id") == ["t1"]

@@ -76,7 +76,8 @@ def test_the_parts_of_a_day_are_merged_as_batches_arrive(spark, folder):
         rows = small_table(spark, arrived, schema)
         log.append_new(rows, received_hours(rows))
         assert len(log.read().inputFiles()) <= 4
-    assert sorted(column(log.read(), "id")) == list(range(10))
+    for rows in (log.read(), spark.read.parquet(folder.path)):
+        assert sorted(column(rows, "id")) == list(range(10))
     assert (len(log.read().inputFiles()), len(log.superseded())) == (2, 12)
 
 

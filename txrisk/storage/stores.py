@@ -154,19 +154,21 @@ class KeyedTable:
 
 
 class _DayParts:
-    """The folders ``part=<first>-<last>`` of one day. A part replaces those within its numbers."""
+    """One day's folders ``part=<n>``, and the copies ``_merged/<first>-<last>`` of runs of them."""
 
     def __init__(self, folder: Location):
         self.folder = folder
-        names = (name for name in folder.children() if name.startswith("part="))
-        spans = [tuple(map(int, name.removeprefix("part=").split("-"))) for name in names]
+        spans = [(number, number) for number in NumberedFolders(folder, "part").numbers()]
+        merged = (name for name in (folder / "_merged").children() if name[0].isdigit())
+        spans += [tuple(map(int, name.split("-"))) for name in merged]
         self.live, self.superseded, self.last = [], [], 0
         for span in sorted(spans, key=lambda span: (span[0], -span[1])):
             (self.live if span[1] > self.last else self.superseded).append(span)
             self.last = max(self.last, span[1])
 
     def __getitem__(self, span: tuple[int, int]) -> Location:
-        return self.folder / f"part={span[0]}-{span[1]}"
+        first, last = span
+        return self.folder / (f"part={first}" if first == last else f"_merged/{first}-{last}")
 
 
 class ArrivalLog:
@@ -177,7 +179,8 @@ class ArrivalLog:
     that drops rows. The same check makes a replayed batch harmless.
 
     Files are sorted by time, so a reader skips the other hours. Every ``merge_after`` parts of one
-    generation become one of the next, so a day has logarithmically many.
+    generation become one of the next, so ``read`` opens logarithmically many per day. Plain Parquet
+    readers do not see those copies, and get each row once for as long as no part is removed.
     """
 
     def __init__(self, folder: Location, key: str, schema: str, merge_after: int = 8):
