@@ -36,6 +36,7 @@ def test_posteriors_equal_naive_bayes_on_plain_counts(model, text):
         total = counts.total() + 0.1 * model.hasher.buckets
         joint[language] = len(own) * math.prod((counts[g] + 0.1) / total for g in ngrams(text))
     best = max(joint, key=joint.get)
+    joint["none of them"] = model.hasher.buckets ** -len(ngrams(text))
     [(language, score)] = model.predict([text])
     assert language == best and score == pytest.approx(joint[best] / sum(joint.values()), rel=1e-3)
 
@@ -59,7 +60,7 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     tied = fit_language_model(spark.createDataFrame([("ab", "y"), ("ab", "x")], ["text", "lang"]))
-    assert tied.predict(["ab"]) == [("x", 0.5)]
+    assert tied.predict(["ab"]) == [("x", pytest.approx(0.5))]
     assert keep_identified(documents(spark, ["ab"]), tied).isEmpty()
 
 
@@ -67,6 +68,23 @@ def test_a_model_of_no_examples_determines_nothing(spark):
     assert fit_language_model(documents(spark, [])).predict(["words"]) == [("und", 0)]
 
 
+def test_a_model_of_no_examples_rejects_only_texts_without_letters(spark):
+    docs = documents(spark, ["words", "123", None]).selectExpr("text", "string(NULL) AS lang")
+    blank = fit_language_model(docs)
+    assert [row.text for row in keep_identified(docs, blank).collect()] == ["words"]
+    assert keep_identified(docs, blank, languages=["en"]).isEmpty()
+
+
+def test_unknown_scripts_and_random_letters_go_and_the_corpus_stays(spark, small_data):
+    corpus = spark.read.parquet(f"{small_data}/documents.parquet")
+    learned = fit_language_model(corpus)
+    # The last text is nonsense that is made up for the test.
+    strange = ["今天下雨了，我们在家里看书。", "Сегодня идёт сильный дождь.", "xqzj wvkx qqzx jjwq " * 9]
+    assert all(name in learned.languages and p < 0.01 for name, p in learned.predict(strange))
+    mixed = corpus.select("text").union(documents(spark, strange).select("text"))
+    assert keep_identified(mixed, learned).count() == corpus.count()
+
+
 def test_a_label_column_of_ids_is_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         fit_language_model(documents(spark, "abc"), label_column="doc_id", most_languages=2)

@@ -1,4 +1,9 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+Among the learned languages alone, some language would be almost certain for any long text. So one
+more class competes, for which all n-grams are equally likely. Texts in an unknown script and random
+letters fit that class best, and get a score near 0.
+"""
 
 import string
 from collections import Counter, defaultdict
@@ -15,6 +20,7 @@ from txrisk.llm.batches import as_texts, kernel_column, map_batches, named, offs
 
 UNDETERMINED = "und"
 
+_LETTER = r"\p{L}"
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -63,7 +69,10 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log priors by language, and log probabilities by language and bucket."""
+    """Log priors by class, and log probabilities by class and bucket.
+
+    The classes are the ``languages`` and, after them, that of text in none of them.
+    """
 
     hasher: NgramHasher
     languages: list[str]
@@ -74,15 +83,16 @@ class LanguageModel:
         """Each text's most probable language and that language's posterior probability."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        scores = np.zeros((len(self.languages), len(texts)))
+        scores = np.zeros((len(self.log_priors), len(texts)))
         for rows, buckets in self.hasher.entries(texts):
             for score, weights in zip(scores, self.log_probabilities):
                 score += np.bincount(rows, weights.take(buckets).sum(axis=0), len(texts))
         scores += self.log_priors[:, None]
-        posteriors = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        odds = np.exp(scores - scores.max(axis=0))
+        winners, posteriors = scores[:-1].argmax(axis=0), odds[:-1].max(axis=0) / odds.sum(axis=0)
         return [
             (self.languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0)
-            for text, best, posterior in zip(texts, scores.argmax(axis=0), posteriors.tolist())
+            for text, best, posterior in zip(texts, winners, posteriors.tolist())
         ]
 
 
@@ -132,11 +142,13 @@ def fit_language_model(
     ).where("language IS NOT NULL")
     if labelled.select("language").distinct().count() > most_languages:
         raise ValueError(f"{label_column} holds more than {most_languages} languages")
-    totals = _count_ngrams(labelled.where(F.col("text").rlike(r"\p{L}")), hasher).toArrow()
+    totals = _count_ngrams(labelled.where(F.col("text").rlike(_LETTER)), hasher).toArrow()
     languages = sorted(totals["language"].unique().to_pylist())
     rows = pc.index_in(totals["language"], pa.array(languages, pa.string())).to_numpy()
-    counts = np.zeros((len(languages), hasher.buckets + 1))
+    counts = np.zeros((len(languages) + 1, hasher.buckets + 1))
     counts[rows, totals["bucket"].to_numpy()] = totals["count"].to_numpy()
+    # The class of unknown text counts as one document without n-grams, which smoothing evens out.
+    counts[-1, _DOCUMENTS] = 1
 
     documents, smoothed = counts[:, _DOCUMENTS], counts[:, :-1] + smoothing
     weights = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -175,8 +187,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the ``languages`` with at least that score.
 
-    By default any learned language will do. Texts that are null or have no letter go.
+    By default any learned language will do. Texts that are null or have no letter go. A model that
+    knows no language has no ground to reject others, so by default they all stay.
     """
+    if languages is None and not model.languages:
+        return docs.where(text_of(text_column).rlike(_LETTER))
     prediction = _prediction(docs, model, text_column)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     return docs.where(prediction["language"].isin(wanted) & (prediction["score"] >= lowest_score))
