@@ -18,8 +18,8 @@ from txrisk.storage.scratch import materialize, scratch_scope
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in a language, as learned from those that name theirs.
 
-    Texts that are null or have no letter go. A document's own ``lang`` may be null or wrong, but
-    if no document names a language, none can be identified and all go.
+    Texts that are null, have no letter or resemble no learned language go. A document's own
+    ``lang`` may be null or wrong. If no document names a language, all texts with a letter stay.
     """
     return keep_identified(docs, fit_language_model(docs))
 
