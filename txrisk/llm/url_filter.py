@@ -93,7 +93,11 @@ def _alias_links(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
 
 
 def _with_best_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with its longest fitting ``rule`` and whether that ``allows`` it."""
+    """Each distinct ``node`` with its longest fitting ``rule`` and whether that ``allows`` it.
+
+    A URL looks up the lengths of its domains' rule paths, then its own path cut to those lengths.
+    It so never meets the rules one by one, however many a host has.
+    """
     rules = rules.where("host IS NOT NULL").select(
         url_host(F.concat(F.lit("://"), "host")).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
@@ -108,13 +112,19 @@ def _with_best_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     domains = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
     url = F.concat(F.lit("://"), "node")
     parts = nodes.select("node", url_host(url).alias("host"), url_path(url).alias("path"))
-    parts = parts.selectExpr("node", "path", f"explode(array_distinct({domains})) AS parent")
-    rule = F.concat("domain", "prefix")
-    rank = F.struct(
-        F.length(rule), (F.col("verdict") == "allow").alias("allows"), rule.alias("rule")
+    parts = parts.selectExpr("node", "path", f"explode(array_distinct({domains})) AS domain")
+    cuts = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("cuts"))
+    tried = lookup_join(parts, materialize(cuts), "domain").selectExpr(
+        "node", "explode_outer(transform(cuts, n -> concat(domain, left(path, n)))) AS rule"
+    )
+    verdicts = (
+        rules.where("prefix = '' OR startswith(prefix, '/')")
+        .groupBy(F.concat("domain", "prefix").alias("rule"))
+        .agg(F.bool_or(F.col("verdict") == "allow").alias("allows"))
     )
+    rank = F.when(F.isnotnull("allows"), F.struct(F.length("rule"), "allows", "rule"))
     return (
-        parts.join(rules, F.expr("parent = domain AND startswith(path, prefix)"), "left")
+        lookup_join(tried, materialize(verdicts), "rule")
         .groupBy("node")
         .agg(F.max(rank).alias("best"))
         .select("node", "best.rule", "best.allows")
