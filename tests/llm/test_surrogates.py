@@ -1,6 +1,8 @@
 """All names, addresses, numbers and keys in this file are made up for the tests."""
 
+import ipaddress
 import re
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
@@ -20,6 +22,7 @@ from txrisk.llm.surrogates import replace_personal_data
 
 KEY = b"a key for tests"
 FRAGMENTS = "Mr. |John |İß|Ⅷ²|語|Ա|a@b.cd|_|.|-| |+49|(555) |555-0142|1.2.3|4111|٣".split("|")
+FRAGMENTS += "fe80:|:a|:0|:0Db8|030 |12 Baker |Street|王|先生|السيد |أحمد ".split("|")
 TEXTS = [
     "Mary Smith met Dr. Smith and John Miller-Jones. Mary left; Miller stayed.",
     "Ольга Иванова и Сергей Иванов",
@@ -31,6 +34,12 @@ TEXTS = [
     "",
     None,
     prose(1, 100_000) + " 192.0.2.17",
+    "2001:db8::8a2e:370:7334 is 2001:0DB8:0:0:0:8A2E:0370:7334.",
+    "00:00:5E:00:53:AF is 00-00-5e-00-53-af",
+    "Ring 020 7946 0958 or +44 20 7946 0958 at 221 Old Baker Street.",
+    "قال السيد أحمد منصور إن السيدة فاطمة منصور هنا",
+    "王伟先生和王女士, 田中さん",
+    "ann@example.org, bob@example.org, ann@elsewhere.example",
 ]
 
 
@@ -86,6 +95,38 @@ def test_other_spellings_in_other_documents_get_the_same_surrogate(rewritten):
     assert rewritten[9].text == TEXTS[9].replace("192.0.2.17", address)
 
 
+def test_spellings_of_a_network_address_stay_one_address(rewritten):
+    short, long = surrogates(rewritten[10])
+    assert re.fullmatch("2001:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}", short)
+    assert re.fullmatch("2001:0[0-9A-F]{3}:0:0:0(:[0-9A-F]{4}){3}", long)
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(long) and short not in TEXTS[10]
+    colons, dashes = surrogates(rewritten[11])
+    assert re.fullmatch("[0-9A-F]{2}(:[0-9A-F]{2}){5}", colons) and colons not in TEXTS[11]
+    assert dashes == colons.lower().replace(":", "-")
+
+
+def test_home_phone_numbers_and_streets(rewritten):
+    home, abroad, street = surrogates(rewritten[12])
+    assert shape(rewritten[12].text) == shape(TEXTS[12]) and rewritten[12].text.endswith("Street.")
+    assert home == abroad and home not in TEXTS[12] and street not in TEXTS[12]
+
+
+def test_names_in_scripts_without_capitals(rewritten):
+    him, his_surname, her, her_surname = surrogates(rewritten[13])
+    assert him in GIVEN_NAMES["arabic", "male"] and her in GIVEN_NAMES["arabic", "female"]
+    assert his_surname == her_surname and not {him, her, his_surname} & set(TEXTS[13].split())
+    assert all(unicodedata.name(letter).startswith("ARABIC") for letter in his_surname)
+    family, given, same_family, other_family = surrogates(rewritten[14])
+    assert rewritten[14].text == f"{family}{given}先生和{family}女士, {other_family}さん"
+    assert family == same_family != "王" and other_family != "田中"
+    assert all(unicodedata.name(sign).startswith("CJK") for sign in family + given + other_family)
+
+
+def test_addresses_of_one_domain_stay_in_one(rewritten):
+    one, same, other = (address.partition("@")[2] for address in surrogates(rewritten[15]))
+    assert one == same and len({one, other, "example.org", "elsewhere.example"}) == 4
+
+
 def test_check_digits_stay_valid(rewritten):
     card, account, _ = (value.replace(" ", "") for value in surrogates(rewritten[4]))
     assert card[0] == "4" and luhn_remainder(card) == luhn_remainder("4111111111111111") == 0
@@ -114,7 +155,19 @@ def test_proposals_follow_the_key_and_outgrow_a_full_format():
 
 @pytest.mark.parametrize(
     "text",
-    ["1.2.3.4.5", "256.1.1.1", "x4111111111111111", "DE00123456789012", "RoseMary Lane", "@"],
+    [
+        "1.2.3.4.5",
+        "256.1.1.1",
+        "x4111111111111111",
+        "DE00123456789012",
+        "RoseMary Lane",
+        "@",
+        "01.02.2024 12:30:45",
+        "2024:12:30",
+        "face::add:: 1",
+        "3 lanes of Baker Street",
+        "皆さん, 王国",
+    ],
 )
 def test_look_alikes_of_personal_data_are_no_mentions(text):
     assert Detector().mentions(text) == []

@@ -5,30 +5,52 @@ number, address or surname are the same entity.
 """
 
 import hmac
+import ipaddress
 import re
 import string
 import unicodedata
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from hashlib import shake_256
 from typing import NamedTuple
 
 # Common given names, by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Barbara Carmen Claire Elizabeth Emily Emma Isabel Jane "
-    "Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Patricia Sarah Sophie Susan Ursula",
-    ("latin", "male"): "Antonio Carlos Charles Daniel David François George Jacques James Javier "
-    "John José Joseph Juan Jürgen Klaus Michael Paul Peter Pierre Richard Robert Thomas William",
+    ("latin", "female"): "Alice Amanda Angela Anna Barbara Carmen Catherine Claire Claudia "
+    "Cristina Deborah Dorothy Elizabeth Emily Emma Françoise Giulia Hannah Helen Isabel Isabelle "
+    "Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary "
+    "Melissa Michelle Monika Nancy Nathalie Olivia Patricia Rachel Rebecca Sabine Sandra Sarah "
+    "Sophie Susan Ursula",
+    ("latin", "male"): "Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher "
+    "Daniel David Edward Francisco François George Giuseppe Hans Henry Jacques James Jason Javier "
+    "John José Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Luis Manuel Matthew Michael Miguel "
+    "Nicolas Pablo Paul Peter Philippe Pierre Richard Robert Stefan Steven Thomas Timothy William "
+    "Wolfgang",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία",
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
+    ("arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم",
+    ("arabic", "male"): "أحمد إبراهيم خالد محمد مصطفى يوسف",
+    ("hebrew", "female"): "אסתר לאה מרים רבקה רחל תמר",
+    ("hebrew", "male"): "אברהם יוסף יעקב יצחק משה שמואל",
 }
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+_TITLES = (
+    "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra "
+    "السيد السيدة الدكتور الدكتورة מר גברת"
+).split()
+# A common Chinese, Japanese or Korean family name and any given name, before an honorific.
+_HONOURED_NAME = re.compile(
+    "(王|李|张|刘|陈|杨|黄|赵|吴|周|佐藤|鈴木|高橋|田中|伊藤|渡辺|山本|中村|小林|加藤|김|박|최)"
+    r"([\u4e00-\u9fff\uac00-\ud7a3]{0,2}?)(?=先生|女士|小姐|さん|様|氏| ?[씨님])"
+)
 # The vowels and consonants that look-alikes are spelled with.
 _ALPHABETS = {
     "LATIN": ("aeiou", "bcdfghklmnprstvz"),
     "CYRILLIC": ("аеиоуя", "бвгдзклмнпрстфхш"),
     "GREEK": ("αεηιοω", "βγδζθκλμνπρτφχ"),
+    "ARABIC": ("اوي", "بتجحدرزسشصطعفقكلمنه"),
+    "HEBREW": ("אוי", "בגדהזחטלסעקרשת"),
 }
 # Surname endings that show gender. They stay, so that a family's men and women share one stem.
 _GENDERED_ENDING = re.compile(
@@ -53,10 +75,25 @@ _NUMBER = re.compile(
       | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
       | (?P<iban>[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?:\ [A-Z\d]{{4}}){{2,7}}(?:\ \d{{1,3}})?))
       | (?:\+?1[ .-]?)?(?P<phone>(?:\(\d{{3}}\)\ ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})
-      | \+(?:[17]|\d{{2,3}}(?=[ .(-])|\d\d)(?P<phone_abroad>(?:[ .-]?\(?\d\)?){{6,11}}\d)
+      | \+(?:[17]|\d{{2,3}}(?=[ .(-])|\d\d)[ .-]?(?P<phone_abroad>(?:[ .-]?\(?\d\)?){{6,11}}\d)
+      | 0(?=(?:[ ./-]?\d){{9}})
+        (?P<phone_home>[1-9]\d{{0,3}}(?P<gap>[ ./-])\d{{2,8}}(?:(?P=gap)\d{{2,4}}){{0,3}})
+      | (?P<street>[1-9]\d{{0,4}}(?:\ [A-Z][a-z]+){{1,3}}?)
+        \ (?:Street|Road|Avenue|Boulevard|Lane|Drive|Rd|Ave|Blvd)
     )(?!\w|\.\d)""",
     re.VERBOSE | re.ASCII,
 )
+_HOME_PHONE_DIGITS = range(9, 12)
+_HEX = "[0-9A-Fa-f]"
+_DEVICE = re.compile(
+    rf"""(?<![\w:-])(?:
+        (?P<mac>{_HEX}{{2}}(?P<gap>[:-]){_HEX}{{2}}(?:(?P=gap){_HEX}{{2}}){{4}})
+      | (?P<ipv6>(?!0){_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{2,7}})
+    )(?![:.-]?\w)""",
+    re.VERBOSE | re.ASCII,
+)
+# A group of an IPv6 address that is not zero, without its leading zeros.
+_TELLING_GROUP = re.compile(f"[1-9A-Fa-f]{_HEX}*")
 # After this many collisions a look-alike gives up the exact length, since that is running full.
 _ATTEMPTS_PER_LENGTH = 4
 
@@ -83,14 +120,30 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def _without_separators(written: str) -> str:
+    return "".join(filter(str.isalnum, written)).lower()
+
+
 def _numbers(text: str) -> Iterator[Mention]:
     for match in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
         kind, written = match.lastgroup.partition("_")[0], match[match.lastgroup]
-        value = written if kind == "ip" else "".join(filter(str.isalnum, written)).lower()
+        value = written.lower() if kind in ("ip", "street") else _without_separators(written)
+        if match.lastgroup == "phone_home" and len(value) not in _HOME_PHONE_DIGITS:
+            continue
         if kind != "iban" or iban_remainder(value) == 1:
             yield Mention(*match.span(match.lastgroup), kind, value)
 
 
+def _devices(text: str) -> Iterator[Mention]:
+    """Hardware addresses, and IPv6 addresses that have three groups or more besides zeros."""
+    for match in _DEVICE.finditer(text) if _DIGIT.search(text) else ():
+        if match["mac"]:
+            yield Mention(*match.span(), "mac", _without_separators(match[0]))
+        elif len(_TELLING_GROUP.findall(match[0])) >= 3:
+            with suppress(ipaddress.AddressValueError):
+                yield Mention(*match.span(), "ipv6", ipaddress.IPv6Address(match[0]).exploded)
+
+
 def _like(character: str, draw: int) -> str:
     """A digit for a digit, and for a letter a vowel or consonant of its script."""
     if character.isdigit():
@@ -106,19 +159,45 @@ def _like(character: str, draw: int) -> str:
     return letters[draw % len(letters)]
 
 
+def _draws(key: bytes, subject: str, count: int) -> list[int]:
+    """16-bit numbers that follow from the key and the subject alone."""
+    data = shake_256(hmac.digest(key, subject.encode(), "sha256")).digest(2 * count)
+    return [high << 8 | low for high, low in zip(data[::2], data[1::2])]
+
+
+def _other_ipv6(address: str, draws: list[int], widen: bool) -> str:
+    """Keep the first group, which tells the kind of address, the zeros and the groups' widths."""
+
+    def other_group(group: re.Match) -> str:
+        if group.start() < 4 or group[0] == "0000":
+            return group[0]
+        width = 4 if widen else len(group[0].lstrip("0"))
+        pool = range(16 ** (width - 1), 16**width)
+        return f"{pool[draws[group.start()] % len(pool)]:04x}"
+
+    return re.sub(f"{_HEX}+", other_group, address)
+
+
 def look_alike(key: bytes, entity: str, attempt: int) -> str:
     """The entity that a key proposes in place of another at the given attempt, counted from 0."""
     kind, _, value = entity.partition(":")
     growth = attempt // _ATTEMPTS_PER_LENGTH
-    if kind in ("email", "phone", "surname"):
+    if kind in ("email", "phone", "street", "surname"):
         value = next(filter(str.isalnum, value)) * growth + value
-    stream = shake_256(hmac.digest(key, f"{attempt}:{entity}".encode(), "sha256"))
-    data = stream.digest(2 * len(value))
-    draws = [high << 8 | low for high, low in zip(data[::2], data[1::2])]
+    draws = _draws(key, f"{attempt}:{entity}", len(value))
     made_up = "".join(map(_like, value, draws))
 
     if kind == "email":
-        made_up = f"{made_up.rpartition('.')[0]}.{value.rpartition('.')[2]}"
+        # The domain is drawn on its own, so that colleagues still share one.
+        domain, _, ending = value.partition("@")[2].rpartition(".")
+        other_domain = "".join(map(_like, domain, _draws(key, f"domain:{domain}", len(domain))))
+        made_up = f"{made_up.partition('@')[0]}@{other_domain}.{ending}"
+    elif kind in ("phone", "street") and value[0] != "0":
+        made_up = f"{2 + draws[0] % 8}{made_up[1:]}"
+    elif kind == "mac":
+        made_up = "".join(f"{draw % 16:x}" for draw in draws)
+    elif kind == "ipv6":
+        made_up = _other_ipv6(value, draws, widen=growth > 0)
     elif kind == "ip":
         by_width = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
         octets = [range(256) if growth else by_width[len(octet)] for octet in value.split(".")]
@@ -134,7 +213,10 @@ def look_alike(key: bytes, entity: str, attempt: int) -> str:
 
 def written_like(original: str, kind: str, value: str) -> str:
     """Spell a value with the separators and the upper and lower case of the original."""
-    if kind in ("card", "iban", "phone", "ssn"):
+    if kind == "ipv6":
+        groups = iter(_TELLING_GROUP.findall(value))
+        value = _TELLING_GROUP.sub(lambda _: next(groups), original)
+    elif kind in ("card", "iban", "mac", "phone", "ssn"):
         rest = iter(value)
         value = "".join(next(rest) if old.isalnum() else old for old in original) + "".join(rest)
     if original.isupper():
@@ -144,10 +226,11 @@ def written_like(original: str, kind: str, value: str) -> str:
 
 
 class Detector:
-    """Finds e-mail and IPv4 addresses, phone, card, account and social security numbers, and names.
+    """Finds names, e-mail, network and street addresses, and phone, bank and identity numbers.
 
-    A name is a title or a known given name, then capitalised words, so only scripts with capitals
-    have names. Once a text has named a person, the given name or surname alone is a mention too.
+    A name is a title or a known given name, then capitalised words. In scripts without capitals,
+    only known given names follow, and after a title one surname. Once a text has so named a person,
+    the given name or surname alone is a mention too. East Asian names need an honorific each time.
     """
 
     def __init__(self, given_names: Mapping[tuple[str, str], str] = GIVEN_NAMES):
@@ -167,10 +250,15 @@ class Detector:
         """The given names and surnames that follow from a title or a first given name."""
         titled = opener[0].lower() not in self._given
         parts = [] if titled else [self._name_part(opener.start(), opener[0])]
+        has_capitals = opener[0][0].isupper()
         at, surnames = opener.end(), 0
         while len(parts) < _MOST_NAME_PARTS and (part := _NAME_PART.match(text, at)):
             word = part[1]
-            if not word[0].isupper() or word in _TITLES or surnames == _MOST_SURNAMES:
+            if has_capitals:
+                continues = word[0].isupper() and surnames < _MOST_SURNAMES
+            else:
+                continues = not surnames and (titled or word in self._given)
+            if not continues or word in _TITLES:
                 break
             parts.append(self._name_part(part.start(1), word))
             surnames += parts[-1].kind == "surname"
@@ -185,16 +273,19 @@ class Detector:
             for part in self._full_name(text, opener)
         }
         for word in _WORD.finditer(text) if named else ():
-            if word[0][0].isupper():
+            if not word[0][0].islower():
                 mention = self._name_part(word.start(), word[0])
                 if mention.entity in named:
                     yield mention
+        for name in () if text.isascii() else _HONOURED_NAME.finditer(text):
+            for part in filter(name.group, (1, 2)):
+                yield Mention(*name.span(part), "surname", name[part])
 
     def mentions(self, text: str) -> list[Mention]:
         """All mentions in text order. Of overlapping ones the first counts, then the longest."""
         emails = _EMAIL.finditer(text) if "@" in text else ()
         found = [Mention(*email.span(), "email", email[0].lower()) for email in emails]
-        found += [*_numbers(text), *self._names(text)]
+        found += [*_numbers(text), *_devices(text), *self._names(text)]
         kept: list[Mention] = []
         for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
             if not kept or mention.start >= kept[-1].end:
