@@ -78,6 +78,14 @@ def test_extra_keys_may_be_very_deep_or_very_long(spark):
     assert faults_in_calls(spark, [f"[{payload}]" for payload in payloads]) == [{}, {}]
 
 
+def test_nesting_of_any_depth_is_checked(spark):
+    down, up = '[{"]\\"":' * 30_000, "}]" * 30_000
+    extras = [f"{down}1{up}", f"{down}01{up}", f"{down}[1}}{up}", f"{down}1{up[2:]}", down]
+    payloads = [with_raw("extra", extra) for extra in extras] + [with_raw("amount", extras[0])]
+    expected = [{}, *[{"*": "not_object"}] * 4, {"amount": "wrong_type"}]
+    assert faults_of(spark, payloads) == expected
+
+
 def test_a_payload_cannot_hide_text_after_its_end(spark):
     good = request_json()
     single = [f"{good},{tail}] junk" for tail in ("null", good)]

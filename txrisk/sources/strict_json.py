@@ -9,6 +9,8 @@ from typing import Any
 from txrisk.schema import REQUEST_FIELDS
 
 _PLAIN_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
+_LEVELS_AT_ONCE = 100
 
 
 def _number(text: str) -> Decimal:
@@ -28,6 +30,33 @@ def _refuse(constant: str) -> None:
 _DECODER = json.JSONDecoder(parse_int=_number, parse_float=_number, parse_constant=_refuse)
 
 
+def _shallow(text: str) -> str:
+    """Check deeply nested values from the inside out, and put an empty array in their place.
+
+    No field is read from that deep, so all that matters about them is whether they are JSON.
+    """
+    pieces, opened_at = [], []
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            opened_at.append(len(pieces))
+        pieces.append(piece)
+        if piece in ("]", "}") and opened_at:
+            start = opened_at.pop()
+            if opened_at and len(opened_at) % _LEVELS_AT_ONCE == 0:
+                _DECODER.decode("".join(pieces[start:]))
+                pieces[start:] = ["[]"]
+    if opened_at:
+        raise ValueError("a bracket is never closed")
+    return "".join(pieces)
+
+
+def _decoded(text: str) -> Any:
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return _DECODER.decode(_shallow(text))
+
+
 def _typed(value: Any, kind: str) -> str | float | int | None:
     """A JSON value in a field's declared type, or None if it holds no such value."""
     if kind == "string":
@@ -56,8 +85,8 @@ def read_records(payload: bytes, as_array: bool, names: Mapping[str, str]) -> li
     A null in an array stays None. ``names`` maps other spellings of keys to the usual ones.
     """
     try:
-        content = _DECODER.decode(payload.decode(errors="replace"))
-    except (ValueError, RecursionError):
+        content = _decoded(payload.decode(errors="replace"))
+    except ValueError:
         return None
     items = content if as_array else [content]
     if not isinstance(items, list) or not all(isinstance(item, dict | None) for item in items):
