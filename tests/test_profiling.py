@@ -86,7 +86,8 @@ def test_runs_compare_even_if_one_has_no_rows_or_no_numbers(spark, tmp_path):
     assert compare_runs(old, new).collect() == [("word", None, 0, 0, 3, 3, None, None)]
 
 
-def test_moments_need_enough_values_and_are_zero_for_a_constant(spark):
+@pytest.mark.parametrize("tallied", [False, True])
+def test_moments_need_enough_values_and_are_zero_for_a_constant(spark, tallied):
     table = doubles(
         spark,
         one=[7.0, None, NAN, None],
@@ -94,7 +95,8 @@ def test_moments_need_enough_values_and_are_zero_for_a_constant(spark):
         three=[0.1, 0.1, 0.1, NAN],
         constant=[0.1] * 4,
     )
-    found = {name: row[2:] for name, row in by_key(columns.moments(table), "column_name").items()}
+    moments = columns.tallied_moments(NumericTally.of(table)) if tallied else columns.moments(table)
+    found = {name: row[2:] for name, row in by_key(moments, "column_name").items()}
     assert found == {
         "one": (None, None, None),
         "two": (pytest.approx(2**0.5), None, None),

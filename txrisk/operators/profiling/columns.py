@@ -10,6 +10,7 @@ from txrisk.functions import literals, verdicts
 from txrisk.functions.kinds import NUMERIC, columns_of_kind, kind_of, payload_bytes, present
 from txrisk.functions.literals import quoted
 from txrisk.functions.numbers import number, percent
+from txrisk.operators.tally import NumericTally
 from txrisk.storage.tables import small_table
 
 _BYTES_PER_MB = 1_048_576
@@ -83,6 +84,19 @@ def gap_counts(table: DataFrame) -> DataFrame:
     return per_column(table, _gaps)
 
 
+def _sample_shape(n: str, std: str, skew: str, kurtosis: str, is_constant: str) -> list[str]:
+    """``std``, and ``skew`` and ``kurtosis`` corrected for bias from their population forms."""
+    statistics = {
+        "std": (2, std),
+        "skew": (3, f"{skew} * sqrt({n} * ({n} - 1)) / ({n} - 2)"),
+        "kurtosis": (4, f"(({n} + 1) * ({kurtosis}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"),
+    }
+    return [
+        f"CASE WHEN {n} >= {least} THEN if({is_constant}, 0D, {sql}) END AS {name}"
+        for name, (least, sql) in statistics.items()
+    ]
+
+
 def moments(table: DataFrame) -> DataFrame:
     """Mean, sample deviation, and bias-corrected skew and excess kurtosis per numeric column.
 
@@ -93,25 +107,32 @@ def moments(table: DataFrame) -> DataFrame:
     values = f"CAST({literals.array(number(quoted(name)) for name in names)} AS ARRAY<DOUBLE>)"
     # One gap per column gives even an empty table its rows, and changes no statistic.
     gaps = small_table(table.sparkSession, enumerate([None] * len(names)), "at int, value double")
-    n = "double(count(value))"
-    statistics = {
-        "std": (2, "stddev_samp(value)"),
-        "skew": (3, f"skewness(value) * sqrt({n} * ({n} - 1)) / ({n} - 2)"),
-        "kurtosis": (4, f"(({n} + 1) * kurtosis(value) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"),
-    }
-    guarded = (
-        f"CASE WHEN {n} >= {least} THEN if(min(value) = max(value), 0D, {sql}) END AS {name}"
-        for name, (least, sql) in statistics.items()
-    )
+    built_in = "stddev_samp(value)", "skewness(value)", "kurtosis(value)"
+    shape = _sample_shape("double(count(value))", *built_in, "min(value) = max(value)")
     return (
         table.selectExpr(f"posexplode({values}) AS (at, value)")
         .union(gaps)
         .groupBy("at")
-        .agg(F.expr("avg(value) AS mean"), *map(F.expr, guarded))
+        .agg(F.expr("avg(value) AS mean"), *map(F.expr, shape))
         .selectExpr(f"{literals.pick(names, 'at')} AS column_name", "* EXCEPT (at)")
     )
 
 
+def tallied_moments(tally: NumericTally) -> DataFrame:
+    """The same ``moments`` from a tally that is already there, which spares a scan of the table."""
+    centres = small_table(
+        tally.counts.sparkSession,
+        [(name, e.value_count, e.mean, e.low == e.high) for name, e in tally.extents.items()],
+        "column_name string, n double, mean double, is_constant boolean",
+    )
+    powers = (F.expr(f"sum(row_count * pow(value - mean, {p})) AS m{p}") for p in (2, 3, 4))
+    centred = tally.values().join(F.broadcast(centres), "column_name")
+    sums = centres.join(centred.groupBy("column_name").agg(*powers), "column_name", "left")
+    skew, kurtosis = "try_divide(sqrt(n) * m3, pow(m2, 1.5D))", "try_divide(n * m4, m2 * m2) - 3"
+    shape = _sample_shape("n", "sqrt(m2 / (n - 1))", skew, kurtosis, "is_constant")
+    return sums.selectExpr("column_name", "mean", *shape)
+
+
 def extremes(table: DataFrame) -> DataFrame:
     """The range of every numeric column; ``kept`` marks those with more than one value."""
 

@@ -72,15 +72,11 @@ class TableProfile:
     @cached_property
     def statistics(self) -> DataFrame:
         """One row per column with all its unrounded statistics; null where one does not apply."""
-        spread, modes, moments, overview = concurrently(
+        spread, modes, overview = concurrently(
             self.table.sparkSession,
-            [
-                lambda: self.spread,
-                lambda: self.modes,
-                lambda: pinned(columns.moments(self.table)),
-                lambda: self.overview,
-            ],
+            [lambda: self.spread, lambda: self.modes, lambda: self.overview],
         )
+        moments = columns.tallied_moments(self.numbers)
         by_kind = spread.join(moments, "column_name").unionByName(modes, allowMissingColumns=True)
         distinct = F.expr(f"coalesce(distinct_count, CASE WHEN kind = '{TEXT}' THEN 0 END)")
         joined = overview.join(by_kind, "column_name", "left")
