@@ -58,10 +58,11 @@ def test_odd_rows(spark, model):
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [5, 5]
 
 
-def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
+def test_a_tie_goes_to_the_first_language_and_is_kept_only_if_both_are_wanted(spark):
     tied = fit_language_model(spark.createDataFrame([("ab", "y"), ("ab", "x")], ["text", "lang"]))
     assert tied.predict(["ab"]) == [("x", pytest.approx(0.5))]
-    assert keep_identified(documents(spark, ["ab"]), tied).isEmpty()
+    assert keep_identified(documents(spark, ["ab"]), tied, languages=["x"]).isEmpty()
+    assert keep_identified(documents(spark, ["ab"]), tied).count() == 1
 
 
 def test_a_model_of_no_examples_determines_nothing(spark):

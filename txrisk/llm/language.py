@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.batches import as_texts, kernel_column, map_batches, named, offsets_of, text_of
@@ -79,17 +79,22 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """Each text's most probable language and that language's posterior probability."""
-        if not self.languages:
-            return [(UNDETERMINED, 0.0)] * len(texts)
+    def log_posteriors(self, texts: list[str]) -> np.ndarray:
+        """By language and text. What their probabilities lack of 1 belongs to unknown text."""
         scores = np.zeros((len(self.log_priors), len(texts)))
         for rows, buckets in self.hasher.entries(texts):
             for score, weights in zip(scores, self.log_probabilities):
                 score += np.bincount(rows, weights.take(buckets).sum(axis=0), len(texts))
         scores += self.log_priors[:, None]
-        odds = np.exp(scores - scores.max(axis=0))
-        winners, posteriors = scores[:-1].argmax(axis=0), odds[:-1].max(axis=0) / odds.sum(axis=0)
+        scores -= scores.max(axis=0)
+        return scores[:-1] - np.log(np.exp(scores).sum(axis=0))
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Each text's most probable language and that language's posterior probability."""
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        scores = self.log_posteriors(texts)
+        winners, posteriors = scores.argmax(axis=0), np.exp(scores.max(axis=0))
         return [
             (self.languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0)
             for text, best, posterior in zip(texts, winners, posteriors.tolist())
@@ -156,16 +161,6 @@ def fit_language_model(
     return LanguageModel(hasher, languages, np.log(documents / documents.sum()), with_spare_bucket)
 
 
-def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict_language(texts: pa.Array) -> list[tuple[str, float]]:
-        return shared.value.predict(as_texts(texts))
-
-    result = "struct<language: string, score: double>"
-    return kernel_column(docs, predict_language, result, text_of(text_column))
-
-
 def identify_language(
     docs: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
@@ -174,7 +169,13 @@ def identify_language(
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model
     that knows no language. Of equally probable languages the first in sort order wins.
     """
-    prediction = _prediction(docs, model, text_column)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def predict_language(texts: pa.Array) -> list[tuple[str, float]]:
+        return shared.value.predict(as_texts(texts))
+
+    result = "struct<language: string, score: double>"
+    prediction = kernel_column(docs, predict_language, result, text_of(text_column))
     return docs.withColumns({"lang_pred": prediction["language"], "score": prediction["score"]})
 
 
@@ -185,13 +186,21 @@ def keep_identified(
     languages: Collection[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the ``languages`` with at least that score.
+    """The rows, unchanged, for whose text the ``languages`` together reach ``lowest_score``.
 
-    By default any learned language will do. Texts that are null or have no letter go. A model that
-    knows no language has no ground to reject others, so by default they all stay.
+    A text that mixes two wanted languages so stays. By default any learned language will do. Texts
+    that are null or have no letter go. A model that knows no language has no ground to reject
+    others, so by default they all stay.
     """
+    text = text_of(text_column)
+    docs = docs.where(text.rlike(_LETTER))
     if languages is None and not model.languages:
-        return docs.where(text_of(text_column).rlike(_LETTER))
-    prediction = _prediction(docs, model, text_column)
-    wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
-    return docs.where(prediction["language"].isin(wanted) & (prediction["score"] >= lowest_score))
+        return docs
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    rows = [row for row, language in enumerate(model.languages) if language in wanted]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def wanted_probability(texts: pa.Array) -> np.ndarray:
+        return np.exp(shared.value.log_posteriors(as_texts(texts))[rows]).sum(axis=0)
+
+    return docs.where(kernel_column(docs, wanted_probability, "double", text) >= lowest_score)
