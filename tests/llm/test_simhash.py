@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,13 @@ from xxhash import xxh64_intdigest
 from tests.helpers import physical_plan
 from tests.llm.helpers import all_links, documents, prose, smallest_reachable, with_clashing_columns
 from txrisk.llm import queries
-from txrisk.llm.simhash import drop_near_duplicates, hamming_links, simhash, simhash_groups
+from txrisk.llm.simhash import (
+    drop_near_duplicates,
+    hamming_links,
+    hamming_tiles,
+    simhash,
+    simhash_groups,
+)
 
 
 def plain_simhash(text: str | None) -> int:
@@ -44,6 +51,23 @@ def test_pivot_tables_lose_no_link_even_in_crowded_cells(spark, most_bits):
     assert smallest_reachable(prints, links) == expected
 
 
+def test_an_overfull_cell_is_narrowed_and_loses_no_pair(spark):
+    draw, part_rows = random.Random(1), 2
+    places = [place for place in range(64) if place % 5 > 1]
+    prints = set()
+    while len(prints) < 1_500:
+        value = sum(1 << place for place in draw.sample(places, draw.randint(3, 12)))
+        prints |= {value, value ^ sum(1 << place for place in draw.sample(places, 3))}
+    prints = {value - 2**64 * (value >> 63): value for value in prints}
+    nodes = spark.createDataFrame([(node,) for node in prints], "node long")
+    tiles = defaultdict(set)
+    for node, tile in hamming_tiles(nodes, 3, part_rows).toArrow().to_pandas().to_numpy().tolist():
+        tiles[node].add(tile)
+    close = all_links(prints, lambda a, b: (a ^ b).bit_count() <= 3)
+    assert len(close) >= 750 and all(tiles[a] & tiles[b] for a, b in close)
+    assert sum(map(len, tiles.values())) < len(prints) ** 2 / part_rows / 5
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     long = prose(1, 100_000)

@@ -7,24 +7,29 @@ from txrisk.operators.joins import lookup_join
 from txrisk.storage.scratch import materialize
 
 
+def crowded_cells(members: DataFrame, part_rows: int) -> DataFrame:
+    """Each ``cell`` of more than ``part_rows`` members, and the ``parts`` of that size it fills."""
+    crowded = members.groupBy("cell").count().where(f"count > {part_rows}")
+    return materialize(crowded.selectExpr("cell", f"ceil(count / {part_rows}) AS parts"))
+
+
+def tiles_of_parts(members: DataFrame) -> DataFrame:
+    """Deal each cell into its ``parts`` (null: one), and make a ``tile`` of every two of them."""
+    return members.selectExpr(
+        "node",
+        "cell",
+        "pmod(xxhash64(node), coalesce(parts, 1)) AS own",
+        "explode(sequence(0L, coalesce(parts, 1) - 1)) AS other",
+    ).selectExpr("node", "xxhash64(cell, least(own, other), greatest(own, other)) AS tile")
+
+
 def tiled(members: DataFrame, part_rows: int) -> DataFrame:
     """Turn rows of ``node`` and ``cell`` into rows of ``node`` and ``tile``.
 
     Any two nodes of a cell share a tile. A cell of up to ``part_rows`` nodes is one tile. A larger
     one is dealt into parts of about that size, and every two parts make a tile.
     """
-    crowded = members.groupBy("cell").count().where(f"count > {part_rows}")
-    parts = materialize(crowded.selectExpr("cell", f"ceil(count / {part_rows}) AS parts"))
-    return (
-        lookup_join(members, parts, "cell")
-        .selectExpr(
-            "node",
-            "cell",
-            "pmod(xxhash64(node), coalesce(parts, 1)) AS own",
-            "explode(sequence(0L, coalesce(parts, 1) - 1)) AS other",
-        )
-        .selectExpr("node", "xxhash64(cell, least(own, other), greatest(own, other)) AS tile")
-    )
+    return tiles_of_parts(lookup_join(members, crowded_cells(members, part_rows), "cell"))
 
 
 class Forest:

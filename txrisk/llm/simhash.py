@@ -5,10 +5,12 @@ inequality, two fingerprints within k bits differ by at most k in every coordina
 pairs with a larger coordinate difference are discarded, and only the survivors are verified.
 
 To spread this over a cluster without losing a pair, the 64 bits are cut into k + 2 blocks. Close
-fingerprints agree on two whole blocks, so they meet in the table of at least one cell.
+fingerprints agree on two whole blocks, so they meet in the table of at least one cell. An overfull
+cell cuts its remaining bits into k + 1 blocks, of which close fingerprints agree on one, and so on.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -27,7 +29,7 @@ from txrisk.llm.batches import (
     whole_groups,
 )
 from txrisk.llm.components import component_ids
-from txrisk.llm.linking import Forest, tiled
+from txrisk.llm.linking import Forest, crowded_cells, tiles_of_parts
 from txrisk.operators.joins import lookup_join
 from txrisk.storage.scratch import materialize, scratch_scope
 
@@ -97,6 +99,36 @@ def _cell_masks(most_bits: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _narrower_masks(blocks: int) -> str:
+    """``mask`` with each in turn of the ``blocks`` that its unset bits are dealt into."""
+    free = "filter(sequence(0, 63), place -> getbit(mask, place) = 0)"
+    places = f"filter({free}, (place, turn) -> turn % {blocks} = block)"
+    narrower = f"aggregate({places}, mask, (bits, place) -> bits | shiftleft(1L, place))"
+    return f"transform(sequence(0, {blocks - 1}), block -> {narrower})"
+
+
+def hamming_tiles(nodes: DataFrame, most_bits: int, part_rows: int) -> DataFrame:
+    """Rows of ``node`` and ``tile``, in which fingerprints within ``most_bits`` share a tile.
+
+    Tiling copies a cell once for each of its parts, and narrowing it once for each block. Cells are
+    narrowed for as long as that is clearly cheaper, so none costs the square of its size.
+    """
+    blocks = most_bits + 1
+    overfull = f"coalesce(parts, 1) > {2 * blocks}"
+    narrowed = F.expr(f"{overfull} AND bit_count(~mask) >= {blocks}")
+    masks = ", ".join(f"{mask}L" for mask in _cell_masks(most_bits))
+    members, tiles = nodes.selectExpr("node", f"explode(array({masks})) AS mask"), []
+    while True:
+        members = members.selectExpr("*", "xxhash64(mask, node & mask) AS cell")
+        crowded = crowded_cells(members, part_rows)
+        members = lookup_join(members, crowded, "cell")
+        tiles.append(tiles_of_parts(members.where(~narrowed)))
+        if crowded.where(overfull).isEmpty():
+            return reduce(DataFrame.union, tiles)
+        narrower = f"explode({_narrower_masks(blocks)}) AS mask"
+        members = materialize(members.where(narrowed).selectExpr("node", narrower))
+
+
 def hamming_links(nodes: DataFrame, most_bits: int = 3, part_rows: int = 1_024) -> DataFrame:
     """Links that connect exactly those distinct fingerprints (``node``) that close pairs connect.
 
@@ -113,9 +145,7 @@ def hamming_links(nodes: DataFrame, most_bits: int = 3, part_rows: int = 1_024)
             members, roots = forest.spanning_links()
             yield pa.record_batch({"node": prints[members], "other": prints[roots]})
 
-    masks = _cell_masks(most_bits)
-    cells = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
-    tiles = tiled(nodes.select("node", F.explode(F.array(*cells)).alias("cell")), part_rows)
+    tiles = hamming_tiles(nodes, most_bits, part_rows)
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
     return map_batches(by_tile, link, "node long, other long")
 
