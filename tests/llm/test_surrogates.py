@@ -3,6 +3,7 @@
 import ipaddress
 import re
 import unicodedata
+from datetime import date
 
 import pytest
 from hypothesis import given, settings
@@ -18,11 +19,12 @@ from txrisk.llm.personal_data import (
     luhn_remainder,
     written_like,
 )
-from txrisk.llm.surrogates import replace_personal_data
+from txrisk.llm.surrogates import birthday_swaps, replace_personal_data
 
 KEY = b"a key for tests"
 FRAGMENTS = "Mr. |John |İß|Ⅷ²|語|Ա|a@b.cd|_|.|-| |+49|(555) |555-0142|1.2.3|4111|٣".split("|")
 FRAGMENTS += "fe80:|:a|:0|:0Db8|030 |12 Baker |Street|王|先生|السيد |أحمد ".split("|")
+FRAGMENTS += "born |1984-03-17|3/7/2001|o'| [at] |(dot)|Tel |Calle |JOHN |12 rue ".split("|")
 TEXTS = [
     "Mary Smith met Dr. Smith and John Miller-Jones. Mary left; Miller stayed.",
     "Ольга Иванова и Сергей Иванов",
@@ -40,6 +42,11 @@ TEXTS = [
     "قال السيد أحمد منصور إن السيدة فاطمة منصور هنا",
     "王伟先生和王女士, 田中さん",
     "ann@example.org, bob@example.org, ann@elsewhere.example",
+    "Born on 1984-03-17, DOB: 03/17/1984, geboren am 17.03.1984, born March 17, 1984.",
+    "Tel: 5555550142, SSN 078 05 1120, passport no. X1234567",
+    "Musterstraße 12; 12 rue de la Fiction; Calle Falsa, 123",
+    "pat.o'neil@example.org or pat.o'neil [at] example [dot] org",
+    "My name is Priya Raman. Ask Mr. Marco Raman or MARY SMITH TODAY.",
 ]
 
 
@@ -80,7 +87,7 @@ def test_names_keep_their_script_and_gendered_endings(rewritten):
     assert given in GIVEN_NAMES["greek", "male"] and re.fullmatch("[Α-Ω][α-ω]{9}ος", surname)
 
 
-@pytest.mark.parametrize("at", [2, 3, 4])
+@pytest.mark.parametrize("at", [2, 3, 4, 17])
 def test_formats_stay_and_values_go(rewritten, at):
     assert shape(rewritten[at].text) == shape(TEXTS[at])
     assert len(rewritten[at].replaced) == 3
@@ -127,6 +134,46 @@ def test_addresses_of_one_domain_stay_in_one(rewritten):
     assert one == same and len({one, other, "example.org", "elsewhere.example"}) == 4
 
 
+def test_a_date_of_birth_stays_one_valid_date_in_every_layout(rewritten):
+    iso, *others = surrogates(rewritten[16])
+    day = date.fromisoformat(iso)
+    assert iso != "1984-03-17" and day.year // 10 == 198
+    assert others == [f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}", f"{day:%B %d, %Y}"]
+    assert written_like("3/7/2001", "birth", "2004-01-02") == "1/2/2004"
+
+
+def test_no_two_dates_of_birth_merge_and_none_stays():
+    swaps = birthday_swaps(KEY, 1980)
+    assert len(swaps) == 3_653 and set(swaps.values()) == set(swaps)
+    assert all(real != other for real, other in swaps.items())
+
+
+def test_labelled_numbers_are_the_same_entities_as_in_their_usual_form(rewritten):
+    phone, number, _ = (re.sub(r"\D", "", value) for value in surrogates(rewritten[17]))
+    assert phone == surrogates(rewritten[3])[1].replace("-", "")
+    assert number == surrogates(rewritten[4])[2].replace("-", "")
+
+
+def test_streets_keep_the_layout_of_their_language(rewritten):
+    name, number = "[A-Z][a-z]+", "[1-9][0-9]+"
+    layout = f"{name}straße {number}; {number} rue de la {name}; Calle {name}, {number}"
+    assert re.fullmatch(layout, rewritten[18].text)
+    assert not re.search("Muster|Fiction|Falsa", rewritten[18].text)
+
+
+def test_a_spelled_out_address_stays_spelled_out(rewritten):
+    plain, spelled = surrogates(rewritten[19])
+    assert shape(rewritten[19].text) == shape(TEXTS[19]) and not plain.startswith("pat")
+    assert spelled.replace(" [at] ", "@").replace(" [dot] ", ".") == plain != spelled
+
+
+def test_unlisted_names_keep_their_ending_and_capitals_change_no_entity(rewritten):
+    her, her_surname, him, his_surname, *shouted = surrogates(rewritten[20])
+    assert her[-1] + him[-1] == "ao" and not {her, him, her_surname} & {"Priya", "Marco", "Raman"}
+    assert her_surname == his_surname and rewritten[20].text.endswith(" TODAY.")
+    assert shouted == [name.upper() for name in surrogates(rewritten[0])[:2]]
+
+
 def test_check_digits_stay_valid(rewritten):
     card, account, _ = (value.replace(" ", "") for value in surrogates(rewritten[4]))
     assert card[0] == "4" and luhn_remainder(card) == luhn_remainder("4111111111111111") == 0
@@ -167,6 +214,9 @@ def test_proposals_follow_the_key_and_outgrow_a_full_format():
         "face::add:: 1",
         "3 lanes of Baker Street",
         "皆さん, 王国",
+        "born 1984-02-30, born on 27 January 1756",
+        "a hotel 5555550142 and passport CONTROL",
+        "MS WORD",
     ],
 )
 def test_look_alikes_of_personal_data_are_no_mentions(text):

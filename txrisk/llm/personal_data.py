@@ -11,6 +11,7 @@ import string
 import unicodedata
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
+from datetime import date, datetime
 from hashlib import shake_256
 from typing import NamedTuple
 
@@ -39,6 +40,7 @@ _TITLES = (
     "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra "
     "السيد السيدة الدكتور الدكتورة מר גברת"
 ).split()
+_INTRODUCTIONS = ["My name is", "my name is", "Mein Name ist", "Je m['’]appelle", "Me llamo"]
 # A common Chinese, Japanese or Korean family name and any given name, before an honorific.
 _HONOURED_NAME = re.compile(
     "(王|李|张|刘|陈|杨|黄|赵|吴|周|佐藤|鈴木|高橋|田中|伊藤|渡辺|山本|中村|小林|加藤|김|박|최)"
@@ -52,6 +54,8 @@ _ALPHABETS = {
     "ARABIC": ("اوي", "بتجحدرزسشصطعفقكلمنه"),
     "HEBREW": ("אוי", "בגדהזחטלסעקרשת"),
 }
+# A last vowel is what tells the gender of most given names, so a made-up name keeps it.
+_LAST_VOWEL = re.compile(r"(?<=\w\w)[aeiouyаяαω]$")
 # Surname endings that show gender. They stay, so that a family's men and women share one stem.
 _GENDERED_ENDING = re.compile(
     r"(?<=\w\w)(?:[оеё]ва?|ина?|ский|ская|ος|ου|ης|η|ας|sk[iay]|ov[aá]?)$"
@@ -65,7 +69,9 @@ _NAME_PART = re.compile(
 _WORD = re.compile(rf"(?<!\w)(?:[OD]['’])?{_LETTERS}+(?!\w)")
 _MOST_NAME_PARTS = 5
 _MOST_SURNAMES = 3
-_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+{_LETTERS}{{2,}}")
+_AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
+_MAILBOX = r"(?<![\w.%+-])[\w.%+-]++(?:(?<=\b[OoDd])'[\w.%+-]++)?"
+_EMAIL = re.compile(rf"{_MAILBOX}{_AT}(?:[\w-]+{_DOT})+{_LETTERS}{{2,}}")
 _DIGIT = re.compile("[0-9]")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBER = re.compile(
@@ -84,6 +90,34 @@ _NUMBER = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _HOME_PHONE_DIGITS = range(9, 12)
+# Values that only the label before them shows to be personal.
+_LABEL_END = r"\.?(?:\ (?i:number|no\.?|nr\.?|is|on|am|le|el)){0,2}\ ?[:#]?\ ?"
+_LABELLED = re.compile(
+    rf"""\b(?=[BDFGMNPRSTbdfgmnprst])(?:
+        (?i:t[eé]l|t[eé]l[eé](?:phone|fono?)|phone|mobile|fax){_LABEL_END}
+        0?(?P<phone>[1-9]\d\d(?:\d{{4,8}}|[ .-]\d{{4}}))(?!\ \d)
+      | (?i:ssn|social\ security){_LABEL_END}(?P<ssn>\d{{3}}\ ?\d\d\ ?\d{{4}})
+      | (?i:passe?port|pasaporte|reisepass){_LABEL_END}(?P<passport>[A-Z]{{0,3}}\d[A-Z\d]{{5,8}})
+      | (?i:born|dob|birth|birthday|geboren|née?|nacid[oa]){_LABEL_END}
+        (?P<birth>\d{{1,4}}[./-]\d\d?[./-]\d{{1,4}}
+          | (?:\d\d?\ [A-Z][a-z]+|[A-Z][a-z]+\ \d\d?,)\ \d{{4}})
+    )(?!\w|[.-]\d)""",
+    re.VERBOSE | re.ASCII,
+)
+_DATE_LAYOUTS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y")
+_BIRTH_YEARS = range(1900, 2100)
+# German, French and Spanish street addresses, and the words in them that a look-alike keeps.
+_GERMAN_STREETS, _FRENCH_STREETS = r"stra(?:ß|ss)e|str\.|gasse|allee", "rue|avenue|boulevard|chemin"
+_SPANISH_STREETS, _ARTICLES = "Calle|Avenida|Paseo", r"(?:\ (?:de[ls]?|du|las?|los)\b){0,2}"
+_STREET_NAME = rf"{_ARTICLES}(?:[ -][A-ZÁÉ]{_LETTERS}+){{1,3}}"
+_STREETS = [
+    re.compile(rf"[A-ZÄÖÜ](?<!\w.)[a-zäöüß]{{2,30}}(?:{_GERMAN_STREETS}) [1-9][0-9]{{0,2}}\b"),
+    re.compile(rf"[1-9](?<!\w.)[0-9]{{0,3}},? (?:{_FRENCH_STREETS}){_STREET_NAME}"),
+    re.compile(rf"(?:{_SPANISH_STREETS}){_STREET_NAME},? [1-9][0-9]{{0,2}}\b"),
+]
+_STREET_WORDS = re.compile(
+    rf"(?i)(?:{_GERMAN_STREETS}|\b(?:{_FRENCH_STREETS}|{_SPANISH_STREETS}){_ARTICLES})(?= )"
+)
 _HEX = "[0-9A-Fa-f]"
 _DEVICE = re.compile(
     rf"""(?<![\w:-])(?:
@@ -124,8 +158,41 @@ def _without_separators(written: str) -> str:
     return "".join(filter(str.isalnum, written)).lower()
 
 
+def _plain_email(written: str) -> str:
+    return re.sub(_DOT, ".", re.sub(_AT, "@", written))
+
+
+def _emails(text: str) -> Iterator[Mention]:
+    if any(sign in text for sign in ("@", "at]", "at)")):
+        for match in _EMAIL.finditer(text):
+            yield Mention(*match.span(), "email", _plain_email(match[0]).lower())
+
+
+def _read_date(written: str) -> tuple[date, str] | None:
+    """The date and its layout. With slashes the month comes first, unless it cannot."""
+    for layout in _DATE_LAYOUTS:
+        with suppress(ValueError):
+            return datetime.strptime(written, layout).date(), layout
+    return None
+
+
+def _labelled_values(text: str) -> Iterator[Mention]:
+    for match in _LABELLED.finditer(text):
+        kind, written = match.lastgroup, match[match.lastgroup]
+        if kind != "birth":
+            yield Mention(*match.span(kind), kind, _without_separators(written))
+        elif (read := _read_date(written)) and read[0].year in _BIRTH_YEARS:
+            yield Mention(*match.span(kind), kind, read[0].isoformat())
+
+
+def _streets(text: str) -> Iterator[Mention]:
+    for layout in _STREETS:
+        for match in layout.finditer(text):
+            yield Mention(*match.span(), "street", match[0].lower())
+
+
 def _numbers(text: str) -> Iterator[Mention]:
-    for match in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
+    for match in _NUMBER.finditer(text):
         kind, written = match.lastgroup.partition("_")[0], match[match.lastgroup]
         value = written.lower() if kind in ("ip", "street") else _without_separators(written)
         if match.lastgroup == "phone_home" and len(value) not in _HOME_PHONE_DIGITS:
@@ -136,7 +203,7 @@ def _numbers(text: str) -> Iterator[Mention]:
 
 def _devices(text: str) -> Iterator[Mention]:
     """Hardware addresses, and IPv6 addresses that have three groups or more besides zeros."""
-    for match in _DEVICE.finditer(text) if _DIGIT.search(text) else ():
+    for match in _DEVICE.finditer(text):
         if match["mac"]:
             yield Mention(*match.span(), "mac", _without_separators(match[0]))
         elif len(_TELLING_GROUP.findall(match[0])) >= 3:
@@ -192,8 +259,14 @@ def look_alike(key: bytes, entity: str, attempt: int) -> str:
         domain, _, ending = value.partition("@")[2].rpartition(".")
         other_domain = "".join(map(_like, domain, _draws(key, f"domain:{domain}", len(domain))))
         made_up = f"{made_up.partition('@')[0]}@{other_domain}.{ending}"
-    elif kind in ("phone", "street") and value[0] != "0":
+    elif kind == "surname" and _LAST_VOWEL.search(value):
+        made_up = made_up[:-1] + value[-1]
+    elif kind == "phone" and value[0] != "0":
         made_up = f"{2 + draws[0] % 8}{made_up[1:]}"
+    elif kind == "street":
+        made_up = re.sub(r"\b0", str(1 + draws[0] % 9), made_up)
+        for word in _STREET_WORDS.finditer(value):
+            made_up = made_up[: word.start()] + word[0] + made_up[word.end() :]
     elif kind == "mac":
         made_up = "".join(f"{draw % 16:x}" for draw in draws)
     elif kind == "ipv6":
@@ -213,10 +286,16 @@ def look_alike(key: bytes, entity: str, attempt: int) -> str:
 
 def written_like(original: str, kind: str, value: str) -> str:
     """Spell a value with the separators and the upper and lower case of the original."""
+    if kind == "birth":
+        spelled = date.fromisoformat(value).strftime(_read_date(original)[1])
+        return re.sub(r"\b0", "", spelled) if re.search(r"\b\d\b|[a-z]", original) else spelled
+    if kind == "email" and (plain := _plain_email(original)) != original:
+        signs = iter(re.findall(f"{_AT}|{_DOT}", original))
+        return re.sub("[@.]", lambda _: next(signs), written_like(plain, kind, value))
     if kind == "ipv6":
         groups = iter(_TELLING_GROUP.findall(value))
         value = _TELLING_GROUP.sub(lambda _: next(groups), original)
-    elif kind in ("card", "iban", "mac", "phone", "ssn"):
+    elif kind in ("card", "iban", "mac", "passport", "phone", "ssn"):
         rest = iter(value)
         value = "".join(next(rest) if old.isalnum() else old for old in original) + "".join(rest)
     if original.isupper():
@@ -228,15 +307,18 @@ def written_like(original: str, kind: str, value: str) -> str:
 class Detector:
     """Finds names, e-mail, network and street addresses, and phone, bank and identity numbers.
 
-    A name is a title or a known given name, then capitalised words. In scripts without capitals,
-    only known given names follow, and after a title one surname. Once a text has so named a person,
-    the given name or surname alone is a mention too. East Asian names need an honorific each time.
+    A name is a title, an introduction or a known given name, then capitalised words; written all in
+    capitals it ends at the first surname. In scripts without capitals, only known given names
+    follow, and after a title one surname. Once a text has so named a person, the given name or
+    surname alone is a mention too. East Asian names need an honorific each time. Dates of birth,
+    passport numbers and numbers without their usual separators need a label such as "born".
     """
 
     def __init__(self, given_names: Mapping[tuple[str, str], str] = GIVEN_NAMES):
         names = [name for listed in given_names.values() for name in listed.split()]
         self._given = {name.lower() for name in names}
-        openers = [rf"{title}\.?" for title in _TITLES] + list(map(re.escape, names))
+        spellings = map(re.escape, dict.fromkeys([*names, *map(str.upper, names)]))
+        openers = [*(rf"{title}\.?" for title in _TITLES), *_INTRODUCTIONS, *spellings]
         self._opener = re.compile(f"(?:{'|'.join(openers)})(?=[ -])")
 
     def _name_part(self, start: int, word: str) -> Mention:
@@ -250,12 +332,13 @@ class Detector:
         """The given names and surnames that follow from a title or a first given name."""
         titled = opener[0].lower() not in self._given
         parts = [] if titled else [self._name_part(opener.start(), opener[0])]
-        has_capitals = opener[0][0].isupper()
+        has_capitals = opener[0].lower() != opener[0].upper()
+        most_surnames = 1 if opener[0].isupper() else _MOST_SURNAMES
         at, surnames = opener.end(), 0
         while len(parts) < _MOST_NAME_PARTS and (part := _NAME_PART.match(text, at)):
             word = part[1]
             if has_capitals:
-                continues = word[0].isupper() and surnames < _MOST_SURNAMES
+                continues = word[0].isupper() and surnames < most_surnames
             else:
                 continues = not surnames and (titled or word in self._given)
             if not continues or word in _TITLES:
@@ -283,9 +366,9 @@ class Detector:
 
     def mentions(self, text: str) -> list[Mention]:
         """All mentions in text order. Of overlapping ones the first counts, then the longest."""
-        emails = _EMAIL.finditer(text) if "@" in text else ()
-        found = [Mention(*email.span(), "email", email[0].lower()) for email in emails]
-        found += [*_numbers(text), *_devices(text), *self._names(text)]
+        found = [*_emails(text), *self._names(text)]
+        if _DIGIT.search(text):
+            found += [*_numbers(text), *_labelled_values(text), *_streets(text), *_devices(text)]
         kept: list[Mention] = []
         for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
             if not kept or mention.start >= kept[-1].end:

@@ -3,12 +3,14 @@
 An entity has one surrogate throughout the corpus, so what referred to one person or account still
 does. No two entities share a surrogate, and no made-up value is a real one of the corpus: proposals
 are checked against each other and against all real entities, and those that collide are drawn
-again. Given names are not made up; they trade places within their own list.
+again. Listed given names and dates of birth are too few to be made up; they trade places within
+their own list or decade.
 """
 
 import hmac
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from datetime import date
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,18 +22,32 @@ from txrisk.operators.joins import lookup_join
 from txrisk.storage.scratch import materialize, scratch_scope
 
 _MOST_ATTEMPTS = 64
+_TRADED_KINDS = ("given", "birth")
 _REWRITTEN = "struct<text: string, spans: array<struct<kind: string, start: bigint, end: bigint>>>"
 
 
+def _keyed_cycle(key: bytes, values: Iterable[str]) -> dict[str, str]:
+    """Each value's successor in one cycle, so that no value stays and no two merge."""
+    cycle = sorted(values, key=lambda value: hmac.digest(key, value.encode(), "sha256"))
+    return dict(zip(cycle, cycle[1:] + cycle[:1]))
+
+
+@lru_cache(maxsize=32)
+def birthday_swaps(key: bytes, decade: int) -> dict[str, str]:
+    """A decade's days in two cycles. Days after the 12th, which cannot be months, keep apart."""
+    first, end = date(decade, 1, 1).toordinal(), date(decade + 10, 1, 1).toordinal()
+    days = list(map(date.fromordinal, range(first, end)))
+    early = _keyed_cycle(key, (day.isoformat() for day in days if day.day <= 12))
+    return early | _keyed_cycle(key, (day.isoformat() for day in days if day.day > 12))
+
+
 def _given_name_swaps(key: bytes, given_names: Mapping[tuple[str, str], str]) -> dict[str, str]:
-    """Each list as one keyed cycle, so that no name stays and no two names merge."""
     swaps = {}
     for listed in given_names.values():
         names = set(listed.lower().split())
         if len(names) < 2 or not names.isdisjoint(swaps):
             raise ValueError("each list of given names needs two names or more, all its own")
-        cycle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        swaps.update(zip(cycle, cycle[1:] + cycle[:1]))
+        swaps |= _keyed_cycle(key, names)
     return swaps
 
 
@@ -69,7 +85,7 @@ def _redraws_by_text(rows: DataFrame, detector: Detector, key: bytes) -> DataFra
 
     def entities_of(texts: pa.Array) -> list[list[str]]:
         found = map(detector.mentions, as_texts(texts))
-        return [list({one.entity for one in mentions if one.kind != "given"}) for mentions in found]
+        return [list({one.entity for one in own if one.kind not in _TRADED_KINDS}) for own in found]
 
     entities = kernel_column(rows, entities_of, "array<string>", text_of("text"))
     with scratch_scope(rows.sparkSession) as keep:
@@ -103,6 +119,8 @@ def replace_personal_data(
             start, end, kind, value = mention
             if kind == "given":
                 value = swaps[value]
+            elif kind == "birth":
+                value = birthday_swaps(key, int(value[:3]) * 10)[value]
             else:
                 attempt = attempts.get(mention.entity, 0)
                 value = look_alike(key, mention.entity, attempt).partition(":")[2]
