@@ -2,23 +2,31 @@
 
 1. One scan counts the BM25 statistics of the whole corpus and gives each document a sort key: two
    MinHashes of its words, then a hash of the row. Documents with a similar vocabulary so lie
-   together, and a large group of copies still spreads out.
-2. The key space is cut into ranges of about equal text size, and the texts are shuffled once.
-3. Each shard of a range is indexed. A window starts with a seed document, whose unused neighbours
-   fill it in order of their BM25 score. The one that overflows is cut and seeds the next window.
-
-Only the last sequence of a range is not full. The result follows from the rows alone, not from
-their order or partitioning, so a task that is run again packs the same sequences.
+   together, which keeps indexes small, and a large group of copies still spreads out.
+2. The key space is cut into ranges of about equal text size, and the texts are shuffled once,
+   tokenized, and indexed in shards.
+3. A window starts with a seed document, whose unused neighbours in the whole corpus fill it in
+   order of their BM25 score. The one that overflows is cut and seeds the next window.
+
+Many windows are open at once. Their seeds go to every shard, and then take turns at the merged
+answers. A seed whose answers were all taken asks again. Fewer windows are kept open as the corpus
+runs out, by putting the rests of cut documents back among the unused ones. Only the windows that
+are open at the very end, about one per shard, are not full.
+
+The result follows from the rows alone, not from their order or partitioning.
 """
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,14 +42,14 @@ from txrisk.llm.batches import (
     text_of,
 )
 from txrisk.llm.bm25 import FREQUENCY_BUCKETS, CorpusStatistics, ShardIndex, Words
+from txrisk.llm.neighbours import ROW_BITS, DocumentSet, best_unused, stored_index
 from txrisk.llm.text_tokenizer import TextTokenizer
 from txrisk.llm.word_cache import ID_TYPE
 from txrisk.operators.layout import shuffle_partitions
 from txrisk.storage.scratch import materialize, scratch_scope
 
-_PIECE_COLUMNS = (
-    "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
-)
+_STORE_COLUMNS = "number long, doc_tokens long, token_ids binary, shard long, index binary"
+_PLACE_COLUMNS = ["number", "start", "length", "sequence_id", "offset"]
 _CENSUS_COLUMNS = "key long, size long, words long, block long, frequencies binary"
 _FREQUENCY_BLOCKS = 256
 _CENSUS_SLICE_BYTES = 512 * 1024
@@ -50,6 +58,13 @@ _ROW_BYTES = 128
 # Together these bound the sampled keys that are collected, at about 16 MiB.
 _MOST_RANGES = 65_536
 _SAMPLES_PER_RANGE = 32
+# These bound the memory of one search, not its reach: what is left over goes into the next one.
+_MOST_OPEN_WINDOWS = 2_048
+_SEED_TOKENS_AT_ONCE = 16_000_000
+_NEIGHBOURS_AT_ONCE = 256
+_PLACES_AT_ONCE = 500_000
+# No more windows are open than the unused tokens would fill this many times.
+_FILLS_IN_RESERVE = 3
 
 
 def _sort_keys(words: Words, salts: pa.Array) -> np.ndarray:
@@ -147,7 +162,7 @@ def _shards(rows: Iterable[tuple], most_bytes: int) -> Iterator[tuple[list, list
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], window: int, filled: int) -> list[int]:
-    """The order in which a shard's documents follow ``filled`` tokens that are already packed.
+    """The order in which an index's documents follow ``filled`` tokens that are already packed.
 
     Equal scores, such as those of documents that share no word with the seed, go to the earlier.
     """
@@ -174,6 +189,142 @@ def _cuts(filled: int, tokens: int, window: int) -> Iterator[tuple[int, int, int
         start += length
 
 
+def _indexed(
+    ordered: DataFrame, tokenizer: TextTokenizer, end_id: int, shard_bytes: int
+) -> DataFrame:
+    """A row per document with its number and token ids, and one per shard with its index."""
+    shared = ordered.sparkSession.sparkContext.broadcast(tokenizer)
+    id_field = T.StructField("id", ordered.schema["id"].dataType)
+    schema = T.StructType([id_field, *T.StructType.fromDDL(_STORE_COLUMNS)])
+    arrow_schema, ending = to_arrow_schema(schema), end_id.to_bytes(ID_TYPE.itemsize, "little")
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (
+            row
+            for batch in batches
+            for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), as_bytes(batch[2]))
+        )
+        for number, members in groupby(stream, itemgetter(0)):
+            for part, (ids, texts) in enumerate(_shards(members, 2 * shard_bytes)):
+                shard = part * _MOST_RANGES + number
+                tokens = [encoded + ending for encoded in shared.value.encode(texts)]
+                lengths = [len(encoded) // ID_TYPE.itemsize for encoded in tokens]
+                numbers = (shard << ROW_BITS | row for row in range(len(ids)))
+                rows = [(*own, None, None) for own in zip(ids, numbers, lengths, tokens)]
+                rows.append((None, None, None, None, shard, stored_index(texts, lengths)))
+                yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    return map_batches(ordered, index, schema)
+
+
+def _places_in_one_shard(
+    ordered: DataFrame, store: DataFrame, statistics: Broadcast, window: int
+) -> DataFrame:
+    """The places of a corpus so small that one task can index it and fill window after window."""
+    counted = store.select("number", "doc_tokens").dropna().collect()
+    lengths = [tokens for _, tokens in sorted(counted)]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if texts := [text for batch in batches for text in as_bytes(batch["text"])]:
+            places, filled = [], 0
+            for doc in retrieval_order(ShardIndex(texts, statistics.value), lengths, window, 0):
+                places += [(doc, *cut) for cut in _cuts(filled, lengths[doc], window)]
+                filled += lengths[doc]
+            yield pa.record_batch(list(zip(*places)), names=_PLACE_COLUMNS)
+
+    return map_batches(ordered, place, ", ".join(f"{name} long" for name in _PLACE_COLUMNS))
+
+
+@dataclass
+class _Window:
+    """An open window. Until it gets a ``sequence``, its seed's tokens from ``start`` on wait."""
+
+    seed: int
+    start: int
+    tokens: int
+    sequence: int | None = None
+    filled: int = 0
+
+
+class _Packer:
+    """Settles which window gets which document. It holds the open windows and a bit a document."""
+
+    def __init__(self, store: DataFrame, statistics: Broadcast, window: int):
+        tasks = store.sparkSession.sparkContext.defaultParallelism
+        self.shards = store.select("shard", "index").where("shard IS NOT NULL").coalesce(tasks)
+        self.statistics, self.window = statistics, window
+        self.used, self.starts, self.sequences = DocumentSet(), {}, 0
+        self.shard_count, self.unused_tokens = store.selectExpr(
+            "count(shard)", "sum(doc_tokens)"
+        ).first()
+        docs = store.select("number", "doc_tokens").dropna()
+        seeds = docs.orderBy(F.xxhash64("number"), "number").limit(self._most_open()).collect()
+        self.windows = [_Window(seed, self._claim(seed, tokens), tokens) for seed, tokens in seeds]
+
+    def _most_open(self) -> int:
+        affordable = self.unused_tokens // (_FILLS_IN_RESERVE * self.window)
+        return min(max(affordable, self.shard_count), _MOST_OPEN_WINDOWS)
+
+    def _claim(self, doc: int, tokens: int) -> int:
+        """Mark a document as used, and return where its tokens without a place start."""
+        start = self.starts.pop(doc, 0)
+        self.used.add(doc)
+        self.unused_tokens -= tokens - start
+        return start
+
+    def _release(self, window: _Window) -> None:
+        if window.start < window.tokens:
+            self.starts[window.seed] = window.start
+            self.used.discard(window.seed)
+            self.unused_tokens += window.tokens - window.start
+
+    def _begin(self, window: _Window) -> Iterator[tuple]:
+        """Place what is left of the seed. A long one first fills sequences on its own."""
+        rest, first = window.tokens - window.start, self.sequences
+        for start, length, sequence, offset in _cuts(0, rest, self.window):
+            yield window.seed, window.start + start, length, first + sequence, offset
+        window.sequence, window.filled = first + rest // self.window, rest % self.window
+        self.sequences = window.sequence + 1
+
+    def _fill(self, answered: Iterable[tuple[_Window, Iterator]]) -> Iterator[tuple]:
+        """Let windows take a neighbour each in turn. Queue each again, or its successor if full."""
+        turns = deque(answered)
+        while turns:
+            window, neighbours = turns.popleft()
+            if not (best := next((each for each in neighbours if each[0] not in self.used), None)):
+                self.windows.append(window)
+                continue
+            doc, tokens = best
+            start = self._claim(doc, tokens)
+            length = min(tokens - start, self.window - window.filled)
+            yield doc, start, length, window.sequence, window.filled
+            window.filled += length
+            if window.filled < self.window:
+                turns.append((window, neighbours))
+            else:
+                self.windows.append(_Window(doc, start + length, tokens))
+
+    def places(self) -> Iterator[tuple]:
+        """The document, start, length, sequence and offset of every piece."""
+        while True:
+            surplus, staying = len(self.windows) - self._most_open(), []
+            for window in self.windows:
+                if window.sequence is None and surplus > 0:
+                    self._release(window)
+                    surplus -= 1
+                    continue
+                if window.sequence is None:
+                    yield from self._begin(window)
+                staying.append(window)
+            if not self.unused_tokens:
+                return
+            sizes = np.cumsum([window.tokens for window in staying])
+            asking = staying[: sizes.searchsorted(_SEED_TOKENS_AT_ONCE) + 1]
+            self.windows, seeds = staying[len(asking) :], [window.seed for window in asking]
+            found = best_unused(self.shards, self.statistics, seeds, self.used, _NEIGHBOURS_AT_ONCE)
+            yield from self._fill(zip(asking, found, strict=True))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: TextTokenizer,
@@ -188,7 +339,8 @@ def pack_documents(
     A piece has its document's id, its ``start`` there, its ``length`` and ``token_ids``, the
     ``doc_tokens`` of its document, a ``sequence_id`` and its ``offset`` in that sequence. Every
     token lies in one piece, and a sequence holds up to ``window`` tokens without gaps. An index
-    covers about ``shard_bytes`` of text, and one document beyond twice that at most.
+    covers about ``shard_bytes`` of text, and one document beyond twice that at most. Every seed
+    searches all indexes, so the time grows with the square of the corpus.
 
     A null or empty text is ``end_id`` alone, and a long one spans as many sequences as it needs.
     Every row is packed, repeats and null ids included, and other columns are ignored.
@@ -206,31 +358,23 @@ def pack_documents(
         statistics = CorpusStatistics.from_counts(_document_frequencies(census), documents, words)
         fences = _range_fences(census, size, shard_bytes)
 
-    shared = spark.sparkContext.broadcast((tokenizer, statistics))
-    id_field = T.StructField(id_column, rows.schema["id"].dataType)
-    schema = T.StructType([id_field, *T.StructType.fromDDL(_PIECE_COLUMNS)])
-    arrow_schema, width = to_arrow_schema(schema), ID_TYPE.itemsize
-    ending = end_id.to_bytes(width, "little")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, corpus = shared.value
-        stream = (
-            row
-            for batch in batches
-            for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), as_bytes(batch[2]))
-        )
-        for number, members in groupby(stream, itemgetter(0)):
-            filled = 0
-            for ids, texts in _shards(members, 2 * shard_bytes):
-                tokens = [encoded + ending for encoded in encoder.encode(texts)]
-                lengths = [len(encoded) // width for encoded in tokens]
-                pieces = []
-                for doc in retrieval_order(ShardIndex(texts, corpus), lengths, window, filled):
-                    for start, length, sequence, offset in _cuts(filled, lengths[doc], window):
-                        cut = tokens[doc][start * width : (start + length) * width]
-                        place = number << 40 | sequence, offset
-                        pieces.append((ids[doc], start, length, cut, lengths[doc], *place))
-                    filled += lengths[doc]
-                yield pa.record_batch(list(zip(*pieces)), schema=arrow_schema)
-
-    return map_batches(_in_key_order(rows, fences), pack, schema)
+    shared, ordered = spark.sparkContext.broadcast(statistics), _in_key_order(rows, fences)
+    store = materialize(_indexed(ordered, tokenizer, end_id, shard_bytes))
+    if size <= shard_bytes:
+        parts = [_places_in_one_shard(ordered, store, shared, window)]
+    else:
+        parts, stream = [], _Packer(store, shared, window).places()
+        while len(some := np.fromiter(islice(stream, _PLACES_AT_ONCE), (np.int64, 5))):
+            table = pa.table(list(some.T.copy()), names=_PLACE_COLUMNS)
+            parts.append(materialize(spark.createDataFrame(table)))
+    places = F.broadcast(parts[0]) if len(parts) == 1 else reduce(DataFrame.union, parts)
+    width = ID_TYPE.itemsize
+    return store.join(places, "number").select(
+        F.col("id").alias(id_column),
+        "start",
+        "length",
+        F.expr(f"substring(token_ids, start * {width} + 1, length * {width})").alias("token_ids"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
