@@ -12,6 +12,7 @@ from txrisk.llm.edit_embedding import (
     edit_distance_groups,
     likeness,
     with_edit_fingerprint,
+    within_edits,
 )
 
 EMBEDDING = EditEmbedding()
@@ -52,6 +53,7 @@ def test_walks_in_step_and_alone_equal_tossing_one_coin_at_a_time():
 def test_edit_distance_equals_the_full_table(left, right, most):
     distance = plain_edit_distance(left, right)
     assert edit_distance(left, right, most) == (distance if distance <= most else None)
+    assert within_edits(left, right, most) == (distance <= most)
 
 
 def test_likeness_of_worked_fingerprints(spark):
@@ -96,5 +98,20 @@ def test_groups_hold_near_copies_and_nothing_else(spark):
     assert sum(groups[40 + at] == at for at in range(40)) >= 36
 
 
+def test_the_limit_follows_the_length_and_pairs_right_at_it_are_found(spark):
+    def evenly_edited(text: str, edits: int) -> str:
+        # Deliberately corrupted text, made up for the test.
+        places = {at * len(text) // edits for at in range(edits)}
+        return "".join("#" if at in places else char for at, char in enumerate(text))
+
+    limits = [(400, 32), (900, 32), (3_600, 72), (10_000, 200)] * 8
+    texts = []
+    for seed, (length, edits) in enumerate(limits):
+        one, other = (prose(2 * seed + at, length)[:length] for at in (0, 1))
+        texts += [one, evenly_edited(one, edits), other, evenly_edited(other, edits + 1)]
+    groups = dict(edit_distance_groups(documents(spark, texts)).collect())
+    assert groups == {at: at - (at % 4 == 1) for at in range(len(texts))}
+
+
 def test_groups_of_an_empty_table(spark):
     assert edit_distance_groups(documents(spark, [])).collect() == []

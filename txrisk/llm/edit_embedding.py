@@ -8,12 +8,13 @@ distance regime", 2016).
 
 A fingerprint samples four bits at each of up to 256 evenly spaced steps of the whole walk. It reads
 ``LL:`` and a hex digit per sample, where 2 ** LL is the spacing. Bands of those samples find
-candidates, which are verified by their exact edit distance.
+candidates, which are verified by their exact edit distance. Walks rarely come level again after
+many edits, so a search of a whole corpus also takes the candidates of ``edit_bands``.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from txrisk.llm.batches import (
     whole_groups,
 )
 from txrisk.llm.components import component_ids
+from txrisk.llm.edit_bands import EditLimit, grams
 from txrisk.llm.linking import Forest, tiled
 from txrisk.operators.joins import lookup_join
 from txrisk.storage.scratch import materialize, scratch_scope
@@ -46,6 +48,8 @@ _PERIOD = 2_048
 # Walks advance side by side in NumPy for as long as there are enough to pay for its overhead.
 _FEWEST_WALKS_IN_STEP = 32
 _PAIR_BUCKETS = 512
+_FILTER_GRAM = 4
+_FEWEST_DIAGONALS_IN_STEP = 4
 _SLICE_BYTES = 12 * 1024 * 1024
 
 
@@ -172,6 +176,35 @@ def edit_distance(left: str, right: str, most_edits: int) -> int | None:
     return None
 
 
+def within_edits(left: str, right: str, most_edits: int) -> bool:
+    """Whether ``edit_distance`` finds a distance. Diagonals advance together, for wide limits."""
+    goal, middle = len(right) - len(left), most_edits + 1
+    if abs(goal) > most_edits:
+        return False
+    # Each text ends in a mark that matches nothing.
+    one, other = np.append(_code_points(left), -1), np.append(_code_points(right), -2)
+    reached = np.full(2 * middle + 1, -2)
+    reached[middle] = -1
+    for edits in range(most_edits + 1):
+        low = max(-edits, -len(left), goal - most_edits + edits)
+        high = min(edits, len(right), goal + most_edits - edits)
+        diagonals, around = np.arange(low, high + 1), reached[middle + low - 1 : middle + high + 2]
+        at = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
+        at = np.minimum(np.minimum(at, len(left)), len(right) - diagonals)
+        sliding = (one[at] == other[at + diagonals]).nonzero()[0]
+        while len(sliding) >= _FEWEST_DIAGONALS_IN_STEP:
+            at[sliding] = ahead = at[sliding] + 1
+            sliding = sliding[one[ahead] == other[ahead + diagonals[sliding]]]
+            if len(sliding) == len(ahead):
+                break
+        for place, start in zip(sliding.tolist(), at[sliding].tolist()):
+            at[place] += _common_length(left, right, start, start + low + place)
+        around[1:-1] = at
+        if reached[middle + goal] == len(left):
+            return True
+    return False
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The share of steps, 0 to 1, at which the walks behind two fingerprints agree.
 
@@ -260,29 +293,64 @@ def _pair_counts(text: str) -> np.ndarray:
     return np.bincount(pairs.view(np.int64), minlength=_PAIR_BUCKETS).astype(np.int32)
 
 
-def _link_by_edits(texts: list[str], most_edits: int) -> Forest:
-    """Unite the texts within ``most_edits``. Counts rule out most pairs, and links skip others."""
-    forest, counts = Forest(len(texts)), np.array(list(map(_pair_counts, texts)))
-    lengths = np.diff(offsets_of(texts))
-    for own, text in enumerate(texts):
-        others = np.flatnonzero(abs(lengths[:own] - len(text)) <= most_edits)
-        gaps = abs(counts[others] - counts[own]).sum(axis=1)
-        others = others[gaps.argsort()[: np.count_nonzero(gaps <= 4 * most_edits)]]
+def _compared_elsewhere(cells: list[list[int]]) -> np.ndarray:
+    """Given the cells of a tile's texts, which pairs share a lower one than all the texts do."""
+    distinct, columns, counts = np.unique(np.hstack(cells), return_inverse=True, return_counts=True)
+    holds = np.zeros((len(cells), len(distinct)), bool)
+    holds[np.repeat(np.arange(len(cells)), list(map(len, cells))), columns] = True
+    lower = holds[:, np.flatnonzero(counts[: counts.argmax()] > 1)].astype(np.float32)
+    return lower @ lower.T > 0
+
+
+def _link_by_edits(texts: list[str], limit: EditLimit, cells: list[list[int]]) -> Forest:
+    """Unite the texts within the ``limit``. Counts rule out most pairs, and links skip others.
+
+    A pair that shares several ``cells`` is left to the lowest of them.
+    """
+
+    @lru_cache(maxsize=64)
+    def grams_of(at: int) -> np.ndarray:
+        return grams(_code_points(texts[at]), _FILTER_GRAM)
+
+    def are_within(own: int, other: int, most_edits: int) -> bool:
+        both = grams_of(own), grams_of(other)
+        spoiled = max(map(len, both)) - len(np.intersect1d(*both, assume_unique=True))
+        if spoiled > _FILTER_GRAM * most_edits:
+            return False
+        return within_edits(texts[own], texts[other], most_edits)
+
+    forest, due = Forest(len(texts)), np.tril(~_compared_elsewhere(cells), -1)
+    if not due.any():
+        return forest
+    counts, lengths = np.array(list(map(_pair_counts, texts))), np.diff(offsets_of(texts))
+    for own in np.flatnonzero(due.any(axis=1)).tolist():
+        most_edits = limit.edits(np.maximum(lengths, lengths[own]))
+        others = np.flatnonzero(due[own] & (abs(lengths - lengths[own]) <= most_edits))
+        gaps = abs(counts[others] - counts[own]).sum(axis=1) - 4 * most_edits[others]
+        others = others[gaps.argsort()[: np.count_nonzero(gaps <= 0)]]
         while len(others := others[forest.roots[others] != forest.roots[own]]):
-            if edit_distance(text, texts[others[0]], most_edits) is not None:
+            if are_within(own, int(others[0]), int(most_edits[others[0]])):
                 forest.unite(np.array([own]), others[:1])
             others = others[1:]
     return forest
 
 
-def _verified_links(tiles: DataFrame, most_edits: int) -> DataFrame:
-    """A spanning forest of the texts that share a tile and lie within ``most_edits``."""
+def _distinct_cells(members: DataFrame) -> DataFrame:
+    """One ``cell`` for each distinct set of nodes, since near copies share most of their bands."""
+    digests = (f"bit_xor(xxhash64({salt}, node)) AS digest{salt}" for salt in (1, 2))
+    cells = members.groupBy("cell").agg(*map(F.expr, digests))
+    return cells.groupBy("digest1", "digest2").agg(F.min("cell").alias("cell"))
+
+
+def _verified_links(tiles: DataFrame, limit: EditLimit) -> DataFrame:
+    """A spanning forest of the texts that share a tile and lie within the ``limit``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
             for start, end in runs(rows["tile"].to_numpy()):
                 nodes = rows["node"][start:end].combine_chunks()
-                forest = _link_by_edits(as_texts(rows["text"][start:end]), most_edits)
+                cells = rows["cells"][start:end].to_pylist()
+                forest = _link_by_edits(as_texts(rows["text"][start:end]), limit, cells)
                 members, roots = forest.spanning_links()
                 if len(members):
                     yield pa.record_batch({"node": nodes.take(members), "other": nodes.take(roots)})
@@ -293,7 +361,7 @@ def _verified_links(tiles: DataFrame, most_edits: int) -> DataFrame:
 
 def edit_distance_groups(
     docs: DataFrame,
-    most_edits: int = 32,
+    limit: EditLimit = EditLimit(),
     embeddings: Sequence[EditEmbedding] = INDEPENDENT_WALKS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -301,16 +369,17 @@ def edit_distance_groups(
 ) -> DataFrame:
     """Each document's id and ``component_id``, the smallest id that verified links reach.
 
-    Texts are linked if they share a band and lie within ``most_edits``. No link is false. A close
-    pair is missed only if its walks drift apart for long under all the ``embeddings``. Equal texts
-    are always linked, and null is the empty text. Every input row gives one row, repeats and null
-    ids included, and other columns are ignored.
+    Texts are linked if they share a band and lie within the ``limit``. No link is false. A close
+    pair is missed only if it shares none of the limit's bands and its walks drift apart under all
+    the ``embeddings``. Equal texts are always linked, and null is the empty text. Every input row
+    gives one row, repeats and null ids included, and other columns are ignored.
     """
 
-    def band_keys(values: pa.Array) -> list[list[int]]:
+    def band_keys(values: pa.Array) -> list[np.ndarray]:
         texts = as_texts(values)
         keys = (map(each.band_keys, each.fingerprints(texts)) for each in embeddings)
-        return [list(set.union(*own)) for own in zip(*keys)]
+        sized = (limit.band_keys(_code_points(text)) for text in texts)
+        return [np.fromiter(set.union(*own), np.int64) for own in zip(sized, *keys)]
 
     rows = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     rows = rows.withColumn("node", F.sha2("text", 256).substr(1, 32))
@@ -322,8 +391,12 @@ def edit_distance_groups(
         keys = kernel_column(nodes, band_keys, "array<long>", nodes.text, slice_bytes=_SLICE_BYTES)
         banded = materialize(nodes.select("node", F.explode_outer(keys).alias("cell")))
         shared = materialize(banded.groupBy("cell").count().where("count > 1").select("cell"))
-        candidates = materialize(lookup_join(banded, shared, "cell", "left_semi"))
+        sharing = materialize(lookup_join(banded, shared, "cell", "left_semi"))
+        distinct = materialize(_distinct_cells(sharing))
+        candidates = materialize(lookup_join(sharing, distinct, "cell", "left_semi"))
         tiles = materialize(tiled(candidates, part_rows))
-        links = _verified_links(lookup_join(tiles, nodes.drop("first_id"), "node"), most_edits)
+        cells = candidates.groupBy("node").agg(F.collect_set("cell").alias("cells"))
+        texts = materialize(nodes.drop("first_id").join(cells, "node"))
+        links = _verified_links(lookup_join(tiles, texts, "node"), limit)
         groups = keep(component_ids(nodes, links))
     return lookup_join(members, groups, "node").select(F.col("id").alias(id_column), "component_id")

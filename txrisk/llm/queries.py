@@ -65,7 +65,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of texts that chains of at most 32 edits each connect."""
+    """Every document's group of texts, linked by edits up to 2% of their length, or up to 32."""
     return edit_distance_groups(read_table(spark, data_dir, "documents"))
 
 
