@@ -16,9 +16,10 @@ from txrisk.storage.scratch import materialize, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are in the languages learned from those that name theirs.
+    """Keep the documents that resemble the languages learned from those that name theirs.
 
-    Texts that are null, have no letter or resemble no learned language go. A document's own
+    Texts go if they are null, have no letter, are in an unknown script or are random letters. Prose
+    in an unlearned language stays if a learned one uses the same script. A document's own
     ``lang`` may be null or wrong. If no document names a language, all texts with a letter stay.
     """
     return keep_identified(docs, fit_language_model(docs))

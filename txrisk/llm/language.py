@@ -2,7 +2,8 @@
 
 Among the learned languages alone, some language would be almost certain for any long text. So one
 more class competes, for which all n-grams are equally likely. Texts in an unknown script and random
-letters fit that class best, and get a score near 0.
+letters fit that class best, and get a score near 0. Prose in an unlearned language does not: it is
+taken for the closest learned language of its script.
 """
 
 import string
