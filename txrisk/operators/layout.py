@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions.literals import quoted, struct
 
 FIT_PARTITIONS_SETTING = "spark.txrisk.fit.partitions"
+FIT_ROWS_SETTING = "spark.txrisk.fit.rowsPerPartition"
 _FEWEST_FIT_PARTITIONS = 4
+# A forest of 100 trees caches about 200 MB for this many rows.
+_FIT_ROWS = 250_000
 # The most partial sketches that one task has to merge.
 _MOST_PARTIAL_SKETCHES = 8_192
 # The most copies of one row that one task produces in a go.
@@ -17,24 +20,39 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """The partitions that models are fitted on: ``spark.txrisk.fit.partitions``.
+def rows_per_fit_partition(spark: SparkSession) -> int:
+    """The most rows that a fit's partitions hold on average."""
+    rows = int(spark.conf.get(FIT_ROWS_SETTING, str(_FIT_ROWS)))
+    if rows < 1:
+        raise ValueError(f"{FIT_ROWS_SETTING} must be positive")
+    return rows
+
+
+def fit_partitions(spark: SparkSession, rows: int = 0) -> int:
+    """The partitions to fit on: ``spark.txrisk.fit.partitions``, doubled until the ``rows`` fit.
 
     Spark ML seeds each partition's draws by its number, so this is part of a model's recipe and
-    is saved with it. If unset, it is fixed on first use at half the session's cores, four at least.
+    is saved with it. The setting, if unset, is fixed on first use at half the session's cores,
+    four at least.
     """
     if spark.conf.get(FIT_PARTITIONS_SETTING, None) is None:
         half_the_cores = spark.sparkContext.defaultParallelism // 2
         spark.conf.set(FIT_PARTITIONS_SETTING, max(half_the_cores, _FEWEST_FIT_PARTITIONS))
-    return int(spark.conf.get(FIT_PARTITIONS_SETTING))
+    partitions = int(spark.conf.get(FIT_PARTITIONS_SETTING))
+    most_rows = rows_per_fit_partition(spark)
+    while 0 < partitions * most_rows < rows:
+        partitions *= 2
+    return partitions
 
 
 def fixed_layout(table: DataFrame, key: str) -> DataFrame:
     """Put rows in ``fit_partitions`` partitions and an order that follow from their unique key.
 
     With this layout a seeded fit gives the same model under any input order and on any cluster.
+    The rows are counted first, so the table should be a stored one.
     """
-    return table.repartition(fit_partitions(table.sparkSession), key).sortWithinPartitions(key)
+    partitions = fit_partitions(table.sparkSession, table.count())
+    return table.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def for_sketching(table: DataFrame) -> DataFrame:

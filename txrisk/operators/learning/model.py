@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from txrisk.operators.features.base import load_step
 from txrisk.operators.features.encoder import FeatureModel, PreparedFeatures
-from txrisk.operators.layout import fit_partitions
 from txrisk.operators.learning.candidates import Candidate, Setting
 from txrisk.operators.learning.examples import EncodedExamples, with_probability
 from txrisk.operators.learning.segments import Segments
@@ -42,7 +41,7 @@ class RiskModel:
         cls, examples: EncodedExamples, classifier: Model, candidate: Candidate, setting: Setting
     ) -> "RiskModel":
         """The model of a classifier that was fitted on the given examples."""
-        partitions = fit_partitions(examples.vectors.sparkSession)
+        partitions = examples.vectors.rdd.getNumPartitions()
         described = examples.features, classifier, candidate.name, dict(setting)
         return cls(*described, fit_partitions=partitions)
 
