@@ -141,6 +141,22 @@ def test_only_a_column_of_more_than_25_values_is_cut_to_ten(spark):
     assert "WindowGroupLimit" in physical_plan(ranked)
 
 
+def test_only_the_leaders_of_each_partition_are_ranked(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    counts = spark.range(3_000, numPartitions=3).selectExpr(
+        "if(id % 2 = 0, 'even', 'odd') AS column_name",
+        "nullif(string(id), '0') AS value",
+        "CASE id WHEN 0 THEN 9L WHEN 2998 THEN 5L ELSE 1L END AS row_count",
+    )
+    modes, ranked = distributions.modes(counts), distributions.category_frequencies(counts)
+    assert sorted(modes.collect()) == [("even", "2998", 5, 1_499), ("odd", "1", 1, 1_500)]
+    top = column(ranked.where("column_name = 'odd'"), "column_value", order="place")
+    assert top == sorted(map(str, range(1, 3_000, 2)))[:10]
+    for report in modes, ranked:
+        assert "Sort" not in physical_plan(report).rpartition("MapInArrow")[2]
+    assert distributions._leaders(counts, 4).dropna().count() == 3 * 2 * 4
+
+
 def test_correlations_are_pairwise_complete_and_numerically_stable(spark):
     draws = np.random.default_rng(5)
     base = draws.normal(size=600)

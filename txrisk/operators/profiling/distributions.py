@@ -1,9 +1,13 @@
 """The data behind distribution charts: value counts, histograms and density curves."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +53,40 @@ def distinct_counts(table: DataFrame) -> DataFrame:
     )
 
 
+def _leaders(text_counts: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most frequent values of each column in each partition of a tally.
+
+    One more row per column, without a value, says how many ``entries`` had one. Ranking the tally
+    itself would sort whole partitions, while a task here holds one batch and the leaders so far.
+    """
+    order = [("row_count", "descending"), ("value", "ascending")]
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders, entries = {}, Counter()
+        for batch in batches:
+            for name in batch["column_name"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["column_name"], name)).drop_null()
+                entries[name] += len(own)
+                rows = pa.concat_batches([leaders[name], own]) if name in leaders else own
+                if len(rows) > count:
+                    rows = rows.take(pc.select_k_unstable(rows, count, order))
+                leaders[name] = rows
+        for name, rows in leaders.items():
+            rows = rows.append_column("entries", pa.repeat(0, len(rows)))
+            yield rows
+            yield pa.record_batch([[name], [None], [0], [entries[name]]], schema=rows.schema)
+
+    schema = "column_name string, value string, row_count bigint, entries bigint"
+    return text_counts.select("column_name", "value", "row_count").mapInArrow(lead, schema)
+
+
 def modes(text_counts: DataFrame) -> DataFrame:
     """Each column's most frequent value, the smallest on ties, and its distinct count."""
     best = "min(struct(-row_count AS rank, value)) FILTER (WHERE value IS NOT NULL)"
     return (
-        text_counts.groupBy("column_name")
-        .agg(F.expr(f"{best} AS best"), F.expr("count(value) AS distinct_count"))
+        _leaders(text_counts, 1)
+        .groupBy("column_name")
+        .agg(F.expr(f"{best} AS best"), F.expr("sum(entries) AS distinct_count"))
         .selectExpr(
             "column_name", "best.value AS mode_value", "-best.rank AS mode_count", "distinct_count"
         )
@@ -64,12 +96,13 @@ def modes(text_counts: DataFrame) -> DataFrame:
 def category_frequencies(text_counts: DataFrame) -> DataFrame:
     """All values of a column with few of them, else its top ten, most frequent first.
 
-    Spark applies the rank limit inside every task before the shuffle, so a column of ids never
-    gathers in one place. One rank beyond the limit is enough to tell that there are more values.
+    Only each task's leaders are ranked, so a column of ids is neither sorted nor gathered in one
+    place. One rank beyond the limit is enough to tell that there are more values.
     """
     place = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value)"
     return (
-        text_counts.where("value IS NOT NULL")
+        _leaders(text_counts, CATEGORY_LIMIT + 1)
+        .where("value IS NOT NULL")
         .selectExpr("column_name", "value AS column_value", "row_count", f"{place} AS place")
         .where(f"place <= {CATEGORY_LIMIT + 1}")
         .selectExpr("*", "max(place) OVER (PARTITION BY column_name) AS last_place")
