@@ -1,19 +1,24 @@
 import random
 from statistics import fmean
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.helpers import documents, prose, with_clashing_columns
+from tests.llm.helpers import all_links, documents, prose, smallest_reachable, with_clashing_columns
+from txrisk.llm import edit_embedding
+from txrisk.llm.edit_bands import EditLimit
 from txrisk.llm.edit_embedding import (
     EditEmbedding,
     compare_texts,
+    each_within_edits,
     edit_distance,
     edit_distance_groups,
     likeness,
     with_edit_fingerprint,
     within_edits,
 )
+from txrisk.llm.edit_screen import head_edits
 
 EMBEDDING = EditEmbedding()
 
@@ -56,6 +61,19 @@ def test_edit_distance_equals_the_full_table(left, right, most):
     assert within_edits(left, right, most) == (distance <= most)
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.text("a é", max_size=14),
+    st.lists(st.tuples(st.text("a é", max_size=14), st.integers(0, 8)), min_size=4, max_size=8),
+    st.integers(0, 700),
+)
+def test_many_pairs_in_step_equal_the_full_table(text, others, shared):
+    expected = [plain_edit_distance(text, other) <= most for other, most in others]
+    ending, limits = prose(1, 200)[:shared], np.array([most for _, most in others])
+    found = each_within_edits(text + ending, [other + ending for other, _ in others], limits)
+    assert found.tolist() == expected
+
+
 def test_likeness_of_worked_fingerprints(spark):
     pairs = [("00:", "00:"), ("00:", "00:ab"), ("00:abcd", "00:ab"), ("00:a0b0c0", "01:abc")]
     pairs += [("12:ab", "00:a0"), (None, "00:")]
@@ -113,5 +131,37 @@ def test_the_limit_follows_the_length_and_pairs_right_at_it_are_found(spark):
     assert groups == {at: at - (at % 4 == 1) for at in range(len(texts))}
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.text("ab\0😀", max_size=9), st.text("ab\0😀", max_size=9), st.integers(0, 90))
+def test_heads_never_overstate_a_distance_and_give_that_of_short_texts(start, end, shared):
+    texts = [start + prose(1, 30)[:shared], prose(1, 30)[:shared] + end]
+    heads = np.array(texts, "U64").view(np.uint32).reshape(2, 1, 64)
+    [found] = head_edits(*heads, *(np.array([len(text)]) for text in texts))
+    distance = plain_edit_distance(*texts)
+    assert found == distance if max(map(len, texts)) <= 64 else found <= distance
+
+
+def test_texts_that_share_bands_by_chance_are_not_shuffled_whole(spark, monkeypatch):
+    unrelated = [prose(at, 70, vocabulary=10**6) + " all rights reserved" * 3 for at in range(60)]
+    near = [edited(text, 12, at) for at, text in enumerate(unrelated[:5])]
+    short = [f"see also {prose(seed, 3 + seed % 8, vocabulary=10**6)}" for seed in range(100, 140)]
+    texts, shuffled = [*unrelated, *near, *short], []
+    verified_links = edit_embedding._verified_links
+
+    def recorded(tiles, limit):
+        shuffled.extend(row.text for row in tiles.collect())
+        return verified_links(tiles, limit)
+
+    def are_linked(left: str, right: str) -> bool:
+        return not keys[left].isdisjoint(keys[right]) and within_edits(left, right, 32)
+
+    monkeypatch.setattr(edit_embedding, "_verified_links", recorded)
+    groups = dict(edit_distance_groups(documents(spark, texts), embeddings=()).collect())
+    keys = {text: EditLimit().band_keys(np.array([*map(ord, text)], np.uint32)) for text in texts}
+    by_id = dict(enumerate(texts))
+    assert groups == smallest_reachable(by_id, all_links(by_id, are_linked))
+    assert sorted(text for text in shuffled if text not in short) == sorted(unrelated[:5] + near)
+
+
 def test_groups_of_an_empty_table(spark):
     assert edit_distance_groups(documents(spark, [])).collect() == []
