@@ -3,6 +3,8 @@ import time
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from txrisk.jobs import studies
+from txrisk.operators.features.derived import PaymentHistory
 from txrisk.operators.features.encoder import PreparedFeatures
 from txrisk.operators.learning.candidates import FOREST, TREE, Candidate
 from txrisk.operators.learning.examples import EncodedExamples
@@ -47,6 +49,15 @@ def test_fits_that_would_overflow_the_cache_take_turns(examples, fits_at_once):
     assert [each.fold_aucs for each in tuned] == [[[1, 1]], [[1, 1]]]
 
 
+def test_top_features_fits_its_candidates_in_turn_too(examples, fits_at_once, monkeypatch):
+    monkeypatch.setattr(studies, "labelled_examples", lambda history: history.payments)
+    monkeypatch.setattr(studies, "encode_examples", lambda _: examples)
+    candidates = [TREE.at(depth=1), FOREST.at(depth=1, trees=2)]
+    ranked = studies.top_features(PaymentHistory(examples.vectors), candidates).collect()
+    assert fits_at_once == [1, 1]
+    assert ranked == [("tree", 1, "x", 1), ("forest", 1, "x", 1)]
+
+
 def test_a_forest_asks_for_more_cache_than_a_tree(examples):
     forest, tree = (examples.cached_bytes(each, {"depth": 5}) for each in (FOREST, TREE))
     assert forest > 10 * tree
