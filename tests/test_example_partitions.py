@@ -26,3 +26,24 @@ def test_more_payments_are_prepared_by_more_tasks(spark, setting, broadcast_limi
     by_task = examples.selectExpr("input_file_name() AS file").groupBy("file").count()
     assert max(rows for _, rows in by_task.collect()) < 300
     assert_same_rows(examples, expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_tasks_stay_small_in_a_session_with_many_partitions(spark, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    setting("spark.sql.shuffle.partitions", "50")
+    payments = spark.range(4_400, numPartitions=1).selectExpr(
+        f"string(id % 4000) AS {PAYMENT_ID}",
+        f"string(id % 2000) AS {CUSTOMER}",
+        f"double(id % 4000) AS {AMOUNT}",
+        f"concat(date_add('2020-01-01', int(id % 4000)), 'T10:00:00Z') AS {TIME}",
+    )
+    labels = spark.range(2_000).selectExpr(f"string(id) AS {CUSTOMER}", f"int(id % 2) AS {LABEL}")
+    spark.conf.set("spark.txrisk.fit.rowsPerPartition", "200")
+    try:
+        examples = labelled_examples(PaymentHistory(payments, labels))
+    finally:
+        spark.conf.unset("spark.txrisk.fit.rowsPerPartition")
+    by_task = examples.selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [rows for _, rows in by_task.collect()]
+    assert sum(sizes) == 4_000 and max(sizes) < 300

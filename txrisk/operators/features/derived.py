@@ -95,7 +95,7 @@ class PaymentHistory:
     def features(self, payments: DataFrame | None = None, partitions: int = 0) -> DataFrame:
         """All payments, or the given ones, with the nine numeric features and the label, if any.
 
-        If they have to be shuffled for that, then into ``partitions`` at least.
+        If they have to be shuffled for that, then into ``partitions`` if given.
         """
         payments = self.payments if payments is None else payments
         dated = with_date_features(payments).drop("time_valid")

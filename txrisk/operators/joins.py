@@ -49,15 +49,14 @@ def lookup_join(
 
     A table that is measured to be small is broadcast. Otherwise the join is split: the rows of
     hot keys stay where they are and meet a broadcast of just those keys' table rows, a thousand
-    at most, while the other rows are shuffled as usual, into ``partitions`` at least.
+    at most, while the other rows are shuffled as usual, into ``partitions`` if given.
 
     Hot keys are taken from ``key_counts``, a table of keys and their row counts, or else found by
     one sketching pass. Both sides may be read more than once, so pass stored or cheap ones.
     """
-    partitions = max(partitions, shuffle_partitions(rows))
     if _fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, how)
-    elif hot := _hot_keys(rows, key, key_counts, partitions):
+    elif hot := _hot_keys(rows, key, key_counts, partitions or shuffle_partitions(rows)):
         listed = F.col(quoted(key)).isin([value for value in hot if value is not None])
         is_hot = F.when(F.isnull(quoted(key)), None in hot).otherwise(listed)
         joined = spread(rows.where(~is_hot), partitions, key).join(table, key, how)

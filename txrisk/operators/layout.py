@@ -48,16 +48,18 @@ def fit_partitions(spark: SparkSession, rows: int = 0) -> int:
 
 
 def bounded_partitions(table: DataFrame, rows: int) -> int:
-    """The session's shuffle partitions, or more if each would hold more ``rows`` than a fit's."""
+    """Partitions for all cores that hold no more ``rows`` than a fit's; 0 if one holds them all."""
     needed = math.ceil(rows / rows_per_fit_partition(table.sparkSession))
-    return max(needed, shuffle_partitions(table))
+    return max(needed, table.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 0
 
 
 def spread(table: DataFrame, partitions: int, *keys: str) -> DataFrame:
-    """Let a grouping or join by ``keys`` use that many partitions, if the session has fewer."""
-    if partitions <= shuffle_partitions(table):
-        return table
-    return table.repartition(partitions, *map(quoted, keys))
+    """Let a grouping or join by ``keys`` use that many partitions; 0 leaves them to Spark.
+
+    Enough shuffle partitions in the session do not bound a task. A grouping first holds the keys
+    of a whole input split, and adaptive execution merges partitions by their compressed size.
+    """
+    return table.repartition(partitions, *map(quoted, keys)) if partitions else table
 
 
 def fixed_layout(table: DataFrame, key: str) -> DataFrame:
